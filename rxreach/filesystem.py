@@ -35,14 +35,16 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether ``path`` is ``folder`` itself or something below it."""
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, percent-encoded and without a final slash, as Spark's file metadata spells it."""
+    filesystem, location = _resolve(spark, path)
+    _, qualified = _resolve(spark, filesystem.makeQualified(location).toString())
+    return qualified.toUri().toString().rstrip("/")
 
-    def absolute(name: str) -> str:
-        filesystem, location = _resolve(spark, name)
-        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
 
-    return absolute(path).startswith(absolute(folder))
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` itself or something below it."""
+    return f"{absolute_uri(spark, path)}/".startswith(f"{absolute_uri(spark, folder)}/")
 
 
 def touch(spark: SparkSession, path: str) -> None:

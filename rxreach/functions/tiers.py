@@ -18,6 +18,12 @@ def by_tile(tile: Column, values: Sequence[Any]) -> Column:
     return choice
 
 
+def tile_by_cutoffs(trx: Column, cutoffs: Sequence[int | None]) -> Column:
+    """The first tile whose cutoff ``trx`` reaches, else the one after the last. A missing cutoff is never met."""
+    reached = [F.when(trx >= F.lit(cutoff), tile) for tile, cutoff in enumerate(cutoffs, 1)]
+    return F.coalesce(*reached, F.lit(len(cutoffs) + 1)).cast("long")
+
+
 def tier_label(tile: Column, policy: TierPolicy = WAREHOUSE_POLICY) -> Column:
     return by_tile(tile, policy.labels)
 

@@ -1,0 +1,94 @@
+"""The declared columns of every table. TRx means total prescriptions and NRx new ones."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+TEXT, INT, LONG, DOUBLE, INSTANT = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+
+
+# The columns that cleaning needs, as the header of a raw extract file spells them.
+EXTRACT_HEADERS = {
+    "Prscrbr_NPI": TEXT,
+    "Prscrbr_Last_Org_Name": TEXT,
+    "Prscrbr_First_Name": TEXT,
+    "Prscrbr_State_Abrvtn": TEXT,
+    "Prscrbr_Type": TEXT,
+    "Tot_Clms": DOUBLE,
+    "Tot_30day_Fills": DOUBLE,
+}
+_SOURCE = {header.lower(): data_type for header, data_type in EXTRACT_HEADERS.items()}
+_WORKING = {"hcp_id": TEXT, "hcp_name": TEXT, "region": TEXT, "specialty": TEXT, "trx_count": LONG, "nrx_count": LONG}
+
+SOURCE_COLUMNS = list(_SOURCE)
+WORKING_COLUMNS = list(_WORKING)
+
+WORKING_TABLE = _schema(**_WORKING)
+TARGETS = _schema(
+    **_WORKING,
+    trx_rank=LONG,
+    nrx_rank=LONG,
+    volume_tile=LONG,
+    priority_tier=TEXT,
+    monthly_visit_target=LONG,
+    nrx_to_trx_ratio=DOUBLE,
+)
+
+TABLES = {
+    "provider_extract": _schema(
+        row_no=LONG,
+        **_SOURCE,
+        prscrbr_ent_cd=TEXT,
+        prscrbr_city=TEXT,
+        prscrbr_zip5=TEXT,
+        tot_drug_cst=DOUBLE,
+        tot_benes=LONG,
+        bene_avg_age=DOUBLE,
+    ),
+    "extract_lines": _schema(line_id=LONG, file_name=TEXT, line_text=TEXT),
+    "prescribers": _schema(row_no=LONG, **_WORKING),
+    "prescriber_snapshots": _schema(row_no=LONG, snapshot_year=INT, delivered_at=INSTANT, **_WORKING),
+    "prescriber_changes": _schema(
+        change_id=LONG, change_kind=TEXT, changed_at=INSTANT, received_at=INSTANT, **_WORKING
+    ),
+    "field_reps": _schema(rep_id=LONG, rep_name=TEXT, region=TEXT, monthly_capacity=INT),
+    "nrx_audits": _schema(audit_id=LONG, prscrbr_npi=TEXT, new_claims=LONG),
+    "state_regions": _schema(state_code=TEXT, region=TEXT),
+    "visit_plans": _schema(plan_id=LONG, plan_name=TEXT, visit_quotas=ArrayType(INT), rep_capacity=INT),
+}
+
+
+def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> DataFrame:
+    """Return ``frame``, or stop and name every required column that it lacks. Extra columns are fine."""
+    present = {column.lower() for column in frame.columns}
+    missing = [column for column in required if column.lower() not in present]
+    if missing:
+        raise ValueError(f"{table} lacks the required columns: {', '.join(missing)}")
+    return frame
+
+
+def with_declared_types(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Cast the columns that are stored under another type than ``schema`` declares."""
+    stored = dict(frame.dtypes)
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in schema
+        if field.name in stored and stored[field.name] != field.dataType.simpleString()
+    }
+    return frame.withColumns(casts) if casts else frame

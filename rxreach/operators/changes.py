@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
-from rxreach.operators.joins import join_lookup
+from rxreach.operators.joins import join_lookup, stack_tables
 from rxreach.operators.segmentation import with_tiers
 from rxreach.scratch import stage
 from rxreach.sources.schemas import WORKING_COLUMNS
@@ -62,12 +62,11 @@ def tier_moves(prescribers: DataFrame, changes: DataFrame, policy: TierPolicy =
     """The providers whose best tile differs once ``changes`` are merged, whether or not they were corrected."""
     latest = stage(latest_corrections(as_corrections(changes))).frame
     before = with_tiers(prescribers, policy).selectExpr("hcp_id", "volume_tile AS old_tile")
-    after = tier_after_corrections(prescribers, latest, ["hcp_id"], policy).selectExpr("hcp_id", "volume_tile AS new_tile")
-    stacked = before.unionByName(after, allowMissingColumns=True).unionByName(
-        latest.select("hcp_id", "change_id"), allowMissingColumns=True
-    )
+    corrected = tier_after_corrections(prescribers, latest, ["hcp_id"], policy)
+    after = corrected.selectExpr("hcp_id", "volume_tile AS new_tile")
     return (
-        stacked.where("hcp_id IS NOT NULL")
+        stack_tables([before, after, latest.select("hcp_id", "change_id")])
+        .where("hcp_id IS NOT NULL")
         .groupBy("hcp_id")
         .agg(
             F.expr("min(old_tile) AS old_tile"),

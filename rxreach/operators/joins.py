@@ -1,6 +1,7 @@
-"""Joining a large table to a lookup with one row per key, when one key may hold much of the large table."""
+"""Combining tables, above all a large one with a lookup when a single key may hold much of the large one."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,11 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(schema)), schema)
 
 
+def stack_tables(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name, with nulls where a table lacks a column."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An inner or left join in which null equals null, as it does in grouping. The keys appear once."""
     renamed = {key: f"_right_{number}" for number, key in enumerate(keys)}

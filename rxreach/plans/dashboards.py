@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxreach.config import EXPORT_POLICY, WAREHOUSE_POLICY, TierPolicy
 from rxreach.operators import dashboard
 from rxreach.operators.history import latest_snapshot
+from rxreach.operators.joins import stack_tables
 from rxreach.operators.segmentation import project_targets, segment, with_tiers
 from rxreach.operators.summaries import condense
 from rxreach.scratch import scratch_scope, stage
@@ -65,7 +66,7 @@ def refresh_dashboard(snapshots: DataFrame, output: str, policy: TierPolicy = EX
 
 def control_totals(published: dict[str, Stored]) -> DataFrame:
     """Per stored table: its rows, and the providers and TRx it accounts for. All but the call list must agree."""
-    first, *others = [
+    return stack_tables(
         published[name].frame.selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS row_count",
@@ -73,10 +74,7 @@ def control_totals(published: dict[str, Stored]) -> DataFrame:
             f"coalesce({trx}, 0) AS total_trx",
         )
         for name, (providers, trx) in DASHBOARD_TABLES.items()
-    ]
-    for other in others:
-        first = first.union(other)
-    return first
+    )
 
 
 def publish_workload_cube(

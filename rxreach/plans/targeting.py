@@ -26,6 +26,16 @@ class Segmentation:
     exported_rows: int
     report: dict[str, Stored]
 
+    def sorted_report(self) -> dict[str, DataFrame]:
+        """The report's tables in reading order, which a stored table does not keep."""
+        tables = {name: stored.frame for name, stored in self.report.items()}
+        return tables | {
+            "tier_distribution": tables["tier_distribution"].orderBy("volume_tile"),
+            "top_priority": tables["top_priority"].orderBy("list_position"),
+            "regional_summary": summaries.sort_by_volume(tables["regional_summary"], "total_trx_volume", "region"),
+            "specialty_summary": summaries.sort_by_volume(tables["specialty_summary"], "total_trx", "specialty"),
+        }
+
 
 @dataclass(frozen=True)
 class FieldPlan:

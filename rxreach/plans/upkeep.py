@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from rxreach.operators.changes import apply_corrections
 from rxreach.operators.history import snapshot_years
 from rxreach.operators.segmentation import project_targets, segment
 from rxreach.scratch import scratch_scope
+from rxreach.session import run_together
 from rxreach.sources.change_store import ChangeStore
-from rxreach.sources.schemas import INT, LONG, TARGETS
-from rxreach.sources.sinks import Stored, publish, read_stored
+from rxreach.sources.schemas import INT, LONG, TABLES, TARGETS
+from rxreach.sources.sinks import Stored, read_stored, write_table
 
 YEARLY_TARGETS = StructType([StructField("row_no", LONG), *TARGETS, StructField("snapshot_year", INT)])
 
@@ -26,21 +28,31 @@ class Merge:
     changes_without_id: Stored
 
 
+def _set_aside(changes: DataFrame, path: str) -> Stored:
+    """Append the changes that name no provider, each once however often it is delivered."""
+    spark, schema = changes.sparkSession, TABLES["prescriber_changes"]
+    unidentified = changes.where("hcp_id IS NULL").select(*schema.names).distinct()
+    unidentified.join(read_stored(spark, path, schema), "change_id", "left_anti").write.mode("append").parquet(path)
+    stored = read_stored(spark, path, schema)
+    return Stored(path, stored.count(), stored)
+
+
 def merge_changes(prescribers: DataFrame, changes: DataFrame, output: str) -> Merge:
     """Add ``changes`` to the corrections kept below ``output``, and write the corrected table to ``merged``.
 
     ``prescribers`` is always the table as delivered. The corrections of earlier calls are remembered, deletes
-    included, so a feed may come in any batches, in any order and more than once. This call's changes that
-    name no provider go to ``changes_without_id``.
+    included, so a feed may come in any batches, in any order and more than once. Changes that name no provider
+    are collected in ``changes_without_id``.
     """
-    store = ChangeStore(prescribers.sparkSession, f"{output}/corrections")
-    store.add(changes)
-    with scratch_scope():
-        tables = {
-            "merged": apply_corrections(prescribers, store.latest()),
-            "changes_without_id": changes.where("hcp_id IS NULL").distinct(),
-        }
-        return Merge(**publish(output, tables))
+    spark = prescribers.sparkSession
+
+    def merge() -> Stored:
+        store = ChangeStore(spark, f"{output}/corrections")
+        store.add(changes)
+        with scratch_scope():
+            return write_table(apply_corrections(prescribers, store.latest()), f"{output}/merged")
+
+    return Merge(*run_together(spark, [merge, partial(_set_aside, changes, f"{output}/changes_without_id")]))
 
 
 def backfill_targets(

@@ -38,7 +38,7 @@ def csv_to_field_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reps needed per region, from a whole run over the raw files."""
     lines, rules = read_table(spark, data_dir, "extract_lines"), read_cleaning_rules(spark, data_dir)
     plan = targeting.plan_from_files(spark, lines, new_folder(spark, "field-plan"), rules)
-    return plan.segmentation.report["regional_summary"].frame
+    return plan.segmentation.sorted_report()["regional_summary"]
 
 
 CSV_TO_FIELD_PLAN_SQL = regional_summary_of(

@@ -5,15 +5,19 @@ at line breaks inside names, and bind a declared schema by position instead of b
 """
 
 import logging
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rxreach.config import NULL_TOKENS
-from rxreach.filesystem import require_path
+from rxreach.filesystem import is_file, require_path
+from rxreach.operators.joins import stack_tables
 from rxreach.scratch import measured_write
 from rxreach.sources.file_order import with_file_order
 from rxreach.sources.schemas import TABLES, TARGETS, TEXT, WORKING_COLUMNS, WORKING_TABLE, require_columns
@@ -21,7 +25,8 @@ from rxreach.sources.sinks import require_replaceable
 
 log = logging.getLogger(__name__)
 
-_DIALECT = {"header": True, "quote": '"', "escape": '"'}
+# Left unset, the last option is the NUL character, which the reader then drops from quoted fields.
+_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 # A file whose fields may hold line breaks is read by a single task, so no file may grow large.
 ROWS_PER_FILE = 2_000_000
@@ -43,15 +48,28 @@ def write_csv(frame: DataFrame, path: str) -> int:
     return written
 
 
-def _scan(spark: SparkSession, path: str, required: Sequence[str], multiline: bool) -> DataFrame:
-    """Every column as text. An unquoted empty field is null and a quoted one is empty text.
+def _scan(spark: SparkSession, paths: list[str], required: Sequence[str], multiline: bool) -> DataFrame:
+    """Files with one header, every column as text. An unquoted empty field is null and a quoted one is empty text.
 
-    Files whose headers disagree with each other make the scan fail instead of being read into wrong columns.
+    A file with another header makes the scan fail instead of being read into the wrong columns.
     """
-    require_path(spark, path)
     # Spark also turns quoted empty text into null unless its null marker is something that never occurs.
-    scan = spark.read.csv(path, multiLine=multiline, enforceSchema=False, nullValue=uuid.uuid4().hex, **_DIALECT)
-    return require_columns(scan, required, path)
+    scan = spark.read.csv(paths, multiLine=multiline, enforceSchema=False, nullValue=uuid.uuid4().hex, **_DIALECT)
+    return require_columns(scan, required, paths[0])
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The working-table files at ``path`` in groups that share a header; usually that is the whole folder."""
+    if is_file(spark, path):
+        return [[path]]
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND contains(value, 'hcp_id')")
+    placed = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
+    # One row per file, as many as in the file listing that Spark has just made.
+    headers = placed.groupBy("file").agg(F.min_by("value", "place")).collect()
+    groups = defaultdict(list)
+    for file, header in sorted(headers):
+        groups[header].append(re.sub(r"([][{}*?\\])", r"\\\1", unquote(file)))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
 
 
 def _typed(field: StructField, null_tokens: Sequence[str]) -> Column:
@@ -79,14 +97,15 @@ def read_prescribers_csv(
 ) -> DataFrame:
     """The working table from a CSV file or folder, by column name and with its declared types.
 
-    Extra columns are kept as text, and a malformed count stops the job. Files without ``row_no`` get it from
-    their row order. Pass ``multiline=False`` for a very large file without line breaks in its fields, which
-    Spark can then split.
+    Files may differ in column order. Extra columns are kept as text, and a malformed count stops the job.
+    Unless all files have a ``row_no``, it comes from their row order. Pass ``multiline=False`` for a very large
+    file without line breaks in its fields, which Spark can then split.
     """
-    scan = _scan(spark, path, WORKING_COLUMNS, multiline)
-    if "row_no" in scan.columns:
-        return _with_types(scan, TABLES["prescribers"], null_tokens)
-    return _with_types(with_file_order(scan, "row_no"), WORKING_TABLE, null_tokens)
+    require_path(spark, path)
+    scans = [_scan(spark, files, WORKING_COLUMNS, multiline) for files in _files_by_header(spark, path)]
+    if all("row_no" in scan.columns for scan in scans):
+        return _with_types(stack_tables(scans), TABLES["prescribers"], null_tokens)
+    return _with_types(with_file_order([scan.drop("row_no") for scan in scans], "row_no"), WORKING_TABLE, null_tokens)
 
 
 def write_targets(ranked_targets: DataFrame, path: str) -> int:
@@ -96,6 +115,7 @@ def write_targets(ranked_targets: DataFrame, path: str) -> int:
 
 def load_targets(spark: SparkSession, path: str, view: str = "hcp_targets") -> DataFrame:
     """An exported target list with all twelve columns typed and unchanged, also registered as ``view``."""
-    targets = _with_types(_scan(spark, path, TARGETS.names, multiline=True), TARGETS, ()).select(*TARGETS.names)
+    require_path(spark, path)
+    targets = _with_types(_scan(spark, [path], TARGETS.names, multiline=True), TARGETS, ()).select(*TARGETS.names)
     targets.createOrReplaceTempView(view)
     return targets

@@ -39,7 +39,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.text(folder, recursiveFileLookup=True)
     name = F.replace(F.col("_metadata.file_path"), F.lit(prefix))
     decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    return with_file_order(scan.select(decoded.alias("file_name"), F.col("value").alias("line_text")), "line_id")
+    return with_file_order([scan.select(decoded.alias("file_name"), F.col("value").alias("line_text"))], "line_id")
 
 
 def _fields(line: Column) -> Column:

@@ -1,29 +1,26 @@
 """Numbering rows by their place in the files that they come from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxreach.operators.joins import join_measured
+from rxreach.operators.joins import join_measured, stack_tables
 from rxreach.operators.running import summary_running_sums
 from rxreach.scratch import stage
 
 
-def with_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1: file after file by path, and inside each from top to bottom.
+def with_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
+    """Number the rows of file scans from 1: file after file by path, and inside each from top to bottom.
 
     Large files are still read in parallel splits, and the numbers do not depend on where Spark splits them.
-    The scan is written down once with each row's place in its split; the sizes of the splits then turn those
+    The rows are written down once, each with its place in its split; the sizes of the splits then turn those
     places into numbers without shuffling the rows.
     """
     split = ["_file", "_split"]
-    placed = stage(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS _file",
-            "_metadata.file_block_start AS _split",
-            "monotonically_increasing_id() AS _place",
-        )
-    ).frame
+    origin = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _split"]
+    located = stack_tables([scan.selectExpr("*", *origin) for scan in scans])
+    placed = stage(located.withColumn("_place", F.monotonically_increasing_id())).frame
     splits = stage(placed.groupBy(*split).agg(F.expr("count(*) AS _rows"), F.expr("max(_place) AS _last")))
     through = summary_running_sums(splits, split, {"_through": F.col("_rows")})
     offsets = through.selectExpr(*split, "_through - _last AS _offset")

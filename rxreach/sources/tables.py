@@ -19,18 +19,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the declared tables from ``<data_dir>/<name>.parquet``, a file or a folder of files.
+def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A Parquet file or folder as the declared table ``name``.
 
     Stops if the table or one of its columns is missing. Of the wide extract, only the source columns of
     cleaning are demanded here.
     """
-    path = table_path(data_dir, name)
     require_path(spark, path)
     required = ["row_no", *SOURCE_COLUMNS] if name == "provider_extract" else TABLES[name].names
     return with_declared_types(require_columns(spark.read.parquet(path), required, path), TABLES[name])
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The declared table ``name`` from ``<data_dir>/<name>.parquet``."""
+    return read_declared(spark, table_path(data_dir, name), name)
+
+
 def read_cleaning_rules(spark: SparkSession, data_dir: str, rules: CleaningRules = STANDARD_RULES) -> CleaningRules:
     """``rules`` with the state lookup taken from the ``state_regions`` table."""
     states = read_table(spark, data_dir, "state_regions").select("state_code", "region").take(MAX_STATES + 1)

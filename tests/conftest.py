@@ -4,6 +4,8 @@ from contextlib import contextmanager
 import pytest
 
 from rxreach.session import build_session
+from rxreach.sources.schemas import TABLES
+from tests import awkward_data
 
 
 @pytest.fixture(scope="session")
@@ -48,3 +50,11 @@ def lookup_size(request, setting):
     """Run a test twice: as usual, and as if no table were small enough to broadcast."""
     with setting("spark.sql.autoBroadcastJoinThreshold", "10m" if request.param == "small lookups" else "-1"):
         yield
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root, tmp_path_factory):
+    """Folders of tables by name: the delivered ones, and small ones that are built here."""
+    built = {"awkward": awkward_data.tables(), "empty": dict.fromkeys(TABLES, [])}
+    folders = {name: awkward_data.write_tables(tmp_path_factory.mktemp(name), rows) for name, rows in built.items()}
+    return {"delivered": f"{data_root}/sf0.01", **folders}

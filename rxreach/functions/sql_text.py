@@ -1,5 +1,6 @@
 """Helpers for writing Spark SQL expressions as text."""
 
+import re
 from collections.abc import Iterable
 
 
@@ -7,5 +8,22 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str | int | None) -> str:
+    """A label as SQL. Unusual text is spelled in hexadecimal, which no escaping setting can change."""
+    if isinstance(value, str):
+        return f"'{value}'" if re.fullmatch(r"[\w ,./-]*", value) else f"string(X'{value.encode().hex()}')"
+    return "NULL" if value is None else str(value)
+
+
 def all_of(conditions: Iterable[str]) -> str:
     return " AND ".join(f"({condition})" for condition in conditions)
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return " OR ".join(f"({condition})" for condition in conditions)
+
+
+def first_true(conditions: Iterable[str]) -> str:
+    """SQL for the number, from 1, of the first condition that holds; one past the last if none does."""
+    branches = [f"WHEN {condition} THEN {number}L" for number, condition in enumerate(conditions, 1)]
+    return f"CASE {' '.join(branches)} ELSE {len(branches) + 1}L END" if branches else "1L"

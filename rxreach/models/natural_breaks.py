@@ -2,7 +2,7 @@
 
 In one dimension every centre owns an interval of values. Spark therefore sums the providers once into a bounded
 number of narrow value bands, and an iteration only has to hand out whole bands. The table is summed again
-only if a boundary falls inside a band, which cannot happen below a TRx of 4,096, where each value is a band.
+only if a boundary falls inside a band, which cannot happen below a TRx of 4,000, where each value is a band.
 """
 
 import numpy as np
@@ -15,7 +15,7 @@ from rxreach.functions.tiers import visit_target
 from rxreach.operators.ordering import band, lowest_first
 from rxreach.operators.selection import select_keys
 
-BAND_PRECISION = 12
+BAND_RESOLUTION = 4_000
 MAX_ITERATIONS = 100
 
 _LEVEL = "ln(1D + trx_count)"
@@ -30,7 +30,7 @@ def _nearest_tile(centers: np.ndarray) -> str:
 def _bands(providers: DataFrame, centers: np.ndarray) -> pd.DataFrame:
     """The providers per band, with any band that a boundary between ``centers`` crosses split there."""
     values = providers.groupBy("trx_count").agg(F.expr("count(*) AS providers"))
-    summed = values.groupBy(F.expr(band("trx_count", BAND_PRECISION)), F.expr(_nearest_tile(centers))).agg(
+    summed = values.groupBy(F.expr(band("trx_count", BAND_RESOLUTION)), F.expr(_nearest_tile(centers))).agg(
         F.expr("min(trx_count) AS least_trx"),
         F.expr("sum(providers) AS providers"),
         F.expr(f"sum(providers * {_LEVEL}) AS levels"),

@@ -1,39 +1,70 @@
-"""Sort orders as lists of integer keys.
+"""Sort orders whose places are tuples of integers.
 
-An *order* is a list of SQL expressions that are never null and are compared ascending, one after the other.
-Direction and the place of nulls are folded into the expressions, so that a place in the order is a plain
-tuple of numbers which can be compared, split into ranges and written into a query.
+Direction and the place of nulls are folded into one number per column, its *key*, and rows are compared by
+their keys ascending. A place in an order is then a plain tuple that can be compared, split into ranges and
+written back into a query.
 """
 
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType
 
 from rxreach.functions.sql_text import quoted
 
-Order = Sequence[str]
-
 # Nulls take the last key. Only the extreme 64-bit integer on that side ties with them.
 NULL_KEY = 2**63 - 1
 
+Key = tuple[int, ...]
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """An integer SQL expression to sort by, nulls last. As text, it is the SQL for its key."""
+
+    value: str
+    descending: bool = False
+
+    def __str__(self) -> str:
+        return f"coalesce({'~' if self.descending else ''}bigint({self.value}), {NULL_KEY}L)"
+
+    def below(self, key: int) -> str:
+        """SQL for having a smaller key. Like ``between``, it tests the bare value, so file readers can skip data."""
+        return f"{self.value} > {~key}L" if self.descending else f"{self.value} < {key}L"
+
+    def between(self, low: int, high: int) -> str:
+        least, greatest = (~high, ~low) if self.descending else (low, high)
+        test = f"{self.value} = {least}L" if low == high else f"{self.value} >= {least}L AND {self.value} <= {greatest}L"
+        return f"({test} OR {self.value} IS NULL)" if high == NULL_KEY else f"({test})"
 
-def highest_first(column: str) -> str:
-    return f"coalesce(~bigint({quoted(column)}), {NULL_KEY}L)"
 
+# Where rows are only sorted, a term may also be SQL for any other value that is never null, such as a name.
+Order = Sequence[SortKey | str]
 
-def lowest_first(column: str) -> str:
-    return f"coalesce(bigint({quoted(column)}), {NULL_KEY}L)"
+
+def highest_first(column: str) -> SortKey:
+    return SortKey(quoted(column), descending=True)
+
+
+def lowest_first(column: str) -> SortKey:
+    return SortKey(quoted(column))
 
 
 def priority_order(
     measure: str = "trx_count", tie_break: Sequence[str] = ("row_no",), later_wins: bool = False
-) -> list[str]:
+) -> list[SortKey]:
     """Highest measure first and nulls last; among equals, the smaller tie-break unless ``later_wins``."""
     direction = highest_first if later_wins else lowest_first
     return [highest_first(measure), *map(direction, tie_break)]
 
 
+def sort_columns(order: Order) -> list[Column]:
+    return [F.expr(str(term)) for term in order]
+
+
 def require_integers(frame: DataFrame, columns: Sequence[str]) -> None:
     """Stop rather than rank on values that were silently cut to whole numbers."""
     others = [field.name for field in frame.select(*columns).schema if not isinstance(field.dataType, IntegralType)]
@@ -41,32 +72,37 @@ def require_integers(frame: DataFrame, columns: Sequence[str]) -> None:
         raise TypeError(f"only integer columns can be ranked on, not: {', '.join(others)}")
 
 
-def at_or_before(order: Order, key: Sequence[str]) -> str:
-    """SQL that is true for the rows that come no later than ``key``, itself given as SQL."""
-    condition = f"{order[-1]} <= {key[-1]}"
-    for term, bound in zip(reversed(order[:-1]), reversed(key[:-1]), strict=True):
-        condition = f"{term} < {bound} OR ({term} = {bound} AND ({condition}))"
+def at_or_before(order: Sequence[SortKey], key: Key) -> str:
+    """SQL that is true for the rows that come no later than ``key``."""
+    condition = "true"
+    for term, part in zip(reversed(order), reversed(key), strict=True):
+        condition = f"{term.below(part)} OR ({term.between(part, part)} AND ({condition}))"
     return condition
 
 
-def run_number(order: Order, last_keys: Sequence[Sequence[str]]) -> str:
-    """SQL for the run that a row falls into, counted from 1, given the last key of all runs but the final one."""
-    branches = [f"WHEN {at_or_before(order, key)} THEN {number}L" for number, key in enumerate(last_keys, 1)]
-    return f"CASE {' '.join(branches)} ELSE {len(branches) + 1}L END" if branches else "1L"
+def key_struct(order: Order) -> str:
+    return "struct(" + ", ".join(f"{term} AS k{number}" for number, term in enumerate(order)) + ")"
+
+
+def key_array(frame: DataFrame, order: Order, keys: Sequence[Sequence]) -> Column:
+    """Keys of ``order`` as an array of structs. Spark folds the JSON into a single literal while planning."""
+    key_type = frame.selectExpr(key_struct(order)).schema[0].dataType
+    return F.from_json(F.lit(json.dumps([dict(zip(key_type.names, key, strict=True)) for key in keys])), ArrayType(key_type))
 
 
-def literal_key(key: Sequence[int]) -> list[str]:
-    return [f"{part}L" for part in key]
+def with_keys_before(frame: DataFrame, order: Order, sorted_keys: Column, count: int, name: str) -> DataFrame:
+    """Add how many of the ``count`` sorted keys come before the row: a binary search, one projection per step."""
+    searching = frame.withColumns({"_key": F.expr(key_struct(order)), "_keys": sorted_keys, "_before": F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        step = f"if(_key > get(_keys, _before + {(1 << bit) - 1}), {1 << bit}, 0)"
+        searching = searching.withColumn("_before", F.expr(f"_before + {step}"))
+    return searching.withColumn(name, F.col("_before")).drop("_key", "_keys", "_before")
 
 
-def band(value: str, precision: int) -> str:
-    """SQL that keeps about the ``precision`` leading bits of an integer, like a short floating-point number.
+def band(value: str, resolution: int) -> str:
+    """SQL for the band of an integer on a logarithmic scale, on which values below ``resolution`` stay apart.
 
-    It preserves order, keeps small values exact, and has fewer than ``48 * 2**precision`` results over the
-    whole 64-bit range. A histogram by band therefore has a bounded size whatever the data looks like.
+    Bands keep the order, and the whole 64-bit range has fewer than ``88 * resolution`` of them. A histogram by
+    band therefore has a bounded size whatever the data looks like.
     """
-    branches = [
-        f"WHEN shiftright({value}, {precision + dropped}) IN (-1L, 0L) THEN {value} & {-(1 << dropped)}L"
-        for dropped in range(0, 63 - precision, 2)
-    ]
-    return f"CASE {' '.join(branches)} ELSE {value} & {-(1 << 2 * len(branches))}L END"
+    return f"bigint(sign({value}) * ln(1 + abs(double({value}))) * {resolution})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.operators.joins import join_measured
-from rxreach.operators.ordering import Order, highest_first, require_integers
+from rxreach.operators.ordering import Order, highest_first, require_integers, sort_columns
 from rxreach.operators.running import summary_running_sums, with_positions
 from rxreach.scratch import stage
 
@@ -38,7 +38,7 @@ def first_per_group(frame: DataFrame, order: Order, by: Sequence[str], count: in
     large group costs no more than a small one. Longer lists get no such help and are numbered in slabs.
     """
     if count <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        window = Window.partitionBy(*by).orderBy(*map(F.expr, order))
+        window = Window.partitionBy(*by).orderBy(*sort_columns(order))
         numbered = frame.withColumn(name, F.row_number().over(window))
     else:
         numbered = with_positions(frame, order, name, by).drop(f"{name}_total")

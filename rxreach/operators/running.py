@@ -10,11 +10,11 @@ import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from rxreach.operators.ordering import Order
+from rxreach.operators.ordering import Order, key_array, sort_columns, with_keys_before
 from rxreach.scratch import Staged
 
 SLABS_PER_PARTITION = 8
@@ -24,24 +24,17 @@ MIN_SLAB_ROWS = 128
 
 
 def _with_slabs(frame: DataFrame, order: Order, rows: int) -> DataFrame:
-    """Add ``_slab``, which never falls along the order, by a binary search among sampled cut points."""
+    """Add ``_slab``, the number of sampled cut points that come before the row."""
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slabs = min(SLABS_PER_PARTITION * partitions, MAX_SLABS, rows // MIN_SLAB_ROWS)
-    keys = frame.selectExpr(*[f"{term} AS k{number}" for number, term in enumerate(order)])
+    keys = frame.select(*sort_columns(order))
     sampled = keys.sample(SAMPLED_KEYS_PER_SLAB * slabs / rows, seed=0).collect() if slabs > 1 else []
-    cuts = [key.asDict() for key in sorted(sampled)[SAMPLED_KEYS_PER_SLAB::SAMPLED_KEYS_PER_SLAB]]
+    cuts = sorted(sampled)[SAMPLED_KEYS_PER_SLAB::SAMPLED_KEYS_PER_SLAB]
+    return with_keys_before(frame, order, key_array(frame, order, cuts), len(cuts), "_slab")
 
-    key = "struct(" + ", ".join(f"{term} AS k{number}" for number, term in enumerate(order)) + ")"
-    cut_points = F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema))
-    slabbed = frame.withColumns({"_key": F.expr(key), "_cuts": cut_points, "_slab": F.lit(0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        step = 1 << bit
-        slabbed = slabbed.withColumn("_slab", F.expr(f"_slab + if(_key > get(_cuts, _slab + {step - 1}), {step}, 0)"))
-    return slabbed.drop("_key", "_cuts")
 
-
-def _through_current_row(by: Sequence[str], order: Order):
-    window = Window.partitionBy(*by).orderBy(*map(F.expr, order))
+def _through_current_row(by: Sequence[str], order: Order) -> WindowSpec:
+    window = Window.partitionBy(*by).orderBy(*sort_columns(order))
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -68,7 +61,7 @@ def _group_offsets(slabbed: DataFrame, summed: DataFrame, weights: Mapping[str,
         *[(F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in weights],
         *[F.sum(name).over(whole).alias(f"{name}_total") for name in weights],
     )
-    return summed.join(offsets, ["_group", "_slab"], "left")
+    return summed.join(offsets, ["_slab", "_group"], "left")
 
 
 def with_running_sums(
@@ -76,14 +69,14 @@ def with_running_sums(
 ) -> DataFrame:
     """Add, for each entry of ``weights``, its sum through the current row and, as ``<name>_total``, over the group.
 
-    Weights are integers and never null. The order must tell all rows of a group apart; its terms may also be
-    text. Pass ``rows`` if the row count is known, to save counting it. The table is shuffled once.
+    Weights are integers and never null. The order must tell all rows of a group apart. Pass ``rows`` if the row
+    count is known, to save counting it. The table is shuffled once.
     """
     slabbed = _with_slabs(frame, order, frame.count() if rows is None else rows)
     if by:
         # Structs are equal when their nulls match, so the join needs no null-safe keys of its own.
         slabbed = slabbed.withColumn("_group", F.struct(*by))
-    within_slab = _through_current_row(["_group", "_slab"] if by else ["_slab"], order)
+    within_slab = _through_current_row(["_slab", "_group"] if by else ["_slab"], order)
     summed = slabbed.withColumns({name: F.sum(weight).over(within_slab) for name, weight in weights.items()})
     placed = (_group_offsets if by else _table_offsets)(slabbed, summed, weights)
     finished = placed.withColumns({name: F.col(name) + F.col(f"_before_{name}") for name in weights})

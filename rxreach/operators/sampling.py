@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from rxreach.config import SAMPLE_SEED, SAMPLE_SIZE
 from rxreach.functions.sql_text import quoted
-from rxreach.operators.ordering import lowest_first
+from rxreach.operators.ordering import SortKey, lowest_first
 from rxreach.operators.running import with_positions
 from rxreach.operators.selection import select_keys, select_keys_by_group, with_runs, with_runs_by_group
 
 
-def _random_order(id_column: str, seed: int) -> list[str]:
-    return [f"xxhash64({int(seed)}L, bigint({quoted(id_column)}))", lowest_first(id_column)]
+def _random_order(id_column: str, seed: int) -> list[SortKey]:
+    # The hash is made non-negative because the search is finest near zero, where a small sample then ends.
+    return [SortKey(f"shiftrightunsigned(xxhash64({int(seed)}L, bigint({quoted(id_column)})), 1)"), lowest_first(id_column)]
 
 
 def _require_positive(size: int) -> None:
@@ -32,7 +33,7 @@ def sample_fixed(
     _require_positive(size)
     order = _random_order(id_column, seed)
     last_drawn = select_keys(frame, order, lambda rows: [min(size, rows)])
-    return with_runs(frame, order, last_drawn, "_run").where("_run = 1").drop("_run")
+    return with_runs(frame, order, last_drawn.keys, "_run").where("_run = 1").drop("_run")
 
 
 def sample_stratified(
@@ -50,5 +51,6 @@ def sample_stratified(
     if strata is None:
         drawn = with_positions(frame, order, "_place", by).where(f"_place <= {quota}")
     else:
-        drawn = with_runs_by_group(frame, order, by, strata, "_run", "_place_total").where("_run = 1")
+        drawn = with_runs_by_group(frame, order, by, strata, "_run").where("_run = 1")
+        drawn = drawn.withColumnRenamed("_run_rows", "_place_total")
     return drawn.select(*frame.columns, F.expr(f"_place_total / {quota}").alias("sample_weight"))

@@ -33,7 +33,7 @@ def plan_scenarios(prescribers: DataFrame, plans: DataFrame) -> DataFrame:
 
     order = priority_order()
     cuts = select_keys(prescribers, order, boundaries)
-    runs = with_runs(prescribers, order, cuts, "run").groupBy("region", "run").agg(F.expr("count(*) AS providers"))
+    runs = with_runs(prescribers, order, cuts.keys, "run").groupBy("region", "run").agg(F.expr("count(*) AS providers"))
     run_ends = ", ".join(f"{end}L" for end in [*boundaries(cuts.rows), cuts.rows])
     tiled_runs = (
         runs.withColumn("run_end", F.expr(f"element_at(array({run_ends}), int(run))"))

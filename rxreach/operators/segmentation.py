@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.functions.tiers import nrx_ratio, tier_label, visit_target
-from rxreach.operators.ordering import priority_order
+from rxreach.operators.ordering import priority_order, sort_columns
 from rxreach.operators.ranking import with_ranks
 from rxreach.operators.running import with_positions, with_running_sums
 from rxreach.operators.tiling import tile_at, tile_order, with_tiles
@@ -65,7 +65,7 @@ def sort_by_rank(
 
     The tie-break also lets the sort spread a very common TRx value over many tasks.
     """
-    return targets.orderBy(*map(F.expr, tile_order(policy.method, "trx_count", tie_break)))
+    return targets.orderBy(*sort_columns(tile_order(policy.method, "trx_count", tie_break)))
 
 
 def project_targets(

@@ -2,9 +2,11 @@
 
 Cutting a table into tiers only takes the key of each tier's last row. Spark counts the rows in coarse bands
 of the leading key, which tells which band holds a wanted position. That band is counted again in finer cells,
-and so on until a cell holds a single key. Every pass reads only the key columns and returns a histogram of
-bounded size. Two passes do for millions of rows and four for a trillion. A value shared by a third of the
-table is simply split further on the tie-break.
+and so on until a cell holds a single key. A value shared by a third of the table is simply split further on
+the tie-break.
+
+Every pass reads only the key columns and returns a histogram of bounded size. Each narrows the range of keys
+some thousandfold, and the later ones are range filters with which Parquet skips most of the data.
 """
 
 from bisect import bisect_left
@@ -14,18 +16,20 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegralType, LongType, StringType, StructField, StructType
 
-from rxreach.functions.sql_text import all_of, quoted
+from rxreach.functions.sql_text import all_of, any_of, first_true, literal, quoted
 from rxreach.operators.joins import join_on, local_table
-from rxreach.operators.ordering import Order, band, literal_key, run_number
+from rxreach.operators.ordering import Key, SortKey, at_or_before, band, key_array, key_struct, with_keys_before
 
-# Bounds on what one pass may return, and on the groups whose keys are held in a query plan.
+# Bounds on the rows that the first and the later passes may return, and on the groups held in a query plan.
 MAX_BANDS = 100_000
 MAX_CELLS = 32_768
 MAX_GROUPS = 1_000
 
-Key = tuple[int, ...]
+# Up to this many key ranges are written out as conditions. More are looked up, to keep generated code small.
+MAX_CONDITIONS = 12
+
 Group = tuple
 
 
@@ -41,7 +45,6 @@ class _Count(NamedTuple):
 
     low: Key
     high: Key
-    band: int
     rows: int
 
 
@@ -63,33 +66,43 @@ def _holding(cells: list[_Cell], position: int) -> _Cell:
     return cells[bisect_left(cells, position, key=lambda cell: cell.before) - 1]
 
 
+def _shifts(count: _Count, bits: int) -> list[int | None]:
+    """How many low bits to drop from each key to get about ``2**bits`` ranges; None ignores the key."""
+    shifts = []
+    for low, high in zip(count.low, count.high, strict=True):
+        spread = (high - low).bit_length()
+        shifts.append(max(spread - bits, 0) if bits > 0 else None)
+        bits -= spread
+    return shifts
+
+
 class _KeyCounter:
     """The counting passes over the keys of one table."""
 
-    def __init__(self, frame: DataFrame, order: Order, by: Sequence[str]):
-        self.groups = [f"g{number}" for number in range(len(by))]
-        self.keys = [f"k{number}" for number in range(len(order))]
-        terms = zip([*map(quoted, by), *order], self.groups + self.keys, strict=True)
-        self.keyed = frame.selectExpr(*[f"{term} AS {name}" for term, name in terms]).selectExpr(
-            "*", f"{band('k0', 7 if by else 10)} AS band"
-        )
-        self.group_fields = self.keyed.schema.fields[: len(by)]
+    def __init__(self, frame: DataFrame, order: Sequence[SortKey], by: Sequence[str]):
+        self.frame, self.order, self.by = frame, order, by
+        self.keys = [f"_k{number}" for number in range(len(order))]
+        self.key_columns = [f"{term} AS {key}" for term, key in zip(order, self.keys, strict=True)]
+        self.resolution = 64 if by else 512
 
-    def _count(self, rows: DataFrame, label: list[str], within: list[str]) -> DataFrame:
-        extremes = [F.expr(f"{end}({key}) AS {end}_{key}") for end in ("min", "max") for key in self.keys]
-        return rows.groupBy(*label, *within, "band").agg(F.expr("count(*)"), *extremes).drop(*within)
+    def _count(self, rows: DataFrame, labels: Sequence[str], ranges: Sequence[str]) -> DataFrame:
+        names = [f"_range{number}" for number in range(len(ranges))]
+        cells = rows.groupBy(*labels, *[F.expr(f"{sql} AS {name}") for sql, name in zip(ranges, names, strict=True)])
+        extremes = [F.expr(f"{end}({key})") for end in ("min", "max") for key in self.keys]
+        return cells.agg(F.expr("count(*)"), *extremes).drop(*names)
 
     def _by_label(self, rows: Iterable[Sequence]) -> dict[tuple, list[_Count]]:
         width = len(self.keys)
         counts = defaultdict(list)
         for row in map(tuple, rows):
-            *label, band_start, size = row[: -2 * width]
-            counts[tuple(label)].append(_Count(row[-2 * width : -width], row[-width:], band_start, size))
+            *label, size = row[: -2 * width]
+            counts[tuple(label)].append(_Count(row[-2 * width : -width], row[-width:], size))
         return counts
 
     def bands(self) -> dict[Group, list[_Cell]] | None:
         """Each group's cells by band of the leading key; None if there are too many."""
-        rows = self._count(self.keyed, self.groups, []).take(MAX_BANDS + 1)
+        keyed = self.frame.selectExpr(*map(quoted, self.by), *self.key_columns)
+        rows = self._count(keyed, self.by, [band("_k0", self.resolution)]).take(MAX_BANDS + 1)
         counts = self._by_label(rows)
         if len(rows) > MAX_BANDS or len(counts) > MAX_GROUPS:
             return None
@@ -97,55 +110,58 @@ class _KeyCounter:
 
     def split(self, cells: list[_Cell]) -> dict[_Cell, list[_Cell]]:
         """Finer cells inside each of ``cells``: single rows once few are left, else equal ranges of keys."""
-        inside = self._rows_inside(cells)
+        inside = self._filtered(cells) if len(cells) <= MAX_CONDITIONS else self._joined(cells)
         if sum(cell.count.rows for cell in cells) <= MAX_CELLS:
-            parts = inside.selectExpr("cell", "band", "1", *self.keys, *self.keys)
+            parts = inside.selectExpr("_cell", "1", *self.keys, *self.keys)
         else:
-            ranges = {f"range_{key}": F.expr(f"shiftright({key}, int(shift_{key}))") for key in self.keys}
-            parts = self._count(inside.withColumns(ranges), ["cell"], list(ranges))
+            bits = max((MAX_CELLS // len(cells)).bit_length() - 2, 2)
+            per_key = zip(*[_shifts(cell.count, bits) for cell in cells], strict=True)
+            shifts = [f"element_at(array({', '.join(map(literal, shift))}), int(_cell))" for shift in per_key]
+            ranges = [f"shiftright({key}, {shift})" for key, shift in zip(self.keys, shifts, strict=True)]
+            parts = self._count(inside, ["_cell"], ranges)
         counts = self._by_label(parts.collect())
-        finer = {cell: _line_up(cell.group, cell.before, counts[number,]) for number, cell in enumerate(cells)}
+        finer = {cell: _line_up(cell.group, cell.before, counts[number,]) for number, cell in enumerate(cells, 1)}
         if any(sum(part.count.rows for part in finer[cell]) != cell.count.rows for cell in cells):
             raise RuntimeError("the table changed while it was being ranked; write it out first")
         return finer
 
-    def _rows_inside(self, cells: list[_Cell]) -> DataFrame:
-        bits = max((MAX_CELLS // len(cells)).bit_length() - 2, 2)
-        numbers = ["band", "cell", *[f"{bound}_{key}" for bound in ("low", "high", "shift") for key in self.keys]]
+    def _filtered(self, cells: list[_Cell]) -> DataFrame:
+        """The keys of the rows inside a few cells, with the cell's number."""
+        tests = [
+            all_of(
+                [term.between(low, high) for term, low, high in zip(self.order, count.low, count.high, strict=True)]
+                + [f"{quoted(column)} <=> {literal(label)}" for column, label in zip(self.by, group, strict=True)]
+            )
+            for group, _, count in cells
+        ]
+        return self.frame.where(any_of(tests)).selectExpr(f"{first_true(tests[:-1])} AS _cell", *self.key_columns)
+
+    def _joined(self, cells: list[_Cell]) -> DataFrame:
+        """The same for many cells. They are broadcast and found by group and band, since none spans two bands."""
+        numbers = ["_cell", *[f"{key}_{end}" for end in ("low", "high") for key in self.keys]]
         bounds = local_table(
-            self.keyed.sparkSession,
-            [
-                (*group, count.band, number, *count.low, *count.high, *_shifts(count, bits))
-                for number, (group, _, count) in enumerate(cells)
-            ],
-            StructType(self.group_fields + [StructField(name, LongType()) for name in numbers]),
-        )
-        joined = join_on(self.keyed, F.broadcast(bounds), [*self.groups, "band"], "inner")
-        return joined.where(all_of(f"{key} BETWEEN low_{key} AND high_{key}" for key in self.keys))
-
-
-def _shifts(count: _Count, bits: int) -> list[int | None]:
-    """How many low bits to drop from each key to get about ``2**bits`` ranges; None ignores the key."""
-    shifts = []
-    for low, high in zip(count.low, count.high, strict=True):
-        spread = (high - low).bit_length()
-        shifts.append(max(spread - bits, 0) if bits > 0 else None)
-        bits -= spread
-    return shifts
+            self.frame.sparkSession,
+            [(*group, number, *count.low, *count.high) for number, (group, _, count) in enumerate(cells, 1)],
+            StructType(self.frame.select(*self.by).schema.fields + [StructField(name, LongType()) for name in numbers]),
+        ).withColumn("_band", F.expr(band("_k0_low", self.resolution)))
+        keyed = self.frame.selectExpr(*map(quoted, self.by), *self.key_columns)
+        banded = keyed.withColumn("_band", F.expr(band("_k0", self.resolution)))
+        joined = join_on(banded, F.broadcast(bounds), [*self.by, "_band"], "inner")
+        return joined.where(all_of(f"{key} BETWEEN {key}_low AND {key}_high" for key in self.keys))
 
 
 def select_keys_by_group(
-    frame: DataFrame, order: Order, by: Sequence[str], positions: Callable[[int, int], Sequence[int]]
+    frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], positions: Callable[[int, int], Sequence[int]]
 ) -> dict[Group, Selection] | None:
     """Each group's keys at ``positions(rows in the group, rows in the table)``, counted from 1.
 
     Returns None where the groups are too many, or are not plain labels, to be listed in a query plan. Callers
     then number the rows with ``with_positions``, which has no such limit but costs a shuffle.
     """
-    counter = _KeyCounter(frame, order, by)
-    labels = (StringType, IntegralType, BooleanType, DateType)
-    if not all(isinstance(field.dataType, labels) for field in counter.group_fields):
+    labels = (StringType, IntegralType, BooleanType)
+    if by and not all(isinstance(field.dataType, labels) for field in frame.select(*by).schema):
         return None
+    counter = _KeyCounter(frame, order, by)
     bands = counter.bands()
     if bands is None:
         return None
@@ -154,8 +170,8 @@ def select_keys_by_group(
     table_rows = sum(sizes.values())
     wanted = {group: positions(size, table_rows) for group, size in sizes.items()}
     holder = {(group, place): _holding(bands[group], place) for group in wanted for place in wanted[group]}
-    while unsettled := {cell for cell in holder.values() if cell.count.low != cell.count.high}:
-        finer = counter.split(list(unsettled))
+    while unsettled := [cell for cell in dict.fromkeys(holder.values()) if cell.count.low != cell.count.high]:
+        finer = counter.split(unsettled)
         for (group, place), cell in holder.items():
             if cell in finer:
                 holder[group, place] = _holding(finer[cell], place)
@@ -165,31 +181,32 @@ def select_keys_by_group(
     }
 
 
-def select_keys(frame: DataFrame, order: Order, positions: Callable[[int], Sequence[int]]) -> Selection:
+def select_keys(frame: DataFrame, order: Sequence[SortKey], positions: Callable[[int], Sequence[int]]) -> Selection:
     """The keys at ``positions(rows in the table)``, counted from 1. An empty table has none."""
     return select_keys_by_group(frame, order, (), lambda rows, _: positions(rows)).get((), Selection(0, []))
 
 
-def with_runs(frame: DataFrame, order: Order, selection: Selection, name: str) -> DataFrame:
-    """Number the runs of rows that end at the selected keys. This is a plain projection."""
-    return frame.withColumn(name, F.expr(run_number(order, [literal_key(key) for key in selection.keys])))
+def with_runs(frame: DataFrame, order: Sequence[SortKey], last_keys: Sequence[Key], name: str) -> DataFrame:
+    """Number, from 1, the runs of rows that end at the ascending ``last_keys``. This is a plain projection."""
+    if len(last_keys) <= MAX_CONDITIONS:
+        return frame.withColumn(name, F.expr(first_true(at_or_before(order, key) for key in last_keys)))
+    searched = with_keys_before(frame, order, key_array(frame, order, last_keys), len(last_keys), name)
+    return searched.withColumn(name, F.expr(f"{quoted(name)} + 1L"))
 
 
 def with_runs_by_group(
-    frame: DataFrame, order: Order, by: Sequence[str], selections: dict[Group, Selection], name: str, size: str
+    frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], selections: dict[Group, Selection], name: str
 ) -> DataFrame:
-    """``with_runs`` inside each group, also adding the group's row count as ``size``.
+    """``with_runs`` inside each group, also adding the group's row count as ``<name>_rows``.
 
     The broadcast side has one row per group, of which there are at most ``MAX_GROUPS``.
     """
-    cuts = max((len(selection.keys) for selection in selections.values()), default=0)
-    last_keys = [[f"_last_{cut}_{part}" for part in range(len(order))] for cut in range(cuts)]
-    key_columns = [column for key in last_keys for column in key]
-    numbers = [StructField(column, LongType()) for column in [size, *key_columns]]
+    *groups, key = frame.selectExpr(*map(quoted, by), key_struct(order)).schema
     lookup = local_table(
         frame.sparkSession,
-        [(*group, rows, *[part for key in keys for part in key]) for group, (rows, keys) in selections.items()],
-        StructType(frame.select(*by).schema.fields + numbers),
+        [(*group, *selection) for group, selection in selections.items()],
+        StructType(groups).add(f"{name}_rows", LongType()).add("_last_keys", ArrayType(key.dataType)),
     )
-    joined = join_on(frame, F.broadcast(lookup), by)
-    return joined.withColumn(name, F.expr(run_number(order, last_keys))).drop(*key_columns)
+    cuts = max((len(selection.keys) for selection in selections.values()), default=0)
+    searched = with_keys_before(join_on(frame, F.broadcast(lookup), by), order, F.col("_last_keys"), cuts, name)
+    return searched.withColumn(name, F.expr(f"{quoted(name)} + 1L")).drop("_last_keys")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rxreach.config import EXPORT_POLICY, WAREHOUSE_POLICY, TierPolicy
 from rxreach.functions.arithmetic import round_quotient, total
 from rxreach.functions.tiers import reps_needed, tier_label
+from rxreach.operators.ordering import key_struct, sort_columns
 from rxreach.operators.tiling import tile_order
 
 CALL_LIST_COLUMNS = ["hcp_id", "hcp_name", "region", "specialty", "trx_count", "monthly_visit_target"]
@@ -147,8 +148,8 @@ def top_priority(prescribers: DataFrame, count: int = 5, policy: TierPolicy = EX
     """
     order = tile_order(policy.method)
     row = ", ".join(["row_no", *CALL_LIST_COLUMNS[:-1]])
-    leaders = prescribers.orderBy(*map(F.expr, order)).limit(count * policy.tier_count)
-    listed = leaders.selectExpr(f"sort_array(collect_list(struct({', '.join(order)}, struct({row}) AS row))) AS list")
+    leaders = prescribers.orderBy(*sort_columns(order)).limit(count * policy.tier_count)
+    listed = leaders.selectExpr(f"sort_array(collect_list(struct({key_struct(order)}, struct({row}) AS row))) AS list")
     top_tier = f"slice(list.row, 1, int(ceil(size(list) / {policy.tier_count})))"
     return listed.selectExpr(f"posexplode({top_tier}) AS (place, row)").selectExpr(
         "place + 1L AS list_position", "row.*", f"{policy.visit_quotas[0]}L AS monthly_visit_target"

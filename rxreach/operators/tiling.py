@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import TileMethod
-from rxreach.operators.ordering import priority_order, require_integers
+from rxreach.operators.ordering import SortKey, priority_order, require_integers
 from rxreach.operators.running import with_positions
 from rxreach.operators.selection import select_keys, select_keys_by_group, with_runs, with_runs_by_group
 
 
-def tile_order(method: TileMethod, measure: str = "trx_count", tie_break: Sequence[str] = ("row_no",)) -> list[str]:
+def tile_order(method: TileMethod, measure: str = "trx_count", tie_break: Sequence[str] = ("row_no",)) -> list[SortKey]:
     return priority_order(measure, tie_break, later_wins=method == "qcut")
 
 
@@ -60,10 +60,11 @@ def with_tiles(
     require_integers(frame, [measure, *tie_break])
     order = tile_order(method, measure, tie_break)
     if not by:
-        return with_runs(frame, order, select_keys(frame, order, lambda rows: tile_ends(rows, tiles, method)), name)
+        boundaries = select_keys(frame, order, lambda rows: tile_ends(rows, tiles, method))
+        return with_runs(frame, order, boundaries.keys, name)
 
     selections = select_keys_by_group(frame, order, by, lambda rows, _: tile_ends(rows, tiles, method))
     if selections is not None:
-        return with_runs_by_group(frame, order, by, selections, name, "_size").drop("_size")
+        return with_runs_by_group(frame, order, by, selections, name).drop(f"{name}_rows")
     placed = with_positions(frame, order, "_place", by)
     return placed.withColumn(name, tile_at("_place", "_place_total", tiles, method)).drop("_place", "_place_total")

@@ -78,9 +78,10 @@ def _with_values(lines: DataFrame) -> DataFrame:
     """Add the source columns as text, and ``reason`` for a line that cannot be read."""
     split = _computed_once(lines, {"fields": _fields(F.col("line_text"))})
     texts = {name: _unquoted(F.expr(f"get(fields, place_of_{name} - 1)")) for name in SOURCE_COLUMNS}
-    tokens = [F.lit(token) for token in NULL_TOKENS]
+    # With IN lists instead of an array, the generated method would be too long for the JVM to compile.
+    tokens = F.lit(list(NULL_TOKENS))
     values = _computed_once(split, texts).withColumns(
-        {name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in SOURCE_COLUMNS}
+        {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in SOURCE_COLUMNS}
     )
     reason = (
         F.when(F.col("fields").isNull(), "unclosed_quote")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxreach.operators import selection
 from rxreach.operators.joins import local_table
-from rxreach.operators.ordering import band, priority_order
+from rxreach.operators.ordering import band, priority_order, sort_columns
 from rxreach.operators.ranking import first_per_group, with_ranks
 from rxreach.operators.running import with_positions, with_running_sums
 from rxreach.operators.selection import select_keys
@@ -64,16 +64,16 @@ def test_tile_of_a_position_agrees_with_tile_ends(spark, method):
         assert tile == 1 + sum(end < place for end in tile_ends(rows, tiles, method))
 
 
-@pytest.mark.parametrize("precision", [7, 10, 12])
-def test_bands_keep_the_order(spark, precision):
+@pytest.mark.parametrize("resolution", [64, 512])
+def test_bands_keep_the_order(spark, resolution):
     edges = {sign * 2**power + step for sign in (1, -1) for power in range(64) for step in (-2, -1, 0, 1)}
     values = sorted(value for value in edges if -(2**63) <= value < 2**63)
     frame = local_table(spark, [(value,) for value in values], "value long")
-    bands = [row[1] for row in sorted(frame.selectExpr("value", band("value", precision)).collect())]
-    assert bands == sorted(bands)
+    bands = [row[1] for row in sorted(frame.selectExpr("value", band("value", resolution)).collect())]
+    assert bands == sorted(bands) and bands[-1] - bands[0] < 88 * resolution
 
 
-@pytest.mark.parametrize("tiles", [1, 3, 10])
+@pytest.mark.parametrize("tiles", [1, 3, 10, 100])
 def test_tiles_equal_ntile(skewed, tiles):
     assert_equal_columns(with_tiles(skewed, tiles=tiles), "volume_tile", F.ntile(tiles).over(native_window()))
 
@@ -101,15 +101,19 @@ def test_tiles_within_groups_equal_ntile(skewed, monkeypatch, limit):
     assert_equal_columns(tiled, "volume_tile", F.ntile(4).over(native_window("team")))
 
 
-def test_tiles_within_groups_that_are_not_labels(spark):
-    rows = [(number, [float("nan"), 0.5, None][number % 3], number % 7) for number in range(30)]
-    frame = local_table(spark, rows, "row_no long, team double, trx_count long")
+@pytest.mark.parametrize(
+    ("kind", "teams"),
+    [("string", ["it's", "${a}\\", "\n𝒜"]), ("boolean", [True, False, None]), ("double", [float("nan"), 0.5, None])],
+)
+def test_tiles_within_groups_of_any_type(spark, kind, teams):
+    rows = [(number, teams[number % 3], number % 2) for number in range(30)]
+    frame = local_table(spark, rows, f"row_no long, team {kind}, trx_count long")
     assert_equal_columns(with_tiles(frame, by=["team"]), "volume_tile", F.ntile(3).over(native_window("team")))
 
 
 def test_selected_keys_equal_a_full_sort(skewed):
     order = priority_order()
-    keys = sorted(map(tuple, skewed.selectExpr(*order).collect()))
+    keys = sorted(map(tuple, skewed.select(*sort_columns(order)).collect()))
     places = [1, 2, 700, 1500, 1501, len(keys)]
     assert select_keys(skewed, order, lambda rows: places) == (len(keys), [keys[place - 1] for place in places])
 

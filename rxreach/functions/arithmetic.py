@@ -51,8 +51,4 @@ def round_quotient(dividend: Column, divisor: Column, places: int, rounding: Rou
     scaled = whole_quotient(top * (2 * scale), bottom)
     in_integers = whole_quotient(scaled + F.when(scaled < 0, -1).otherwise(1), F.lit(2)) / scale
     in_decimals = F.round(top.cast("decimal(19,0)") / bottom.cast("decimal(19,0)"), places).cast("double")
-    return (
-        F.when(bottom == 0, None)
-        .when(top.between(-safe, safe), in_integers)
-        .otherwise(in_decimals)
-    )
+    return F.when(bottom == 0, None).when(top.between(-safe, safe), in_integers).otherwise(in_decimals)

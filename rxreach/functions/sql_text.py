@@ -27,3 +27,9 @@ def first_true(conditions: Iterable[str]) -> str:
     """SQL for the number, from 1, of the first condition that holds; one past the last if none does."""
     branches = [f"WHEN {condition} THEN {number}L" for number, condition in enumerate(conditions, 1)]
     return f"CASE {' '.join(branches)} ELSE {len(branches) + 1}L END" if branches else "1L"
+
+
+def first_least(values: Iterable[str]) -> str:
+    """SQL for the number, from 1, of the least value; the first one on a tie."""
+    listed = f"array({', '.join(values)})"
+    return f"array_position({listed}, array_min({listed}))"

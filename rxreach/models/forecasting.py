@@ -5,14 +5,14 @@ its own model, learned only from the years before it. Yearly volumes are noisy a
 so most of the skill comes from pulling the last value towards the provider's earlier mean.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import STANDARD_RULES, WAREHOUSE_POLICY, CleaningRules, TierPolicy
-from rxreach.models.linear import category_number, clipped, fit, flags, numeric, one_hot
+from rxreach.models.linear import LinearModel, category_number, clipped, fit, fit_odds, flags, numeric, one_hot
 from rxreach.operators.history import TIMELINE, in_adjacent_year, snapshot_years, with_yearly_tiers, yearly_records
 from rxreach.operators.joins import join_lookup
 from rxreach.scratch import stage
@@ -44,16 +44,16 @@ def _histories(
 
 
 def _score_last_two_years(
-    histories: DataFrame, years: Sequence[int], features: Sequence[str], label: str, family: str
+    histories: DataFrame, years: Sequence[int], features: Sequence[str], label: str, learner: Callable[..., LinearModel]
 ) -> DataFrame:
     """The records of the newest year and the one before, with ``target_year`` and its own model's ``score``."""
     newest = max(years, default=0)
     origins = [newest - 1, newest]
 
-    def learn(origin: int):
+    def learn(origin: int) -> LinearModel:
         with_known_outcome = [year for year in years if year + 1 in years and year < origin]
         examples = histories.where(F.col("snapshot_year").isin(with_known_outcome)).where(f"({label}) IS NOT NULL")
-        return fit(examples, features, label, family)
+        return learner(examples, features, label)
 
     backtest, current = run_together(histories.sparkSession, [partial(learn, origin) for origin in origins])
     return histories.where(F.col("snapshot_year").isin(origins)).selectExpr(
@@ -74,7 +74,7 @@ def forecast_trx(snapshots: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
         *flags("trx_count < 2"),
         *one_hot("specialty_number", rules.specialty_names),
     ]
-    scored = _score_last_two_years(histories, years, features, "log1p(outcome) - level", "gaussian")
+    scored = _score_last_two_years(histories, years, features, "log1p(outcome) - level", fit)
     return scored.selectExpr(
         "hcp_id",
         "target_year",
@@ -92,14 +92,14 @@ def predict_tier1_entrants(
     tiered = with_yearly_tiers(snapshots, policy)
     cutoffs = tiered.where("volume_tile = 1").groupBy("snapshot_year").agg(F.expr("log1p(min(trx_count)) AS cutoff"))
     with_cutoffs = join_lookup(tiered, cutoffs, ["snapshot_year"])
-    histories = _histories(with_cutoffs, years, "volume_tile", ["volume_tile", "cutoff"], rules).where("volume_tile > 1")
+    histories = _histories(with_cutoffs, years, "volume_tile", ["volume_tile", "cutoff"], rules)
     gap = "level - cutoff"
     features = [
         *numeric(gap, clipped(gap, -2, 0), "earlier_level - cutoff", f"if(earlier_level IS NULL, {gap}, 0)"),
         *numeric(_NRX_GAP, "if(level IS NULL, nrx_level - cutoff, 0)"),
         *one_hot("specialty_number", rules.specialty_names),
     ]
-    scored = _score_last_two_years(histories, years, features, "outcome <=> 1", "binomial")
+    scored = _score_last_two_years(histories.where("volume_tile > 1"), years, features, "outcome <=> 1", fit_odds)
     return scored.selectExpr(
         "hcp_id",
         "target_year",

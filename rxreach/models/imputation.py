@@ -62,5 +62,5 @@ def learn_nrx(extract: DataFrame, audits: DataFrame, rules: CleaningRules = STAN
         "log1p(audited_nrx) - log1p(trx_count)",
         USUAL_AUDIT_ERROR,
     )
-    estimate = f"expm1(log1p(greatest(trx_count, 0)) + {model.score})"
-    return providers.withColumn("predicted_nrx", F.expr(f"greatest(least({estimate}, trx_count), 0D)")).drop("_specialty")
+    estimate = F.expr(f"greatest(least(expm1(log1p(greatest(trx_count, 0)) + {model.score}), trx_count), 0D)")
+    return providers.withColumn("predicted_nrx", estimate).drop("_specialty")

@@ -12,10 +12,14 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxreach.scratch import stage
+
 # Just enough ridge penalty to make one-hot and rarely set features solvable.
 RIDGE = 1e-4
 # Weights are rounded so that the order in which tasks finish cannot show in the predictions.
 WEIGHT_DECIMALS = 7
+# Features are logarithms or flags, so a grid cell holds volumes that are within about a tenth of each other.
+GRID_STEP = 0.1
 
 
 def numeric(*values: str) -> list[str]:
@@ -56,23 +60,37 @@ class LinearModel:
         return "(" + " + ".join([f"{self.intercept!r}D", *terms]) + ")"
 
 
-def fit(
-    examples: DataFrame, features: Sequence[str], label: str, family: str = "gaussian", weight: str = "1D"
-) -> LinearModel:
-    """Fit ``label`` on ``features``. Without any examples, the model scores 0."""
-    if examples.isEmpty():
+def _solve(rows: DataFrame, features: Sequence[str], family: str) -> LinearModel:
+    """Fit rows of ``values, label, weight``. Without any rows, the model scores 0."""
+    if rows.isEmpty():
         return LinearModel(0.0, [])
-    vectors = examples.select(
-        array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
-        F.expr(f"double({label}) AS label"),
-        F.expr(f"{weight} AS weight"),
-    )
     learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight", maxIter=15, tol=1e-2)
-    model = learner.fit(vectors)
+    model = learner.fit(rows.select(array_to_vector(F.col("values")).alias("features"), "label", "weight"))
     weights = [round(float(coefficient), WEIGHT_DECIMALS) for coefficient in model.coefficients.toArray()]
     return LinearModel(round(model.intercept, WEIGHT_DECIMALS), list(zip(features, weights, strict=True)))
 
 
+def fit(examples: DataFrame, features: Sequence[str], label: str, weight: str = "1D") -> LinearModel:
+    """Least squares, in a single pass over the examples."""
+    columns = [f"array({', '.join(features)}) AS values", f"double({label}) AS label", f"{weight} AS weight"]
+    return _solve(examples.selectExpr(*columns), features, "gaussian")
+
+
+def fit_odds(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
+    """Logistic regression, whose score is the log of the odds that ``label`` is true.
+
+    It takes many iterations, so these run on one weighted row per cell of a grid over the features. The
+    examples are read once, and the number of cells does not grow with them.
+    """
+    cell = {f"cell{number}": f"rint({feature} / {GRID_STEP}D)" for number, feature in enumerate(features)}
+    cells = examples.groupBy(*[F.expr(f"{sql} AS {name}") for name, sql in cell.items()]).agg(
+        F.expr(f"array({', '.join(f'{name} * {GRID_STEP}D' for name in cell)}) AS values"),
+        F.expr(f"count_if({label}) / count(*) AS label"),
+        F.expr("double(count(*)) AS weight"),
+    )
+    return _solve(stage(cells.drop(*cell)).frame, features, "binomial")
+
+
 def fit_robust(examples: DataFrame, features: Sequence[str], label: str, usual_error: float) -> LinearModel:
     """Least squares, refitted with Cauchy weights so that labels off by far more than ``usual_error`` barely count."""
     rough = fit(examples, features, label)

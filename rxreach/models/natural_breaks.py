@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
+from rxreach.functions.sql_text import first_least
 from rxreach.functions.tiers import visit_target
 from rxreach.operators.ordering import band, lowest_first
 from rxreach.operators.selection import select_keys
@@ -22,9 +23,7 @@ _LEVEL = "ln(1D + trx_count)"
 
 
 def _nearest_tile(centers: np.ndarray) -> str:
-    """SQL for the number of the nearest centre, the smaller one on a tie."""
-    distances = "array(" + ", ".join(f"abs({_LEVEL} - {float(center)!r}D)" for center in centers) + ")"
-    return f"array_position({distances}, array_min({distances}))"
+    return first_least(f"abs({_LEVEL} - {center!r}D)" for center in centers.tolist())
 
 
 def _bands(providers: DataFrame, centers: np.ndarray) -> pd.DataFrame:

@@ -1,5 +1,6 @@
 """Segments by how providers prescribe, rather than by how much."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import SAMPLE_SEED, STANDARD_RULES, CleaningRules
-from rxreach.functions.sql_text import all_of
+from rxreach.functions.sql_text import all_of, first_least
 from rxreach.operators.cleaning import filter_specialties
+from rxreach.scratch import stage
 from rxreach.session import run_together
 
 _MEASURES = ["tot_clms", "tot_30day_fills", "tot_drug_cst", "tot_benes"]
@@ -25,35 +27,54 @@ PROFILE = [
 # A trait that varies less than this is constant but for rounding.
 _NO_SPREAD = 1e-12
 
+# The grid over the standardised profiles: cells per standard deviation, and how many deviations it reaches out.
+CELLS_PER_DEVIATION = 4
+GRID_REACH = 5
+
+
+def _standardised(providers: DataFrame) -> list[str]:
+    """SQL for the traits that vary, each with mean 0 and variance 1."""
+    moments = providers.selectExpr(*[f"array(avg({trait}), stddev_pop({trait}))" for trait in PROFILE]).first()
+    return [
+        f"({trait} - ({mean!r}D)) / {spread!r}D"
+        for trait, (mean, spread) in zip(PROFILE, moments, strict=True)
+        if spread and spread > _NO_SPREAD
+    ]
+
+
+def _find_centers(points: DataFrame, segments: int, seeds: Iterable[int]) -> list[list[float]]:
+    """The tightest k-means result from several starts, since a single one can waste a segment on outliers.
+
+    The iterations run on the weighted means of grid cells. Every point counts, but is read only once.
+    """
+    traits = points.columns
+    cell = [f"floor(greatest(least({trait}, {GRID_REACH}), -{GRID_REACH}) * {CELLS_PER_DEVIATION})" for trait in traits]
+    by_cell = points.groupBy(*map(F.expr, cell))
+    cells = by_cell.agg(F.array(*map(F.avg, traits)).alias("mean"), F.count("*").alias("weight"))
+    means = stage(cells.select("mean", "weight")).frame.withColumn("features", array_to_vector(F.col("mean")))
+    learners = [KMeans(k=segments, seed=seed, weightCol="weight", maxIter=40, tol=0.01) for seed in seeds]
+    models = run_together(points.sparkSession, [partial(learner.fit, means) for learner in learners])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted((center.tolist() for center in best.clusterCenters()), reverse=True)
+
 
 def cluster_profiles(
     extract: DataFrame,
     segments: int = 5,
-    starts: int = 2,
+    starts: int = 3,
     seed: int = SAMPLE_SEED,
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Add ``segment_id``, from 1, to the targeted providers whose profile is complete.
-
-    The standardised profiles are clustered by k-means from several ``starts`` at once, and the tightest result
-    is kept, since a single start can waste a segment on a few outliers.
-    """
+    """Add ``segment_id`` to the targeted providers whose profile is complete. Segment 1 has the highest volume."""
     complete = all_of(f"{measure} > 0 AND {measure} < double('inf')" for measure in _MEASURES)
     providers = filter_specialties(extract, rules).where(complete)
-    moments = providers.selectExpr(*[f"array(avg({trait}), stddev_pop({trait}))" for trait in PROFILE]).first()
-    standardised = [
-        f"({trait} - ({mean!r}D)) / {spread!r}D"
-        for trait, (mean, spread) in zip(PROFILE, moments, strict=True)
-        if spread and spread > _NO_SPREAD
-    ]
-    if not standardised:
+    traits = {f"_trait{number}": F.expr(sql) for number, sql in enumerate(_standardised(providers))}
+    if not traits:
         return providers.withColumn("segment_id", F.expr("1L"))
 
-    profiled = providers.withColumn("_profile", array_to_vector(F.expr(f"array({', '.join(standardised)})")))
-    learners = [
-        KMeans(k=segments, seed=seed + start, featuresCol="_profile", predictionCol="_cluster", maxIter=40, tol=0.02)
-        for start in range(starts)
+    profiled = providers.withColumns(traits)
+    distances = [
+        " + ".join(f"({trait} - ({at!r}D)) * ({trait} - ({at!r}D))" for trait, at in zip(traits, center, strict=True))
+        for center in _find_centers(profiled.select(*traits), segments, range(seed, seed + starts))
     ]
-    models = run_together(extract.sparkSession, [partial(learner.fit, profiled) for learner in learners])
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiled).withColumn("segment_id", F.expr("_cluster + 1L")).drop("_profile", "_cluster")
+    return profiled.withColumn("segment_id", F.expr(first_least(distances))).drop(*traits)

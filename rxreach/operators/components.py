@@ -9,7 +9,7 @@ analysis", ICDE 2020). No node's neighbours are ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxreach.operators.joins import join_measured
+from rxreach.operators.joins import join_lookup, join_measured
 from rxreach.scratch import fits_broadcast, stage
 
 
@@ -33,26 +33,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are integers, and a component is named after its least node.
     """
-    spark = edges.sparkSession
-    steps: list[tuple[DataFrame, bool]] = []
+    steps: list[tuple[DataFrame, int]] = []
     remaining = stage(_distinct_edges(edges, "a", "b"))
     while remaining.rows or not steps:
         # There are at most twice as many nodes as edges, which bounds the size of this step's labels.
-        is_small = fits_broadcast(spark, 2 * remaining.size_in_bytes)
-        labels = _merge_targets(remaining.frame, len(steps))
-        if not is_small:
-            labels = stage(labels).frame
-        steps.append((labels, is_small))
+        labels, size = _merge_targets(remaining.frame, len(steps)), 2 * remaining.size_in_bytes
+        if not fits_broadcast(edges.sparkSession, size):
+            stored = stage(labels)
+            labels, size = stored.frame, stored.size_in_bytes
+        steps.append((labels, size))
         merged = remaining.frame
         for end in ("a", "b"):
-            merged = join_measured(merged, labels.toDF(end, f"new_{end}"), [end], is_small)
+            merged = join_measured(merged, labels.toDF(end, f"new_{end}"), [end], size)
         remaining = stage(_distinct_edges(merged, "new_a", "new_b"))
 
-    final, is_small = steps.pop()
-    for labels, labels_are_small in reversed(steps):
-        followed = join_measured(labels, final.toDF("label", "later"), ["label"], is_small)
-        final, is_small = followed.selectExpr("node", "coalesce(later, label) AS label"), labels_are_small
+    final, final_size = steps.pop()
+    for labels, size in reversed(steps):
+        followed = join_measured(labels, final.toDF("label", "later"), ["label"], final_size)
+        final, final_size = followed.selectExpr("node", "coalesce(later, label) AS label"), size
 
     labelled = stage(final).frame
     components = labelled.groupBy("label").agg(F.expr("min(node) AS component"), F.expr("count(*) AS component_size"))
-    return join_measured(labelled, components, ["label"], is_small).drop("label")
+    return join_lookup(labelled, components, ["label"]).drop("label")

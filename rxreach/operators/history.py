@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
@@ -10,11 +10,15 @@ from rxreach.operators.changes import VALUE_COLUMNS
 from rxreach.operators.ordering import highest_first
 from rxreach.operators.ranking import first_per_group
 from rxreach.operators.segmentation import with_tiers
+from rxreach.operators.selection import select_keys, with_runs
 from rxreach.operators.summaries import workload_by
+from rxreach.operators.tiling import tile_ends, tile_order
 
 # A provider has one record a year, so this window is tiny whatever the number of its rows was.
 TIMELINE = "PARTITION BY hcp_id ORDER BY snapshot_year"
 
+MAX_YEAR_COLUMNS = 12
+
 
 def snapshot_years(snapshots: DataFrame) -> list[int]:
     return sorted(year for (year,) in snapshots.select("snapshot_year").distinct().collect())
@@ -33,20 +37,17 @@ def with_yearly_tiers(snapshots: DataFrame, policy: TierPolicy = WAREHOUSE_POLIC
 def yearly_records(snapshots: DataFrame, years: Sequence[int], columns: Sequence[str]) -> DataFrame:
     """Each provider's last row of each of the ``years``, reduced to ``columns``.
 
-    Grouping by provider alone, with one aggregate per year, shrinks a much-repeated id before the shuffle and
-    leaves the rows partitioned for windows over ``TIMELINE``, which then need no shuffle of their own.
+    An aggregate shrinks a much-repeated id before the shuffle. With few years, it groups by provider alone and
+    has a column per year. That leaves the rows partitioned for windows over ``TIMELINE`` and saves their shuffle.
     """
-    record = f"struct(snapshot_year, {', '.join(columns)})"
-    if not years:
-        return snapshots.where("false").select("hcp_id", "snapshot_year", *columns)
-    last_rows = ", ".join(f"max_by({record}, row_no) FILTER (WHERE snapshot_year = {year})" for year in years)
-    return (
-        snapshots.where(F.col("hcp_id").isNotNull() & F.col("snapshot_year").isin(list(years)))
-        .groupBy("hcp_id")
-        .agg(F.expr(f"array({last_rows}) AS records"))
-        .selectExpr("hcp_id", "inline(records)")
-        .where("snapshot_year IS NOT NULL")
-    )
+    identified = snapshots.where(F.col("hcp_id").isNotNull() & F.col("snapshot_year").isin(list(years)))
+    last_row = f"max_by(struct(snapshot_year, {', '.join(columns)}), row_no)"
+    if not 0 < len(years) <= MAX_YEAR_COLUMNS:
+        per_year = identified.groupBy("hcp_id", "snapshot_year").agg(F.expr(f"{last_row} AS record"))
+        return per_year.select("hcp_id", "record.*")
+    last_rows = ", ".join(f"{last_row} FILTER (WHERE snapshot_year = {year})" for year in years)
+    per_provider = identified.groupBy("hcp_id").agg(F.expr(f"array({last_rows}) AS records"))
+    return per_provider.selectExpr("hcp_id", "inline(records)").where("snapshot_year IS NOT NULL")
 
 
 def in_adjacent_year(value: str, step: int, timeline: str = TIMELINE) -> str:
@@ -102,7 +103,8 @@ def tier_migration(snapshots: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY)
         F.expr("coalesce(old.volume_tile, 0) AS from_tile"),
         F.expr("coalesce(new.volume_tile, 0) AS to_tile"),
     ).agg(F.expr("count(*) AS hcp_count"))
-    return moves.selectExpr("*", "hcp_count / sum(hcp_count) OVER (PARTITION BY snapshot_year, from_tile) AS from_share")
+    starting_there = "sum(hcp_count) OVER (PARTITION BY snapshot_year, from_tile)"
+    return moves.withColumn("from_share", F.expr(f"hcp_count / {starting_there}"))
 
 
 def tier_history(snapshots: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
@@ -125,6 +127,29 @@ def tier_history(snapshots: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) ->
     )
 
 
+def stable_tiers(snapshots: DataFrame, margin_percent: int = 5, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """The newest year's providers with a ``stable_tile`` that spares reps the moves which are just noise.
+
+    It is the tile nearest to last year's among those within ``margin_percent`` of the list from the provider's
+    position. A provider without a record last year gets its plain ``volume_tile``.
+    """
+    years, order = snapshot_years(snapshots)[-2:], tile_order(policy.method)
+    is_newest = f"snapshot_year = {max(years, default=0)}"
+
+    def shifted_boundaries(rows: int) -> list[int]:
+        margin, ends = rows * margin_percent // 100, tile_ends(rows, policy.tier_count, policy.method)
+        return [min(end + margin, rows) for end in ends] + [max(end - margin, 1) for end in ends]
+
+    keys = select_keys(snapshots.where(is_newest), order, shifted_boundaries).keys
+    tiered = with_yearly_tiers(snapshots.where(F.col("snapshot_year").isin(years)), policy)
+    tiered = with_runs(tiered, order, keys[: len(keys) // 2], "best_tile")
+    tiered = with_runs(tiered, order, keys[len(keys) // 2 :], "worst_tile")
+    records = yearly_records(tiered, years, ["trx_count", "volume_tile", "best_tile", "worst_tile"])
+    compared = records.withColumn("previous_tile", F.expr(in_adjacent_year("volume_tile", -1))).where(is_newest)
+    stable = "if(previous_tile IS NULL, volume_tile, least(greatest(previous_tile, best_tile), worst_tile))"
+    return compared.selectExpr("hcp_id", "trx_count", "previous_tile", "volume_tile", f"{stable} AS stable_tile")
+
+
 def rising_prescribers(snapshots: DataFrame, count: int = 20) -> DataFrame:
     """The ``count`` providers of each specialty whose TRx grew most in the newest snapshot."""
     pairs = year_over_year(snapshots, snapshot_years(snapshots)[-2:], ["specialty", "trx_count"])
@@ -139,6 +164,11 @@ def rising_prescribers(snapshots: DataFrame, count: int = 20) -> DataFrame:
     return risers.select("specialty", "list_position", "hcp_id", "previous_trx", "current_trx", "trx_gain")
 
 
+def _move_rate(start: int, end: int) -> Column:
+    """The share of the moves from one tile that end in another. Without any such moves, providers stay."""
+    return F.expr(f"coalesce(avg(int(next_tile = {end})) FILTER (WHERE volume_tile = {start}), {int(start == end)})")
+
+
 def project_tier_mix(snapshots: DataFrame, years_ahead: int = 5, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
     """Each region's expected providers per tile in the coming years, as a Markov chain of its observed moves.
 
@@ -151,11 +181,7 @@ def project_tier_mix(snapshots: DataFrame, years_ahead: int = 5, policy: TierPol
     regions = moving.groupBy("region").agg(
         F.expr(f"any({is_current}) AS is_current"),
         *[F.expr(f"double(count_if({is_current} AND volume_tile = {a})) AS mix_0_{a}") for a in tiles],
-        *[
-            F.expr(f"coalesce(avg(int(next_tile = {b})) FILTER (WHERE volume_tile = {a}), {int(a == b)}) AS rate_{a}_{b}")
-            for a in tiles
-            for b in tiles
-        ],
+        *[_move_rate(a, b).alias(f"rate_{a}_{b}") for a in tiles for b in tiles],
     )
     horizon = range(1, years_ahead + 1)
     for year in horizon:

@@ -10,12 +10,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxreach.functions.sql_text import all_of, quoted
-from rxreach.scratch import stage
+from rxreach.scratch import fits_broadcast, stage
+from rxreach.session import shuffle_partitions
 
 # Every key that holds more than about a thousandth of the rows is among this many commonest ones.
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
+# A task may hold this much of a lookup in a hash table, which spares sorting the large side.
+MAX_HASHED_BYTES = 64 * 2**20
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows held in the query plan. Passing them as Arrow spares the executors a Python worker."""
@@ -37,13 +41,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, strategy: str) -> DataFrame:
     """A shuffle join that spreads each common key over as many partitions as its share of the rows calls for.
 
     The sample only decides which keys are spread; every row is joined either way. A row's salt comes from its
     input partition, so identical rows are spread too, and a retried task sends its rows to the same place.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     seen = rows.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).agg(F.expr("count(*) AS _seen"))
     counts = stage(seen, seen=F.sum("_seen"))
     rows_per_salt = max(counts.totals["seen"] / (4 * partitions), 1.0)
@@ -59,16 +63,18 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 
     spread = salted(rows, "pmod(spark_partition_id(), coalesce(_salts, 1L))")
     copies = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1L) - 1))")
-    return join_on(spread, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return join_on(spread, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def join_measured(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], is_small: bool, how: str = "left"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "left"
 ) -> DataFrame:
-    """Join a lookup whose size has been checked: by broadcast if it is small, else by a salted shuffle."""
-    if is_small:
+    """Join a lookup of about ``lookup_bytes`` at most: by broadcast if that is small, else by a salted shuffle."""
+    spark = rows.sparkSession
+    if fits_broadcast(spark, lookup_bytes):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    return _join_salted(rows, lookup, keys, how)
+    can_hash = lookup_bytes <= MAX_HASHED_BYTES * shuffle_partitions(spark)
+    return _join_salted(rows, lookup, keys, how, "shuffle_hash" if can_hash else "merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -78,4 +84,4 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     ``rows``. Measuring first avoids that shuffle.
     """
     staged = stage(lookup)
-    return join_measured(rows, staged.frame, keys, staged.is_small, how)
+    return join_measured(rows, staged.frame, keys, staged.size_in_bytes, how)

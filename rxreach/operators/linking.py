@@ -5,8 +5,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxreach.config import STANDARD_RULES, WAREHOUSE_POLICY, CleaningRules, TierPolicy
+from rxreach.operators.cleaning import targeted_providers
 from rxreach.operators.components import connected_components
 from rxreach.operators.joins import join_lookup
+from rxreach.operators.segmentation import with_tiers
+from rxreach.scratch import stage
 
 _NAME_AND_PLACE = {"first": "prscrbr_first_name", "last": "prscrbr_last_org_name", "zip": "prscrbr_zip5"}
 
@@ -20,7 +24,7 @@ def _folded(column: str) -> Column:
 
 def _identities(extract: DataFrame) -> DataFrame:
     """Up to two identities per record, in the same columns. That of a number has empty name parts."""
-    folded = extract.select("row_no", "prscrbr_npi", *[_folded(raw).alias(part) for part, raw in _NAME_AND_PLACE.items()])
+    folded = extract.withColumns({part: _folded(column) for part, column in _NAME_AND_PLACE.items()})
     by_number = "prscrbr_npi IS NOT NULL, prscrbr_npi, '', ''"
     by_name = "first <> '' AND last <> '' AND zip <> '', zip, first, last"
     stacked = folded.selectExpr("row_no", f"stack(2, {by_number}, {by_name}) AS (is_complete, code, given, family)")
@@ -39,8 +43,26 @@ def link_provider_records(extract: DataFrame) -> DataFrame:
     firsts = identities.groupBy(*identity).agg(F.expr("min(row_no) AS first_row"), F.expr("count(*) AS records"))
     links = join_lookup(identities, firsts.where("records > 1").drop("records"), identity, "inner")
     groups = connected_components(links.selectExpr("first_row AS a", "row_no AS b"))
-    return (
-        extract.select("row_no")
-        .join(groups.withColumnRenamed("node", "row_no"), "row_no", "left")
-        .selectExpr("row_no", "coalesce(component, row_no) AS group_row_no", "coalesce(component_size, 1) AS group_size")
+    everyone = extract.select("row_no").join(groups.withColumnRenamed("node", "row_no"), "row_no", "left")
+    return everyone.selectExpr(
+        "row_no", "coalesce(component, row_no) AS group_row_no", "coalesce(component_size, 1) AS group_size"
     )
+
+
+def tier_linked_providers(
+    extract: DataFrame, rules: CleaningRules = STANDARD_RULES, policy: TierPolicy = WAREHOUSE_POLICY
+) -> DataFrame:
+    """One tiered row per group of linked records, by their joint TRx, with the best tile any of them has alone.
+
+    Records of a group that agree in number, ZIP code and TRx were merely sent again, and add their TRx once.
+    """
+    records = with_tiers(targeted_providers(extract, rules), policy).join(link_provider_records(extract), "row_no")
+    listings = records.groupBy("group_row_no", "prscrbr_npi", "prscrbr_zip5", "trx_count").agg(
+        F.expr("count(*) AS copies"), F.expr("min(volume_tile) AS best_tile")
+    )
+    providers = listings.groupBy("group_row_no").agg(
+        F.expr("sum(copies) AS record_count"),
+        F.expr("sum(trx_count) AS trx_count"),
+        F.expr("min(best_tile) AS best_record_tile"),
+    )
+    return with_tiers(stage(providers).frame, policy, tie_break=["group_row_no"])

@@ -95,7 +95,7 @@ def volume_outliers(prescribers: DataFrame, by: Sequence[str] = ("specialty",),
         F.expr("min(trx_count) FILTER (WHERE 4 * seen >= 3 * seen_total) AS upper_quartile"),
     )
     fence = f"upper_quartile + {spreads} * (upper_quartile - lower_quartile)"
-    return join_measured(measured, quartiles, by, histogram.is_small, "inner").where(f"trx_count > {fence}")
+    return join_measured(measured, quartiles, by, histogram.size_in_bytes, "inner").where(f"trx_count > {fence}")
 
 
 def volume_concentration(

@@ -37,7 +37,8 @@ class SortKey:
 
     def between(self, low: int, high: int) -> str:
         least, greatest = (~high, ~low) if self.descending else (low, high)
-        test = f"{self.value} = {least}L" if low == high else f"{self.value} >= {least}L AND {self.value} <= {greatest}L"
+        bounds = [f"= {least}L"] if low == high else [f">= {least}L", f"<= {greatest}L"]
+        test = " AND ".join(f"{self.value} {bound}" for bound in bounds)
         return f"({test} OR {self.value} IS NULL)" if high == NULL_KEY else f"({test})"
 
 
@@ -87,7 +88,8 @@ def key_struct(order: Order) -> str:
 def key_array(frame: DataFrame, order: Order, keys: Sequence[Sequence]) -> Column:
     """Keys of ``order`` as an array of structs. Spark folds the JSON into a single literal while planning."""
     key_type = frame.selectExpr(key_struct(order)).schema[0].dataType
-    return F.from_json(F.lit(json.dumps([dict(zip(key_type.names, key, strict=True)) for key in keys])), ArrayType(key_type))
+    listed = json.dumps([dict(zip(key_type.names, key, strict=True)) for key in keys])
+    return F.from_json(F.lit(listed), ArrayType(key_type))
 
 
 def with_keys_before(frame: DataFrame, order: Order, sorted_keys: Column, count: int, name: str) -> DataFrame:

@@ -27,7 +27,7 @@ def with_ranks(frame: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = (
         lookup = ladder.where(f"_measure = {number}").select(
             *by, F.col("_value").alias(measure), F.expr("_through - _rows + 1").alias(name)
         )
-        frame = join_measured(frame, lookup, [*by, measure], counts.is_small)
+        frame = join_measured(frame, lookup, [*by, measure], counts.size_in_bytes)
     return frame
 
 

@@ -12,10 +12,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from rxreach.operators.ordering import Order, key_array, sort_columns, with_keys_before
 from rxreach.scratch import Staged
+from rxreach.session import shuffle_partitions
 
 SLABS_PER_PARTITION = 8
 MAX_SLABS = 32_768
@@ -25,8 +25,7 @@ MIN_SLAB_ROWS = 128
 
 def _with_slabs(frame: DataFrame, order: Order, rows: int) -> DataFrame:
     """Add ``_slab``, the number of sampled cut points that come before the row."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slabs = min(SLABS_PER_PARTITION * partitions, MAX_SLABS, rows // MIN_SLAB_ROWS)
+    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, rows // MIN_SLAB_ROWS)
     keys = frame.select(*sort_columns(order))
     sampled = keys.sample(SAMPLED_KEYS_PER_SLAB * slabs / rows, seed=0).collect() if slabs > 1 else []
     cuts = sorted(sampled)[SAMPLED_KEYS_PER_SLAB::SAMPLED_KEYS_PER_SLAB]

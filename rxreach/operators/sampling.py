@@ -13,12 +13,13 @@ from rxreach.config import SAMPLE_SEED, SAMPLE_SIZE
 from rxreach.functions.sql_text import quoted
 from rxreach.operators.ordering import SortKey, lowest_first
 from rxreach.operators.running import with_positions
-from rxreach.operators.selection import select_keys, select_keys_by_group, with_runs, with_runs_by_group
+from rxreach.operators.selection import first_rows, select_keys_by_group, with_runs_by_group
 
 
 def _random_order(id_column: str, seed: int) -> list[SortKey]:
     # The hash is made non-negative because the search is finest near zero, where a small sample then ends.
-    return [SortKey(f"shiftrightunsigned(xxhash64({int(seed)}L, bigint({quoted(id_column)})), 1)"), lowest_first(id_column)]
+    draw = f"shiftrightunsigned(xxhash64({int(seed)}L, bigint({quoted(id_column)})), 1)"
+    return [SortKey(draw), lowest_first(id_column)]
 
 
 def _require_positive(size: int) -> None:
@@ -31,9 +32,7 @@ def sample_fixed(
 ) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer, drawn without replacement. ``id_column`` is unique."""
     _require_positive(size)
-    order = _random_order(id_column, seed)
-    last_drawn = select_keys(frame, order, lambda rows: [min(size, rows)])
-    return with_runs(frame, order, last_drawn.keys, "_run").where("_run = 1").drop("_run")
+    return first_rows(frame, _random_order(id_column, seed), lambda rows: min(size, rows))
 
 
 def sample_stratified(

@@ -186,6 +186,12 @@ def select_keys(frame: DataFrame, order: Sequence[SortKey], positions: Callable[
     return select_keys_by_group(frame, order, (), lambda rows, _: positions(rows)).get((), Selection(0, []))
 
 
+def first_rows(frame: DataFrame, order: Sequence[SortKey], count: Callable[[int], int]) -> DataFrame:
+    """The first ``count(rows in the table)`` rows, unsorted. Unlike a limit, this is a filter on every partition."""
+    last = select_keys(frame, order, lambda rows: [count(rows)]).keys
+    return frame.where(at_or_before(order, last[0])) if last else frame
+
+
 def with_runs(frame: DataFrame, order: Sequence[SortKey], last_keys: Sequence[Key], name: str) -> DataFrame:
     """Number, from 1, the runs of rows that end at the ascending ``last_keys``. This is a plain projection."""
     if len(last_keys) <= MAX_CONDITIONS:

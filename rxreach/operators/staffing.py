@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
-from rxreach.functions.arithmetic import total
+from rxreach.functions.arithmetic import share, total
 from rxreach.functions.tiers import rep_capacity
 from rxreach.operators.joins import join_lookup
 from rxreach.operators.ordering import lowest_first
 from rxreach.operators.running import summary_running_sums, with_positions, with_running_sums
-from rxreach.operators.summaries import tier_counts
+from rxreach.operators.summaries import tier_counts, workload_by
 from rxreach.operators.tiling import tile_order
 from rxreach.scratch import stage
 
@@ -66,8 +66,8 @@ def capacity_coverage(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = W
     listed = tiered.where("region IS NOT NULL").select("region", "row_no", "trx_count", "monthly_visit_target")
     needs = with_running_sums(listed, tile_order(policy.method), {"visits": F.col("monthly_visit_target")}, ["region"])
     pooled = reps.groupBy("region").agg(F.sum(rep_capacity(F.col("monthly_capacity"), policy)).alias("capacity"))
-    judged = join_lookup(needs, pooled, ["region"]).withColumn("covered", F.expr("visits <= coalesce(capacity, 0)"))
-    return judged.groupBy("region").agg(
+    marked = join_lookup(needs, pooled, ["region"]).withColumn("covered", F.expr("visits <= coalesce(capacity, 0)"))
+    return marked.groupBy("region").agg(
         F.expr("coalesce(max(capacity), 0) AS visit_capacity"),
         F.expr("count_if(covered) AS covered_hcps"),
         F.expr("count_if(NOT covered) AS uncovered_hcps"),
@@ -104,8 +104,8 @@ def _places_per_rep(tiered: DataFrame, reps: DataFrame, policy: TierPolicy) -> D
 def assign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
     """Add ``rep_id`` and ``is_assigned``: a rep of the provider's own region who has room for all its visits.
 
-    Better tiers are served first, and within a tier the larger prescribers. A provider is left without a rep
-    only if no rep of its region has room after the same and better tiers.
+    Better tiers are served first, and within a region's tier the providers go by ``list_position``, which is
+    added too. A provider is left without a rep only if none of its region has room after the same and better tiers.
     """
     placed = with_positions(tiered, tile_order(policy.method), "_place", ["region", "volume_tile"])
     runs = _places_per_rep(tiered, reps, policy).selectExpr(
@@ -121,4 +121,26 @@ def assign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WA
         " AND _place BETWEEN _first AND _last"
     )
     assigned = placed.join(runs, takes_place, "left")
-    return assigned.select(*tiered.columns, F.expr("rep_id IS NOT NULL AS is_assigned"), "rep_id")
+    outcome = [F.expr("_place AS list_position"), F.expr("rep_id IS NOT NULL AS is_assigned"), "rep_id"]
+    return assigned.select(*tiered.columns, *outcome)
+
+
+def rep_workload(assigned: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """Per rep: the providers, TRx and visits of its call plan, and the share of its capacity that these use."""
+    loads = workload_by(assigned.where("is_assigned"), ["rep_id"], policy).drop("estimated_reps_needed")
+    roster = reps.select("rep_id", "region", rep_capacity(F.col("monthly_capacity"), policy).alias("visit_capacity"))
+    everyone = roster.join(loads, "rep_id", "left").fillna(0, loads.columns)
+    return everyone.withColumn("utilization", share("total_monthly_visits", F.col("visit_capacity")))
+
+
+def weekly_schedule(assigned: DataFrame, weeks: int = 4) -> DataFrame:
+    """One row per planned visit, with its ``visit_no`` and its ``week`` of the month.
+
+    A provider's visits are evenly spaced. A rep's providers follow one another on each tier's list, so starting
+    each a week after the one before levels the rep's weeks to within one visit per tier, without a shuffle.
+    """
+    visits = assigned.where("is_assigned AND monthly_visit_target > 0").withColumn(
+        "visit_no", F.expr("explode(sequence(1L, monthly_visit_target))")
+    )
+    week = f"1 + (list_position + (visit_no - 1) * {weeks} div monthly_visit_target) % {weeks}"
+    return visits.withColumn("week", F.expr(week))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
+from rxreach.session import shuffle_partitions
 
 
 def _zip_workloads(tiered: DataFrame) -> DataFrame:
@@ -58,6 +59,7 @@ def align_territories(tiered: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY)
     """
     states = (
         _zip_workloads(tiered)
+        .repartition(shuffle_partitions(tiered.sparkSession), "region", "state_code")
         .groupBy("region", "state_code", F.expr("zip5 IS NULL AS unplaced"))
         .agg(F.expr("sort_array(collect_list(struct(zip5, hcp_count, monthly_visits))) AS zips"))
         .withColumn("starts", F.expr(_territory_starts(policy.rep_capacity)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rxreach.config import TileMethod
 from rxreach.operators.ordering import SortKey, priority_order, require_integers
 from rxreach.operators.running import with_positions
-from rxreach.operators.selection import select_keys, select_keys_by_group, with_runs, with_runs_by_group
+from rxreach.operators.selection import first_rows, select_keys, select_keys_by_group, with_runs, with_runs_by_group
 
 
 def tile_order(method: TileMethod, measure: str = "trx_count", tie_break: Sequence[str] = ("row_no",)) -> list[SortKey]:
@@ -68,3 +68,18 @@ def with_tiles(
         return with_runs_by_group(frame, order, by, selections, name).drop(f"{name}_rows")
     placed = with_positions(frame, order, "_place", by)
     return placed.withColumn(name, tile_at("_place", "_place_total", tiles, method)).drop("_place", "_place_total")
+
+
+def top_tile(
+    frame: DataFrame,
+    measure: str = "trx_count",
+    tiles: int = 3,
+    *,
+    method: TileMethod = "ntile",
+    tie_break: Sequence[str] = ("row_no",),
+    name: str = "volume_tile",
+) -> DataFrame:
+    """Just the rows that ``with_tiles`` puts in tile 1. That takes one boundary, and the filter reaches the scan."""
+    require_integers(frame, [measure, *tie_break])
+    order = tile_order(method, measure, tie_break)
+    return first_rows(frame, order, lambda rows: -(-rows // tiles)).withColumn(name, F.expr("1L"))

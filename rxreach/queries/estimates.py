@@ -16,7 +16,7 @@ def approx_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_decile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate decile cutoffs of the claims of every provider type, to judge which ones to target."""
+    """Approximate decile cutoffs of the claims of every provider type, to decide which ones to target."""
     return estimates.approx_claim_cutoffs(read_table(spark, data_dir, "provider_extract"))
 
 

@@ -86,6 +86,18 @@ def assign_providers_to_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     return everyone.select("row_no", "volume_tile", "monthly_visit_target", "is_assigned", "rep_id")
 
 
+def rep_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each rep's call plan is, and the volume that it covers."""
+    tiered, reps = _tiers_and_reps(spark, data_dir)
+    return staffing.rep_workload(staffing.assign_providers(tiered, reps), reps)
+
+
+def weekly_visit_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call plan as a calendar: the week of the month in which a rep makes each visit."""
+    visits = staffing.weekly_schedule(staffing.assign_providers(*_tiers_and_reps(spark, data_dir)))
+    return visits.select("rep_id", "week", "row_no", "hcp_id", "volume_tile", "visit_no")
+
+
 def visit_plan_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reps needed per region under each of the planners' valid what-if plans."""
     prescribers, plans = read_table(spark, data_dir, "prescribers"), read_table(spark, data_dir, "visit_plans")

@@ -8,7 +8,9 @@ from rxreach.plans import upkeep
 from rxreach.queries.sql_parts import (
     MERGED,
     MERGED_TIERS,
+    NEWEST_SNAPSHOT,
     NEWEST_YEAR,
+    PRIORITY,
     RECORDS,
     WAREHOUSE_TIERS,
     WORKLOAD,
@@ -97,6 +99,25 @@ FROM (SELECT *, snapshot_year - row_number() OVER (PARTITION BY hcp_id, volume_t
 GROUP BY hcp_id, volume_tile, region, period"""
 
 
+def stable_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest tiers, in which a provider keeps last year's tier until it is clearly past the boundary."""
+    return history.stable_tiers(read_table(spark, data_dir, "prescriber_snapshots"))
+
+
+STABLE_TIERS_SQL = f"""
+WITH listed AS (
+    SELECT row_no, volume_tile AS tile, row_number() OVER (ORDER BY {PRIORITY}) AS place, count(*) OVER () AS n
+    FROM {warehouse_tiers(NEWEST_SNAPSHOT)})
+SELECT now.hcp_id, now.trx_count, was.volume_tile AS previous_tile, now.volume_tile,
+       CASE WHEN previous_tile IS NULL THEN now.volume_tile WHEN previous_tile < above.tile THEN above.tile
+            WHEN previous_tile > below.tile THEN below.tile ELSE previous_tile END AS stable_tile
+FROM {RECORDS} AS now
+JOIN listed ON listed.row_no = now.row_no
+JOIN listed AS above ON above.place = greatest(listed.place - listed.n // 20, 1)
+JOIN listed AS below ON below.place = least(listed.place + listed.n // 20, listed.n)
+LEFT JOIN {RECORDS} AS was ON was.hcp_id = now.hcp_id AND was.snapshot_year = now.snapshot_year - 1"""
+
+
 def rising_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty providers of each specialty whose TRx grew most in the newest snapshot."""
     return history.rising_prescribers(read_table(spark, data_dir, "prescriber_snapshots"))
@@ -124,7 +145,8 @@ moves AS (
     SELECT was.region AS origin, was.volume_tile AS from_tile, list(now.volume_tile) AS ends
     FROM {YEAR_PAIRS} WHERE was IS NOT NULL AND now IS NOT NULL GROUP BY ALL),
 rates AS (
-    SELECT region, tile, to_tile, coalesce(len([e FOR e IN ends IF e = to_tile]) / len(ends), (tile = to_tile)::INT) AS rate
+    SELECT region, tile, to_tile,
+           coalesce(len([e FOR e IN ends IF e = to_tile]) / len(ends), (tile = to_tile)::INT) AS rate
     FROM (SELECT region, tile, unnest([1, 2, 3]) AS to_tile FROM present)
     LEFT JOIN moves ON origin IS NOT DISTINCT FROM region AND from_tile = tile),
 mix(region, years_ahead, volume_tile, expected_hcps) AS (

@@ -6,9 +6,10 @@ from rxreach.operators import linking, quality
 from rxreach.plans import intake
 from rxreach.queries.sql_parts import (
     ACCEPTED_LINES,
+    CHECKED_LINES,
     CLEANED,
     DERIVED,
-    JUDGED_LINES,
+    LINKED_RECORDS,
     NULL_TOKENS,
     SOURCE_HEADERS,
     WORKING,
@@ -26,10 +27,10 @@ def check_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CHECK_EXTRACT_FILES_SQL = f"""
 SELECT file_name, missing_columns, count(*) FILTER (is_data) AS data_lines,
-       CASE WHEN missing_columns = '' THEN count(*) FILTER (is_data AND verdict = 'width') END AS bad_width_lines,
-       CASE WHEN missing_columns = '' THEN count(*) FILTER (is_data AND verdict = 'number') END AS bad_number_lines,
-       CASE WHEN missing_columns = '' THEN count(*) FILTER (is_data AND verdict = 'good') END AS good_lines
-FROM {JUDGED_LINES} GROUP BY file_name, missing_columns"""
+       CASE WHEN missing_columns = '' THEN count(*) FILTER (is_data AND outcome = 'width') END AS bad_width_lines,
+       CASE WHEN missing_columns = '' THEN count(*) FILTER (is_data AND outcome = 'number') END AS bad_number_lines,
+       CASE WHEN missing_columns = '' THEN count(*) FILTER (is_data AND outcome = 'good') END AS good_lines
+FROM {CHECKED_LINES} GROUP BY file_name, missing_columns"""
 
 
 def load_extract_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,18 +153,4 @@ def link_provider_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.link_provider_records(read_table(spark, data_dir, "provider_extract"))
 
 
-LINK_PROVIDER_RECORDS_SQL = """
-WITH RECURSIVE named AS (
-    SELECT row_no, prscrbr_npi,
-           [translate(trim(part, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            FOR part IN [prscrbr_first_name, prscrbr_last_org_name, prscrbr_zip5] IF trim(part, ' ') <> ''] AS parts
-    FROM provider_extract),
-links AS (
-    SELECT row_no AS a, min(row_no) OVER (PARTITION BY prscrbr_npi) AS b FROM named WHERE prscrbr_npi IS NOT NULL
-    UNION SELECT row_no, min(row_no) OVER (PARTITION BY parts) FROM named WHERE len(parts) = 3),
-edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
-reached(row_no, origin) AS (
-    SELECT row_no, row_no FROM provider_extract
-    UNION SELECT b, origin FROM reached JOIN edges ON row_no = a WHERE origin < b)
-SELECT row_no, min(origin) AS group_row_no, count(*) OVER (PARTITION BY min(origin)) AS group_size
-FROM reached GROUP BY row_no"""
+LINK_PROVIDER_RECORDS_SQL = f"SELECT * FROM {LINKED_RECORDS}"

@@ -112,8 +112,8 @@ _PICKS = ", ".join(
     for header in SOURCE_HEADERS
 )
 
-# Every line with its file's missing columns, its source columns as text, and the verdict on it.
-JUDGED_LINES = f"""(
+# Every line with its file's missing columns, its source columns as text, and the outcome of checking it.
+CHECKED_LINES = f"""(
     WITH split AS (
         SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(?:,{_FIELD})*')
                        THEN [{_UNQUOTE} FOR f IN regexp_extract_all(line_text || ',', '({_FIELD}),', 1)]
@@ -128,13 +128,30 @@ JUDGED_LINES = f"""(
            CASE WHEN len(cells) <> len(titles) THEN 'width'
                 WHEN NOT regexp_full_match(tot_clms, '{_DECIMAL}')
                   OR NOT regexp_full_match(tot_30day_fills, '{_DECIMAL}') THEN 'number'
-                ELSE 'good' END AS verdict
+                ELSE 'good' END AS outcome
     FROM headed)"""
 
 ACCEPTED_LINES = f"""(
     SELECT line_id, file_name, prscrbr_npi, prscrbr_last_org_name, prscrbr_first_name, prscrbr_state_abrvtn,
-           prscrbr_type, try_cast(tot_clms AS DOUBLE) AS tot_clms, try_cast(tot_30day_fills AS DOUBLE) AS tot_30day_fills
-    FROM {JUDGED_LINES} WHERE is_data AND missing_columns = '' AND verdict = 'good')"""
+           prscrbr_type, try_cast(tot_clms AS DOUBLE) AS tot_clms,
+           try_cast(tot_30day_fills AS DOUBLE) AS tot_30day_fills
+    FROM {CHECKED_LINES} WHERE is_data AND missing_columns = '' AND outcome = 'good')"""
+
+LINKED_RECORDS = """(
+WITH RECURSIVE named AS (
+    SELECT row_no, prscrbr_npi,
+           [translate(trim(part, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            FOR part IN [prscrbr_first_name, prscrbr_last_org_name, prscrbr_zip5] IF trim(part, ' ') <> ''] AS parts
+    FROM provider_extract),
+links AS (
+    SELECT row_no AS a, min(row_no) OVER (PARTITION BY prscrbr_npi) AS b FROM named WHERE prscrbr_npi IS NOT NULL
+    UNION SELECT row_no, min(row_no) OVER (PARTITION BY parts) FROM named WHERE len(parts) = 3),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reached(row_no, origin) AS (
+    SELECT row_no, row_no FROM provider_extract
+    UNION SELECT b, origin FROM reached JOIN edges ON row_no = a WHERE origin < b)
+SELECT row_no, min(origin) AS group_row_no, count(*) OVER (PARTITION BY min(origin)) AS group_size
+FROM reached GROUP BY row_no)"""
 
 DECIDING_CHANGES = """(
     SELECT * FROM prescriber_changes WHERE hcp_id IS NOT NULL

@@ -230,7 +230,7 @@ VISIT_TARGET_SQL = f"SELECT row_no, volume_tile, monthly_visit_target FROM {WARE
 
 
 def nrx_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each row's share of new prescriptions, as the warehouse rounds it."""
+    """Each row's share of new prescriptions, to three places with halves up."""
     return _beside(_prescribers(spark, data_dir), ["nrx_count", "trx_count"], "nrx_to_trx_ratio", tiers.nrx_ratio)
 
 

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rxreach.config import EXPORT_POLICY
-from rxreach.operators import dashboard, segmentation
+from rxreach.operators import dashboard, linking, segmentation
 from rxreach.operators.cleaning import targeted_providers
 from rxreach.operators.ranking import with_ranks
 from rxreach.operators.segmentation import with_tiers
-from rxreach.operators.tiling import with_tiles
+from rxreach.operators.tiling import top_tile, with_tiles
 from rxreach.plans import targeting
 from rxreach.queries.sql_parts import (
     ACCEPTED_LINES,
     CLEANED,
     EXPORT_TIERS,
     EXPORTED_TARGETS,
+    LINKED_RECORDS,
     PRIORITY,
     WAREHOUSE_TARGETS,
     cleaned,
@@ -56,8 +57,8 @@ TIER_SEGMENTATION_SQL = f"SELECT * FROM {WAREHOUSE_TARGETS} ORDER BY trx_rank, r
 
 def tier_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-tier provider with their visit target."""
-    tiered = with_tiers(read_table(spark, data_dir, "prescribers"), EXPORT_POLICY)
-    return dashboard.tier_call_list(tiered, keep=["row_no"])
+    top = top_tile(read_table(spark, data_dir, "prescribers"), method=EXPORT_POLICY.method)
+    return dashboard.tier_call_list(segmentation.with_tier_columns(top, EXPORT_POLICY), keep=["row_no"])
 
 
 TIER_CALL_LIST_SQL = f"""
@@ -147,3 +148,19 @@ _LAST_ROWS = """(
 DEDUPE_AND_RETIER_SQL = f"""
 SELECT row_no, hcp_id, region, trx_count, source_rows, volume_tile, monthly_visit_target
 FROM {warehouse_tiers(_LAST_ROWS)}"""
+
+
+def tier_linked_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tiers after adding up each provider's linked records, which shows whom a split volume holds back."""
+    return linking.tier_linked_providers(read_table(spark, data_dir, "provider_extract")).drop("priority_tier")
+
+
+_LINKED_PROVIDERS = f"""(
+    SELECT group_row_no, count(*) AS record_count, sum(trx_count) FILTER (copy = 1)::BIGINT AS trx_count,
+           min(volume_tile) AS best_record_tile
+    FROM (SELECT *, row_number() OVER (PARTITION BY group_row_no, prscrbr_npi, prscrbr_zip5, trx_count) AS copy
+          FROM {warehouse_tiers(CLEANED)} JOIN {LINKED_RECORDS} USING (row_no))
+    GROUP BY group_row_no)"""
+
+TIER_LINKED_PROVIDERS_SQL = f"""
+SELECT * EXCLUDE (priority_tier) FROM {warehouse_tiers(_LINKED_PROVIDERS, order="trx_count DESC, group_row_no")}"""

@@ -20,6 +20,10 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from rxreach.filesystem import OwnFolder
 from rxreach.functions.sql_text import quoted
 
+# Spark holds its broadcast threshold against compressed sizes, while those measured here are uncompressed.
+USUAL_COMPRESSION = 4
+MAX_BROADCAST_BYTES = 256 * 2**20
+
 _open_scope: ContextVar[list[OwnFolder] | None] = ContextVar("open_scope", default=None)
 
 
@@ -62,10 +66,11 @@ def scratch_scope() -> Iterator[None]:
 
 
 def fits_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
-    """Whether that many bytes are within the session's own limit for broadcast joins."""
+    """Whether that many uncompressed bytes are within the session's own limit for broadcast joins."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return size_in_bytes <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    threshold = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_in_bytes <= min(threshold * USUAL_COMPRESSION, MAX_BROADCAST_BYTES)
 
 
 def measured_write(frame: DataFrame, write: Callable[[DataFrame], None], **totals: Column) -> dict[str, Any]:

@@ -27,6 +27,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.appName("rxreach").config(conf=conf).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=8) as pool:

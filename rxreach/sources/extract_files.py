@@ -103,7 +103,7 @@ class ExtractFiles:
         """From a table like that of ``read_lines``. The lowest ``line_id`` of a file is its header."""
         lines = require_columns(lines, TABLES["extract_lines"].names, "the line table")
         headers = stage(_headers(lines))
-        matched = join_measured(lines, headers.frame, ["file_name"], headers.is_small, "inner")
+        matched = join_measured(lines, headers.frame, ["file_name"], headers.size_in_bytes, "inner")
         marked = matched.withColumn("is_data", F.expr("line_id <> header_id AND line_text <> ''"))
         return cls(headers.frame, _with_values(marked))
 
@@ -128,8 +128,8 @@ class ExtractFiles:
         return self.headers.where("missing_columns <> ''").select("file_name", "missing_columns")
 
     def file_report(self) -> DataFrame:
-        """Per file, its missing columns and line counts. The lines of a refused file are not judged."""
-        verdicts = {
+        """Per file, its missing columns and line counts. The lines of a refused file are not checked."""
+        outcomes = {
             "bad_width_lines": "reason IN ('unclosed_quote', 'wrong_field_count')",
             "bad_number_lines": "reason = 'bad_number'",
             "good_lines": "reason IS NULL",
@@ -138,6 +138,6 @@ class ExtractFiles:
             F.expr("count_if(is_data) AS data_lines"),
             *[
                 F.expr(f"if(missing_columns = '', count_if(is_data AND {condition}), NULL) AS {name}")
-                for name, condition in verdicts.items()
+                for name, condition in outcomes.items()
             ],
         )

@@ -24,5 +24,5 @@ def with_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
     splits = stage(placed.groupBy(*split).agg(F.expr("count(*) AS _rows"), F.expr("max(_place) AS _last")))
     through = summary_running_sums(splits, split, {"_through": F.col("_rows")})
     offsets = through.selectExpr(*split, "_through - _last AS _offset")
-    numbered = join_measured(placed, offsets, split, splits.is_small)
+    numbered = join_measured(placed, offsets, split, splits.size_in_bytes)
     return numbered.select(F.expr("_place + _offset").alias(name), "*").drop(*split, "_place", "_offset")

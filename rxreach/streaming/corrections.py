@@ -19,7 +19,7 @@ from rxreach.streaming.runtime import (
     first_sightings,
     read_arrivals,
     start,
-    with_state_on_disk,
+    state_on_disk,
 )
 
 SECONDS_PER_DAY = 86_400
@@ -86,7 +86,7 @@ def score_provisional_tiers(
     """Append each upsert once to ``provisional_tiers``, with the tile that its TRx has in the last full run."""
     spark, path = prescribers.sparkSession, f"{output}/provisional_tiers"
     tile = tile_by_cutoffs(F.col("trx_count"), _fixed_cutoffs(prescribers, f"{output}/cutoffs", policy))
-    upserts = _read_feed(with_state_on_disk(spark), source, pace).where("hcp_id IS NOT NULL AND change_kind <> 'delete'")
+    upserts = _read_feed(spark, source, pace).where("hcp_id IS NOT NULL AND change_kind <> 'delete'")
     scored = (
         first_sightings(upserts.select("change_id", "hcp_id", "trx_count"))
         .withColumn("provisional_tile", tile)
@@ -97,7 +97,8 @@ def score_provisional_tiers(
         write_table(batch, f"{path}/batch={batch_id}")
 
     writer = scored.writeStream.outputMode("update").foreachBatch(append)
-    return start(writer, output, pace, lambda: read_stored(spark, path, scored.schema).drop("batch"))
+    with state_on_disk(spark):
+        return start(writer, output, pace, lambda: read_stored(spark, path, scored.schema).drop("batch"))
 
 
 def _daily_facts(changes: DataFrame) -> DataFrame:
@@ -126,6 +127,7 @@ def monitor_daily_changes(spark: SparkSession, source: str, output: str, pace: P
             days = days.union(before).groupBy("change_date").agg(*[F.sum(name).alias(name) for name in _DAILY_COUNTS])
         write_table(write_table(days, f"{output}/running-{batch_id % 2}").frame, path)
 
-    facts = first_sightings(_daily_facts(_read_feed(with_state_on_disk(spark), source, pace)))
+    facts = first_sightings(_daily_facts(_read_feed(spark, source, pace)))
     writer = facts.writeStream.outputMode("update").foreachBatch(revise)
-    return start(writer, output, pace, lambda: read_stored(spark, path, schema))
+    with state_on_disk(spark):
+        return start(writer, output, pace, lambda: read_stored(spark, path, schema))

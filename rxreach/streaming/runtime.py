@@ -1,6 +1,7 @@
 """What all streams share: reading arrivals, starting a query, and passing each row on only once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +60,17 @@ def start(writer: DataStreamWriter, output: str, pace: Pace, read: Callable[[],
     return RunningStream(paced.option("checkpointLocation", f"{output}/checkpoint").start(), read)
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session like ``spark`` whose streams keep their state in RocksDB, for state that grows with the feed."""
-    session = spark.newSession()
-    inherited = session.conf.getAll
-    for key, value in (_STATE_ON_DISK | spark.conf.getAll).items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
-    return session
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started inside the block keep their state in RocksDB, unless the session has chosen otherwise."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

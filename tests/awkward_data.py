@@ -103,13 +103,16 @@ def raw_lines(rng, count):
         return (rng.choice(choices) or "").replace("\n", " ").replace("\r", " ")
 
     def line(fields, always_quote):
-        needs_quotes = [always_quote or "," in text or '"' in text for text in fields]
-        return ",".join('"' + text.replace('"', '""') + '"' if quote else text for text, quote in zip(fields, needs_quotes))
+        return ",".join(
+            '"' + text.replace('"', '""') + '"' if always_quote or "," in text or '"' in text else text
+            for text in fields
+        )
 
     def file(header, lines, always_quote=False):
         top = line(header, always_quote)
         records = [line([field(name) for name in header], always_quote) for _ in range(lines)]
-        faults = ["", top, "short", *[text + tail for text in records[:2] for tail in ("", ",extra", ',"open', ',"a""')]]
+        faults = ["", top, "short"]
+        faults += [text + tail for text in records[:2] for tail in ("", ",extra", ',"open', ',"a""')]
         return [top, *rng.sample(records + faults, len(records) + len(faults))]
 
     return {
@@ -125,7 +128,8 @@ def changes(rng, count, providers):
     """A correction feed with ties in time, late arrivals, copies, and one provider who is corrected all the time."""
     feed = []
     for change_id in _ids(rng, count):
-        changed_at = START + timedelta(hours=rng.choice([0, 0, 23, 24, 25, 60, -500_000]), microseconds=rng.randrange(-1, 2))
+        hours = rng.choice([0, 0, 23, 24, 25, 60, -500_000])
+        changed_at = START + timedelta(hours=hours, microseconds=rng.randrange(-1, 2))
         delay = timedelta(hours=rng.choice([0, 24, 24, 900]), microseconds=rng.randrange(2))
         kind = rng.choice(["upsert", "upsert", "delete", "DELETE"])
         feed.append(
@@ -164,7 +168,8 @@ def tables(seed=1, size=122):
             for audit_id in _ids(rng, 2 * size)
         ],
         "state_regions": [
-            {"state_code": state, "region": region} for state, region in [("CA", "West"), ("NY", "East"), ("TX", "South")]
+            {"state_code": state, "region": region}
+            for state, region in [("CA", "West"), ("NY", "East"), ("TX", "South")]
         ],
         "visit_plans": [
             {"plan_id": 100 * number + place, "visit_quotas": visits, "rep_capacity": capacity}

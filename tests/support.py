@@ -9,8 +9,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rxreach.operators.joins import local_table
+from rxreach.queries.sql_parts import ACCEPTED_LINES, WORKING, cleaned
 from rxreach.sources.schemas import TABLES
 
+CLEANED_LINES_SQL = f"SELECT line_id, {WORKING} FROM {cleaned(ACCEPTED_LINES)}"
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -26,6 +29,10 @@ def run_sql(sql, data_dir):
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
+def _tuples(rows):
+    return [tuple(row) for row in (rows if isinstance(rows, list) else rows.collect())]
+
+
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
@@ -39,7 +46,7 @@ def _same(left, right):
 
 def assert_same_rows(actual, expected, ordered=False):
     """Compare DataFrames or lists of rows, allowing floats to differ in their last digits."""
-    actual, expected = [list(map(tuple, rows if isinstance(rows, list) else rows.collect())) for rows in (actual, expected)]
+    actual, expected = _tuples(actual), _tuples(expected)
     if not ordered:
         actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -12,7 +12,7 @@ from rxreach.operators.sampling import sample_fixed, sample_stratified
 from rxreach.queries import estimates, intake, sql_parts
 from rxreach.scratch import stage
 from rxreach.sources.tables import read_table
-from tests.support import assert_same_rows, read_rows, run_sql
+from tests.support import CLEANED_LINES_SQL, assert_same_rows, read_rows, run_sql
 
 
 @pytest.fixture(params=["delivered", "awkward", "empty"])
@@ -23,8 +23,8 @@ def data_dir(request, datasets):
 def largest_gap(sample, population):
     """The greatest difference between two cumulative distributions."""
     sample, population = [sorted(value for value in values if value is not None) for values in (sample, population)]
-    shares = [bisect_right(sample, value) / len(sample) - bisect_right(population, value) / len(population) for value in sample]
-    return max(map(abs, shares), default=0)
+    gaps = [bisect_right(sample, at) / len(sample) - bisect_right(population, at) / len(population) for at in sample]
+    return max(map(abs, gaps), default=0)
 
 
 def test_a_simple_sample_is_exact_in_size_and_even(spark, data_dir):
@@ -35,7 +35,7 @@ def test_a_simple_sample_is_exact_in_size_and_even(spark, data_dir):
 
 
 def test_the_sample_of_cleaned_files_is_exact_in_size_and_even(spark, data_dir):
-    _, rows = run_sql(f"SELECT line_id, {sql_parts.WORKING} FROM {sql_parts.cleaned(sql_parts.ACCEPTED_LINES)}", data_dir)
+    _, rows = run_sql(CLEANED_LINES_SQL, data_dir)
     sample = intake.clean_and_sample_files(spark, data_dir).collect()
     assert len(sample) == len(set(sample)) == min(500, len(rows)) and set(sample) <= set(rows)
     for column in (0, 3, 4):
@@ -49,7 +49,8 @@ def test_a_stratified_sample_has_each_stratums_share(spark, data_dir):
     drawn = Counter((row.region, row.specialty) for row in set(sample))
     assert drawn == {stratum: min(size, math.ceil(500 * size / len(rows))) for stratum, size in sizes.items()}
     assert {row[:-1] for row in sample} <= {tuple(row.values()) for row in rows}
-    assert all(row.sample_weight == sizes[row.region, row.specialty] / drawn[row.region, row.specialty] for row in sample)
+    for row in sample:
+        assert row.sample_weight == sizes[row.region, row.specialty] / drawn[row.region, row.specialty]
     for column in ("row_no", "trx_count"):
         assert largest_gap([row[column] for row in sample], [row[column] for row in rows]) < 0.12
 
@@ -66,7 +67,8 @@ def test_samples_depend_on_the_seed_and_not_on_the_layout(spark, datasets, monke
 
 def test_the_plan_from_a_sample_is_near_the_full_one(spark, data_dir):
     regions = estimates.sample_plan_vs_full(spark, data_dir).collect()
-    _, full = run_sql(f"SELECT region, sum(monthly_visit_target) / 40 FROM {sql_parts.WAREHOUSE_TIERS} GROUP BY 1", data_dir)
+    reps_by_region = f"SELECT region, sum(monthly_visit_target) / 40 FROM {sql_parts.WAREHOUSE_TIERS} GROUP BY region"
+    _, full = run_sql(reps_by_region, data_dir)
     assert_same_rows([row[:2] for row in regions], full)
     rows = len(read_rows(data_dir, "prescribers"))
     drawn = min(500, rows)

@@ -12,13 +12,17 @@ from rxreach.operators.segmentation import with_tiers
 from rxreach.operators.staffing import assign_providers
 from rxreach.operators.territories import align_territories
 from rxreach.queries import field_force, sql_parts
-from tests.support import read_rows, run_sql, table_of
+from tests.support import assert_same_rows, read_rows, run_sql, table_of
+
+
+def capacity_of(rep):
+    return 40 if rep["monthly_capacity"] is None else max(rep["monthly_capacity"], 0)
 
 
 def assert_lawful(plan, prescribers, reps):
     by_row = {row.row_no: row for row in plan}
     assert len(plan) == len(by_row) == len(prescribers)
-    capacity = {rep["rep_id"]: 40 if rep["monthly_capacity"] is None else max(rep["monthly_capacity"], 0) for rep in reps}
+    capacity = {rep["rep_id"]: capacity_of(rep) for rep in reps}
     region_reps = defaultdict(list)
     for rep in reps:
         if rep["region"] is not None:
@@ -59,11 +63,35 @@ def test_the_call_plan_is_lawful_for_many_reps_and_a_huge_one(spark, lookup_size
     assert_lawful(assign_providers(tiered, table_of(spark, "field_reps", reps), policy).collect(), prescribers, reps)
 
 
+@pytest.mark.parametrize("dataset", ["delivered", "awkward"])
+def test_rep_workloads_and_weekly_schedules_follow_the_call_plan(spark, datasets, dataset):
+    data_dir = datasets[dataset]
+    plans, weeks = defaultdict(list), defaultdict(list)
+    for row in field_force.assign_providers_to_reps(spark, data_dir).where("is_assigned").collect():
+        plans[row.rep_id].append(row)
+    for visit in field_force.weekly_visit_schedule(spark, data_dir).collect():
+        weeks[visit.rep_id, visit.row_no].append(visit.week)
+    assert len(weeks) == sum(map(len, plans.values()))
+
+    trx = {row["row_no"]: row["trx_count"] or 0 for row in read_rows(data_dir, "prescribers")}
+    spacings = {4: [[1, 2, 3, 4]], 2: [[1, 3], [2, 4]], 1: [[1], [2], [3], [4]]}
+    expected = []
+    for rep in read_rows(data_dir, "field_reps"):
+        rep_id, capacity, plan = rep["rep_id"], capacity_of(rep), plans[rep["rep_id"]]
+        assert all(sorted(weeks[rep_id, row.row_no]) in spacings[row.monthly_visit_target] for row in plan)
+        loads = [sum(week in weeks[rep_id, row.row_no] for row in plan) for week in (1, 2, 3, 4)]
+        assert max(loads) - min(loads) <= 2
+        figures = len(plan), sum(row.volume_tile == 1 for row in plan), sum(trx[row.row_no] for row in plan), sum(loads)
+        expected.append((rep_id, rep["region"], capacity, *figures, sum(loads) / capacity if capacity else None))
+    assert_same_rows(field_force.rep_workload(spark, data_dir), expected)
+
+
 def test_territories_close_near_a_full_load(spark):
     visits = {"00001": 30, "00002": 12, "00003": 5, "00004": 130, "00005": 21, "00006": 45, "00007": 3, "bad": 9}
     rows = [("West", zip5, "CA", load) for zip5, load in visits.items()] + [("West", "00008", "OR", 2)]
-    tiered = local_table(spark, rows, "region string, prscrbr_zip5 string, prscrbr_state_abrvtn string, monthly_visit_target long")
-    assert {row.zip5: (row.territory_id, row.territory_visits, row.territory_reps) for row in align_territories(tiered).collect()} == {
+    schema = "region string, prscrbr_zip5 string, prscrbr_state_abrvtn string, monthly_visit_target long"
+    zips = align_territories(local_table(spark, rows, schema)).collect()
+    assert {row.zip5: (row.territory_id, row.territory_visits, row.territory_reps) for row in zips} == {
         **dict.fromkeys(["00001", "00002"], ("West-00001", 42, 1)),
         **dict.fromkeys(["00003", "00004"], ("West-00003", 135, 3)),
         "00005": ("West-00005", 21, 1),
@@ -76,8 +104,9 @@ def test_territories_close_near_a_full_load(spark):
 @pytest.mark.parametrize("dataset", ["delivered", "awkward", "empty"])
 def test_territories_are_whole_connected_and_balanced(spark, datasets, dataset):
     zips = field_force.align_territories(spark, datasets[dataset]).collect()
-    totals = f"SELECT count(*), {sql_parts.sum0('monthly_visit_target')} FROM {sql_parts.warehouse_tiers(sql_parts.CLEANED)}"
-    assert [(sum(row.hcp_count for row in zips), sum(row.monthly_visits for row in zips))] == run_sql(totals, datasets[dataset])[1]
+    tiers = sql_parts.warehouse_tiers(sql_parts.CLEANED)
+    _, [totals] = run_sql(f"SELECT count(*), coalesce(sum(monthly_visit_target), 0) FROM {tiers}", datasets[dataset])
+    assert (sum(row.hcp_count for row in zips), sum(row.monthly_visits for row in zips)) == totals
     assert len({(row.region, row.zip5) for row in zips}) == len(zips)
 
     placed = sorted((row for row in zips if row.zip5), key=lambda row: (row.region, repr(row.state_code), row.zip5))

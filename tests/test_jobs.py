@@ -14,7 +14,7 @@ from rxreach.queries import history, reports, sql_parts, targets
 from rxreach.sources.schemas import TARGETS, WORKING_COLUMNS
 from rxreach.sources.tables import read_cleaning_rules, read_table, table_path
 from tests import awkward_data
-from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, table_of
+from tests.support import CLEANED_LINES_SQL, assert_matches_sql, assert_same_rows, read_rows, run_sql, table_of
 
 
 class Stop(Exception):
@@ -69,8 +69,8 @@ def test_the_whole_run_from_files_recovers_from_a_stop(spark, datasets, raw_fold
     assert plan.prescribers.rows == plan.segmentation.exported_rows == len(csv_records(tmp_path / "targets_csv"))
     _, [(refused, rejected)] = run_sql(
         f"""SELECT count(DISTINCT file_name) FILTER (missing_columns <> ''),
-                   count(*) FILTER (missing_columns = '' AND is_data AND verdict <> 'good')
-            FROM {sql_parts.JUDGED_LINES}""",
+                   count(*) FILTER (missing_columns = '' AND is_data AND outcome <> 'good')
+            FROM {sql_parts.CHECKED_LINES}""",
         datasets["delivered"],
     )
     assert (plan.loaded.refused_files.rows, plan.loaded.rejected_lines.rows) == (refused, rejected)
@@ -80,14 +80,14 @@ def test_the_sample_is_drawn_from_the_cleaned_rows(spark, datasets, tmp_path):
     data_dir = datasets["delivered"]
     lines, rules = read_table(spark, data_dir, "extract_lines"), read_cleaning_rules(spark, data_dir)
     result = intake.clean_files(spark, lines, str(tmp_path), 100, rules=rules)
-    _, cleaned = run_sql(f"SELECT line_id, {sql_parts.WORKING} FROM {sql_parts.cleaned(sql_parts.ACCEPTED_LINES)}", data_dir)
+    _, cleaned = run_sql(CLEANED_LINES_SQL, data_dir)
     sample, written = set(map(tuple, result.prescribers.collect())), csv_records(result.path)
     assert len(sample) == result.rows == len(written) == 100 and sample < set(cleaned)
     assert list(written[0]) == WORKING_COLUMNS
     assert sorted(record["hcp_name"] for record in written) == sorted(row[2] for row in sample)
 
 
-def test_segmentation_exports_in_rank_order_and_reports_from_the_same_tiers(spark, prescribers, data_dir, setting, tmp_path):
+def test_segmentation_exports_in_rank_order_and_reports(spark, prescribers, data_dir, setting, tmp_path):
     with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
         result = targeting.segment_and_export(spark, prescribers, str(tmp_path))
     exported = csv_records(result.export_path)
@@ -100,12 +100,7 @@ def test_segmentation_exports_in_rank_order_and_reports_from_the_same_tiers(spar
     assert_matches_sql(report["tier_distribution"], reports.TIER_DISTRIBUTION_SQL, data_dir, ordered=True)
     assert_matches_sql(report["top_priority"], reports.TOP_PRIORITY_SQL, data_dir, ordered=True)
     assert_matches_sql(report["regional_summary"], reports.REGIONAL_SUMMARY_SQL, data_dir, ordered=True)
-    specialties = f"""
-        SELECT specialty, count(*) AS hcp_count, sum(trx_count)::BIGINT AS total_trx,
-               {sql_parts.half_even("sum(trx_count)", "count(trx_count)", 1)} AS avg_trx_per_hcp,
-               count(*) FILTER (volume_tile = 1) AS tier1_count
-        FROM {sql_parts.EXPORT_TIERS} GROUP BY specialty"""
-    assert_matches_sql(report["specialty_summary"], specialties, data_dir)
+    assert_matches_sql(report["specialty_summary"], reports.SPECIALTY_REPORT_SQL, data_dir, ordered=True)
 
 
 def test_a_job_does_not_write_over_its_input(spark, tmp_path):
@@ -190,7 +185,7 @@ def test_command_line_from_raw_files_to_dashboard(spark, tmp_path, capsys):
     for name, lines in awkward_data.raw_lines(random.Random(4), 200).items():
         (tmp_path / "raw" / name).write_text("\n".join(lines), encoding="utf-8")
     settings = tmp_path / "settings.toml"
-    settings.write_text('[cleaning]\ndefault_region = "Other"\n[tiers]\nlabels = ["Gold", "Rest"]\nvisit_quotas = [5, 1]\n')
+    settings.write_text('cleaning.default_region = "Other"\n[tiers]\nlabels = ["Gold", "Rest"]\nvisit_quotas = [5, 1]')
 
     def run(*arguments):
         return cli.main(["--settings", str(settings), *arguments])

@@ -143,7 +143,8 @@ def test_held_out_fills_change_no_prediction(spark, delivered, results):
 
 
 def test_held_out_audits_change_no_prediction(spark, delivered, results):
-    altered = read_table(spark, delivered, "nrx_audits").withColumn("new_claims", F.expr(f"if({HELD_OUT}, 7, new_claims)"))
+    audits = read_table(spark, delivered, "nrx_audits")
+    altered = audits.withColumn("new_claims", F.expr(f"if({HELD_OUT}, 7, new_claims)"))
     relearned = imputation.learn_nrx(read_table(spark, delivered, "provider_extract"), altered)
     expected = results[estimates.learn_nrx_estimate].select("row_no", "predicted_nrx")
     assert_same_rows(relearned.select("row_no", "predicted_nrx"), expected)
@@ -162,7 +163,8 @@ def test_the_back_test_does_not_see_its_year(spark, delivered, results, query, m
     altered = snapshots.where(f"snapshot_year < {newest} OR row_no % 3 = 0").withColumn(
         "trx_count", F.expr(f"if(snapshot_year = {newest}, row_no % 97, trx_count)")
     )
-    assert_same_rows(*[rows.where(f"target_year = {newest}").select("hcp_id", prediction) for rows in (model(altered), results[query])])
+    relearned, original = [rows.where(f"target_year = {newest}") for rows in (model(altered), results[query])]
+    assert_same_rows(relearned.select("hcp_id", prediction), original.select("hcp_id", prediction))
 
 
 def plain_k_means(counts):

@@ -14,6 +14,7 @@ DELIVERED_IN_ORDER = {
     "regional_workload",
     "sort_by_rank",
     "sort_by_volume",
+    "specialty_report",
     "specialty_summary",
     "tier_distribution",
     "tier_segmentation",
@@ -26,13 +27,14 @@ def comparisons(request, spark, datasets):
     """The selected comparisons on one dataset. They run side by side, as one small query leaves most cores idle."""
     data_dir = datasets[request.param]
     cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
     def compare(name):
         query = QUERIES[name]
         assert_matches_sql(query(spark, data_dir), defining_sql(query), data_dir, name in DELIVERED_IN_ORDER)
 
     with ThreadPoolExecutor(4) as pool:
-        yield {case["name"]: pool.submit(compare, case["name"]) for case in cases if case["comparisons"] == request.param}
+        yield {name: pool.submit(compare, name) for name in names}
         pool.shutdown(cancel_futures=True)
 
 

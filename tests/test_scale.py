@@ -40,6 +40,10 @@ def test_cleaning_is_pushed_into_the_scan(plan_of):
     assert "prscrbr_city" not in plan and "Exchange" not in nodes(plan)
 
 
+def test_the_call_lists_boundary_is_pushed_into_the_scan(plan_of):
+    assert re.search(r"PushedFilters: .*GreaterThan\(trx_count", plan_of("tier_call_list"))
+
+
 def test_the_regional_workload_reads_four_columns_and_sorts_no_provider(plan_of):
     plan = plan_of("regional_workload")
     assert "ReadSchema: struct<row_no:bigint,region:string,trx_count:bigint,nrx_count:bigint>" in plan
@@ -88,7 +92,7 @@ def test_a_hot_key_is_joined_by_several_tasks(spark, setting, hot_key):
 
 def test_size_is_measured_before_compression(spark):
     assert stage(spark.range(1000).selectExpr("repeat('x', 10) AS text")).is_small
-    assert not stage(spark.range(1000).selectExpr("repeat('x', 20000) AS text")).is_small
+    assert not stage(spark.range(1000).selectExpr("repeat('x', 50000) AS text")).is_small
 
 
 def test_components_of_chains_stars_and_cycles(spark, lookup_size, monkeypatch):

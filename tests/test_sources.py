@@ -58,7 +58,7 @@ def test_fields_equal_those_of_the_standard_csv_reader(spark):
 
 
 def test_each_rejected_line_has_its_reason(spark, tmp_path):
-    verdicts = {
+    outcomes = {
         "1,a,b,NY,Cardiology,11,12.0": None,
         '2,"a,b,NY,Cardiology,11,12': "unclosed_quote",
         "3,a,b,NY,Cardiology,11": "wrong_field_count",
@@ -66,11 +66,11 @@ def test_each_rejected_line_has_its_reason(spark, tmp_path):
         '5,a,b,NY,Cardiology,"1,204",': "bad_number",
         "6,a,b,NY,Cardiology,NA,<11": "bad_number",
     }
-    (tmp_path / "one.csv").write_text("\n".join([",".join(awkward_data.HEADER), "", *verdicts]))
+    (tmp_path / "one.csv").write_text("\n".join([",".join(awkward_data.HEADER), "", *outcomes]))
     files = ExtractFiles.open(spark, str(tmp_path / "one.csv"))
     assert files.accepted().collect() == [(3, "one.csv", "1", "a", "b", "NY", "Cardiology", 11.0, 12.0)]
     rejected = files.rejected_lines().select("line_text", "reason")
-    assert_same_rows(rejected, [(line, reason) for line, reason in verdicts.items() if reason])
+    assert_same_rows(rejected, [(line, reason) for line, reason in outcomes.items() if reason])
 
 
 def test_any_text_survives_the_hand_over(spark, tmp_path):
@@ -123,7 +123,7 @@ def test_unusable_csv_stops_the_load(spark, tmp_path):
 
 def test_files_with_different_column_orders_are_each_read_by_name(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{WORKING_HEADER}\nH1,A,East,Oncology,9,1\n")
-    (tmp_path / "b.csv").write_text("nrx_count,trx_count,specialty,region,hcp_name,hcp_id,note\n2,8,Neurology,West,B,H2,x\n")
+    (tmp_path / "b.csv").write_text(",".join(reversed(WORKING_COLUMNS)) + ",note\n2,8,Neurology,West,B,H2,x\n")
     (tmp_path / "c.csv").write_text(f"{WORKING_HEADER}\nH3,C,East,Oncology,7,3\n")
     assert_same_rows(
         read_prescribers_csv(spark, str(tmp_path)).select("row_no", "hcp_id", "trx_count", "nrx_count", "note"),
@@ -132,7 +132,7 @@ def test_files_with_different_column_orders_are_each_read_by_name(spark, tmp_pat
 
 
 def test_a_table_without_row_numbers_gets_them_and_its_declared_types(spark):
-    table = spark.sql("SELECT 'H' hcp_id, 'A' hcp_name, 'E' region, 'O' specialty, int(id) trx_count, 1 nrx_count FROM range(9)")
+    table = spark.range(9).selectExpr("'H'", "'A'", "'East'", "'Oncology'", "int(id)", "1").toDF(*WORKING_COLUMNS)
     loaded = load_prescribers(spark, table)
     assert loaded.dtypes == [(field.name, field.dataType.simpleString()) for field in TABLES["prescribers"]]
     assert [row.trx_count for row in loaded.orderBy("row_no").collect()] == list(range(9))

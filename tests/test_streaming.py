@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from rxreach.queries import streams
-from rxreach.sources.tables import read_cleaning_rules, read_table
+from rxreach.sources.tables import read_cleaning_rules, read_table, table_path
 from rxreach.streaming import corrections, extracts, snapshots
-from rxreach.streaming.runtime import Pace, with_state_on_disk
+from rxreach.streaming.runtime import Pace
 from tests.support import assert_matches_sql, read_rows, write_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -92,9 +92,10 @@ def test_days_are_utc_days_in_any_session_time_zone(spark, datasets, setting):
         assert_matches_sql(days, streams.STREAM_DAILY_CHANGES_SQL, datasets["awkward"])
 
 
-def test_growing_state_goes_to_disk_without_changing_the_callers_session(spark, setting):
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    with setting("spark.sql.shuffle.partitions", "3"):
-        session = with_state_on_disk(spark)
-    assert "RocksDB" in session.conf.get(provider) and "RocksDB" not in spark.conf.get(provider)
-    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+def test_growing_state_goes_to_disk_without_changing_the_session(spark, datasets, tmp_path):
+    settings = spark.conf.getAll
+    feed = table_path(datasets["awkward"], "prescriber_changes")
+    running = corrections.monitor_daily_changes(spark, feed, str(tmp_path))
+    running.result()
+    assert any("rocksdb" in metric for metric in running.query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.getAll == settings

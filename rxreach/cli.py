@@ -7,6 +7,7 @@ import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rxreach.config import (
@@ -175,6 +176,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     stream.query.awaitTermination()
 
 
+def _path(text: str) -> str:
+    if not text:
+        raise argparse.ArgumentTypeError("a path cannot be empty")
+    return text.rstrip("/") or "/"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rxreach", description="Prescriber segmentation and field-force planning.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
@@ -185,7 +192,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         for path in paths:
-            sub.add_argument(path)
+            sub.add_argument(path, type=_path)
         return sub
 
     command("load", _load, "raw_files", "output")
@@ -207,13 +214,14 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = command("stream", _stream)
     stream.add_argument("kind", choices=_STREAMS)
-    stream.add_argument("source")
-    stream.add_argument("output")
+    stream.add_argument("source", type=_path)
+    stream.add_argument("output", type=_path)
     stream.add_argument("--prescribers", help="the working table, for workload and provisional-tiers")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, the stream stops once it has caught up")
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
 
-    sql = command("sql", _sql, "prescribers", "statement")
+    sql = command("sql", _sql, "prescribers")
+    sql.add_argument("statement")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
@@ -229,7 +237,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = Settings.from_file(args.settings) if args.settings else Settings()
         args.run(build_session(args.master), args, settings)
-    except (FileExistsError, FileNotFoundError, ValueError) as problem:
-        print(f"rxreach: {problem}", file=sys.stderr)
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as problem:
+        # After its first line, Spark's message is the whole query plan.
+        print("rxreach:", str(problem).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0

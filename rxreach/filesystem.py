@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that the cluster can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +15,11 @@ def _matches(spark: SparkSession, pattern: str):
     return filesystem.globStatus(location) or []
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches just this path. Spark takes every path that it reads for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(_matches(spark, pattern))
 
@@ -35,6 +42,14 @@ def require_path(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"input not found: {path}")
 
 
+def require_files(spark: SparkSession, path: str) -> None:
+    """Stop on an empty folder too, so that a delivery which has not arrived cannot replace good results."""
+    require_path(spark, path)
+    filesystem, location = _resolve(spark, path)
+    if filesystem.isDirectory(location) and not exists(spark, f"{path}/[!_.]*"):
+        raise FileNotFoundError(f"there are no files in {path}")
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path with its scheme, percent-encoded and without a final slash, as Spark's file metadata spells it."""
     filesystem, location = _resolve(spark, path)

@@ -10,7 +10,7 @@ from rxreach.functions.arithmetic import share, total
 from rxreach.operators.joins import join_measured, join_on
 from rxreach.operators.ordering import highest_first, lowest_first, priority_order
 from rxreach.operators.ranking import first_per_group, with_ranks
-from rxreach.operators.running import summary_running_sums, with_window_sums
+from rxreach.operators.running import summary_running_sums
 from rxreach.operators.summaries import workload_by
 from rxreach.operators.tiling import with_tiles
 from rxreach.scratch import Staged, stage
@@ -56,8 +56,7 @@ def decile_profile(prescribers: DataFrame, tiles: int = 10) -> DataFrame:
         F.expr("max(trx_count) AS max_trx"),
         total("trx_count").alias("total_trx"),
     )
-    # This window sees one row per decile.
-    return with_window_sums(deciles, ["decile"], {"reached": F.col("total_trx")}, by=()).select(
+    return summary_running_sums(stage(deciles), ["decile"], {"reached": F.col("total_trx")}).select(
         *deciles.columns,
         share("total_trx", F.col("reached_total")).alias("trx_share"),
         share("reached", F.col("reached_total")).alias("cumulative_trx_share"),

@@ -83,7 +83,7 @@ def with_broken_rules(prescribers: DataFrame, rules: CleaningRules = STANDARD_RU
         "trx_range": ~F.col("trx_count").between(0, MAX_COUNT),
         "nrx_range": F.expr("trx_count IS NOT NULL AND (nrx_count < 1 OR nrx_count >= greatest(trx_count, 2))"),
     }
-    broken = F.array_compact(F.array(*[F.when(failed, name) for name, failed in checks.items()]))
+    broken = F.array_remove(F.array(*[F.when(failed, name).otherwise("") for name, failed in checks.items()]), "")
     marked = join_lookup(prescribers, ids.where("_copies > 1"), ["hcp_id"])
     return marked.withColumn("broken_rules", broken).drop("_copies")
 

@@ -25,10 +25,9 @@ MIN_SLAB_ROWS = 128
 
 def _with_slabs(frame: DataFrame, order: Order, rows: int) -> DataFrame:
     """Add ``_slab``, the number of sampled cut points that come before the row."""
-    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, rows // MIN_SLAB_ROWS)
-    keys = frame.select(*sort_columns(order))
-    sampled = keys.sample(SAMPLED_KEYS_PER_SLAB * slabs / rows, seed=0).collect() if slabs > 1 else []
-    cuts = sorted(sampled)[SAMPLED_KEYS_PER_SLAB::SAMPLED_KEYS_PER_SLAB]
+    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, 2 + rows // MIN_SLAB_ROWS)
+    fraction = min(SAMPLED_KEYS_PER_SLAB * slabs / max(rows, 1), 1.0)
+    cuts = sorted(frame.select(*sort_columns(order)).sample(fraction, seed=0).collect())[::SAMPLED_KEYS_PER_SLAB]
     return with_keys_before(frame, order, key_array(frame, order, cuts), len(cuts), "_slab")
 
 
@@ -82,21 +81,16 @@ def with_running_sums(
     return finished.drop("_group", "_slab", *[f"_before_{name}" for name in weights])
 
 
-def with_window_sums(frame: DataFrame, order: Order, weights: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    """The same columns as ``with_running_sums`` from one window per group. Only for tables known to be small."""
-    so_far, whole = _through_current_row(by, order), Window.partitionBy(*by)
-    running = {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
-    totals = {f"{name}_total": F.sum(weight).over(whole) for name, weight in weights.items()}
-    return frame.withColumns(running | totals)
-
-
 def summary_running_sums(
     summary: Staged, order: Order, weights: Mapping[str, Column], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Running sums over an aggregate, which is cut into slabs only if it has turned out to be large."""
-    if summary.is_small:
-        return with_window_sums(summary.frame, order, weights, by)
-    return with_running_sums(summary.frame, order, weights, by, summary.rows)
+    """``with_running_sums`` over an aggregate. If that has turned out small, one window per group is enough."""
+    if not (by and summary.is_small):
+        return with_running_sums(summary.frame, order, weights, by, summary.rows)
+    so_far, whole = _through_current_row(by, order), Window.partitionBy(*by)
+    running = {name: F.sum(weight).over(so_far) for name, weight in weights.items()}
+    totals = {f"{name}_total": F.sum(weight).over(whole) for name, weight in weights.items()}
+    return summary.frame.withColumns(running | totals)
 
 
 def with_positions(frame: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:

@@ -4,21 +4,22 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.operators.scenarios import invalid_plans, plan_scenarios
 from rxreach.operators.segmentation import with_tiers
 from rxreach.operators.staffing import assign_providers
 from rxreach.operators.summaries import CALL_LIST_COLUMNS
-from rxreach.scratch import scratch_scope, stage
-from rxreach.sources.sinks import Stored, publish
+from rxreach.scratch import scratch_scope
+from rxreach.sources.sinks import Stored, publish, write_by_status
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CallPlan:
-    call_plan: Stored
+    assigned: Stored
     unassigned: Stored
 
 
@@ -31,12 +32,13 @@ class Scenarios:
 def write_call_plan(
     prescribers: DataFrame, reps: DataFrame, output: str, policy: TierPolicy = WAREHOUSE_POLICY
 ) -> CallPlan:
-    """Write every rep's providers to ``call_plan``, and those for whom nobody has room to ``unassigned``."""
+    """Write ``call_plan``, split into the assigned providers with their reps and those for whom nobody has room."""
     with scratch_scope():
         tiered = with_tiers(prescribers, policy).select("row_no", "volume_tile", *CALL_LIST_COLUMNS)
-        assigned = stage(assign_providers(tiered, reps, policy)).frame
-        tables = {"call_plan": assigned.where("is_assigned"), "unassigned": assigned.where("NOT is_assigned")}
-        return CallPlan(**publish(output, tables))
+        plan = assign_providers(tiered, reps, policy)
+        status = F.expr("if(is_assigned, 'assigned', 'unassigned')")
+        parts = dict.fromkeys(["assigned", "unassigned"], plan.columns)
+        return CallPlan(**write_by_status(plan, f"{output}/call_plan", status, parts))
 
 
 def write_scenarios(prescribers: DataFrame, plans: DataFrame, output: str) -> Scenarios:

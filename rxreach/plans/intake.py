@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxreach.config import SAMPLE_SEED, SAMPLE_SIZE, STANDARD_RULES, CleaningRules
 from rxreach.operators.cleaning import clean_prescribers
@@ -11,8 +12,8 @@ from rxreach.operators.quality import with_broken_rules
 from rxreach.operators.sampling import sample_fixed
 from rxreach.scratch import scratch_scope
 from rxreach.sources.csv_tables import write_prescribers
-from rxreach.sources.extract_files import ExtractFiles
-from rxreach.sources.sinks import Stored, publish, require_apart
+from rxreach.sources.extract_files import ACCEPTED_COLUMNS, REJECTED_COLUMNS, ExtractFiles
+from rxreach.sources.sinks import Stored, require_apart, write_by_status, write_table
 
 log = logging.getLogger(__name__)
 
@@ -45,18 +46,20 @@ class Validation:
 def load_extract(spark: SparkSession, source: DataFrame | str, output: str) -> LoadedExtract:
     """Load a folder of raw CSV files, or a table of their lines, and set aside what cannot be read.
 
-    Writes the typed ``extract``, the ``rejected_lines`` with their reasons, and the ``refused_files`` with
-    their missing columns.
+    Writes ``extract``, split into the accepted lines as typed rows and the rejected ones with their text and
+    reason, and ``refused_files`` with their missing columns.
     """
-    require_apart(spark, source, output, ["extract", "rejected_lines", "refused_files"])
+    require_apart(spark, source, output, ["extract", "refused_files"])
     with scratch_scope():
         files = ExtractFiles.open(spark, source)
-        tables = {
-            "extract": files.accepted(),
-            "rejected_lines": files.rejected_lines(),
-            "refused_files": files.refused_files(),
-        }
-        loaded = LoadedExtract(**publish(output, tables))
+        lines = write_by_status(
+            files.records(),
+            f"{output}/extract",
+            F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
+            {"accepted": ACCEPTED_COLUMNS, "rejected": REJECTED_COLUMNS},
+        )
+        refused = write_table(files.refused_files(), f"{output}/refused_files")
+    loaded = LoadedExtract(lines["accepted"], lines["rejected"], refused)
     if loaded.refused_files.rows:
         for file_name, missing in loaded.refused_files.frame.take(REFUSALS_LOGGED):
             log.warning("refused %s, which lacks %s", file_name, missing)
@@ -91,13 +94,9 @@ def clean_files(
 
 
 def validate_prescribers(prescribers: DataFrame, output: str, rules: CleaningRules = STANDARD_RULES) -> Validation:
-    """Split the working table into ``validated`` rows and a ``quarantine`` of rows with their broken rules."""
+    """Write the working table to ``checked``, split into validated rows and quarantined ones with their rules."""
     with scratch_scope():
         checked = with_broken_rules(prescribers, rules)
-        tables = {
-            "validated": checked.where("size(broken_rules) = 0").drop("broken_rules"),
-            "quarantine": checked.where("size(broken_rules) > 0"),
-        }
-        result = Validation(**publish(output, tables))
-    log.info("%d rows passed validation and %d were quarantined", result.validated.rows, result.quarantine.rows)
-    return result
+        status = F.expr("if(size(broken_rules) = 0, 'validated', 'quarantine')")
+        parts = {"validated": prescribers.columns, "quarantine": checked.columns}
+        return Validation(**write_by_status(checked, f"{output}/checked", status, parts))

@@ -82,7 +82,7 @@ def assign_providers_to_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's rep, if one has room, from the stored call plan and the list of the unassigned."""
     prescribers, reps = read_table(spark, data_dir, "prescribers"), read_table(spark, data_dir, "field_reps")
     plan = field_force.write_call_plan(prescribers, reps, new_folder(spark, "call-plan"))
-    everyone = plan.call_plan.frame.union(plan.unassigned.frame)
+    everyone = plan.assigned.frame.union(plan.unassigned.frame)
     return everyone.select("row_no", "volume_tile", "monthly_visit_target", "is_assigned", "rep_id")
 
 

@@ -5,7 +5,6 @@ at line breaks inside names, and bind a declared schema by position instead of b
 """
 
 import logging
-import re
 import uuid
 from collections import defaultdict
 from collections.abc import Sequence
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rxreach.config import NULL_TOKENS
-from rxreach.filesystem import is_file, require_path
+from rxreach.filesystem import as_pattern, is_file, require_files
 from rxreach.operators.joins import stack_tables
 from rxreach.scratch import measured_write
 from rxreach.sources.file_order import with_file_order
@@ -68,7 +67,7 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     headers = placed.groupBy("file").agg(F.min_by("value", "place")).collect()
     groups = defaultdict(list)
     for file, header in sorted(headers):
-        groups[header].append(re.sub(r"([][{}*?\\])", r"\\\1", unquote(file)))
+        groups[header].append(as_pattern(unquote(file)))
     return list(groups.values()) if len(groups) > 1 else [[path]]
 
 
@@ -101,7 +100,7 @@ def read_prescribers_csv(
     Unless all files have a ``row_no``, it comes from their row order. Pass ``multiline=False`` for a very large
     file without line breaks in its fields, which Spark can then split.
     """
-    require_path(spark, path)
+    require_files(spark, path)
     scans = [_scan(spark, files, WORKING_COLUMNS, multiline) for files in _files_by_header(spark, path)]
     if all("row_no" in scan.columns for scan in scans):
         return _with_types(stack_tables(scans), TABLES["prescribers"], null_tokens)
@@ -115,7 +114,7 @@ def write_targets(ranked_targets: DataFrame, path: str) -> int:
 
 def load_targets(spark: SparkSession, path: str, view: str = "hcp_targets") -> DataFrame:
     """An exported target list with all twelve columns typed and unchanged, also registered as ``view``."""
-    require_path(spark, path)
+    require_files(spark, path)
     targets = _with_types(_scan(spark, [path], TARGETS.names, multiline=True), TARGETS, ()).select(*TARGETS.names)
     targets.createOrReplaceTempView(view)
     return targets

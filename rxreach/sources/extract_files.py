@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.config import NULL_TOKENS
-from rxreach.filesystem import absolute_uri, is_file, require_path
+from rxreach.filesystem import absolute_uri, is_file, require_files
 from rxreach.operators.joins import join_measured
 from rxreach.scratch import stage
 from rxreach.sources.file_order import with_file_order
@@ -25,6 +25,8 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+ACCEPTED_COLUMNS = ["line_id", "file_name", *SOURCE_COLUMNS]
+REJECTED_COLUMNS = ["line_id", "file_name", "line_text", "reason"]
 _NUMBER_COLUMNS = [header.lower() for header, data_type in EXTRACT_HEADERS.items() if data_type == DOUBLE]
 
 
@@ -33,7 +35,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A file's name is its path inside the folder, so equally named files in different subfolders stay apart.
     """
-    require_path(spark, folder)
+    require_files(spark, folder)
     root = absolute_uri(spark, folder)
     prefix = (root.rpartition("/")[0] if is_file(spark, folder) else root) + "/"
     scan = spark.read.text(folder, recursiveFileLookup=True)
@@ -112,16 +114,18 @@ class ExtractFiles:
         """From a folder of files, a single file, or a table of their lines."""
         return cls.from_lines(read_lines(spark, source) if isinstance(source, str) else source)
 
-    def _records(self) -> DataFrame:
-        return self.lines.where("is_data AND missing_columns = ''")
+    def records(self) -> DataFrame:
+        """The data lines of the usable files, typed. One that cannot be read has a ``reason`` and keeps its text."""
+        typed = [F.col(header.lower()).try_cast(data_type) for header, data_type in EXTRACT_HEADERS.items()]
+        return self.lines.where("is_data AND missing_columns = ''").select(
+            "line_id", "file_name", *typed, F.expr("if(reason IS NULL, NULL, line_text) AS line_text"), "reason"
+        )
 
     def accepted(self) -> DataFrame:
-        """One typed row per readable line."""
-        typed = [F.col(header.lower()).try_cast(data_type) for header, data_type in EXTRACT_HEADERS.items()]
-        return self._records().where("reason IS NULL").select("line_id", "file_name", *typed)
+        return self.records().where("reason IS NULL").select(*ACCEPTED_COLUMNS)
 
     def rejected_lines(self) -> DataFrame:
-        return self._records().where("reason IS NOT NULL").select("line_id", "file_name", "line_text", "reason")
+        return self.records().where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
 
     def refused_files(self) -> DataFrame:
         """The files whose header lacks a source column. None of their lines is loaded."""

@@ -1,20 +1,23 @@
 """Writing results. Every write replaces the earlier result, so running a job again is always safe."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxreach.filesystem import count_matches, exists, is_file, lies_within
+from rxreach.filesystem import as_pattern, count_matches, exists, is_file, lies_within
 from rxreach.operators.joins import local_table
 from rxreach.scratch import measured_write
 from rxreach.session import run_together
 
 log = logging.getLogger(__name__)
 
+_RESULT_FILES = "{part-*,row_status=*,_*,.*.crc}"
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -27,15 +30,21 @@ class Stored:
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Stop unless ``path`` is free or holds nothing but an earlier Spark output, so a typo cannot destroy files."""
-    if is_file(spark, path) or count_matches(spark, f"{path}/*") > count_matches(spark, path + "/{part-*,_*,.*.crc}"):
+    if as_pattern(path) != path:
+        raise ValueError(f"the output {path} has wildcard characters, so Spark could not read it back")
+    if is_file(spark, path) or count_matches(spark, f"{path}/*") > count_matches(spark, f"{path}/{_RESULT_FILES}"):
         raise FileExistsError(f"{path} holds files that are not an earlier result and will not be overwritten")
 
 
 def require_apart(spark: SparkSession, source: DataFrame | str, folder: str, outputs: Iterable[str]) -> None:
-    """Stop if a job would write one of its outputs over its own input."""
-    for name in outputs:
-        if isinstance(source, str) and lies_within(spark, source, f"{folder}/{name}"):
-            raise ValueError(f"the input {source} lies inside the output {folder}/{name}")
+    """Stop if a job would write over its own input, or among it so that the next run reads its results."""
+    if not isinstance(source, str):
+        return
+    for path in (f"{folder}/{name}" for name in outputs):
+        if lies_within(spark, source, path):
+            raise ValueError(f"the input {source} lies inside the output {path}")
+        if lies_within(spark, path, source):
+            raise ValueError(f"the output {path} lies inside the input {source}")
 
 
 def write_table(frame: DataFrame, path: str) -> Stored:
@@ -47,6 +56,30 @@ def write_table(frame: DataFrame, path: str) -> Stored:
     return Stored(path, rows, spark.read.schema(frame.schema).parquet(path))
 
 
+def write_by_status(
+    frame: DataFrame, path: str, status: Column, columns: Mapping[str, Sequence[str]]
+) -> dict[str, Stored]:
+    """Overwrite one table ``<path>/row_status=<name>`` for each entry of ``columns``, in one pass over ``frame``."""
+    spark = frame.sparkSession
+    require_replaceable(spark, path)
+
+    def write(counted: DataFrame) -> None:
+        writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("row_status").parquet(path)
+
+    counts = {name: F.count_if(F.col("row_status") == name) for name in columns}
+    rows = measured_write(frame.select("*", status.alias("row_status")), write, **counts)
+
+    def stored(name: str) -> Stored:
+        folder, schema = f"{path}/row_status={name}", frame.select(*columns[name]).schema
+        if not rows[name]:
+            return write_table(local_table(spark, [], schema), folder)
+        log.info("wrote %d rows to %s", rows[name], folder)
+        return Stored(folder, rows[name], spark.read.schema(schema).parquet(folder))
+
+    return {name: stored(name) for name in columns}
+
+
 def publish(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Stored]:
     """Overwrite ``<folder>/<name>`` for each of the tables, all at the same time."""
     spark = next(iter(tables.values())).sparkSession

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from rxreach.config import STANDARD_RULES, CleaningRules
 from rxreach.functions.arithmetic import share, total
 from rxreach.operators.cleaning import clean_prescribers, filter_specialties, with_working_columns
+from rxreach.session import SHUFFLE_PARTITIONS, changed_settings
 from rxreach.sources.sinks import read_stored, write_table
 from rxreach.streaming.runtime import CATCH_UP, Pace, RunningStream, read_arrivals, start
 
+# Every state partition writes a file in every batch, and the settings allow for only a dozen or so markets.
+MARKET_STATE_PARTITIONS = 4
+
 
 def clean_arrivals(
     spark: SparkSession, source: str, output: str, rules: CleaningRules = STANDARD_RULES, pace: Pace = CATCH_UP
@@ -38,4 +42,5 @@ def track_market_totals(
     totals = market_totals(read_arrivals(spark, source, "provider_extract", pace), rules)
     path = f"{output}/market_totals"
     writer = totals.writeStream.outputMode("complete").foreachBatch(lambda so_far, _: write_table(so_far, path))
-    return start(writer, output, pace, lambda: read_stored(spark, path, totals.schema))
+    with changed_settings(spark, {SHUFFLE_PARTITIONS: str(MARKET_STATE_PARTITIONS)}):
+        return start(writer, output, pace, lambda: read_stored(spark, path, totals.schema))

@@ -1,7 +1,7 @@
 """What all streams share: reading arrivals, starting a query, and passing each row on only once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rxreach.filesystem import is_file, require_path
+from rxreach.session import changed_settings
 from rxreach.sources.schemas import TABLES
 
 _STATE_ON_DISK = {
@@ -60,17 +61,10 @@ def start(writer: DataStreamWriter, output: str, pace: Pace, read: Callable[[],
     return RunningStream(paced.option("checkpointLocation", f"{output}/checkpoint").start(), read)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Let streams started inside the block keep their state in RocksDB, unless the session has chosen otherwise."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+    return changed_settings(spark, unset)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

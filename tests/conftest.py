@@ -1,9 +1,8 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
-from rxreach.session import build_session
+from rxreach.session import build_session, changed_settings
 from rxreach.sources.schemas import TABLES
 from tests import awkward_data
 
@@ -32,17 +31,7 @@ def data_root():
 @pytest.fixture(scope="session")
 def setting(spark):
     """Change one session setting for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(key, value):
-        before = spark.conf.get(key)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            spark.conf.set(key, before)
-
-    return changed
+    return lambda key, value: changed_settings(spark, {key: value})
 
 
 @pytest.fixture(params=["small lookups", "large lookups"])

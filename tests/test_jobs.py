@@ -106,6 +106,16 @@ def test_segmentation_exports_in_rank_order_and_reports(spark, prescribers, data
 def test_a_job_does_not_write_over_its_input(spark, tmp_path):
     with pytest.raises(ValueError, match="lies inside"):
         targeting.segment_and_export(spark, f"{tmp_path}/targets_csv/../targets_csv/", str(tmp_path))
+    with pytest.raises(ValueError, match="lies inside"):
+        targeting.plan_from_files(spark, str(tmp_path), f"{tmp_path}/out")
+
+
+def test_an_empty_delivery_publishes_nothing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for job in (targeting.plan_from_files, targeting.segment_and_export, dashboards.build_dashboard):
+        with pytest.raises(FileNotFoundError, match="no files"):
+            job(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()
 
 
 def test_sql_users_see_the_views(spark, data_dir):

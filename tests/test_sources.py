@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rxreach.config import NULL_TOKENS
 from rxreach.operators.changes import as_corrections, latest_corrections
@@ -15,7 +16,7 @@ from rxreach.sources.change_store import ChangeStore
 from rxreach.sources.csv_tables import load_targets, read_prescribers_csv, write_prescribers
 from rxreach.sources.extract_files import ExtractFiles, read_lines
 from rxreach.sources.schemas import TABLES, WORKING_COLUMNS
-from rxreach.sources.sinks import write_table
+from rxreach.sources.sinks import write_by_status, write_table
 from rxreach.sources.tables import load_prescribers, read_table
 from tests import awkward_data
 from tests.support import assert_same_rows, table_of, write_rows
@@ -149,9 +150,20 @@ def test_foreign_files_are_never_overwritten(spark, tmp_path):
     for path in (tmp_path, tmp_path / "notes.txt"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), str(path))
+    with pytest.raises(ValueError, match="wildcard"):
+        write_table(spark.range(1), f"{tmp_path}/plan [v1]")
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_split_output_keeps_no_rows_of_an_earlier_run(spark, setting, tmp_path):
+    status, parts = F.expr("if(id < 2, 'good', 'bad')"), {"good": ["id"], "bad": ["id"]}
+    with setting("spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        for rows, expected in [(5, [2, 3]), (1, [1, 0])]:
+            stored = write_by_status(spark.range(rows), str(tmp_path), status, parts).values()
+            assert [part.rows for part in stored] == expected
+            assert [spark.read.parquet(part.path).count() for part in stored] == expected
+
+
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
     lasting = stage(spark.range(3))
     with scratch_scope():

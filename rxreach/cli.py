@@ -136,8 +136,8 @@ def _scenarios(spark: SparkSession, args: argparse.Namespace, settings: Settings
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Run SQL over hcp_prescriptions, tier_segmentation, regional_workload and specialty_summary."""
-    targeting.register_views(spark, args.prescribers, settings.warehouse)
+    """Run SQL over the working table and the views tier_segmentation, regional_workload and specialty_summary."""
+    targeting.register_views(spark, args.prescribers, settings.warehouse, args.input_view)
     _deliver(spark.sql(args.statement), args.output)
 
 
@@ -222,6 +222,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = command("sql", _sql, "prescribers")
     sql.add_argument("statement")
+    sql.add_argument("--input-view", default="prescribers", help="the working table's name (default: %(default)s)")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.operators.joins import join_lookup, stack_tables
 from rxreach.operators.segmentation import with_tiers
+from rxreach.schemas import WORKING_COLUMNS
 from rxreach.scratch import stage
-from rxreach.sources.schemas import WORKING_COLUMNS
 
 VALUE_COLUMNS = [column for column in WORKING_COLUMNS if column != "hcp_id"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxreach.config import STANDARD_RULES, CleaningRules
 from rxreach.functions import providers
-from rxreach.sources.schemas import SOURCE_COLUMNS, WORKING_COLUMNS, require_columns
+from rxreach.schemas import SOURCE_COLUMNS, WORKING_COLUMNS, require_columns
 
 
 def filter_specialties(extract: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:

@@ -17,9 +17,6 @@ from rxreach.session import shuffle_partitions
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
-# A task may hold this much of a lookup in a hash table, which spares sorting the large side.
-MAX_HASHED_BYTES = 64 * 2**20
-
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows held in the query plan. Passing them as Arrow spares the executors a Python worker."""
@@ -73,7 +70,8 @@ def join_measured(
     spark = rows.sparkSession
     if fits_broadcast(spark, lookup_bytes):
         return join_on(rows, F.broadcast(lookup), keys, how)
-    can_hash = lookup_bytes <= MAX_HASHED_BYTES * shuffle_partitions(spark)
+    # If a task can hold its share of the lookup in a hash table, the large side need not be sorted.
+    can_hash = fits_broadcast(spark, lookup_bytes // shuffle_partitions(spark))
     return _join_salted(rows, lookup, keys, how, "shuffle_hash" if can_hash else "merge")
 
 

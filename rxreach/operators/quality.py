@@ -8,7 +8,7 @@ from rxreach.functions import providers
 from rxreach.functions.arithmetic import is_finite, share
 from rxreach.operators.cleaning import targeted_providers
 from rxreach.operators.joins import join_lookup, local_table
-from rxreach.sources.schemas import DOUBLE, EXTRACT_HEADERS, SOURCE_COLUMNS, WORKING_COLUMNS, require_columns
+from rxreach.schemas import DOUBLE, EXTRACT_HEADERS, SOURCE_COLUMNS, WORKING_COLUMNS, require_columns
 
 # The limits of the warehouse table that the working table is loaded into.
 ID_PATTERN = r"\AHCP[0-9]{10}\z"

@@ -11,7 +11,7 @@ from rxreach.operators.ordering import priority_order, sort_columns
 from rxreach.operators.ranking import with_ranks
 from rxreach.operators.running import with_positions, with_running_sums
 from rxreach.operators.tiling import tile_at, tile_order, with_tiles
-from rxreach.sources.schemas import TARGETS, WORKING_COLUMNS, require_columns
+from rxreach.schemas import TARGETS, WORKING_COLUMNS, require_columns
 
 # The column order of the exported list, on which spreadsheet formulas rely, and that of the SQL view.
 EXPORT_COLUMNS = TARGETS.names

@@ -82,13 +82,16 @@ def _places_per_rep(tiered: DataFrame, reps: DataFrame, policy: TierPolicy) -> D
 
     Tier by tier, a rep offers as many places as still fit its capacity. A running sum over the region's reps
     lays these offers end to end along the list, and what the list does not use is left for the next tier.
+    A tier that gets no visits is shared out evenly.
     """
     roster = reps.where("region IS NOT NULL").select(
         "rep_id", "region", rep_capacity(F.col("monthly_capacity"), policy).alias("room")
     )
     roster = join_lookup(roster, tier_counts(tiered, ["region"], policy), ["region"], "inner")
+    if 0 in policy.visit_quotas:
+        roster = join_lookup(roster, reps.groupBy("region").agg(F.expr("count(*) AS team_size")), ["region"])
     for tile, quota in zip(policy.tiles, policy.visit_quotas, strict=True):
-        offer = f"(room div {quota})" if quota else f"tier{tile}_count"
+        offer = f"(room div {quota})" if quota else f"(tier{tile}_count div team_size + 1)"
         offers = summary_running_sums(stage(roster), [lowest_first("rep_id")], {"offered": F.expr(offer)}, ["region"])
         before, last = f"least(offered - {offer}, tier{tile}_count)", f"least(offered, tier{tile}_count)"
         roster = offers.withColumns(

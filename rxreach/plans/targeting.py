@@ -97,18 +97,22 @@ def as_view(frame: DataFrame, name: str) -> DataFrame:
     return frame
 
 
-def tier_list(prescribers: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
-    """The unsorted warehouse tier list, as the view ``tier_segmentation`` over the view ``hcp_prescriptions``."""
-    targets = segment(as_view(prescribers, "hcp_prescriptions"), policy)
+def tier_list(
+    prescribers: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY, input_view: str = "prescribers"
+) -> DataFrame:
+    """The unsorted warehouse tier list, as the view ``tier_segmentation`` over the view ``input_view``."""
+    targets = segment(as_view(prescribers, input_view), policy)
     return as_view(project_targets(targets, WAREHOUSE_COLUMNS), "tier_segmentation")
 
 
-def register_views(spark: SparkSession, source: DataFrame | str, policy: TierPolicy = WAREHOUSE_POLICY) -> None:
+def register_views(
+    spark: SparkSession, source: DataFrame | str, policy: TierPolicy = WAREHOUSE_POLICY, input_view: str = "prescribers"
+) -> None:
     """Open a working table to SQL users, with ``regional_workload`` and ``specialty_summary`` beside the tier list.
 
     All views share one set of tier boundaries, so they agree about every tied provider. The boundaries are
     those of the data at this moment: register the views again after it has changed.
     """
-    tiered = tier_list(load_prescribers(spark, source), policy)
+    tiered = tier_list(load_prescribers(spark, source), policy, input_view)
     as_view(summaries.regional_workload(tiered, policy), "regional_workload")
     as_view(summaries.specialty_summary(tiered, policy), "specialty_summary")

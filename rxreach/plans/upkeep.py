@@ -13,10 +13,10 @@ from rxreach.filesystem import exists, touch
 from rxreach.operators.changes import apply_corrections
 from rxreach.operators.history import snapshot_years
 from rxreach.operators.segmentation import project_targets, segment
+from rxreach.schemas import INT, LONG, TABLES, TARGETS
 from rxreach.scratch import scratch_scope
 from rxreach.session import run_together
 from rxreach.sources.change_store import ChangeStore
-from rxreach.sources.schemas import INT, LONG, TABLES, TARGETS
 from rxreach.sources.sinks import Stored, read_stored, write_table
 
 YEARLY_TARGETS = StructType([StructField("row_no", LONG), *TARGETS, StructField("snapshot_year", INT)])

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxreach import schemas
 from rxreach.config import EXPORT_POLICY
 from rxreach.functions import arithmetic, providers, tiers
 from rxreach.operators import cleaning, segmentation, summaries
@@ -30,9 +31,9 @@ from rxreach.queries.sql_parts import (
     half_up,
     sum0,
 )
+from rxreach.schemas import SOURCE_COLUMNS
 from rxreach.scratch import new_folder
-from rxreach.sources import csv_tables, schemas
-from rxreach.sources.schemas import SOURCE_COLUMNS
+from rxreach.sources import csv_tables
 from rxreach.sources.tables import load_prescribers, read_cleaning_rules, read_table, table_path
 
 _SOURCE = ", ".join(SOURCE_HEADERS).lower()

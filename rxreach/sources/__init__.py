@@ -1 +1 @@
-"""Reading and writing: declared schemas, Parquet tables, raw extract files and CSV exchange files."""
+"""Reading and writing: Parquet tables, raw extract files and CSV exchange files."""

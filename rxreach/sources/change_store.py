@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxreach.filesystem import count_matches, touch
 from rxreach.operators.changes import as_corrections, latest_corrections
 from rxreach.operators.joins import local_table
-from rxreach.sources.schemas import TABLES
+from rxreach.schemas import TABLES
 from rxreach.sources.sinks import write_table
 
 # Part of the folder layout: an existing store can only be read with the value that it was written with.

@@ -17,9 +17,9 @@ from pyspark.sql.types import StructField, StructType
 from rxreach.config import NULL_TOKENS
 from rxreach.filesystem import as_pattern, is_file, require_files
 from rxreach.operators.joins import stack_tables
+from rxreach.schemas import TABLES, TARGETS, TEXT, WORKING_COLUMNS, WORKING_TABLE, require_columns
 from rxreach.scratch import measured_write
 from rxreach.sources.file_order import with_file_order
-from rxreach.sources.schemas import TABLES, TARGETS, TEXT, WORKING_COLUMNS, WORKING_TABLE, require_columns
 from rxreach.sources.sinks import require_replaceable
 
 log = logging.getLogger(__name__)

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from rxreach.config import NULL_TOKENS
 from rxreach.filesystem import absolute_uri, is_file, require_files
 from rxreach.operators.joins import join_measured
+from rxreach.schemas import DOUBLE, EXTRACT_HEADERS, SOURCE_COLUMNS, TABLES, require_columns
 from rxreach.scratch import stage
 from rxreach.sources.file_order import with_file_order
-from rxreach.sources.schemas import DOUBLE, EXTRACT_HEADERS, SOURCE_COLUMNS, TABLES, require_columns
 
 # The quantifiers are possessive, so matching takes linear time and no stack however long a line is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from rxreach.config import STANDARD_RULES, CleaningRules
 from rxreach.filesystem import exists, require_path
+from rxreach.schemas import SOURCE_COLUMNS, TABLES, WORKING_COLUMNS, require_columns, with_declared_types
 from rxreach.scratch import stage
 from rxreach.sources.csv_tables import read_prescribers_csv
-from rxreach.sources.schemas import SOURCE_COLUMNS, TABLES, WORKING_COLUMNS, require_columns, with_declared_types
 
 # The state lookup becomes part of the query plan, so it has to be the size of a setting.
 MAX_STATES = 10_000

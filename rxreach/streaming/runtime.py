@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rxreach.filesystem import is_file, require_path
+from rxreach.schemas import TABLES
 from rxreach.session import changed_settings
-from rxreach.sources.schemas import TABLES
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -34,7 +34,8 @@ def refresh_on_arrival(
         if year is None or (newest is not None and year < newest):
             return
         write_table(batch.where(F.col("snapshot_year") == year), f"{archive}/year-{year}/batch-{batch_id}")
-        publish_snapshot(spark.read.schema(batch.schema).parquet(f"{archive}/year-{year}/batch-*"), output, policy)
+        whole_year = spark.read.schema(batch.schema).parquet(f"{archive}/year-{year}", recursiveFileLookup=True)
+        publish_snapshot(whole_year, output, policy)
 
     def published_regions() -> DataFrame:
         regions = read_stored(spark, f"{output}/region_workload_pivot", _REGION_PIVOT).where("row_kind = 'detail'")

@@ -2,8 +2,8 @@ import os
 
 import pytest
 
+from rxreach.schemas import TABLES
 from rxreach.session import build_session, changed_settings
-from rxreach.sources.schemas import TABLES
 from tests import awkward_data
 
 

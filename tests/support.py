@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rxreach.operators.joins import local_table
 from rxreach.queries.sql_parts import ACCEPTED_LINES, WORKING, cleaned
-from rxreach.sources.schemas import TABLES
+from rxreach.schemas import TABLES
 
 CLEANED_LINES_SQL = f"SELECT line_id, {WORKING} FROM {cleaned(ACCEPTED_LINES)}"
 

@@ -11,7 +11,7 @@ from rxreach.operators.history import yearly_workload
 from rxreach.operators.segmentation import project_targets, segment
 from rxreach.plans import dashboards, field_force, intake, targeting, upkeep
 from rxreach.queries import history, reports, sql_parts, targets
-from rxreach.sources.schemas import TARGETS, WORKING_COLUMNS
+from rxreach.schemas import TARGETS, WORKING_COLUMNS
 from rxreach.sources.tables import read_cleaning_rules, read_table, table_path
 from tests import awkward_data
 from tests.support import CLEANED_LINES_SQL, assert_matches_sql, assert_same_rows, read_rows, run_sql, table_of
@@ -120,7 +120,7 @@ def test_an_empty_delivery_publishes_nothing(spark, tmp_path):
 
 def test_sql_users_see_the_views(spark, data_dir):
     targeting.register_views(spark, table_path(data_dir, "prescribers"))
-    assert_matches_sql(spark.sql("FROM hcp_prescriptions SELECT *"), "FROM prescribers", data_dir)
+    assert_matches_sql(spark.sql("SELECT * FROM prescribers"), "FROM prescribers", data_dir)
     assert_matches_sql(spark.table("tier_segmentation"), targets.TIER_SEGMENTATION_SQL, data_dir)
     assert_matches_sql(spark.table("regional_workload"), reports.REGIONAL_WORKLOAD_SQL, data_dir)
     assert_matches_sql(spark.table("specialty_summary"), reports.SPECIALTY_SUMMARY_SQL, data_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxreach.models import forecasting, imputation
 from rxreach.models.natural_breaks import natural_break_tiers
+from rxreach.models.profiles import cluster_profiles
 from rxreach.queries import estimates
 from rxreach.queries.sql_parts import CLEANED, IS_TARGETED, NEWEST_YEAR, RECORDS
 from rxreach.sources.tables import read_table
@@ -134,6 +135,52 @@ def test_segments_are_tight(results, extract_rows):
     assert (((profiles[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == own).mean() >= 0.97
 
 
+def test_a_planted_law_is_recovered_among_odd_rows(spark):
+    """Made-up providers whose fills, costs and new prescriptions follow from their type; some audits are tenfold."""
+    laws = {"Cardiology": (2.4, 0.1, 50), "Neurology": (1.6, 0.3, 900), "Hematology-Oncology": (1.1, 0.5, 20_000)}
+    rng, rows, audits, kinds = random.Random(9), [], [], {}
+    for number in range(600):
+        kind = kinds[number] = rng.choice(list(laws))
+        fills, new_share, cost = laws[kind]
+        claims = round(1000 * fills**3 * rng.uniform(0.9, 1.1))
+        rows.append(
+            {"row_no": number, "prscrbr_npi": str(number), "prscrbr_type": kind, "tot_benes": int(claims * new_share)}
+            | {"tot_clms": claims, "tot_30day_fills": claims * fills, "tot_drug_cst": claims * cost}
+            | {"bene_avg_age": rng.choice([None, math.nan, 1e9, 70.0, 75.0])}
+        )
+        new_claims = int(claims * new_share) * (10 if number % 50 == 7 else 1)
+        audits.append({"audit_id": number, "prscrbr_npi": str(number), "new_claims": new_claims})
+    odd_rows = [{"row_no": -1}, {"row_no": -2, "prscrbr_type": "Neurology", "tot_clms": math.inf}]
+    extract = table_of(spark, "provider_extract", rows + odd_rows)
+
+    def worst_held_out_error(result, predicted, actual):
+        return result.where("is_holdout").selectExpr(f"max(abs({predicted} / {actual} - 1))").first()[0]
+
+    assert worst_held_out_error(imputation.learn_missing_fills(extract), "predicted_fills", "tot_30day_fills") < 0.01
+    estimated = imputation.learn_nrx(extract, table_of(spark, "nrx_audits", audits))
+    assert worst_held_out_error(estimated, "predicted_nrx", "audited_nrx") < 0.02
+    segments = cluster_profiles(extract, segments=3).collect()
+    assert {(row.segment_id, kinds[row.row_no]) for row in segments} == set(enumerate(laws, 1))
+
+
+def test_a_year_out_of_line_is_not_taken_for_the_future(spark):
+    """Made-up providers who each vary around a level of their own, with some counts and ids missing."""
+    rng, rows = random.Random(10), []
+    levels = {f"H{number}": rng.gauss(6, 1) for number in range(400)}
+    for year in range(2020, 2025):
+        for hcp_id, level in [*levels.items(), (None, 6)]:
+            trx = None if rng.random() < 0.02 else round(math.exp(rng.gauss(level, 0.5)))
+            rows.append({"row_no": len(rows), "snapshot_year": year, "hcp_id": hcp_id, "trx_count": trx})
+    snapshots = table_of(spark, "prescriber_snapshots", rows)
+
+    errors = [f"sqrt(avg(pow(log1p({guess}) - log1p(actual_trx), 2)))" for guess in ("predicted_trx", "previous_trx")]
+    learned, repeated = forecasting.forecast_trx(snapshots).selectExpr(*errors).first()
+    assert learned < 0.9 * repeated
+    scores = forecasting.predict_tier1_entrants(snapshots).groupBy("entered").agg(F.avg("entry_probability"))
+    mean_probability = dict(scores.collect())
+    assert mean_probability[True] > 2 * mean_probability[False]
+
+
 def test_held_out_fills_change_no_prediction(spark, delivered, results):
     altered = read_table(spark, delivered, "provider_extract").withColumn(
         "tot_30day_fills", F.expr(f"if({HELD_OUT}, if(row_no % 2 = 0, 1e6, NULL), tot_30day_fills)")

@@ -14,7 +14,7 @@ from rxreach.operators import dashboard, summaries
 from rxreach.operators.cleaning import clean_prescribers
 from rxreach.operators.joins import local_table
 from rxreach.operators.segmentation import segment, with_tiers
-from rxreach.sources.schemas import SOURCE_COLUMNS, TABLES
+from rxreach.schemas import SOURCE_COLUMNS, TABLES
 from rxreach.sources.tables import read_cleaning_rules
 from tests.support import assert_same_rows, table_of
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from rxreach.operators import components
 from rxreach.operators.joins import join_lookup, local_table
+from rxreach.operators.ordering import priority_order
+from rxreach.operators.running import with_positions
 from rxreach.queries import all_queries, defining_sql
 from rxreach.scratch import stage
 from tests.support import assert_matches_sql, assert_same_rows
@@ -56,6 +58,15 @@ def test_row_level_windows_share_one_partitioned_shuffle(plan_of, name):
     assert nodes(plan).count("Exchange") == 1 and "SinglePartition" not in plan
 
 
+def test_running_sums_within_groups_shuffle_the_rows_once(spark, setting, capsys):
+    rows = spark.range(5000).selectExpr("id AS row_no", "id % 7 AS trx_count", "nullif(id % 3, 0) AS team")
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with_positions(rows, priority_order(), "place", ["team"]).explain()
+    plan = capsys.readouterr().out
+    on_the_large_side = [line for line in plan.splitlines() if line.lstrip().startswith(":")]
+    assert sum("Exchange" in line for line in on_the_large_side) == 1 and "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from rxreach.config import NULL_TOKENS
 from rxreach.operators.changes import as_corrections, latest_corrections
+from rxreach.schemas import TABLES, WORKING_COLUMNS
 from rxreach.scratch import new_folder, scratch_scope, stage
 from rxreach.sources import change_store
 from rxreach.sources.change_store import ChangeStore
 from rxreach.sources.csv_tables import load_targets, read_prescribers_csv, write_prescribers
 from rxreach.sources.extract_files import ExtractFiles, read_lines
-from rxreach.sources.schemas import TABLES, WORKING_COLUMNS
 from rxreach.sources.sinks import write_by_status, write_table
 from rxreach.sources.tables import load_prescribers, read_table
 from tests import awkward_data

@@ -16,11 +16,11 @@ def literal(value: str | int | None) -> str:
 
 
 def all_of(conditions: Iterable[str]) -> str:
-    return " AND ".join(f"({condition})" for condition in conditions)
+    return " AND ".join(f"({condition})" for condition in conditions) or "true"
 
 
 def any_of(conditions: Iterable[str]) -> str:
-    return " OR ".join(f"({condition})" for condition in conditions)
+    return " OR ".join(f"({condition})" for condition in conditions) or "false"
 
 
 def first_true(conditions: Iterable[str]) -> str:

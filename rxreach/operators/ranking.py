@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.operators.joins import join_measured
-from rxreach.operators.ordering import Order, highest_first, require_integers, sort_columns
+from rxreach.operators.ordering import Order, SortKey, highest_first, require_integers, sort_columns
 from rxreach.operators.running import summary_running_sums, with_positions
-from rxreach.scratch import stage
+from rxreach.operators.selection import MAX_GROUPS, select_keys_by_group, with_runs_by_group
+from rxreach.scratch import Staged, stage
 
 
 def with_ranks(frame: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
@@ -43,3 +44,21 @@ def first_per_group(frame: DataFrame, order: Order, by: Sequence[str], count: in
     else:
         numbered = with_positions(frame, order, name, by).drop(f"{name}_total")
     return numbered.where(F.col(name) <= count).withColumn(name, F.col(name).cast("long"))
+
+
+def with_leading_flag(
+    frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], quotas: Staged, name: str
+) -> DataFrame:
+    """Add whether a row is among the first ``quota`` of its group. ``quotas`` has that column for every group.
+
+    Only the last such row of each group has to be found, so the table is not sorted unless groups are very many.
+    """
+    lookup = quotas.frame.select(*by, F.col("quota").alias("_quota"))
+    if quotas.rows <= MAX_GROUPS:
+        quota = {tuple(group): count for *group, count in lookup.collect()}
+        found = select_keys_by_group(frame, order, by, lambda group, rows: [min(max(quota[group], 1), rows)])
+        if found is not None:
+            served = {group: last for group, last in found.items() if quota[group] > 0}
+            return with_runs_by_group(frame, order, by, served, name).withColumn(name, F.col(name).eqNullSafe(1))
+    placed = with_positions(join_measured(frame, lookup, by, quotas.size_in_bytes), order, "_place", by)
+    return placed.withColumn(name, F.expr("_place <= _quota")).drop("_place", "_place_total", "_quota")

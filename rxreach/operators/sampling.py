@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from rxreach.config import SAMPLE_SEED, SAMPLE_SIZE
 from rxreach.functions.sql_text import quoted
+from rxreach.operators.joins import join_measured
 from rxreach.operators.ordering import SortKey, lowest_first
-from rxreach.operators.running import with_positions
-from rxreach.operators.selection import first_rows, select_keys_by_group, with_runs_by_group
+from rxreach.operators.ranking import with_leading_flag
+from rxreach.operators.selection import first_rows
+from rxreach.scratch import stage
 
 
 def _random_order(id_column: str, seed: int) -> list[SortKey]:
@@ -43,13 +45,8 @@ def sample_stratified(
     ``sample_weight`` is the number of rows that a drawn row stands for.
     """
     _require_positive(size)
-    order = _random_order(id_column, seed)
-    strata = select_keys_by_group(frame, order, by, lambda rows, whole: [min(rows, -(-size * rows // whole))])
-    table_rows = max(frame.count() if strata is None else sum(stratum.rows for stratum in strata.values()), 1)
-    quota = f"least(_place_total, ({size}BD * _place_total + {table_rows - 1}) div {table_rows})"
-    if strata is None:
-        drawn = with_positions(frame, order, "_place", by).where(f"_place <= {quota}")
-    else:
-        drawn = with_runs_by_group(frame, order, by, strata, "_run").where("_run = 1")
-        drawn = drawn.withColumnRenamed("_run_rows", "_place_total")
-    return drawn.select(*frame.columns, F.expr(f"_place_total / {quota}").alias("sample_weight"))
+    whole = max(frame.count(), 1)
+    quota = f"least(count(*), ({size}BD * count(*) + {whole - 1}) div {whole})"
+    strata = stage(frame.groupBy(*by).agg(F.expr(f"{quota} AS quota"), F.expr(f"count(*) / {quota} AS sample_weight")))
+    drawn = with_leading_flag(frame, _random_order(id_column, seed), by, strata, "_drawn").where("_drawn")
+    return join_measured(drawn.select(*frame.columns), strata.frame.drop("quota"), by, strata.size_in_bytes)

@@ -1,12 +1,12 @@
 """The exact keys at given positions of an order, found without sorting or shuffling the table.
 
-Cutting a table into tiers only takes the key of each tier's last row. Spark counts the rows in coarse bands
-of the leading key, which tells which band holds a wanted position. That band is counted again in finer cells,
-and so on until a cell holds a single key. A value shared by a third of the table is simply split further on
-the tie-break.
+Cutting a table into tiers only takes the key of each tier's last row. Spark counts the rows in narrow bands
+of the leading key, which tells which band holds a wanted position, and then sorts just that band. A band too
+large for one task is first counted again in thousands of finer cells, as often as needed. So a value shared
+by a third of the table is simply split further on the tie-break.
 
-Every pass reads only the key columns and returns a histogram of bounded size. Each narrows the range of keys
-some thousandfold, and the later ones are range filters with which Parquet skips most of the data.
+Every pass reads only the key columns and returns a bounded number of rows. All but the first are range
+filters, with which Parquet can skip data.
 """
 
 from bisect import bisect_left
@@ -27,10 +27,14 @@ MAX_BANDS = 100_000
 MAX_CELLS = 32_768
 MAX_GROUPS = 1_000
 
+# The most keys that one task sorts.
+MAX_SORTED_ROWS = 500_000
+
 # Up to this many key ranges are written out as conditions. More are looked up, to keep generated code small.
 MAX_CONDITIONS = 12
 
 Group = tuple
+_Place = tuple[Group, int]
 
 
 class Selection(NamedTuple):
@@ -53,6 +57,14 @@ class _Cell(NamedTuple):
     before: int
     count: _Count
 
+    @property
+    def has_one_key(self) -> bool:
+        return self.count.low == self.count.high
+
+    @property
+    def needs_split(self) -> bool:
+        return self.count.rows > MAX_SORTED_ROWS and not self.has_one_key
+
 
 def _line_up(group: Group, before: int, counts: Iterable[_Count]) -> list[_Cell]:
     cells = []
@@ -66,6 +78,15 @@ def _holding(cells: list[_Cell], position: int) -> _Cell:
     return cells[bisect_left(cells, position, key=lambda cell: cell.before) - 1]
 
 
+def _require_unchanged(cells: list[_Cell], rows_found: dict[int, int]) -> None:
+    if rows_found != {number: cell.count.rows for number, cell in enumerate(cells, 1)}:
+        raise RuntimeError("the table changed while it was being ranked; write it out first")
+
+
+def _in_group(by: Sequence[str], group: Group) -> str:
+    return all_of(f"{quoted(column)} <=> {literal(label)}" for column, label in zip(by, group, strict=True))
+
+
 def _shifts(count: _Count, bits: int) -> list[int | None]:
     """How many low bits to drop from each key to get about ``2**bits`` ranges; None ignores the key."""
     shifts = []
@@ -83,7 +104,7 @@ class _KeyCounter:
         self.frame, self.order, self.by = frame, order, by
         self.keys = [f"_k{number}" for number in range(len(order))]
         self.key_columns = [f"{term} AS {key}" for term, key in zip(order, self.keys, strict=True)]
-        self.resolution = 64 if by else 512
+        self.resolution = 16 if by else 256
 
     def _count(self, rows: DataFrame, labels: Sequence[str], ranges: Sequence[str]) -> DataFrame:
         names = [f"_range{number}" for number in range(len(ranges))]
@@ -109,35 +130,46 @@ class _KeyCounter:
         return {group: _line_up(group, 0, bands) for group, bands in counts.items()}
 
     def split(self, cells: list[_Cell]) -> dict[_Cell, list[_Cell]]:
-        """Finer cells inside each of ``cells``: single rows once few are left, else equal ranges of keys."""
-        inside = self._filtered(cells) if len(cells) <= MAX_CONDITIONS else self._joined(cells)
-        if sum(cell.count.rows for cell in cells) <= MAX_CELLS:
-            parts = inside.selectExpr("_cell", "1", *self.keys, *self.keys)
-        else:
-            bits = max((MAX_CELLS // len(cells)).bit_length() - 2, 2)
-            per_key = zip(*[_shifts(cell.count, bits) for cell in cells], strict=True)
-            shifts = [f"element_at(array({', '.join(map(literal, shift))}), int(_cell))" for shift in per_key]
-            ranges = [f"shiftright({key}, {shift})" for key, shift in zip(self.keys, shifts, strict=True)]
-            parts = self._count(inside, ["_cell"], ranges)
-        counts = self._by_label(parts.collect())
-        finer = {cell: _line_up(cell.group, cell.before, counts[number,]) for number, cell in enumerate(cells, 1)}
-        if any(sum(part.count.rows for part in finer[cell]) != cell.count.rows for cell in cells):
-            raise RuntimeError("the table changed while it was being ranked; write it out first")
-        return finer
+        """Finer cells inside each of ``cells``, for equal ranges of keys."""
+        bits = max((MAX_CELLS // len(cells)).bit_length() - 2, 2)
+        per_key = zip(*[_shifts(cell.count, bits) for cell in cells], strict=True)
+        shifts = [f"element_at(array({', '.join(map(literal, shift))}), int(_cell))" for shift in per_key]
+        ranges = [f"shiftright({key}, {shift})" for key, shift in zip(self.keys, shifts, strict=True)]
+        counts = self._by_label(self._count(self._inside(cells), ["_cell"], ranges).collect())
+        _require_unchanged(cells, {number: sum(part.rows for part in parts) for (number,), parts in counts.items()})
+        return {cell: _line_up(cell.group, cell.before, counts[number,]) for number, cell in enumerate(cells, 1)}
+
+    def pick(self, holder: dict[_Place, _Cell]) -> dict[_Place, Key]:
+        """The keys at the wanted places, from sorting the cells that hold them."""
+        numbers = {cell: number for number, cell in enumerate(dict.fromkeys(holder.values()), 1)}
+        spots = {
+            numbers[cell] * MAX_SORTED_ROWS + position - cell.before: (group, position)
+            for (group, position), cell in holder.items()
+        }
+        spot = f"_cell * {MAX_SORTED_ROWS} + row_number() OVER (PARTITION BY _cell ORDER BY {', '.join(self.keys)})"
+        numbered = self._inside(list(numbers)).selectExpr(
+            f"{spot} AS _spot", "_cell", "count(*) OVER (PARTITION BY _cell)", *self.keys
+        )
+        found = numbered.where(f"_spot IN ({', '.join(map(str, spots))})").collect()
+        _require_unchanged(list(numbers), {number: rows for _, number, rows, *_ in found})
+        return {spots[spot]: tuple(key) for spot, _, _, *key in found}
+
+    def _inside(self, cells: list[_Cell]) -> DataFrame:
+        """The keys of the rows inside ``cells``, with the cell's number."""
+        return self._filtered(cells) if len(cells) <= MAX_CONDITIONS else self._joined(cells)
 
     def _filtered(self, cells: list[_Cell]) -> DataFrame:
-        """The keys of the rows inside a few cells, with the cell's number."""
         tests = [
             all_of(
                 [term.between(low, high) for term, low, high in zip(self.order, count.low, count.high, strict=True)]
-                + [f"{quoted(column)} <=> {literal(label)}" for column, label in zip(self.by, group, strict=True)]
+                + [_in_group(self.by, group)]
             )
             for group, _, count in cells
         ]
-        return self.frame.where(any_of(tests)).selectExpr(f"{first_true(tests[:-1])} AS _cell", *self.key_columns)
+        return self.frame.where(any_of(tests)).selectExpr(f"{first_true(tests)} AS _cell", *self.key_columns)
 
     def _joined(self, cells: list[_Cell]) -> DataFrame:
-        """The same for many cells. They are broadcast and found by group and band, since none spans two bands."""
+        """Many cells are broadcast and found by group and band, since none spans two bands."""
         numbers = ["_cell", *[f"{key}_{end}" for end in ("low", "high") for key in self.keys]]
         bounds = local_table(
             self.frame.sparkSession,
@@ -151,9 +183,9 @@ class _KeyCounter:
 
 
 def select_keys_by_group(
-    frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], positions: Callable[[int, int], Sequence[int]]
+    frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], positions: Callable[[Group, int], Sequence[int]]
 ) -> dict[Group, Selection] | None:
-    """Each group's keys at ``positions(rows in the group, rows in the table)``, counted from 1.
+    """Each group's keys at ``positions(group, its number of rows)``, counted from 1.
 
     Returns None where the groups are too many, or are not plain labels, to be listed in a query plan. Callers
     then number the rows with ``with_positions``, which has no such limit but costs a shuffle.
@@ -167,23 +199,22 @@ def select_keys_by_group(
         return None
 
     sizes = {group: cells[-1].before + cells[-1].count.rows for group, cells in bands.items()}
-    table_rows = sum(sizes.values())
-    wanted = {group: positions(size, table_rows) for group, size in sizes.items()}
+    wanted = {group: positions(group, size) for group, size in sizes.items()}
     holder = {(group, place): _holding(bands[group], place) for group in wanted for place in wanted[group]}
-    while unsettled := [cell for cell in dict.fromkeys(holder.values()) if cell.count.low != cell.count.high]:
-        finer = counter.split(unsettled)
+    while too_large := [cell for cell in dict.fromkeys(holder.values()) if cell.needs_split]:
+        finer = counter.split(too_large)
         for (group, place), cell in holder.items():
             if cell in finer:
                 holder[group, place] = _holding(finer[cell], place)
-    return {
-        group: Selection(sizes[group], [holder[group, place].count.low for place in places])
-        for group, places in wanted.items()
-    }
+    keys = {place: cell.count.low for place, cell in holder.items() if cell.has_one_key}
+    if unsettled := {place: cell for place, cell in holder.items() if not cell.has_one_key}:
+        keys |= counter.pick(unsettled)
+    return {group: Selection(sizes[group], [keys[group, place] for place in wanted[group]]) for group in wanted}
 
 
 def select_keys(frame: DataFrame, order: Sequence[SortKey], positions: Callable[[int], Sequence[int]]) -> Selection:
     """The keys at ``positions(rows in the table)``, counted from 1. An empty table has none."""
-    return select_keys_by_group(frame, order, (), lambda rows, _: positions(rows)).get((), Selection(0, []))
+    return select_keys_by_group(frame, order, (), lambda _, rows: positions(rows)).get((), Selection(0, []))
 
 
 def first_rows(frame: DataFrame, order: Sequence[SortKey], count: Callable[[int], int]) -> DataFrame:
@@ -203,16 +234,23 @@ def with_runs(frame: DataFrame, order: Sequence[SortKey], last_keys: Sequence[Ke
 def with_runs_by_group(
     frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], selections: dict[Group, Selection], name: str
 ) -> DataFrame:
-    """``with_runs`` inside each group, also adding the group's row count as ``<name>_rows``.
+    """``with_runs`` inside each group; null in groups without a selection.
 
-    The broadcast side has one row per group, of which there are at most ``MAX_GROUPS``.
+    The keys of many groups are broadcast. That side has one row per group, and so at most ``MAX_GROUPS``.
     """
+    cuts = max((len(selection.keys) for selection in selections.values()), default=0)
+    if len(selections) * max(cuts, 1) <= MAX_CONDITIONS:
+        runs = [
+            f"WHEN {_in_group(by, group)} THEN {first_true(at_or_before(order, key) for key in selection.keys)}"
+            for group, selection in selections.items()
+        ]
+        return frame.withColumn(name, F.expr(f"CASE {' '.join(runs)} END" if runs else "bigint(NULL)"))
+
     *groups, key = frame.selectExpr(*map(quoted, by), key_struct(order)).schema
     lookup = local_table(
         frame.sparkSession,
-        [(*group, *selection) for group, selection in selections.items()],
-        StructType(groups).add(f"{name}_rows", LongType()).add("_last_keys", ArrayType(key.dataType)),
+        [(*group, selection.keys) for group, selection in selections.items()],
+        StructType(groups).add("_last_keys", ArrayType(key.dataType)),
     )
-    cuts = max((len(selection.keys) for selection in selections.values()), default=0)
     searched = with_keys_before(join_on(frame, F.broadcast(lookup), by), order, F.col("_last_keys"), cuts, name)
-    return searched.withColumn(name, F.expr(f"{quoted(name)} + 1L")).drop("_last_keys")
+    return searched.withColumn(name, F.expr(f"if(_last_keys IS NULL, NULL, {quoted(name)} + 1L)")).drop("_last_keys")

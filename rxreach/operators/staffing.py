@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.functions.arithmetic import share, total
 from rxreach.functions.tiers import rep_capacity
-from rxreach.operators.joins import join_lookup
+from rxreach.operators.joins import join_lookup, stack_tables
 from rxreach.operators.ordering import lowest_first
-from rxreach.operators.running import summary_running_sums, with_positions, with_running_sums
-from rxreach.operators.summaries import tier_counts, workload_by
+from rxreach.operators.ranking import with_leading_flag
+from rxreach.operators.running import summary_running_sums, with_positions
+from rxreach.operators.summaries import workload_by
 from rxreach.operators.tiling import tile_order
 from rxreach.scratch import stage
 
@@ -17,14 +18,16 @@ from rxreach.scratch import stage
 PLACES_PER_BLOCK = 32
 
 
-def _demand_and_supply(tiered: DataFrame, reps: DataFrame, policy: TierPolicy) -> DataFrame:
+def _demand_and_supply(tiered: DataFrame, reps: DataFrame, policy: TierPolicy, per_tier: bool = False) -> DataFrame:
     """One row per region of either table. Stacking them saves an outer join and keeps null regions together."""
+    demand = tiered.select("region", "volume_tile", "monthly_visit_target")
     supply = reps.select("region", rep_capacity(F.col("monthly_capacity"), policy).alias("capacity"))
-    both = tiered.select("region", "monthly_visit_target").unionByName(supply, allowMissingColumns=True)
-    return both.groupBy("region").agg(
+    regions = stack_tables([demand, supply]).groupBy("region")
+    return regions.agg(
         total("monthly_visit_target").alias("visits_required"),
         F.count("capacity").alias("rep_count"),
         total("capacity").alias("visit_capacity"),
+        *[F.expr(f"count_if(volume_tile = {tile}) AS tier{tile}_count") for tile in policy.tiles if per_tier],
     )
 
 
@@ -61,20 +64,33 @@ def reallocate_headcount(tiered: DataFrame, reps: DataFrame, policy: TierPolicy
     )
 
 
+def _providers_within_capacity(policy: TierPolicy) -> str:
+    """SQL for how many providers a region's capacity covers when it is spent from the best tier down."""
+    left, covered = "visit_capacity", []
+    for tile, quota in zip(policy.tiles, policy.visit_quotas, strict=True):
+        affordable = f"least(tier{tile}_count, ({left}) div {quota})" if quota else f"tier{tile}_count"
+        covered.append(f"if({left} < 0, 0, {affordable})")
+        left += f" - {quota} * tier{tile}_count"
+    return " + ".join(covered)
+
+
 def capacity_coverage(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
-    """Per region: how far down the priority list its pooled capacity reaches, and the volume on either side."""
-    listed = tiered.where("region IS NOT NULL").select("region", "row_no", "trx_count", "monthly_visit_target")
-    needs = with_running_sums(listed, tile_order(policy.method), {"visits": F.col("monthly_visit_target")}, ["region"])
-    pooled = reps.groupBy("region").agg(F.sum(rep_capacity(F.col("monthly_capacity"), policy)).alias("capacity"))
-    marked = join_lookup(needs, pooled, ["region"]).withColumn("covered", F.expr("visits <= coalesce(capacity, 0)"))
-    return marked.groupBy("region").agg(
-        F.expr("coalesce(max(capacity), 0) AS visit_capacity"),
+    """Per region: how far down the priority list its pooled capacity reaches, and the volume on either side.
+
+    All providers of a tier need the same visits, so the number covered follows from the tier counts alone.
+    """
+    regions = _demand_and_supply(tiered, reps, policy, per_tier=True)
+    budgets = stage(regions.selectExpr("region", "visit_capacity", f"{_providers_within_capacity(policy)} AS quota"))
+    listed = tiered.where("region IS NOT NULL").select("region", "row_no", "trx_count")
+    marked = with_leading_flag(listed, tile_order(policy.method), ["region"], budgets, "covered")
+    coverage = marked.groupBy("region").agg(
         F.expr("count_if(covered) AS covered_hcps"),
         F.expr("count_if(NOT covered) AS uncovered_hcps"),
         F.expr("coalesce(sum(trx_count) FILTER (WHERE covered), 0) AS covered_trx"),
         F.expr("coalesce(sum(trx_count) FILTER (WHERE NOT covered), 0) AS uncovered_trx"),
         F.expr("min(trx_count) FILTER (WHERE covered) AS lowest_covered_trx"),
     )
+    return budgets.frame.drop("quota").join(coverage, "region")
 
 
 def _places_per_rep(tiered: DataFrame, reps: DataFrame, policy: TierPolicy) -> DataFrame:
@@ -87,11 +103,9 @@ def _places_per_rep(tiered: DataFrame, reps: DataFrame, policy: TierPolicy) -> D
     roster = reps.where("region IS NOT NULL").select(
         "rep_id", "region", rep_capacity(F.col("monthly_capacity"), policy).alias("room")
     )
-    roster = join_lookup(roster, tier_counts(tiered, ["region"], policy), ["region"], "inner")
-    if 0 in policy.visit_quotas:
-        roster = join_lookup(roster, reps.groupBy("region").agg(F.expr("count(*) AS team_size")), ["region"])
+    roster = join_lookup(roster, _demand_and_supply(tiered, reps, policy, per_tier=True), ["region"])
     for tile, quota in zip(policy.tiles, policy.visit_quotas, strict=True):
-        offer = f"(room div {quota})" if quota else f"(tier{tile}_count div team_size + 1)"
+        offer = f"(room div {quota})" if quota else f"(tier{tile}_count div rep_count + 1)"
         offers = summary_running_sums(stage(roster), [lowest_first("rep_id")], {"offered": F.expr(offer)}, ["region"])
         before, last = f"least(offered - {offer}, tier{tile}_count)", f"least(offered, tier{tile}_count)"
         roster = offers.withColumns(

@@ -52,8 +52,8 @@ def with_tiles(
     """Add each row's exact tile by descending ``measure``, nulls last, inside the groups of ``by`` if given.
 
     The tile boundaries are found right away, in a few passes over the key columns, and the result compares
-    each row with them: nothing is sorted or shuffled. ``frame`` must return the same rows on every pass, and
-    should be staged first if it is costly to compute. ``tie_break`` must tell rows with equal measures apart.
+    each row with them, so the table is neither sorted nor shuffled. ``frame`` must return the same rows on every
+    pass, and should be staged first if it is costly to compute. ``tie_break`` must tell tied rows apart.
     """
     if tiles < 1:
         raise ValueError("there must be at least one tile")
@@ -63,9 +63,9 @@ def with_tiles(
         boundaries = select_keys(frame, order, lambda rows: tile_ends(rows, tiles, method))
         return with_runs(frame, order, boundaries.keys, name)
 
-    selections = select_keys_by_group(frame, order, by, lambda rows, _: tile_ends(rows, tiles, method))
+    selections = select_keys_by_group(frame, order, by, lambda _, rows: tile_ends(rows, tiles, method))
     if selections is not None:
-        return with_runs_by_group(frame, order, by, selections, name).drop(f"{name}_rows")
+        return with_runs_by_group(frame, order, by, selections, name)
     placed = with_positions(frame, order, "_place", by)
     return placed.withColumn(name, tile_at("_place", "_place_total", tiles, method)).drop("_place", "_place_total")
 

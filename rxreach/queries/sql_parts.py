@@ -170,7 +170,8 @@ NEWEST_SNAPSHOT = f"(SELECT * FROM prescriber_snapshots WHERE snapshot_year = {N
 
 # Each provider's last row of each year, with its tile among all rows of that year.
 RECORDS = f"""(
-    SELECT * FROM {warehouse_tiers("prescriber_snapshots", "snapshot_year")} WHERE hcp_id IS NOT NULL
+    SELECT row_no, snapshot_year, {WORKING}, volume_tile
+    FROM {warehouse_tiers("prescriber_snapshots", "snapshot_year")} WHERE hcp_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY hcp_id, snapshot_year ORDER BY row_no DESC) = 1)"""
 
 # A provider's records in two consecutive years of the table, as structs of which one may be null.

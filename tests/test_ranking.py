@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxreach.operators import selection
 from rxreach.operators.joins import local_table
 from rxreach.operators.ordering import band, priority_order, sort_columns
-from rxreach.operators.ranking import first_per_group, with_ranks
+from rxreach.operators.ranking import first_per_group, with_leading_flag, with_ranks
 from rxreach.operators.running import with_positions, with_running_sums
 from rxreach.operators.selection import select_keys
 from rxreach.operators.tiling import tile_at, tile_ends, with_tiles
@@ -89,6 +89,7 @@ def test_tiles_of_tiny_tables(spark, rows):
 @pytest.mark.parametrize("by", [(), ("team",)])
 def test_tiles_stay_exact_over_many_narrowing_passes(skewed, monkeypatch, by):
     monkeypatch.setattr(selection, "MAX_CELLS", 32)
+    monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 20)
     assert_equal_columns(with_tiles(skewed, by=by), "volume_tile", F.ntile(3).over(native_window(*by)))
 
 
@@ -118,6 +119,12 @@ def test_selected_keys_equal_a_full_sort(skewed):
     assert select_keys(skewed, order, lambda rows: places) == (len(keys), [keys[place - 1] for place in places])
 
 
+def test_a_table_that_changes_between_passes_is_noticed(spark):
+    unstable = spark.range(20_000).selectExpr("id AS row_no", "pmod(xxhash64(id, now()), 50) AS trx_count")
+    with pytest.raises(RuntimeError, match="changed"):
+        with_tiles(unstable, tiles=10)
+
+
 def test_only_integers_are_ranked(skewed):
     with pytest.raises(TypeError, match="team"):
         with_tiles(skewed, tie_break=["team"])
@@ -150,6 +157,15 @@ def test_a_hot_value_is_numbered_by_several_tasks(spark, setting):
     assert max(load["count"] for load in loads) < 40_000 / 3
 
 
+@pytest.mark.parametrize("max_groups", [1000, 5])
+def test_leading_rows_by_each_groups_own_quota(skewed, monkeypatch, max_groups):
+    monkeypatch.setattr(selection, "MAX_GROUPS", max_groups)
+    quota = F.expr("decode(team, 'big', 400, 'a', 0, '', 99999, 7)")
+    quotas = stage(skewed.select("team", quota.alias("quota")).distinct())
+    flagged = with_leading_flag(skewed, priority_order(), ["team"], quotas, "leads")
+    assert_equal_columns(flagged, "leads", F.row_number().over(native_window("team")) <= quota)
+
+
 @pytest.mark.parametrize("threshold", ["1000", "2"])
 def test_first_rows_of_each_group(skewed, setting, threshold):
     expected = skewed.withColumn("place", F.row_number().over(native_window("team"))).where("place <= 3")

@@ -28,7 +28,7 @@ MAX_CELLS = 32_768
 MAX_GROUPS = 1_000
 
 # The most keys that one task sorts.
-MAX_SORTED_ROWS = 500_000
+MAX_SORTED_ROWS = 200_000
 
 # Up to this many key ranges are written out as conditions. More are looked up, to keep generated code small.
 MAX_CONDITIONS = 12
@@ -104,7 +104,7 @@ class _KeyCounter:
         self.frame, self.order, self.by = frame, order, by
         self.keys = [f"_k{number}" for number in range(len(order))]
         self.key_columns = [f"{term} AS {key}" for term, key in zip(order, self.keys, strict=True)]
-        self.resolution = 16 if by else 256
+        self.resolution = 32 if by else 256
 
     def _count(self, rows: DataFrame, labels: Sequence[str], ranges: Sequence[str]) -> DataFrame:
         names = [f"_range{number}" for number in range(len(ranges))]

@@ -9,6 +9,7 @@ plan, so a retried task puts every row in the same slab again.
 import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ from rxreach.session import shuffle_partitions
 SLABS_PER_PARTITION = 8
 MAX_SLABS = 32_768
 SAMPLED_KEYS_PER_SLAB = 16
-MIN_SLAB_ROWS = 128
 
 
 def _with_slabs(frame: DataFrame, order: Order, rows: int) -> DataFrame:
     """Add ``_slab``, the number of sampled cut points that come before the row."""
-    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, 2 + rows // MIN_SLAB_ROWS)
+    # Every cut point weighs on the plan, so a moderate table gets few of them even on a large cluster.
+    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, 2 + isqrt(rows) // 4)
     fraction = min(SAMPLED_KEYS_PER_SLAB * slabs / max(rows, 1), 1.0)
     cuts = sorted(frame.select(*sort_columns(order)).sample(fraction, seed=0).collect())[::SAMPLED_KEYS_PER_SLAB]
     return with_keys_before(frame, order, key_array(frame, order, cuts), len(cuts), "_slab")

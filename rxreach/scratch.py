@@ -15,7 +15,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from rxreach.filesystem import OwnFolder
 from rxreach.functions.sql_text import quoted
@@ -38,15 +38,19 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An empty scratch folder. It lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     folder = OwnFolder(spark, f"{_scratch_root(spark).rstrip('/')}/rxreach-{purpose}-{uuid.uuid4().hex}")
     scope = _open_scope.get()
     if scope is None:
         folder.remove_at_exit()
     else:
         scope.append(folder)
-    return folder.path
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An empty scratch folder. It lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    return _own_folder(spark, purpose).path
 
 
 @contextmanager
@@ -85,14 +89,24 @@ def measured_write(frame: DataFrame, write: Callable[[DataFrame], None], **total
     return {name: seen.get(name) or 0 for name in metrics}
 
 
-def _row_bytes(schema: StructType) -> str:
-    terms = [f"{8 + 8 * len(schema)}L"]
-    for column in schema:
-        if isinstance(column.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length({quoted(column.name)}), 0)")
-        elif isinstance(column.dataType, (ArrayType, MapType, StructType)):
-            terms.append(f"coalesce(octet_length(to_json({quoted(column.name)})), 0)")
-    return " + ".join(terms)
+def _extra_bytes(value: str, kind: DataType) -> list[str]:
+    """SQL terms for the bytes that a value takes beyond its slot of eight."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return [f"coalesce(octet_length({value}), 0)"]
+    if isinstance(kind, StructType):
+        return [_row_bytes(kind, f"{value}.")]
+    if isinstance(kind, MapType):
+        return [f"coalesce(octet_length(to_json({value})), 0)"]
+    if isinstance(kind, ArrayType):
+        per_item = _extra_bytes("item", kind.elementType)
+        sums = [f"coalesce(aggregate({value}, 0L, (total, item) -> total + {term}), 0)" for term in per_item]
+        return [f"8L * coalesce(array_size({value}), 0)", *sums]
+    return []
+
+
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    extras = [term for column in schema for term in _extra_bytes(prefix + quoted(column.name), column.dataType)]
+    return " + ".join([f"{8 + 8 * len(schema)}L", *extras])
 
 
 @dataclass(frozen=True)
@@ -103,6 +117,11 @@ class Staged:
     rows: int
     size_in_bytes: int
     totals: dict[str, Any]
+    folder: OwnFolder
+
+    def drop(self) -> None:
+        """Free the table's space now. Nothing that reads it may be computed afterwards."""
+        self.folder.remove()
 
     @property
     def is_small(self) -> bool:
@@ -113,11 +132,12 @@ class Staged:
 def stage(frame: DataFrame, **totals: Column) -> Staged:
     """Compute ``frame`` once into a scratch table, measuring it and any ``totals`` in the same pass."""
     spark, schema = frame.sparkSession, frame.schema
-    path = new_folder(spark, "stage")
+    folder = _own_folder(spark, "stage")
     seen = measured_write(
         frame,
-        lambda rows: rows.write.mode("append").parquet(path),
+        lambda rows: rows.write.mode("append").parquet(folder.path),
         size_in_bytes=F.expr(f"sum({_row_bytes(schema)})"),
         **totals,
     )
-    return Staged(spark.read.schema(schema).parquet(path), seen.pop("rows"), seen.pop("size_in_bytes"), seen)
+    stored = spark.read.schema(schema).parquet(folder.path)
+    return Staged(stored, seen.pop("rows"), seen.pop("size_in_bytes"), seen, folder)

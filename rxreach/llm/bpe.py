@@ -22,7 +22,6 @@ from tokenizers import Tokenizer
 from rxreach.llm.arrays import WordFinder, as_lists, offsets_of, owners, slices
 from rxreach.llm.texts import KEY, KEY_SCHEMA, keyed_texts, words
 from rxreach.llm.workspace import BROADCAST_BYTES, frequent_entries, save
-from rxreach.operators.joins import local_table
 
 _SPACING_PROBE = "It's a  test,\nisn't\tit? 12 34 "
 
@@ -126,42 +125,34 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAS
     return _assembled(_packed_ranks(split, common).join(rare.frame, KEY, "left"), common)
 
 
-def _whole_rows(batches: Iterator[pa.RecordBatch], size: int = 2**18) -> Iterator[pa.RecordBatch]:
-    """A stream of tokens in larger batches, each of which begins where a ``row`` does."""
-    waiting, tokens = [], 0
-    for batch in batches:
-        if tokens >= size and batch["row"].null_count < len(batch):
-            start = pc.index(batch["row"].is_valid(), True).as_py()
-            yield pa.concat_batches([*waiting, batch.slice(0, start)])
-            waiting, tokens, batch = [], 0, batch.slice(start)
-        waiting.append(batch)
-        tokens += len(batch)
-    if tokens:
-        yield pa.concat_batches(waiting)
+def piece_table(tokenizer_path: str) -> pa.Array:
+    """The pieces, special ones too, each at the place of its id. Unused ids, and one more at the end, are null."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    if tokenizer.decoder is not None:
+        raise ValueError(f"{tokenizer_path} has a decoder of its own, which joining its pieces would bypass")
+    return pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 2)), pa.string())
 
 
-def _join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for tokens in _whole_rows(batches):
-        starts = pc.indices_nonzero(tokens["row"].is_valid()).to_numpy().astype(np.int64)
-        counts = np.add.reduceat(tokens["piece"].is_valid().to_numpy(zero_copy_only=False), starts, dtype=np.int64)
-        texts = pc.binary_join(as_lists(tokens["piece"].drop_null(), counts), " ")
-        yield pa.RecordBatch.from_struct_array(tokens["row"].take(starts)).append_column("decoded", texts)
+def _join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    tokens = ids.flatten().fill_null(-1).to_numpy()
+    matched = pieces.take(np.where((tokens >= 0) & (tokens < len(pieces)), tokens, len(pieces) - 1))
+    counts = ids.value_lengths().fill_null(0).to_numpy()
+    if matched.null_count:
+        counts = np.bincount(owners(counts)[matched.is_valid().to_numpy(zero_copy_only=False)], minlength=len(ids))
+    return pc.binary_join(as_lists(matched.drop_null(), counts), " ")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` with ``decoded`` added or replaced: the pieces of ``ids``, special ones too, joined by spaces.
 
-    Null and unknown ids are skipped, and a null list gives an empty text. The pieces are as many as the tokenizer
-    file holds and are broadcast, so a row's tokens stay next to each other and nothing is shuffled.
+    Null and unknown ids are skipped, and a null list gives an empty text. The piece table is as large as the tokenizer
+    file and is broadcast. Each task joins it to whole batches of ids, so no token becomes a row or is shuffled.
     """
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    if tokenizer.decoder is not None:
-        raise ValueError(f"{tokenizer_path} has a decoder of its own, which joining its pieces would bypass")
-    pieces = local_table(encoded.sparkSession, tokenizer.get_vocab().items(), "piece string, id int")
+    pieces = encoded.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids", 2**19):
+            yield batch.append_column("decoded", _join_pieces(batch["ids"], pieces.value))
 
     rows = encoded.drop("decoded")
-    # Zipping pads with nulls, so only a row's first token carries the row.
-    ids = F.coalesce(F.col("ids"), F.array().cast("array<int>"))
-    tokens = rows.select(F.inline(F.arrays_zip(F.array(F.struct("*")), ids)).alias("row", "id"))
-    joined = tokens.join(F.broadcast(pieces), "id", "left").select("row", "piece")
-    return joined.mapInArrow(_join_pieces, StructType([*rows.schema, StructField("decoded", StringType())]))
+    return rows.mapInArrow(join, StructType([*rows.schema, StructField("decoded", StringType())]))

@@ -39,10 +39,10 @@ class LanguageSettings:
     longest_ngram: int = 3
     feature_bits: int = 18
     epochs: int = 3
-    alpha: float = 2.0
+    alpha: float = 0.3
     beta: float = 0.1
-    l1: float = 0.005
-    l2: float = 0.01
+    l1: float = 0.01
+    l2: float = 0.1
 
 
 def _decoded(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:

@@ -3,8 +3,12 @@
 Both predict the coming year and, as a back-test, the newest year that is already known. Each of the two has
 its own model, learned only from the years before it. Yearly volumes are noisy around a provider's own level,
 so most of the skill comes from pulling the last value towards the provider's earlier mean.
+
+A year that has no pair of consecutive years before it leaves nothing to learn from. It is predicted by a stated prior,
+and the log says so.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -18,6 +22,15 @@ from rxreach.operators.joins import join_lookup
 from rxreach.scratch import stage
 from rxreach.session import run_together
 
+log = logging.getLogger(__name__)
+
+# The forecast's prior: a volume moves this share of the way to its year's mean, on a log scale. A count of 0 or 1 is
+# taken for a recording fault and moves all the way.
+PRIOR_PULL = 0.1
+# The entrants' prior: the odds are even at the top tier's cutoff, and fall with this power of the volume below it.
+# A provider without a usable count is as likely to belong to the top tier as to any other.
+PRIOR_ODDS_POWER = 3
+
 # NRx is a second measurement of the same volume, which shows when a TRx count is off.
 _NRX_GAP = clipped("nrx_level - level", -2.5, 0)
 
@@ -44,26 +57,40 @@ def _histories(
 
 
 def _score_last_two_years(
-    histories: DataFrame, years: Sequence[int], features: Sequence[str], label: str, learner: Callable[..., LinearModel]
+    histories: DataFrame,
+    years: Sequence[int],
+    features: Sequence[str],
+    label: str,
+    learner: Callable[..., LinearModel],
+    prior: Callable[[DataFrame], str],
 ) -> DataFrame:
     """The records of the newest year and the one before, with ``target_year`` and its own model's ``score``."""
     newest = max(years, default=0)
     origins = [newest - 1, newest]
 
-    def learn(origin: int) -> LinearModel:
+    def learn(origin: int) -> str:
         with_known_outcome = [year for year in years if year + 1 in years and year < origin]
         examples = histories.where(F.col("snapshot_year").isin(with_known_outcome)).where(f"({label}) IS NOT NULL")
-        return learner(examples, features, label)
+        if not examples.isEmpty():
+            return learner(examples, features, label).score
+        if origin in years:
+            log.warning("there is nothing to learn %d from; predicting it by the prior", origin + 1)
+        return prior(histories.where(F.col("snapshot_year") == origin))
 
     backtest, current = run_together(histories.sparkSession, [partial(learn, origin) for origin in origins])
     return histories.where(F.col("snapshot_year").isin(origins)).selectExpr(
         "*",
         "snapshot_year + 1 AS target_year",
         f"snapshot_year < {newest} AS is_backtest",
-        f"if(snapshot_year < {newest}, {backtest.score}, {current.score}) AS score",
+        f"if(snapshot_year < {newest}, {backtest}, {current}) AS score",
     )
 
 
+def _prior_change(records: DataFrame) -> str:
+    usual = records.where("trx_count >= 2").agg(F.avg("level")).first()[0] or 0
+    return f"if(trx_count < 2, 1D, {PRIOR_PULL}D) * ({usual:.7f}D - level)"
+
+
 def forecast_trx(snapshots: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """``predicted_trx`` for every provider with a TRx count in the year before the target year."""
     years = snapshot_years(snapshots)
@@ -74,7 +101,7 @@ def forecast_trx(snapshots: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
         *flags("trx_count < 2"),
         *one_hot("specialty_number", rules.specialty_names),
     ]
-    scored = _score_last_two_years(histories, years, features, "log1p(outcome) - level", fit)
+    scored = _score_last_two_years(histories, years, features, "log1p(outcome) - level", fit, _prior_change)
     return scored.selectExpr(
         "hcp_id",
         "target_year",
@@ -99,7 +126,9 @@ def predict_tier1_entrants(
         *numeric(_NRX_GAP, "if(level IS NULL, nrx_level - cutoff, 0)"),
         *one_hot("specialty_number", rules.specialty_names),
     ]
-    scored = _score_last_two_years(histories.where("volume_tile > 1"), years, features, "outcome <=> 1", fit_odds)
+    prior = f"if(trx_count >= 2, {PRIOR_ODDS_POWER} * ({gap}), -ln({policy.tier_count - 1}))"
+    lower_tiers = histories.where("volume_tile > 1")
+    scored = _score_last_two_years(lower_tiers, years, features, "outcome <=> 1", fit_odds, lambda _: prior)
     return scored.selectExpr(
         "hcp_id",
         "target_year",

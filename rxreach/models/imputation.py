@@ -5,20 +5,21 @@ same. A fifth of the providers, chosen by the last digit of their number, is hel
 anyone can measure the error on them.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import STANDARD_RULES, CleaningRules
 from rxreach.functions.arithmetic import is_finite
-from rxreach.models.linear import category_number, fit, fit_robust, numeric, one_hot
+from rxreach.models.linear import category_number, fit_robust, numeric, one_hot, with_grouped_score
 from rxreach.operators.cleaning import drop_suppressed, targeted_providers
 from rxreach.operators.quality import with_audited_nrx
 from rxreach.scratch import stage
 
-IS_HOLDOUT = "coalesce(right(prscrbr_npi, 1) IN ('0', '1'), false)"
+log = logging.getLogger(__name__)
 
-# The commonest provider types get an effect of their own; rarer ones share the baseline.
-TYPES_WITH_OWN_EFFECT = 100
+IS_HOLDOUT = "coalesce(right(prscrbr_npi, 1) IN ('0', '1'), false)"
 
 # Audits are mostly within this distance of the model on a log scale, but a few are off by a factor of ten.
 USUAL_AUDIT_ERROR = 0.25
@@ -31,36 +32,44 @@ _PRACTICE = numeric(
 )
 
 
-def learn_missing_fills(extract: DataFrame) -> DataFrame:
-    """For rows with claims, add ``is_holdout``, ``predicted_fills`` and ``completed_fills`` (own or predicted)."""
+def learn_missing_fills(extract: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """For rows with claims, add ``is_holdout``, ``predicted_fills`` and ``completed_fills`` (own or predicted).
+
+    Every provider type has an effect of its own. Without any fills to learn from, the fixed rule of cleaning stays.
+    """
     providers = drop_suppressed(extract).where("tot_clms > 0").withColumn("is_holdout", F.expr(IS_HOLDOUT))
     teaches = "NOT is_holdout AND tot_30day_fills > 0 AND tot_30day_fills < double('inf')"
-    type_counts = providers.where(f"{teaches} AND prscrbr_type IS NOT NULL").groupBy("prscrbr_type").count()
-    commonest = type_counts.orderBy(F.desc("count"), "prscrbr_type").take(TYPES_WITH_OWN_EFFECT)
-    types = [row.prscrbr_type for row in commonest]
-
-    typed = providers.withColumn("_type", category_number("prscrbr_type", types))
-    model = fit(typed.where(teaches), _PRACTICE + one_hot("_type", types), "ln(tot_30day_fills) - ln(tot_clms)")
+    scored = with_grouped_score(providers, teaches, _PRACTICE, "ln(tot_30day_fills) - ln(tot_clms)", "prscrbr_type")
+    per_claim = F.exp("_score")
+    if scored is None:
+        log.warning("there are no fills to learn from; assuming %s fills per claim", rules.fills_per_claim)
+        scored, per_claim = providers, F.lit(rules.fills_per_claim)
     fills = F.col("tot_30day_fills")
     return (
-        typed.withColumn("predicted_fills", F.expr(f"least(tot_clms * exp({model.score}), 1e308D)"))
+        scored.withColumn("predicted_fills", F.least(F.col("tot_clms") * per_claim, F.lit(1e308)))
         .withColumn("completed_fills", F.when(is_finite(fills), fills).otherwise(F.col("predicted_fills")))
-        .drop("_type")
+        .drop("_score")
     )
 
 
 def learn_nrx(extract: DataFrame, audits: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """For the rows that cleaning keeps, add ``audited_nrx``, ``is_holdout`` and ``predicted_nrx`` (0 to TRx)."""
+    """For the rows that cleaning keeps, add ``audited_nrx``, ``is_holdout`` and ``predicted_nrx`` (0 to TRx).
+
+    Without any audit to learn from, the prediction is cleaning's fixed share of the fills.
+    """
     providers = with_audited_nrx(targeted_providers(extract, rules), audits).withColumns(
         {"is_holdout": F.expr(IS_HOLDOUT), "_specialty": category_number("specialty", rules.specialty_names)}
     )
     inputs = ["tot_clms", "tot_30day_fills", "tot_drug_cst", "tot_benes", "bene_avg_age", "_specialty"]
     audited = providers.where("NOT is_holdout AND audited_nrx >= 0 AND trx_count > 0")
-    model = fit_robust(
-        stage(audited.select(*inputs, "trx_count", "audited_nrx")).frame,
-        _PRACTICE + numeric("ln(tot_30day_fills) - ln(tot_clms)") + one_hot("_specialty", rules.specialty_names),
-        "log1p(audited_nrx) - log1p(trx_count)",
-        USUAL_AUDIT_ERROR,
-    )
-    estimate = F.expr(f"greatest(least(expm1(log1p(greatest(trx_count, 0)) + {model.score}), trx_count), 0D)")
-    return providers.withColumn("predicted_nrx", estimate).drop("_specialty")
+    examples = stage(audited.select(*inputs, "trx_count", "audited_nrx"))
+    if examples.rows:
+        supply = numeric("ln(tot_30day_fills) - ln(tot_clms)")
+        features = _PRACTICE + supply + one_hot("_specialty", rules.specialty_names)
+        model = fit_robust(examples.frame, features, "log1p(audited_nrx) - log1p(trx_count)", USUAL_AUDIT_ERROR)
+        estimate = f"expm1(log1p(greatest(trx_count, 0)) + {model.score})"
+    else:
+        log.warning("there are no audits to learn from; assuming %s new prescriptions per fill", rules.new_per_fill)
+        estimate = "nrx_count"
+    bounded = F.expr(f"greatest(least({estimate}, trx_count), 0D)")
+    return providers.withColumn("predicted_nrx", bounded).drop("_specialty")

@@ -12,14 +12,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxreach.operators.joins import join_measured
 from rxreach.scratch import stage
 
 # Just enough ridge penalty to make one-hot and rarely set features solvable.
 RIDGE = 1e-4
 # Weights are rounded so that the order in which tasks finish cannot show in the predictions.
 WEIGHT_DECIMALS = 7
-# Features are logarithms or flags, so a grid cell holds volumes that are within about a tenth of each other.
-GRID_STEP = 0.1
+# A group's effect is shrunk as if it had this many more rows without any.
+GROUP_PRIOR_ROWS = 0.5
 
 
 def numeric(*values: str) -> list[str]:
@@ -59,36 +60,64 @@ class LinearModel:
         terms = [f"{weight!r}D * {feature}" for feature, weight in self.weights if weight]
         return "(" + " + ".join([f"{self.intercept!r}D", *terms]) + ")"
 
+    def over(self, features: Sequence[str]) -> "LinearModel":
+        """The same weights on other expressions."""
+        return LinearModel(self.intercept, [(new, weight) for new, (_, weight) in zip(features, self.weights)])
+
 
 def _solve(rows: DataFrame, features: Sequence[str], family: str) -> LinearModel:
-    """Fit rows of ``values, label, weight``. Without any rows, the model scores 0."""
-    if rows.isEmpty():
-        return LinearModel(0.0, [])
+    """Fit rows of ``values, label, weight``. There must be some: what to assume without any is the caller's choice."""
     learner = GeneralizedLinearRegression(family=family, regParam=RIDGE, weightCol="weight", maxIter=15, tol=1e-2)
     model = learner.fit(rows.select(array_to_vector(F.col("values")).alias("features"), "label", "weight"))
     weights = [round(float(coefficient), WEIGHT_DECIMALS) for coefficient in model.coefficients.toArray()]
     return LinearModel(round(model.intercept, WEIGHT_DECIMALS), list(zip(features, weights, strict=True)))
 
 
+def _rows(examples: DataFrame, features: Sequence[str], label: str, weight: str = "1D") -> DataFrame:
+    columns = [f"array({', '.join(features)}) AS values", f"double({label}) AS label", f"{weight} AS weight"]
+    return examples.selectExpr(*columns)
+
+
 def fit(examples: DataFrame, features: Sequence[str], label: str, weight: str = "1D") -> LinearModel:
     """Least squares, in a single pass over the examples."""
-    columns = [f"array({', '.join(features)}) AS values", f"double({label}) AS label", f"{weight} AS weight"]
-    return _solve(examples.selectExpr(*columns), features, "gaussian")
+    return _solve(_rows(examples, features, label, weight), features, "gaussian")
 
 
 def fit_odds(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression, whose score is the log of the odds that ``label`` is true.
 
-    It takes many iterations, so these run on one weighted row per cell of a grid over the features. The
-    examples are read once, and the number of cells does not grow with them.
+    It takes a pass per iteration, so the features are computed once into a scratch table.
     """
-    cell = {f"cell{number}": f"rint({feature} / {GRID_STEP}D)" for number, feature in enumerate(features)}
-    cells = examples.groupBy(*[F.expr(f"{sql} AS {name}") for name, sql in cell.items()]).agg(
-        F.expr(f"array({', '.join(f'{name} * {GRID_STEP}D' for name in cell)}) AS values"),
-        F.expr(f"count_if({label}) / count(*) AS label"),
-        F.expr("double(count(*)) AS weight"),
-    )
-    return _solve(stage(cells.drop(*cell)).frame, features, "binomial")
+    return _solve(stage(_rows(examples, features, label)).frame, features, "binomial")
+
+
+def with_grouped_score(
+    rows: DataFrame, teaches: str, features: Sequence[str], label: str, group: str
+) -> DataFrame | None:
+    """Add ``_score``: a linear estimate of ``label`` plus an effect of the row's ``group``, however many there are.
+
+    This is the random-effects estimator. The weights come from how the rows for which ``teaches`` holds differ from
+    their group's means, and a group's effect is its mean residual, shrunk if it has few rows. A group without
+    examples has no effect. Returns None if no row teaches.
+    """
+    terms = {f"_mean{number}": term for number, term in enumerate([*features, label])}
+    examples = rows.where(teaches)
+    averages = [F.expr(f"avg({term}) AS {mean}") for mean, term in terms.items()]
+    overall = {mean: F.expr(f"sum({mean} * _rows) / sum(_rows)") for mean in terms}
+    means = stage(examples.groupBy(group).agg(F.expr("count(*) AS _rows"), *averages), **overall)
+    if not means.rows:
+        return None
+
+    doubt = f"{GROUP_PRIOR_ROWS}D / ({GROUP_PRIOR_ROWS}D + _rows)"
+    *inputs, output = [
+        f"(({term}) - (1 - sqrt({doubt})) * ({mean} - ({means.totals[mean]!r}D)))" for mean, term in terms.items()
+    ]
+    model = fit(join_measured(examples, means.frame, [group], means.size_in_bytes), inputs, output)
+    *feature_means, label_mean = terms
+    effect = f"round((1 - {doubt}) * ({label_mean} - {model.over(feature_means).score}), {WEIGHT_DECIMALS})"
+    effects = means.frame.select(group, F.expr(effect).alias("_score"))
+    score = F.expr(f"{model.over(features).score} + coalesce(_score, 0D)")
+    return join_measured(rows, effects, [group], means.size_in_bytes).withColumn("_score", score)
 
 
 def fit_robust(examples: DataFrame, features: Sequence[str], label: str, usual_error: float) -> LinearModel:

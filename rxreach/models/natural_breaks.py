@@ -1,8 +1,8 @@
 """Tiers at the natural breaks in volume: exact one-dimensional k-means on ln(1 + TRx).
 
-In one dimension every centre owns an interval of values. Spark therefore sums the providers once into a bounded
-number of narrow value bands, and an iteration only has to hand out whole bands. The table is summed again
-only if a boundary falls inside a band, which cannot happen below a TRx of 4,000, where each value is a band.
+The providers are counted once per TRx value. In one dimension every centre owns an interval of values, so those counts
+are summed into a bounded number of narrow bands, and an iteration only has to hand out whole bands. The counts are
+summed again only if a boundary falls inside a band, which cannot happen below a TRx of 4,000, where each value is one.
 """
 
 import numpy as np
@@ -15,6 +15,7 @@ from rxreach.functions.sql_text import first_least
 from rxreach.functions.tiers import visit_target
 from rxreach.operators.ordering import band, lowest_first
 from rxreach.operators.selection import select_keys
+from rxreach.scratch import stage
 
 BAND_RESOLUTION = 4_000
 MAX_ITERATIONS = 100
@@ -26,9 +27,8 @@ def _nearest_tile(centers: np.ndarray) -> str:
     return first_least(f"abs({_LEVEL} - {center!r}D)" for center in centers.tolist())
 
 
-def _bands(providers: DataFrame, centers: np.ndarray) -> pd.DataFrame:
+def _bands(values: DataFrame, centers: np.ndarray) -> pd.DataFrame:
     """The providers per band, with any band that a boundary between ``centers`` crosses split there."""
-    values = providers.groupBy("trx_count").agg(F.expr("count(*) AS providers"))
     summed = values.groupBy(F.expr(band("trx_count", BAND_RESOLUTION)), F.expr(_nearest_tile(centers))).agg(
         F.expr("min(trx_count) AS least_trx"),
         F.expr("sum(providers) AS providers"),
@@ -56,10 +56,11 @@ def find_breaks(providers: DataFrame, tiles: int) -> list[tuple[int, int, float]
     if not starts:
         return []
     centers = np.log(1.0 + np.array([trx for (trx,) in starts], dtype=float))
-    bands, breaks = _bands(providers, centers), None
+    values = stage(providers.groupBy("trx_count").agg(F.expr("count(*) AS providers"))).frame
+    bands, breaks = _bands(values, centers), None
     for _ in range(MAX_ITERATIONS):
         if (_owners(bands.low, centers) != _owners(bands.high, centers)).any():
-            bands = _bands(providers, centers)
+            bands = _bands(values, centers)
         owned = bands.groupby(_owners(bands.low, centers)).agg(
             {"least_trx": "min", "providers": "sum", "levels": "sum", "low": "min", "high": "max"}
         )

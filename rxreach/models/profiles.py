@@ -1,11 +1,12 @@
 """Segments by how providers prescribe, rather than by how much."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import SAMPLE_SEED, STANDARD_RULES, CleaningRules
@@ -27,10 +28,14 @@ PROFILE = [
 # A trait that varies less than this is constant but for rounding.
 _NO_SPREAD = 1e-12
 
-# The grid over the standardised profiles: cells per standard deviation, and how many deviations it reaches out.
+# The grid on which starting centres are found: cells per standard deviation, and how many deviations it reaches out.
 CELLS_PER_DEVIATION = 4
 GRID_REACH = 5
 
+# The passes over the providers end once no centre moves by more than this many deviations.
+SETTLED_MOVE = 0.01
+MAX_PASSES = 100
+
 
 def _standardised(providers: DataFrame) -> list[str]:
     """SQL for the traits that vary, each with mean 0 and variance 1."""
@@ -42,7 +47,7 @@ def _standardised(providers: DataFrame) -> list[str]:
     ]
 
 
-def _find_centers(points: DataFrame, segments: int, seeds: Iterable[int]) -> list[list[float]]:
+def _starting_centers(points: DataFrame, segments: int, seeds: Iterable[int]) -> list[list[float]]:
     """The tightest k-means result from several starts, since a single one can waste a segment on outliers.
 
     The iterations run on the weighted means of grid cells. Every point counts, but is read only once.
@@ -55,7 +60,26 @@ def _find_centers(points: DataFrame, segments: int, seeds: Iterable[int]) -> lis
     learners = [KMeans(k=segments, seed=seed, weightCol="weight", maxIter=40, tol=0.01) for seed in seeds]
     models = run_together(points.sparkSession, [partial(learner.fit, means) for learner in learners])
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted((center.tolist() for center in best.clusterCenters()), reverse=True)
+    return [center.tolist() for center in best.clusterCenters()]
+
+
+def _nearest_center(traits: Sequence[str], centers: list[list[float]]) -> Column:
+    distances = [
+        " + ".join(f"({trait} - ({at!r}D)) * ({trait} - ({at!r}D))" for trait, at in zip(traits, center, strict=True))
+        for center in centers
+    ]
+    return F.expr(first_least(distances))
+
+
+def _settled_centers(points: DataFrame, centers: list[list[float]]) -> list[list[float]]:
+    """Lloyd's passes over the points themselves: each centre moves to the mean of the points nearest to it."""
+    for _ in range(MAX_PASSES):
+        means = points.groupBy(_nearest_center(points.columns, centers)).agg(F.array(*map(F.avg, points.columns)))
+        moved = dict(means.collect())
+        earlier, centers = centers, [moved.get(number, center) for number, center in enumerate(centers, 1)]
+        if max(map(math.dist, earlier, centers)) <= SETTLED_MOVE:
+            break
+    return sorted(centers, reverse=True)
 
 
 def cluster_profiles(
@@ -73,8 +97,6 @@ def cluster_profiles(
         return providers.withColumn("segment_id", F.expr("1L"))
 
     profiled = providers.withColumns(traits)
-    distances = [
-        " + ".join(f"({trait} - ({at!r}D)) * ({trait} - ({at!r}D))" for trait, at in zip(traits, center, strict=True))
-        for center in _find_centers(profiled.select(*traits), segments, range(seed, seed + starts))
-    ]
-    return profiled.withColumn("segment_id", F.expr(first_least(distances))).drop(*traits)
+    points = stage(profiled.select(*traits)).frame
+    centers = _settled_centers(points, _starting_centers(points, segments, range(seed, seed + starts)))
+    return profiled.withColumn("segment_id", _nearest_center(list(traits), centers)).drop(*traits)

@@ -107,21 +107,63 @@ def test_learned_nrx_beats_the_fixed_share(results, extract_rows):
     assert len(test) >= 100 and error(test.predicted_nrx) <= 0.25 * error(fixed_share)
 
 
-def test_the_forecast_beats_repeating_last_year(results):
-    test = results[estimates.forecast_provider_trx].where("actual_trx >= 0").toPandas()
+def forecast_error_ratio(forecasts):
+    test = forecasts.where("actual_trx >= 0").toPandas()
 
     def error(predicted):
         return math.sqrt(((np.log1p(predicted) - np.log1p(test.actual_trx)) ** 2).mean())
 
-    assert len(test) >= 1000 and error(test.predicted_trx) <= 0.9 * error(test.previous_trx)
+    assert len(test) >= 1000
+    return error(test.predicted_trx) / error(test.previous_trx)
+
+
+def area_and_bias(entrants):
+    test = entrants.where("entered IS NOT NULL").toPandas()
+    entered = test.entered.sum()
+    area = (test.entry_probability.rank()[test.entered].mean() - (entered + 1) / 2) / (len(test) - entered)
+    assert len(test) >= 1000
+    return area, abs(test.entry_probability.mean() - test.entered.mean())
+
+
+def test_the_forecast_beats_repeating_last_year(results):
+    assert forecast_error_ratio(results[estimates.forecast_provider_trx]) <= 0.9
 
 
 def test_entry_probabilities_rank_well_and_are_calibrated(results):
-    test = results[estimates.predict_tier1_entrants].where("entered IS NOT NULL").toPandas()
-    entrants = test.entered.sum()
-    area = (test.entry_probability.rank()[test.entered].mean() - (entrants + 1) / 2) / (len(test) - entrants)
-    assert len(test) >= 1000 and area >= 0.87
-    assert test.entry_probability.mean() == pytest.approx(test.entered.mean(), abs=0.02)
+    area, bias = area_and_bias(results[estimates.predict_tier1_entrants])
+    assert area >= 0.87 and bias <= 0.02
+
+
+def test_a_history_of_two_years_is_back_tested_by_the_priors(spark, delivered, caplog):
+    snapshots = read_table(spark, delivered, "prescriber_snapshots").where("snapshot_year >= 2023")
+    assert forecast_error_ratio(forecasting.forecast_trx(snapshots)) <= 0.95
+    area, bias = area_and_bias(forecasting.predict_tier1_entrants(snapshots))
+    assert area >= 0.82 and bias <= 0.04
+    assert caplog.text.count("nothing to learn 2024 from") == 2
+
+
+def test_without_examples_the_fixed_rules_stay(spark, caplog):
+    row = {"row_no": 1, "prscrbr_npi": "10", "prscrbr_type": "Neurology", "tot_clms": 200, "tot_30day_fills": 300}
+    extract = table_of(spark, "provider_extract", [row])
+    assert imputation.learn_nrx(extract, table_of(spark, "nrx_audits", [])).first().predicted_nrx == 66
+    assert imputation.learn_missing_fills(extract).first().predicted_fills == 60
+    assert "no audits" in caplog.text and "no fills" in caplog.text
+
+
+def test_each_of_six_hundred_types_has_its_own_fills(spark):
+    """Made-up providers whose fills per claim depend on nothing but their type."""
+    rng = random.Random(12)
+    supplies = [rng.uniform(1, 3) for _ in range(600)]
+    rows = [
+        {"row_no": number, "prscrbr_npi": str(number), "prscrbr_type": f"type {kind}", "tot_clms": claims}
+        | {"tot_30day_fills": claims * supplies[kind] * rng.gauss(1, 0.02)}
+        for number in range(12_000)
+        for kind, claims in [(rng.randrange(600), rng.randrange(11, 5000))]
+    ]
+    test = imputation.learn_missing_fills(table_of(spark, "provider_extract", rows)).where("is_holdout").toPandas()
+    guesses = test.predicted_fills, test.tot_clms * np.median(supplies)
+    learned, baseline = [(guess / test.tot_30day_fills - 1).abs().median() for guess in guesses]
+    assert learned <= 0.15 * baseline
 
 
 def test_segments_are_tight(results, extract_rows):

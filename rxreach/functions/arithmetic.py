@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from rxreach.config import Rounding
 
@@ -52,3 +53,11 @@ def round_quotient(dividend: Column, divisor: Column, places: int, rounding: Rou
     in_integers = whole_quotient(scaled + F.when(scaled < 0, -1).otherwise(1), F.lit(2)) / scale
     in_decimals = F.round(top.cast("decimal(19,0)") / bottom.cast("decimal(19,0)"), places).cast("double")
     return F.when(bottom == 0, None).when(top.between(-safe, safe), in_integers).otherwise(in_decimals)
+
+
+def whole_number(value: Column, kind: IntegralType, name: str) -> Column:
+    """``value`` as an integer. A count that has been through a float, such as 12.0, is fine; 12.7 stops the job."""
+    number = value.try_cast("double")
+    exact = F.when(number % 1 == 0, F.coalesce(value.try_cast(kind), number.try_cast(kind)))
+    fault = F.when(number.isNull(), f"{name} is not a number: ").otherwise(f"{name} is not a whole number in range: ")
+    return F.when(value.isNotNull(), F.coalesce(exact, F.raise_error(F.concat(fault, value.cast("string")))))

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.operators.joins import join_lookup, stack_tables
+from rxreach.operators.ordering import MERGED_TIE_BREAK
 from rxreach.operators.segmentation import with_tiers
 from rxreach.schemas import WORKING_COLUMNS
 from rxreach.scratch import stage
 
 VALUE_COLUMNS = [column for column in WORKING_COLUMNS if column != "hcp_id"]
 
-# An inserted provider has no place in the file, so it goes behind the rows that it ties with.
-MERGED_TIE_BREAK = ("row_no", "change_id")
-
 
 def as_corrections(changes: DataFrame) -> DataFrame:
     """The feed's rows that name a provider, with ``is_deleted`` and without any values on a delete."""
@@ -32,7 +30,8 @@ def as_corrections(changes: DataFrame) -> DataFrame:
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """Each provider's deciding correction. A much-corrected provider is reduced before the shuffle."""
-    correction = F.struct("changed_micros", "change_id", "is_deleted", *VALUE_COLUMNS)
+    values = [column for column in VALUE_COLUMNS if column in corrections.columns]
+    correction = F.struct("changed_micros", "change_id", "is_deleted", *values)
     return corrections.groupBy("hcp_id").agg(F.max(correction).alias("latest")).select("hcp_id", "latest.*")
 
 
@@ -40,14 +39,14 @@ def apply_corrections(prescribers: DataFrame, latest: DataFrame) -> DataFrame:
     """The working table after the deciding corrections, with the ``change_id`` that produced a row, if any.
 
     All rows of a corrected provider give way to one row in the place of its first, or to none after a delete.
-    ``latest`` is read twice and should be a stored table.
+    ``latest`` is read twice and should be a stored table. Working columns that it lacks are left out.
     """
     marked = join_lookup(prescribers, latest.selectExpr("hcp_id", "true AS _corrected"), ["hcp_id"])
-    untouched = marked.where("_corrected IS NULL").withColumn("change_id", F.expr("bigint(NULL)"))
+    untouched = marked.where("_corrected IS NULL")
     places = marked.where("_corrected").groupBy("hcp_id").agg(F.min("row_no").alias("row_no"))
     corrected = latest.where("NOT is_deleted").join(places, "hcp_id", "left")
-    columns = ["row_no", "change_id", *WORKING_COLUMNS]
-    return untouched.select(*columns).unionByName(corrected.select(*columns))
+    columns = [column for column in WORKING_COLUMNS if column in latest.columns]
+    return stack_tables([untouched, corrected.select(*MERGED_TIE_BREAK, *columns)]).select(*MERGED_TIE_BREAK, *columns)
 
 
 def tier_after_corrections(
@@ -55,7 +54,7 @@ def tier_after_corrections(
 ) -> DataFrame:
     """The tiers of the corrected table. Only the sort keys and ``keep`` are staged for the tiering passes."""
     merged = apply_corrections(prescribers, latest).select(*keep, "trx_count", *MERGED_TIE_BREAK)
-    return with_tiers(stage(merged).frame, policy, tie_break=MERGED_TIE_BREAK)
+    return with_tiers(stage(merged).frame, policy)
 
 
 def tier_moves(prescribers: DataFrame, changes: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:

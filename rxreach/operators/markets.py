@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
@@ -56,11 +56,11 @@ def decile_profile(prescribers: DataFrame, tiles: int = 10) -> DataFrame:
         F.expr("max(trx_count) AS max_trx"),
         total("trx_count").alias("total_trx"),
     )
-    return summary_running_sums(stage(deciles), ["decile"], {"reached": F.col("total_trx")}).select(
-        *deciles.columns,
-        share("total_trx", F.col("reached_total")).alias("trx_share"),
-        share("reached", F.col("reached_total")).alias("cumulative_trx_share"),
-    )
+    # There is one row per decile, so a window over all of them is tiny.
+    so_far = Window.orderBy("decile")
+    whole = F.sum("total_trx").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    reached = F.sum("total_trx").over(so_far)
+    return deciles.withColumns({"trx_share": share("total_trx", whole), "cumulative_trx_share": share(reached, whole)})
 
 
 def top_per_market(prescribers: DataFrame, count: int = 10, market: Sequence[str] = MARKET) -> DataFrame:

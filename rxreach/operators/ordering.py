@@ -20,6 +20,9 @@ NULL_KEY = 2**63 - 1
 
 Key = tuple[int, ...]
 
+# A provider that a correction has inserted has no place in the file, so it goes behind the rows that it ties with.
+MERGED_TIE_BREAK = ("row_no", "change_id")
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -54,6 +57,11 @@ def lowest_first(column: str) -> SortKey:
     return SortKey(quoted(column))
 
 
+def row_key(frame: DataFrame) -> Sequence[str]:
+    """The columns that tell the rows of a working table apart, and so break its ties."""
+    return MERGED_TIE_BREAK if "change_id" in frame.columns else ("row_no",)
+
+
 def priority_order(
     measure: str = "trx_count", tie_break: Sequence[str] = ("row_no",), later_wins: bool = False
 ) -> list[SortKey]:

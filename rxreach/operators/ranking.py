@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxreach.functions.sql_text import quoted
 from rxreach.operators.joins import join_measured
 from rxreach.operators.ordering import Order, SortKey, highest_first, require_integers, sort_columns
 from rxreach.operators.running import summary_running_sums, with_positions
@@ -12,17 +13,35 @@ from rxreach.operators.selection import MAX_GROUPS, select_keys_by_group, with_r
 from rxreach.scratch import Staged, stage
 
 
-def with_ranks(frame: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
+def count_values(
+    frame: DataFrame, measures: Sequence[str], by: Sequence[str] = (), tie_break: Sequence[str] = ()
+) -> Staged:
+    """The ``_rows`` per number of the ``_measure``, group and ``_value``, with the extremes of each tie-break."""
+    require_integers(frame, [*measures, *tie_break])
+    values = frame.select(*by, *tie_break, F.posexplode(F.array(*measures)).alias("_measure", "_value"))
+    extremes = [
+        F.expr(f"array(min({key}), max({key}), if(count({key}) = count(*), min({key}), NULL)) AS {key}")
+        for key in map(quoted, tie_break)
+    ]
+    return stage(values.groupBy("_measure", *by, "_value").agg(F.expr("count(*) AS _rows"), *extremes))
+
+
+def outline_of(counts: Staged, measure: str, by: Sequence[str], tie_break: Sequence[str]) -> DataFrame:
+    """The counts of the first measure in the form that ``select_keys_by_group`` takes as an outline."""
+    extremes = F.inline(F.arrays_zip(F.array("_rows"), *tie_break)).alias("_rows", *tie_break)
+    return counts.frame.where("_measure = 0").select(*by, F.col("_value").alias(measure), extremes)
+
+
+def with_ranks(
+    frame: DataFrame, ranks: Mapping[str, str], by: Sequence[str] = (), counts: Staged | None = None
+) -> DataFrame:
     """For each ``name: measure``, add 1 plus the number of the group's rows with a greater measure.
 
     Nulls rank below every number and tie with each other. A rank depends only on the value, so the distinct
     values are counted and ranked instead of the rows, all measures in one scan, and joined back. Counts repeat
     so much that this lookup is nearly always small enough to broadcast, and the table is then not shuffled.
     """
-    measures = list(ranks.values())
-    require_integers(frame, measures)
-    values = frame.select(*by, F.posexplode(F.array(*measures)).alias("_measure", "_value"))
-    counts = stage(values.groupBy("_measure", *by, "_value").agg(F.expr("count(*) AS _rows")))
+    counts = counts or count_values(frame, list(ranks.values()), by)
     ladder = summary_running_sums(counts, [highest_first("_value")], {"_through": F.col("_rows")}, ["_measure", *by])
     for number, (name, measure) in enumerate(ranks.items()):
         lookup = ladder.where(f"_measure = {number}").select(

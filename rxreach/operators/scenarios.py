@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.functions.arithmetic import round_quotient
-from rxreach.operators.ordering import priority_order
+from rxreach.operators.ordering import priority_order, row_key
 from rxreach.operators.selection import select_keys, with_runs
 from rxreach.operators.tiling import tile_at, tile_ends
 
@@ -31,9 +31,10 @@ def plan_scenarios(prescribers: DataFrame, plans: DataFrame) -> DataFrame:
     def boundaries(rows: int) -> list[int]:
         return sorted({end for tiles in tile_counts for end in tile_ends(rows, tiles)})
 
-    order = priority_order()
+    order = priority_order(tie_break=row_key(prescribers))
     cuts = select_keys(prescribers, order, boundaries)
-    runs = with_runs(prescribers, order, cuts.keys, "run").groupBy("region", "run").agg(F.expr("count(*) AS providers"))
+    by_run = with_runs(prescribers, order, cuts.boundaries, "run").groupBy("region", "run")
+    runs = by_run.agg(F.expr("count(*) AS providers"))
     run_ends = ", ".join(f"{end}L" for end in [*boundaries(cuts.rows), cuts.rows])
     tiled_runs = (
         runs.withColumn("run_end", F.expr(f"element_at(array({run_ends}), int(run))"))

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.functions.tiers import nrx_ratio, tier_label, visit_target
-from rxreach.operators.ordering import priority_order, sort_columns
-from rxreach.operators.ranking import with_ranks
+from rxreach.operators.ordering import priority_order, row_key, sort_columns
+from rxreach.operators.ranking import count_values, outline_of, with_ranks
 from rxreach.operators.running import with_positions, with_running_sums
 from rxreach.operators.tiling import tile_at, tile_order, with_tiles
 from rxreach.schemas import TARGETS, WORKING_COLUMNS, require_columns
 
 # The column order of the exported list, on which spreadsheet formulas rely, and that of the SQL view.
 EXPORT_COLUMNS = TARGETS.names
+DERIVED_COLUMNS = [column for column in EXPORT_COLUMNS if column not in WORKING_COLUMNS]
 WAREHOUSE_COLUMNS = [
     *WORKING_COLUMNS,
     "nrx_to_trx_ratio",
@@ -38,7 +39,7 @@ def with_tiers(
     prescribers: DataFrame,
     policy: TierPolicy = WAREHOUSE_POLICY,
     by: Sequence[str] = (),
-    tie_break: Sequence[str] = ("row_no",),
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``volume_tile``, ``priority_tier`` and ``monthly_visit_target`` by TRx. That is all a summary needs."""
     tiled = with_tiles(prescribers, "trx_count", policy.tier_count, method=policy.method, by=by, tie_break=tie_break)
@@ -49,34 +50,41 @@ def segment(
     prescribers: DataFrame,
     policy: TierPolicy = WAREHOUSE_POLICY,
     by: Sequence[str] = (),
-    tie_break: Sequence[str] = ("row_no",),
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """The targets: every row with its tier, both ranks and its NRx ratio. Extra columns are kept."""
-    require_columns(prescribers, [*WORKING_COLUMNS, *tie_break], "the working table")
-    tiered = with_tiers(prescribers, policy, by, tie_break)
-    ranked = with_ranks(tiered, {"trx_rank": "trx_count", "nrx_rank": "nrx_count"}, by)
+    """The targets: every row with its tier, both ranks and its NRx ratio, inside the groups of ``by`` if given.
+
+    Extra columns are kept, but tiers and ranks from an earlier segmentation are replaced.
+    """
+    tie_break, ranks = tie_break or row_key(prescribers), {"trx_rank": "trx_count", "nrx_rank": "nrx_count"}
+    rows = require_columns(prescribers, [*WORKING_COLUMNS, *tie_break, *by], "the working table").drop(*DERIVED_COLUMNS)
+    counts = count_values(rows, list(ranks.values()), by, tie_break)
+    outline = outline_of(counts, "trx_count", by, tie_break)
+    tiled = with_tiles(rows, tiles=policy.tier_count, method=policy.method, by=by, tie_break=tie_break, outline=outline)
+    ranked = with_ranks(with_tier_columns(tiled, policy), ranks, by, counts)
     return ranked.withColumn("nrx_to_trx_ratio", nrx_ratio(F.col("nrx_count"), F.col("trx_count"), policy))
 
 
-def sort_by_rank(
-    targets: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY, tie_break: Sequence[str] = ("row_no",)
-) -> DataFrame:
+def sort_by_rank(targets: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY, by: Sequence[str] = ()) -> DataFrame:
     """Order rows by TRx rank, and tied rows as the tiers were cut, so that tiers follow one another.
 
-    The tie-break also lets the sort spread a very common TRx value over many tasks.
+    Targets that were ranked inside the groups of ``by`` come rank by rank, the groups taking turns. The tie-break
+    also lets the sort spread a very common TRx value over many tasks.
     """
-    return targets.orderBy(*sort_columns(tile_order(policy.method, "trx_count", tie_break)))
+    leading = ["trx_rank", *by] if by else []
+    return targets.orderBy(*leading, *sort_columns(tile_order(policy.method, "trx_count", row_key(targets))))
 
 
 def project_targets(
-    targets: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMNS), keep: Sequence[str] = ("row_no",)
+    targets: DataFrame, columns: Sequence[str] = tuple(EXPORT_COLUMNS), keep: Sequence[str] | None = None
 ) -> DataFrame:
-    return targets.select(*keep, *columns)
+    """``columns``, after those in ``keep``, which are the row key unless given."""
+    return targets.select(*(row_key(targets) if keep is None else keep), *columns)
 
 
 def with_deciles(prescribers: DataFrame, tiles: int = 10) -> DataFrame:
     """Add each row's exact ``list_position`` by TRx and the ``decile`` that this position falls into."""
-    placed = with_positions(prescribers, priority_order(), "list_position")
+    placed = with_positions(prescribers, priority_order(tie_break=row_key(prescribers)), "list_position")
     decile = tile_at("list_position", "list_position_total", tiles)
     return placed.withColumn("decile", decile).drop("list_position_total")
 
@@ -86,7 +94,8 @@ def with_volume_deciles(prescribers: DataFrame, tiles: int = 10) -> DataFrame:
 
     A provider belongs to the decile in which its volume starts. Rows without a positive TRx get nulls.
     """
-    summed = with_running_sums(prescribers, priority_order(), {"_volume": F.expr("greatest(trx_count, 0L)")})
+    order = priority_order(tie_break=row_key(prescribers))
+    summed = with_running_sums(prescribers, order, {"_volume": F.expr("greatest(trx_count, 0L)")})
     decile = f"1 + (cast(_volume - trx_count AS decimal(19, 0)) * {tiles}) div _volume_total"
     return summed.withColumns(
         {

@@ -38,10 +38,20 @@ _Place = tuple[Group, int]
 
 
 class Selection(NamedTuple):
-    """The number of rows in a table or group, and the keys at the positions that were asked for."""
+    """The number of rows in a table or group, and the keys at the positions that were asked for.
+
+    ``is_tied`` says that one of those keys is also the next row's, so that it cannot end a run of rows.
+    """
 
     rows: int
     keys: list[Key]
+    is_tied: bool = False
+
+    @property
+    def boundaries(self) -> list[Key]:
+        if self.is_tied:
+            raise ValueError("a boundary falls among rows that their tie-break, such as row_no, does not tell apart")
+        return self.keys
 
 
 class _Count(NamedTuple):
@@ -106,11 +116,11 @@ class _KeyCounter:
         self.key_columns = [f"{term} AS {key}" for term, key in zip(order, self.keys, strict=True)]
         self.resolution = 32 if by else 256
 
-    def _count(self, rows: DataFrame, labels: Sequence[str], ranges: Sequence[str]) -> DataFrame:
+    def _count(self, rows: DataFrame, labels: Sequence[str], ranges: Sequence[str], weight: str = "1") -> DataFrame:
         names = [f"_range{number}" for number in range(len(ranges))]
         cells = rows.groupBy(*labels, *[F.expr(f"{sql} AS {name}") for sql, name in zip(ranges, names, strict=True)])
         extremes = [F.expr(f"{end}({key})") for end in ("min", "max") for key in self.keys]
-        return cells.agg(F.expr("count(*)"), *extremes).drop(*names)
+        return cells.agg(F.expr(f"sum({weight})"), *extremes).drop(*names)
 
     def _by_label(self, rows: Iterable[Sequence]) -> dict[tuple, list[_Count]]:
         width = len(self.keys)
@@ -120,10 +130,11 @@ class _KeyCounter:
             counts[tuple(label)].append(_Count(row[-2 * width : -width], row[-width:], size))
         return counts
 
-    def bands(self) -> dict[Group, list[_Cell]] | None:
+    def bands(self, outline: DataFrame | None) -> dict[Group, list[_Cell]] | None:
         """Each group's cells by band of the leading key; None if there are too many."""
-        keyed = self.frame.selectExpr(*map(quoted, self.by), *self.key_columns)
-        rows = self._count(keyed, self.by, [band("_k0", self.resolution)]).take(MAX_BANDS + 1)
+        source, weight = (self.frame, "1") if outline is None else (outline, "_rows")
+        keyed = source.selectExpr(*map(quoted, self.by), *self.key_columns, f"{weight} AS _rows")
+        rows = self._count(keyed, self.by, [band("_k0", self.resolution)], "_rows").take(MAX_BANDS + 1)
         counts = self._by_label(rows)
         if len(rows) > MAX_BANDS or len(counts) > MAX_GROUPS:
             return None
@@ -139,20 +150,25 @@ class _KeyCounter:
         _require_unchanged(cells, {number: sum(part.rows for part in parts) for (number,), parts in counts.items()})
         return {cell: _line_up(cell.group, cell.before, counts[number,]) for number, cell in enumerate(cells, 1)}
 
-    def pick(self, holder: dict[_Place, _Cell]) -> dict[_Place, Key]:
-        """The keys at the wanted places, from sorting the cells that hold them."""
+    def pick(self, holder: dict[_Place, _Cell]) -> dict[_Place, tuple[Key, bool]]:
+        """The keys at the wanted places and whether the next row has them too, from sorting their cells."""
         numbers = {cell: number for number, cell in enumerate(dict.fromkeys(holder.values()), 1)}
         spots = {
             numbers[cell] * MAX_SORTED_ROWS + position - cell.before: (group, position)
             for (group, position), cell in holder.items()
         }
-        spot = f"_cell * {MAX_SORTED_ROWS} + row_number() OVER (PARTITION BY _cell ORDER BY {', '.join(self.keys)})"
+        keys = ", ".join(self.keys)
+        in_order = f"OVER (PARTITION BY _cell ORDER BY {keys})"
         numbered = self._inside(list(numbers)).selectExpr(
-            f"{spot} AS _spot", "_cell", "count(*) OVER (PARTITION BY _cell)", *self.keys
+            f"_cell * {MAX_SORTED_ROWS} + row_number() {in_order} AS _spot",
+            "_cell",
+            "count(*) OVER (PARTITION BY _cell)",
+            f"lead(struct({keys})) {in_order} <=> struct({keys})",
+            *self.keys,
         )
         found = numbered.where(f"_spot IN ({', '.join(map(str, spots))})").collect()
         _require_unchanged(list(numbers), {number: rows for _, number, rows, *_ in found})
-        return {spots[spot]: tuple(key) for spot, _, _, *key in found}
+        return {spots[spot]: (tuple(key), is_tied) for spot, _, _, is_tied, *key in found}
 
     def _inside(self, cells: list[_Cell]) -> DataFrame:
         """The keys of the rows inside ``cells``, with the cell's number."""
@@ -183,18 +199,25 @@ class _KeyCounter:
 
 
 def select_keys_by_group(
-    frame: DataFrame, order: Sequence[SortKey], by: Sequence[str], positions: Callable[[Group, int], Sequence[int]]
+    frame: DataFrame,
+    order: Sequence[SortKey],
+    by: Sequence[str],
+    positions: Callable[[Group, int], Sequence[int]],
+    outline: DataFrame | None = None,
 ) -> dict[Group, Selection] | None:
     """Each group's keys at ``positions(group, its number of rows)``, counted from 1.
 
     Returns None where the groups are too many, or are not plain labels, to be listed in a query plan. Callers
     then number the rows with ``with_positions``, which has no such limit but costs a shuffle.
+
+    An ``outline`` saves the first pass over the table. For each group and leading value, it has rows with the extremes
+    of the other keys, whose ``_rows`` add up to the table's rows of that value.
     """
     labels = (StringType, IntegralType, BooleanType)
     if by and not all(isinstance(field.dataType, labels) for field in frame.select(*by).schema):
         return None
     counter = _KeyCounter(frame, order, by)
-    bands = counter.bands()
+    bands = counter.bands(outline)
     if bands is None:
         return None
 
@@ -206,20 +229,33 @@ def select_keys_by_group(
         for (group, place), cell in holder.items():
             if cell in finer:
                 holder[group, place] = _holding(finer[cell], place)
-    keys = {place: cell.count.low for place, cell in holder.items() if cell.has_one_key}
+    found = {
+        (group, place): (cell.count.low, place < cell.before + cell.count.rows)
+        for (group, place), cell in holder.items()
+        if cell.has_one_key
+    }
     if unsettled := {place: cell for place, cell in holder.items() if not cell.has_one_key}:
-        keys |= counter.pick(unsettled)
-    return {group: Selection(sizes[group], [keys[group, place] for place in wanted[group]]) for group in wanted}
-
-
-def select_keys(frame: DataFrame, order: Sequence[SortKey], positions: Callable[[int], Sequence[int]]) -> Selection:
+        found |= counter.pick(unsettled)
+    tied = {group for (group, _), (_, is_tied) in found.items() if is_tied}
+    return {
+        group: Selection(sizes[group], [found[group, place][0] for place in places], group in tied)
+        for group, places in wanted.items()
+    }
+
+
+def select_keys(
+    frame: DataFrame,
+    order: Sequence[SortKey],
+    positions: Callable[[int], Sequence[int]],
+    outline: DataFrame | None = None,
+) -> Selection:
     """The keys at ``positions(rows in the table)``, counted from 1. An empty table has none."""
-    return select_keys_by_group(frame, order, (), lambda _, rows: positions(rows)).get((), Selection(0, []))
+    return select_keys_by_group(frame, order, (), lambda _, rows: positions(rows), outline).get((), Selection(0, []))
 
 
 def first_rows(frame: DataFrame, order: Sequence[SortKey], count: Callable[[int], int]) -> DataFrame:
     """The first ``count(rows in the table)`` rows, unsorted. Unlike a limit, this is a filter on every partition."""
-    last = select_keys(frame, order, lambda rows: [count(rows)]).keys
+    last = select_keys(frame, order, lambda rows: [count(rows)]).boundaries
     return frame.where(at_or_before(order, last[0])) if last else frame
 
 
@@ -238,7 +274,7 @@ def with_runs_by_group(
 
     The keys of many groups are broadcast. That side has one row per group, and so at most ``MAX_GROUPS``.
     """
-    cuts = max((len(selection.keys) for selection in selections.values()), default=0)
+    cuts = max((len(selection.boundaries) for selection in selections.values()), default=0)
     if len(selections) * max(cuts, 1) <= MAX_CONDITIONS:
         runs = [
             f"WHEN {_in_group(by, group)} THEN {first_true(at_or_before(order, key) for key in selection.keys)}"

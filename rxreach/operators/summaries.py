@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rxreach.config import EXPORT_POLICY, WAREHOUSE_POLICY, TierPolicy
 from rxreach.functions.arithmetic import round_quotient, total
 from rxreach.functions.tiers import reps_needed, tier_label
-from rxreach.operators.ordering import key_struct, sort_columns
+from rxreach.operators.ordering import key_struct, row_key, sort_columns
 from rxreach.operators.tiling import tile_order
 
 CALL_LIST_COLUMNS = ["hcp_id", "hcp_name", "region", "specialty", "trx_count", "monthly_visit_target"]
@@ -103,11 +103,10 @@ def workload_by(tiered: DataFrame, by: Sequence[str], policy: TierPolicy = WAREH
     )
 
 
-def specialty_summary(tiered: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
-    """Providers, total and mean TRx, and top-tier providers per specialty, largest volume first."""
+def _by_specialty(tiered: DataFrame, policy: TierPolicy, providers: str) -> DataFrame:
     specialties = as_totals(tiered).groupBy("specialty")
     summary = specialties.agg(
-        F.expr("sum(provider_rows) AS hcp_count"),
+        F.sum(providers).alias("hcp_count"),
         F.expr("sum(trx_count) AS total_trx"),
         round_quotient(F.sum("trx_count"), F.sum("trx_rows"), 1, policy.rounding).alias("avg_trx_per_hcp"),
         rows_in_tile(1).alias("tier1_count"),
@@ -115,6 +114,16 @@ def specialty_summary(tiered: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY)
     return sort_by_volume(summary, "total_trx", "specialty")
 
 
+def specialty_summary(tiered: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """Providers, total and mean TRx, and top-tier providers per specialty, largest volume first. Every row counts."""
+    return _by_specialty(tiered, policy, "provider_rows")
+
+
+def specialty_report(tiered: DataFrame, policy: TierPolicy = EXPORT_POLICY) -> DataFrame:
+    """The report's specialty table. As in its regional table, only rows with an id count as providers."""
+    return _by_specialty(tiered, policy, "identified_rows")
+
+
 def executive_kpis(tiered: DataFrame, policy: TierPolicy = EXPORT_POLICY) -> DataFrame:
     """The one row of headline figures. Reps come from the total visits, not from rounded regional figures."""
     return as_totals(tiered).agg(
@@ -143,14 +152,17 @@ def tier_distribution(tiered: DataFrame, policy: TierPolicy = EXPORT_POLICY) ->
 def top_priority(prescribers: DataFrame, count: int = 5, policy: TierPolicy = EXPORT_POLICY) -> DataFrame:
     """The first ``count`` providers of the top tier, or all of it if it is smaller, numbered by ``list_position``.
 
-    No tiers have to be cut for this. The top tier holds at least ``count`` rows unless the whole table has
-    fewer than ``count`` for every tier, and one top-k pass fetches that many.
+    No tiers have to be cut for this, though those that the rows have are respected. The top tier holds at least
+    ``count`` rows unless the whole table has fewer than ``count`` for every tier, and one top-k pass fetches that many.
     """
-    order = tile_order(policy.method)
-    row = ", ".join(["row_no", *CALL_LIST_COLUMNS[:-1]])
-    leaders = prescribers.orderBy(*sort_columns(order)).limit(count * policy.tier_count)
+    tiers, key = policy.tier_count, row_key(prescribers)
+    if "volume_tile" in prescribers.columns:
+        prescribers, tiers = prescribers.where("volume_tile = 1"), 1
+    order = tile_order(policy.method, tie_break=key)
+    row = ", ".join([*key, *CALL_LIST_COLUMNS[:-1]])
+    leaders = prescribers.orderBy(*sort_columns(order)).limit(count * tiers)
     listed = leaders.selectExpr(f"sort_array(collect_list(struct({key_struct(order)}, struct({row}) AS row))) AS list")
-    top_tier = f"slice(list.row, 1, int(ceil(size(list) / {policy.tier_count})))"
+    top_tier = f"slice(list.row, 1, int(ceil(size(list) / {tiers})))"
     return listed.selectExpr(f"posexplode({top_tier}) AS (place, row)").selectExpr(
         "place + 1L AS list_position", "row.*", f"{policy.visit_quotas[0]}L AS monthly_visit_target"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import TileMethod
-from rxreach.operators.ordering import SortKey, priority_order, require_integers
+from rxreach.operators.ordering import SortKey, priority_order, require_integers, row_key
 from rxreach.operators.running import with_positions
 from rxreach.operators.selection import first_rows, select_keys, select_keys_by_group, with_runs, with_runs_by_group
 
@@ -46,24 +46,27 @@ def with_tiles(
     *,
     method: TileMethod = "ntile",
     by: Sequence[str] = (),
-    tie_break: Sequence[str] = ("row_no",),
+    tie_break: Sequence[str] = (),
     name: str = "volume_tile",
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's exact tile by descending ``measure``, nulls last, inside the groups of ``by`` if given.
 
     The tile boundaries are found right away, in a few passes over the key columns, and the result compares
     each row with them, so the table is neither sorted nor shuffled. ``frame`` must return the same rows on every
-    pass, and should be staged first if it is costly to compute. ``tie_break`` must tell tied rows apart.
+    pass, and should be staged first if it is costly to compute. ``tie_break``, the row key unless
+    given, must tell tied rows apart; where it fails to at a boundary, the job stops rather than cut unequal tiles.
     """
     if tiles < 1:
         raise ValueError("there must be at least one tile")
+    tie_break = tie_break or row_key(frame)
     require_integers(frame, [measure, *tie_break])
     order = tile_order(method, measure, tie_break)
     if not by:
-        boundaries = select_keys(frame, order, lambda rows: tile_ends(rows, tiles, method))
-        return with_runs(frame, order, boundaries.keys, name)
+        selection = select_keys(frame, order, lambda rows: tile_ends(rows, tiles, method), outline)
+        return with_runs(frame, order, selection.boundaries, name)
 
-    selections = select_keys_by_group(frame, order, by, lambda _, rows: tile_ends(rows, tiles, method))
+    selections = select_keys_by_group(frame, order, by, lambda _, rows: tile_ends(rows, tiles, method), outline)
     if selections is not None:
         return with_runs_by_group(frame, order, by, selections, name)
     placed = with_positions(frame, order, "_place", by)
@@ -76,10 +79,11 @@ def top_tile(
     tiles: int = 3,
     *,
     method: TileMethod = "ntile",
-    tie_break: Sequence[str] = ("row_no",),
+    tie_break: Sequence[str] = (),
     name: str = "volume_tile",
 ) -> DataFrame:
     """Just the rows that ``with_tiles`` puts in tile 1. That takes one boundary, and the filter reaches the scan."""
+    tie_break = tie_break or row_key(frame)
     require_integers(frame, [measure, *tie_break])
     order = tile_order(method, measure, tie_break)
     return first_rows(frame, order, lambda rows: -(-rows // tiles)).withColumn(name, F.expr("1L"))

@@ -65,11 +65,11 @@ REGIONAL_SUMMARY_SQL = regional_summary_of(EXPORT_TIERS) + " ORDER BY total_trx_
 
 def specialty_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The executive report's specialty table, by the exported tiers and their rounding."""
-    return summaries.specialty_summary(_export_tiers(spark, data_dir), EXPORT_POLICY)
+    return summaries.specialty_report(_export_tiers(spark, data_dir))
 
 
 SPECIALTY_REPORT_SQL = f"""
-SELECT specialty, count(*) AS hcp_count, sum(trx_count)::BIGINT AS total_trx,
+SELECT specialty, count(hcp_id) AS hcp_count, sum(trx_count)::BIGINT AS total_trx,
        {half_even("sum(trx_count)", "count(trx_count)", 1)} AS avg_trx_per_hcp,
        count(*) FILTER (volume_tile = 1) AS tier1_count
 FROM {EXPORT_TIERS} GROUP BY specialty ORDER BY total_trx DESC NULLS LAST, specialty NULLS FIRST"""

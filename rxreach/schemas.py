@@ -2,13 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
     IntegerType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
@@ -16,6 +17,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from rxreach.functions.arithmetic import whole_number
+
 TEXT, INT, LONG, DOUBLE, INSTANT = StringType(), IntegerType(), LongType(), DoubleType(), TimestampType()
 
 
@@ -71,6 +74,7 @@ TABLES = {
     "nrx_audits": _schema(audit_id=LONG, prscrbr_npi=TEXT, new_claims=LONG),
     "state_regions": _schema(state_code=TEXT, region=TEXT),
     "visit_plans": _schema(plan_id=LONG, plan_name=TEXT, visit_quotas=ArrayType(INT), rep_capacity=INT),
+    "zip_centroids": _schema(zip5=TEXT, east_m=INT, north_m=INT),
 }
 
 
@@ -83,11 +87,25 @@ def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> Da
     return frame
 
 
+def as_declared(value: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        return whole_number(value, field.dataType, field.name)
+    return value.cast(field.dataType)
+
+
+def with_declared_names(frame: DataFrame, schema: StructType) -> DataFrame:
+    """Spell the columns of ``schema`` as it does, in whichever case they are stored."""
+    declared = {name.lower(): name for name in schema.names}
+    names = [declared.get(column.lower(), column) for column in frame.columns]
+    return frame if names == frame.columns else frame.toDF(*names)
+
+
 def with_declared_types(frame: DataFrame, schema: StructType) -> DataFrame:
-    """Cast the columns that are stored under another type than ``schema`` declares."""
+    """Cast the columns that are stored under another type than ``schema`` declares. No fraction is cut off."""
+    frame = with_declared_names(frame, schema)
     stored = dict(frame.dtypes)
     casts = {
-        field.name: F.col(field.name).cast(field.dataType)
+        field.name: as_declared(F.col(field.name), field)
         for field in schema
         if field.name in stored and stored[field.name] != field.dataType.simpleString()
     }

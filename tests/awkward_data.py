@@ -47,6 +47,8 @@ HEADER = [
     "Tot_Clms",
     "Tot_30day_Fills",
 ]
+CENTRES = [(0, 0), (30_000, 40_000), (30_001, -40_000), (0, 0), (80_000, 40_000)]
+CENTRES += [(None, 5), (0, 2**31 - 1), (0, -(2**31))]
 START = datetime(2025, 1, 1, tzinfo=UTC)
 
 
@@ -171,6 +173,10 @@ def tables(seed=1, size=122):
             {"state_code": state, "region": region}
             for state, region in [("CA", "West"), ("NY", "East"), ("TX", "South")]
         ],
+        "zip_centroids": [
+            {"zip5": str(10000 + number), "east_m": east, "north_m": north}
+            for number, (east, north) in enumerate(CENTRES)
+        ],
         "visit_plans": [
             {"plan_id": 100 * number + place, "visit_quotas": visits, "rep_capacity": capacity}
             for number, visits in enumerate(quotas)

@@ -116,7 +116,8 @@ def test_selected_keys_equal_a_full_sort(skewed):
     order = priority_order()
     keys = sorted(map(tuple, skewed.select(*sort_columns(order)).collect()))
     places = [1, 2, 700, 1500, 1501, len(keys)]
-    assert select_keys(skewed, order, lambda rows: places) == (len(keys), [keys[place - 1] for place in places])
+    expected = (len(keys), [keys[place - 1] for place in places], False)
+    assert select_keys(skewed, order, lambda rows: places) == expected
 
 
 def test_a_table_that_changes_between_passes_is_noticed(spark):

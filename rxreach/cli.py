@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 import tomllib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, fields, replace
 
 from pyspark.errors import AnalysisException
@@ -19,17 +19,37 @@ from rxreach.config import (
     CleaningRules,
     TierPolicy,
 )
+from rxreach.filesystem import require_path
+from rxreach.operators.bases import choose_bases
+from rxreach.operators.cleaning import targeted_providers
 from rxreach.operators.history import yearly_workload
-from rxreach.plans import dashboards, field_force, intake, targeting, upkeep
+from rxreach.operators.segmentation import with_tiers
+from rxreach.plans import dashboards, field_force, group_plan, intake, targeting, upkeep
 from rxreach.queries import all_queries
+from rxreach.schemas import TABLES
 from rxreach.session import build_session
-from rxreach.sources.sinks import write_table
-from rxreach.sources.tables import load_prescribers, read_declared
+from rxreach.sources.sinks import require_apart, write_table
+from rxreach.sources.tables import load_prescribers, read_declared, table_path
 from rxreach.streaming import corrections, extracts, snapshots
 from rxreach.streaming.runtime import Pace
 
 ROWS_SHOWN = 50
 
+# The arguments that name something to read. No command may write over, or into, any of them.
+_INPUTS = [
+    "raw_files",
+    "prescribers",
+    "targets_csv",
+    "snapshots",
+    "changes",
+    "reps",
+    "visit_plans",
+    "call_plan",
+    "extract",
+    "centroids",
+    "source",
+]
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -60,6 +80,7 @@ def _show(title: str, frame: DataFrame) -> None:
 
 def _deliver(frame: DataFrame, output: str | None) -> None:
     if output:
+        require_apart(frame.sparkSession, [frame], output, [""])
         write_table(frame, output)
     else:
         frame.show(ROWS_SHOWN, truncate=60)
@@ -70,30 +91,47 @@ def _show_report(segmentation: targeting.Segmentation) -> None:
         _show(name, table)
 
 
+def _require_inputs_apart(spark: SparkSession, args: argparse.Namespace, outputs: Iterable[str]) -> None:
+    if args.output:
+        require_apart(spark, filter(None, map(vars(args).get, _INPUTS)), args.output, outputs)
+
+
+def _prescribers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return load_prescribers(spark, args.prescribers, args.multiline)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Load raw CSV files into a typed table, setting aside unreadable files and lines."""
-    intake.load_extract(spark, args.raw_files, args.output)
+    intake.load_extract(spark, args.raw_files, args.output, args.multiline)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Clean raw CSV files and write the working table, or a sample of it, as CSV."""
     size = None if args.all_rows else args.sample_size
-    intake.clean_files(spark, args.raw_files, args.output, size, args.seed, settings.rules)
+    intake.clean_files(spark, args.raw_files, args.output, size, args.seed, settings.rules, args.multiline)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Split the working table into validated and quarantined rows."""
-    intake.validate_prescribers(load_prescribers(spark, args.prescribers), args.output, settings.rules)
+    intake.validate_prescribers(_prescribers(spark, args), args.output, settings.rules)
 
 
 def _segment(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Rank and tier the working table, print the executive report and export the target list."""
-    _show_report(targeting.segment_and_export(spark, args.prescribers, args.output, settings.export))
+    options = settings.export, args.by, args.keep_extras, args.multiline
+    _show_report(targeting.segment_and_export(spark, args.prescribers, args.output, *options))
 
 
 def _field_plan(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run everything from raw CSV files to the target list and the executive report."""
-    plan = targeting.plan_from_files(spark, args.raw_files, args.output, settings.rules, settings.export)
+    options = settings.rules, settings.export, args.by, args.multiline
+    _show_report(targeting.plan_from_files(spark, args.raw_files, args.output, *options).segmentation)
+
+
+def _group_plan(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Export, report, publish and staff tiers that are cut inside each specialty, or other groups."""
+    inputs = _prescribers(spark, args), read_declared(spark, args.reps, "field_reps")
+    plan = group_plan.publish_group_plan(spark, *inputs, args.output, args.by or ["specialty"], settings.export)
     _show_report(plan.segmentation)
 
 
@@ -106,7 +144,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace, settings: Settings
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Publish the dashboard tables from the newest snapshot."""
     history = read_declared(spark, args.snapshots, "prescriber_snapshots")
-    published = dashboards.refresh_dashboard(history, args.output, settings.export)
+    published = dashboards.refresh_dashboard(history, args.output, settings.export, args.by)
     _show("control totals", dashboards.control_totals(published))
 
 
@@ -120,43 +158,70 @@ def _backfill(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Merge a batch of corrections into the working table."""
     changes = read_declared(spark, args.changes, "prescriber_changes")
-    upkeep.merge_changes(load_prescribers(spark, args.prescribers), changes, args.output)
+    upkeep.merge_changes(_prescribers(spark, args), changes, args.output)
 
 
 def _call_plan(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Give providers to the reps of their region, highest priority first."""
     reps = read_declared(spark, args.reps, "field_reps")
-    field_force.write_call_plan(load_prescribers(spark, args.prescribers), reps, args.output, settings.warehouse)
+    field_force.write_call_plan(_prescribers(spark, args), reps, args.output, settings.warehouse, args.by)
+
+
+def _repair_plan(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Bring a stored call plan up to date with a merged table, keeping providers with their reps where possible."""
+    require_path(spark, args.call_plan)
+    stored, reps = spark.read.parquet(args.call_plan), read_declared(spark, args.reps, "field_reps")
+    field_force.repair_call_plan(stored, _prescribers(spark, args), reps, args.output, settings.warehouse, args.by)
+
+
+def _bases(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Choose the sites in each region from which reps reach the most visits."""
+    providers = targeted_providers(read_declared(spark, args.extract, "provider_extract"), settings.rules)
+    tiered, centroids = with_tiers(providers, settings.warehouse), read_declared(spark, args.centroids, "zip_centroids")
+    bases = choose_bases(tiered, centroids, args.sites, args.reach_m, settings.warehouse)
+    _show("bases", write_table(bases, f"{args.output}/rep_bases").frame.orderBy("region", "pick_no"))
 
 
 def _scenarios(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Work out the rep need under other tier counts, visit quotas and capacities."""
     plans = read_declared(spark, args.visit_plans, "visit_plans")
-    field_force.write_scenarios(load_prescribers(spark, args.prescribers), plans, args.output)
+    field_force.write_scenarios(_prescribers(spark, args), plans, args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run SQL over the working table and the views tier_segmentation, regional_workload and specialty_summary."""
-    targeting.register_views(spark, args.prescribers, settings.warehouse, args.input_view)
+    targeting.register_views(spark, _prescribers(spark, args), settings.warehouse, args.input_view)
     _deliver(spark.sql(args.statement), args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a ready-made query, with the standard settings, over a folder of tables."""
+    if args.output:
+        require_apart(spark, [table_path(args.data_dir, name) for name in TABLES], args.output, args.outputs)
     _deliver(all_queries()[args.name](spark, args.data_dir), args.output)
 
 
-_STREAMS = ["clean", "market-totals", "refresh", "upsert", "daily-changes", "workload", "provisional-tiers"]
+# What each stream writes below its output folder, beside its checkpoint.
+_STREAMS = {
+    "clean": ["prescribers"],
+    "market-totals": ["market_totals"],
+    "refresh": ["arrived", *dashboards.DASHBOARD_TABLES],
+    "upsert": ["providers", "change_log"],
+    "daily-changes": ["daily_changes", "running-0", "running-1"],
+    "workload": ["regional_workload", "ledger"],
+    "provisional-tiers": ["provisional_tiers", "cutoffs"],
+}
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Follow a folder of arriving Parquet files."""
+    _require_inputs_apart(spark, args, _STREAMS[args.kind])
     folders, pace = (args.source, args.output), Pace(args.interval, args.files_per_batch)
 
     def prescribers() -> DataFrame:
         if not args.prescribers:
             raise ValueError(f"the {args.kind} stream needs --prescribers")
-        return load_prescribers(spark, args.prescribers)
+        return _prescribers(spark, args)
 
     match args.kind:
         case "clean":
@@ -166,7 +231,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
         case "refresh":
             stream = snapshots.refresh_on_arrival(spark, *folders, settings.export, pace)
         case "upsert":
-            stream = corrections.upsert_providers(spark, *folders, pace)
+            stream = corrections.upsert_providers(spark, *folders, pace, args.buckets)
         case "daily-changes":
             stream = corrections.monitor_daily_changes(spark, *folders, pace)
         case "workload":
@@ -188,42 +253,62 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", metavar="TOML", help="file with [cleaning] and [tiers] settings")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, outputs: Iterable[str], *paths: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, outputs=outputs)
         for path in paths:
             sub.add_argument(path, type=_path)
+        if name == "stream" or {"raw_files", "prescribers"} & set(paths):
+            sub.add_argument(
+                "--multiline",
+                action=argparse.BooleanOptionalAction,
+                default="raw_files" not in paths,
+                help="whether quoted CSV fields may hold line breaks; if so, a file is one task (default: %(default)s)",
+            )
         return sub
 
-    command("load", _load, "raw_files", "output")
-    clean = command("clean", _clean, "raw_files", "output")
+    command("load", _load, intake.LOAD_OUTPUTS, "raw_files", "output")
+    clean = command("clean", _clean, intake.CLEAN_OUTPUTS, "raw_files", "output")
     amount = clean.add_mutually_exclusive_group()
     amount.add_argument("--sample-size", type=int, default=SAMPLE_SIZE, help="default: %(default)s")
     amount.add_argument("--all-rows", action="store_true", help="keep every cleaned row")
     clean.add_argument("--seed", type=int, default=SAMPLE_SEED, help="default: %(default)s")
-    command("validate", _validate, "prescribers", "output")
-    command("segment", _segment, "prescribers", "output")
-    command("field-plan", _field_plan, "raw_files", "output")
-    command("dashboard", _dashboard, "targets_csv", "output")
-    command("refresh", _refresh, "snapshots", "output")
-    backfill = command("backfill", _backfill, "snapshots", "output")
+    command("validate", _validate, intake.VALIDATE_OUTPUTS, "prescribers", "output")
+    segment = command("segment", _segment, targeting.SEGMENT_OUTPUTS, "prescribers", "output")
+    segment.add_argument("--keep-extras", action="store_true", help="export every input column, not just twelve")
+    staffed = "prescribers", "reps", "output"
+    tiering = [
+        segment,
+        command("field-plan", _field_plan, targeting.FIELD_PLAN_OUTPUTS, "raw_files", "output"),
+        command("group-plan", _group_plan, group_plan.GROUP_PLAN_OUTPUTS, *staffed),
+        command("refresh", _refresh, dashboards.DASHBOARD_TABLES, "snapshots", "output"),
+        command("call-plan", _call_plan, field_force.CALL_PLAN_OUTPUTS, *staffed),
+        command("repair-plan", _repair_plan, field_force.CALL_PLAN_OUTPUTS, "call_plan", *staffed),
+    ]
+    for sub in tiering:
+        sub.add_argument("--by", action="append", default=[], metavar="COLUMN", help="rank and tier inside its groups")
+    command("dashboard", _dashboard, dashboards.DASHBOARD_TABLES, "targets_csv", "output")
+    backfill = command("backfill", _backfill, upkeep.BACKFILL_OUTPUTS, "snapshots", "output")
     backfill.add_argument("--redo", type=int, nargs="+", default=[], metavar="YEAR", help="years to replace")
-    command("merge", _merge, "prescribers", "changes", "output")
-    command("call-plan", _call_plan, "prescribers", "reps", "output")
-    command("scenarios", _scenarios, "prescribers", "visit_plans", "output")
+    command("merge", _merge, upkeep.MERGE_OUTPUTS, "prescribers", "changes", "output")
+    command("scenarios", _scenarios, field_force.SCENARIO_OUTPUTS, "prescribers", "visit_plans", "output")
+    bases = command("bases", _bases, ["rep_bases"], "extract", "centroids", "output")
+    bases.add_argument("--sites", type=int, default=20, help="per region (default: %(default)s)")
+    bases.add_argument("--reach-m", type=int, default=50_000, help="in metres (default: %(default)s)")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, ["checkpoint"])
     stream.add_argument("kind", choices=_STREAMS)
     stream.add_argument("source", type=_path)
     stream.add_argument("output", type=_path)
     stream.add_argument("--prescribers", help="the working table, for workload and provisional-tiers")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, the stream stops once it has caught up")
     stream.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+    stream.add_argument("--buckets", type=int, help="of the upsert table, at its first start")
 
-    sql = command("sql", _sql, "prescribers")
+    sql = command("sql", _sql, [""], "prescribers")
     sql.add_argument("statement")
     sql.add_argument("--input-view", default="prescribers", help="the working table's name (default: %(default)s)")
-    query = command("query", _query)
+    query = command("query", _query, [""])
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir")
     for sub in (sql, query):
@@ -237,7 +322,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rxreach").setLevel(logging.INFO)
     try:
         settings = Settings.from_file(args.settings) if args.settings else Settings()
-        args.run(build_session(args.master), args, settings)
+        spark = build_session(args.master)
+        _require_inputs_apart(spark, args, args.outputs)
+        args.run(spark, args, settings)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as problem:
         # After its first line, Spark's message is the whole query plan.
         print("rxreach:", str(problem).strip().partition("\n")[0], file=sys.stderr)

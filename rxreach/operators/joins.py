@@ -10,13 +10,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxreach.functions.sql_text import all_of, quoted
-from rxreach.scratch import fits_broadcast, stage
+from rxreach.scratch import Staged, fits_broadcast, stage
 from rxreach.session import shuffle_partitions
 
 # Every key that holds more than about a thousandth of the rows is among this many commonest ones.
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.01
 
+MAX_LISTED_KEYS = 500
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows held in the query plan. Passing them as Arrow spares the executors a Python worker."""
@@ -83,3 +85,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """
     staged = stage(lookup)
     return join_measured(rows, staged.frame, keys, staged.size_in_bytes, how)
+
+
+def rows_with_keys(rows: DataFrame, keys: Staged) -> DataFrame:
+    """The rows whose key is among the distinct, non-null ``keys``. A few become a filter, by which scans skip data."""
+    (key,) = keys.frame.columns
+    if keys.rows <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin([value for (value,) in keys.frame.collect()]))
+    return join_measured(rows, keys.frame, [key], keys.size_in_bytes, "inner")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
 from rxreach.functions.arithmetic import share, total
 from rxreach.functions.tiers import rep_capacity
-from rxreach.operators.joins import join_lookup, stack_tables
-from rxreach.operators.ordering import lowest_first
+from rxreach.operators.joins import join_lookup, join_measured, stack_tables
+from rxreach.operators.ordering import lowest_first, row_key
 from rxreach.operators.ranking import with_leading_flag
 from rxreach.operators.running import summary_running_sums, with_positions
 from rxreach.operators.summaries import workload_by
@@ -93,39 +93,44 @@ def capacity_coverage(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = W
     return budgets.frame.drop("quota").join(coverage, "region")
 
 
-def _places_per_rep(tiered: DataFrame, reps: DataFrame, policy: TierPolicy) -> DataFrame:
+def _places_per_rep(
+    tiered: DataFrame, reps: DataFrame, policy: TierPolicy, claims: DataFrame | None = None
+) -> DataFrame:
     """The run of places, from ``first`` to ``last``, that each rep takes on its region's list of each tier.
 
     Tier by tier, a rep offers as many places as still fit its capacity. A running sum over the region's reps
     lays these offers end to end along the list, and what the list does not use is left for the next tier.
     A tier that gets no visits is shared out evenly.
+
+    ``claims`` counts the providers of each tier who wish to stay with a rep. As many as fit are ``kept`` before the
+    rep offers anything, and are not on the list.
     """
     roster = reps.where("region IS NOT NULL").select(
         "rep_id", "region", rep_capacity(F.col("monthly_capacity"), policy).alias("room")
     )
     roster = join_lookup(roster, _demand_and_supply(tiered, reps, policy, per_tier=True), ["region"])
+    if claims is not None:
+        roster = roster.join(claims, "rep_id", "left")
     for tile, quota in zip(policy.tiles, policy.visit_quotas, strict=True):
-        offer = f"(room div {quota})" if quota else f"(tier{tile}_count div rep_count + 1)"
-        offers = summary_running_sums(stage(roster), [lowest_first("rep_id")], {"offered": F.expr(offer)}, ["region"])
-        before, last = f"least(offered - {offer}, tier{tile}_count)", f"least(offered, tier{tile}_count)"
+        claimed = "0L" if claims is None else f"coalesce(tier{tile}_claims, 0L)"
+        kept = f"least({claimed}, room div {quota})" if quota else claimed
+        offer = f"(room div {quota} - {kept})" if quota else f"(tier{tile}_count div rep_count + 1)"
+        sums = {"offered": F.expr(offer), "stayed": F.expr(kept)}
+        offers = summary_running_sums(stage(roster), [lowest_first("rep_id")], sums, ["region"])
+        listed = f"tier{tile}_count - stayed_total"
+        before, last = f"least(offered - {offer}, {listed})", f"least(offered, {listed})"
+        run = f"struct({tile}L AS volume_tile, {kept} AS kept, {before} + 1 AS first, {last} AS last)"
         roster = offers.withColumns(
-            {
-                f"run{tile}": F.expr(f"struct({tile}L AS volume_tile, {before} + 1 AS first, {last} AS last)"),
-                "room": F.expr(f"room - {quota} * ({last} - {before})"),
-            }
-        ).drop("offered", "offered_total")
-    runs = F.inline(F.array(*[f"run{tile}" for tile in policy.tiles]))
-    return roster.select("rep_id", "region", runs).where("first <= last")
+            {f"run{tile}": F.expr(run), "room": F.expr(f"room - {quota} * ({kept} + {last} - {before})")}
+        ).drop("offered", "offered_total", "stayed", "stayed_total")
+    return roster.select("rep_id", "region", F.inline(F.array(*[f"run{tile}" for tile in policy.tiles])))
 
 
-def assign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
-    """Add ``rep_id`` and ``is_assigned``: a rep of the provider's own region who has room for all its visits.
-
-    Better tiers are served first, and within a region's tier the providers go by ``list_position``, which is
-    added too. A provider is left without a rep only if none of its region has room after the same and better tiers.
-    """
-    placed = with_positions(tiered, tile_order(policy.method), "_place", ["region", "volume_tile"])
-    runs = _places_per_rep(tiered, reps, policy).selectExpr(
+def _take_places(listed: DataFrame, places: DataFrame, policy: TierPolicy) -> DataFrame:
+    """Add each provider's ``list_position`` in its region and tier, and the rep whose run holds that place."""
+    order = tile_order(policy.method, tie_break=row_key(listed))
+    placed = with_positions(listed, order, "_place", ["region", "volume_tile"])
+    runs = places.where("first <= last").selectExpr(
         "rep_id",
         "region AS _region",
         "volume_tile AS _tile",
@@ -139,7 +144,41 @@ def assign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WA
     )
     assigned = placed.join(runs, takes_place, "left")
     outcome = [F.expr("_place AS list_position"), F.expr("rep_id IS NOT NULL AS is_assigned"), "rep_id"]
-    return assigned.select(*tiered.columns, *outcome)
+    return assigned.select(*listed.columns, *outcome)
+
+
+def assign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """Add ``rep_id`` and ``is_assigned``: a rep of the provider's own region who has room for all its visits.
+
+    Better tiers are served first, and within a region's tier the providers go by ``list_position``, which is
+    added too. A provider is left without a rep only if none of its region has room after the same and better tiers.
+    """
+    return _take_places(tiered, _places_per_rep(tiered, reps, policy), policy)
+
+
+def reassign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """``assign_providers`` for rows with an ``old_rep_id``, whom they keep wherever priority and capacity allow.
+
+    A provider leaves a rep of its region only if that rep is full with better tiers and with providers of the same
+    tier who stay. The ``list_position`` of one who stays is its place among these.
+    """
+    roster = reps.selectExpr("rep_id AS old_rep_id", "region AS _old_region")
+    known = stage(join_lookup(tiered, roster, ["old_rep_id"])).frame
+    may_stay = F.expr("coalesce(region = _old_region, false)")
+    loyal, others = (known.where(condition).drop("_old_region") for condition in (may_stay, ~may_stay))
+
+    per_tier = [F.expr(f"count_if(volume_tile = {tile}) AS tier{tile}_claims") for tile in policy.tiles]
+    claims = loyal.groupBy(F.col("old_rep_id").alias("rep_id")).agg(*per_tier)
+    places = stage(_places_per_rep(known, reps, policy, claims))
+    queue, order = ["old_rep_id", "volume_tile"], tile_order(policy.method, tie_break=row_key(tiered))
+    limits = places.frame.selectExpr("rep_id AS old_rep_id", "volume_tile", "kept AS _kept")
+    in_turn = with_positions(loyal, order, "_place", queue)
+    queued = stage(join_measured(in_turn, limits, queue, places.size_in_bytes)).frame
+
+    outcome = ["_place AS list_position", "true AS is_assigned", "old_rep_id AS rep_id"]
+    staying = queued.where("_place <= _kept").select(*tiered.columns, *map(F.expr, outcome))
+    moving = others.union(queued.where("_place > _kept").select(*tiered.columns))
+    return staying.union(_take_places(moving, places.frame, policy))
 
 
 def rep_workload(assigned: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:

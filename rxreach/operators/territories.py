@@ -1,81 +1,111 @@
-"""Sales territories: runs of neighbouring ZIP codes that take about one rep's monthly visits.
+"""Sales territories: stretches of neighbouring ZIP codes that each take about one rep's monthly visits.
 
-The extract has no coordinates. ZIP codes are handed out along postal routes, though, so codes that follow one
-another within a state lie close together. A territory is an unbroken run of them that stays inside one state
-and one region.
+A state's codes are lined up along a Hilbert curve through their centres, so that any stretch of the line is a compact
+piece of the map. The line is then cut into as many equal loads as the state needs reps. A quiet code stays whole, and a
+busy one is shared out provider by provider. A territory never leaves its state or its region.
 
-Providers are first summed per ZIP code. There are at most 100,000 five-digit codes, which bounds every list
-after that, however many providers there are.
+Providers are summed per code for this. There are at most 100,000 five-digit codes, which bounds every window over them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
-from rxreach.session import shuffle_partitions
+from rxreach.operators.joins import join_lookup
+from rxreach.operators.ordering import lowest_first
+from rxreach.operators.running import with_running_sums
+from rxreach.scratch import stage
 
+# A code is busy if its visits are more than this share of a rep's.
+BUSY_SHARE = 0.25
+# The curve runs through a square of 2**MAP_BITS metres around the origin, which holds any map of the earth.
+MAP_BITS = 26
 
-def _zip_workloads(tiered: DataFrame) -> DataFrame:
-    """One row per region and ZIP code, in the state that most of its providers name. Malformed codes are null."""
-    located = tiered.selectExpr(
-        "region",
-        r"regexp_substr(trim(prscrbr_zip5), r'\A[0-9]{5}\z') AS zip5",
-        "upper(trim(prscrbr_state_abrvtn)) AS state",
-        "monthly_visit_target",
-    )
-    by_state = located.groupBy("region", "zip5", "state").agg(
+
+def _hilbert_place(east: str, north: str) -> str:
+    """SQL for a point's place on the curve: each step finds its quadrant, and turns that to face like the whole."""
+    east_half, north_half = "getbit(at.x, bit)", "getbit(at.y, bit)"
+    return f"""aggregate(
+        sequence({MAP_BITS - 1}, 0),
+        named_struct('x', {east} + {2 ** (MAP_BITS - 1)}L, 'y', {north} + {2 ** (MAP_BITS - 1)}L, 'place', 0L),
+        (at, bit) -> named_struct(
+            'x', if({north_half} = 1, at.x, at.y ^ -{east_half}),
+            'y', if({north_half} = 1, at.y, at.x ^ -{east_half}),
+            'place', 4 * at.place + ((3 * {east_half}) ^ {north_half})),
+        at -> at.place)"""
+
+
+def _lined_up_codes(providers: DataFrame, centroids: DataFrame, capacity: int) -> DataFrame:
+    """Per region and code: the state that most of its providers name, and its stretch of that state's visits."""
+    by_state = providers.groupBy("region", "zip5", F.expr("upper(trim(prscrbr_state_abrvtn)) AS state")).agg(
         F.expr("count(*) AS providers"), F.expr("sum(monthly_visit_target) AS visits")
     )
-    return by_state.groupBy("region", "zip5").agg(
-        F.expr("if(zip5 IS NULL, NULL, max_by(state, struct(state IS NOT NULL, providers, state))) AS state_code"),
-        F.expr("sum(providers) AS hcp_count"),
-        F.expr("sum(visits) AS monthly_visits"),
+    codes = by_state.groupBy("region", "zip5").agg(
+        F.expr("max_by(state, struct(state IS NOT NULL, providers, state)) AS state_code"),
+        F.expr("sum(visits) AS visits"),
+    )
+    state = Window.partitionBy("region", "state_code")
+    places = centroids.select("zip5", F.expr(_hilbert_place("east_m", "north_m")).alias("place"))
+    # Codes are handed out town by town, so one without a centre most likely lies near the code before it.
+    nearby = F.last("place", ignorenulls=True).over(state.orderBy("zip5"))
+    state_visits = F.sum("visits").over(state)
+    return (
+        codes.join(places, "zip5", "left")
+        .withColumn("place", nearby)
+        .select(
+            "region",
+            "zip5",
+            "state_code",
+            F.col("visits").alias("_visits"),
+            (F.sum("visits").over(state.orderBy("place", "zip5")) - F.col("visits")).alias("_start"),
+            F.greatest(state_visits, F.lit(1)).alias("_whole"),
+            F.greatest(F.round(state_visits / capacity).cast("long"), F.lit(1)).alias("_reps"),
+        )
     )
 
 
-def _territory_starts(capacity: int) -> str:
-    """SQL for the places in ``zips`` at which territories begin.
+def with_territories(tiered: DataFrame, centroids: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """Add ``zip5``, ``state_code``, and ``territory_no`` and ``territory_id`` to tiered extract rows.
 
-    Walking along the codes, a territory is closed once it has half a rep's visits and the next code would take
-    it further from a full load than it is. A last territory with less than half a load joins the one before.
+    Territories are numbered from 1 along each state's line. All four are null for a row without a five-digit code.
     """
-    closes = f"2 * open.visits >= {capacity} AND 2 * open.visits + zips[place].monthly_visits > {2 * capacity}"
-    return f"""aggregate(
-        sequence(0, size(zips) - 1),
-        named_struct('visits', 0L, 'starts', array(0)),
-        (open, place) -> if({closes},
-            named_struct('visits', zips[place].monthly_visits, 'starts', array_append(open.starts, place)),
-            named_struct('visits', open.visits + zips[place].monthly_visits, 'starts', open.starts)),
-        open -> if(2 * open.visits < {capacity} AND size(open.starts) > 1,
-            slice(open.starts, 1, size(open.starts) - 1), open.starts))"""
+    coded = tiered.withColumn("zip5", F.expr(r"regexp_substr(trim(prscrbr_zip5), r'\A[0-9]{5}\z')"))
+    lined_up = _lined_up_codes(coded.where("zip5 IS NOT NULL"), centroids, policy.rep_capacity)
+    rows = join_lookup(coded, lined_up, ["region", "zip5"])
 
+    # A provider goes where the middle of its stretch falls: that of its own visits in a busy code, else the code's.
+    is_busy = F.coalesce(F.col("_visits") > BUSY_SHARE * policy.rep_capacity, F.lit(False))
+    within_code = {"_through": F.col("monthly_visit_target")}
+    busy = with_running_sums(rows.where(is_busy), [lowest_first("row_no")], within_code, ["region", "zip5"])
+    shared_out = busy.select(*rows.columns, F.expr("_through - monthly_visit_target / 2 AS _middle"))
+    placed = shared_out.union(rows.where(~is_busy).withColumn("_middle", F.expr("_visits / 2")))
+    number = F.expr("least(1 + floor((_start + _middle) * _reps / _whole), _reps) AS territory_no")
+    return placed.select(*coded.columns, "state_code", number).withColumn(
+        "territory_id", F.expr("concat(concat_ws('-', region, state_code), '-', territory_no)")
+    )
 
-def align_territories(tiered: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
-    """One row per region and ZIP code of tiered extract rows, with its territory and that territory's load.
 
-    A code is never split, so one that is too busy for a single rep gives a territory with several
-    ``territory_reps``. Providers without a usable code are summed in one row per region that has no territory.
-    Territories are named after their region and first code.
+def align_territories(tiered: DataFrame, centroids: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
+    """One row per territory and ZIP code, with that code's providers and visits in it and the territory's whole load.
+
+    ``zip_part`` numbers the territories that share a code. Providers without a usable code are summed in one row per
+    region that has no territory.
     """
-    states = (
-        _zip_workloads(tiered)
-        .repartition(shuffle_partitions(tiered.sparkSession), "region", "state_code")
-        .groupBy("region", "state_code", F.expr("zip5 IS NULL AS unplaced"))
-        .agg(F.expr("sort_array(collect_list(struct(zip5, hcp_count, monthly_visits))) AS zips"))
-        .withColumn("starts", F.expr(_territory_starts(policy.rep_capacity)))
-    )
-    runs = "transform(starts, (start, n) -> slice(zips, start + 1, coalesce(get(starts, n + 1), size(zips)) - start))"
-    territories = states.selectExpr("region", "state_code", f"explode({runs}) AS members").selectExpr(
-        "*",
-        "concat(region, '-', members[0].zip5) AS territory_id",
-        "if(members[0].zip5 IS NULL, NULL, aggregate(members.monthly_visits, 0L, (a, b) -> a + b)) AS territory_visits",
+    narrow = tiered.select("row_no", "region", "prscrbr_zip5", "prscrbr_state_abrvtn", "monthly_visit_target")
+    parts = with_territories(narrow, centroids, policy).groupBy(
+        "region", "territory_id", "state_code", "zip5", "territory_no"
     )
-    whole_reps = f"(2 * territory_visits + {policy.rep_capacity}) div {2 * policy.rep_capacity}"
-    return territories.selectExpr(
+    figures = F.expr("count(*) AS hcp_count"), F.expr("sum(monthly_visit_target) AS monthly_visits")
+    loads = stage(parts.agg(*figures)).frame
+    firsts = loads.groupBy("region", "zip5").agg(F.min("territory_no").alias("first_no"))
+    whole_load = "sum(monthly_visits) OVER (PARTITION BY region, territory_id)"
+    return join_lookup(loads, firsts, ["region", "zip5"]).selectExpr(
         "region",
         "territory_id",
         "state_code",
-        "inline(members)",
-        "territory_visits",
-        f"if({whole_reps} = 0, 1, {whole_reps}) AS territory_reps",
+        "zip5",
+        "territory_no - first_no + 1 AS zip_part",
+        "hcp_count",
+        "monthly_visits",
+        f"if(territory_id IS NULL, NULL, {whole_load}) AS territory_visits",
     )

@@ -1,5 +1,7 @@
 """Jobs that publish the tables which dashboards and BI tools read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxreach.config import EXPORT_POLICY, WAREHOUSE_POLICY, TierPolicy
@@ -45,23 +47,28 @@ def build_dashboard(
     spark: SparkSession, targets_csv: str, output: str, policy: TierPolicy = EXPORT_POLICY
 ) -> dict[str, Stored]:
     """Import an exported target list once and publish all dashboard tables from it."""
-    require_apart(spark, targets_csv, output, DASHBOARD_TABLES)
+    require_apart(spark, [targets_csv], output, DASHBOARD_TABLES)
     return publish_dashboard(load_targets(spark, targets_csv), output, policy)
 
 
-def publish_snapshot(snapshot: DataFrame, output: str, policy: TierPolicy = EXPORT_POLICY) -> dict[str, Stored]:
+def publish_snapshot(
+    snapshot: DataFrame, output: str, policy: TierPolicy = EXPORT_POLICY, by: Sequence[str] = ()
+) -> dict[str, Stored]:
     """Segment one complete snapshot and replace all dashboard tables with it.
 
     A single new provider can move every rank and both tier boundaries, so nothing earlier can be kept.
     """
     with scratch_scope():
-        targets = project_targets(segment(snapshot, policy), keep=["row_no", "snapshot_year"])
+        targets = project_targets(segment(snapshot, policy, by), keep=["row_no", "snapshot_year"])
         return publish_dashboard(targets, output, policy)
 
 
-def refresh_dashboard(snapshots: DataFrame, output: str, policy: TierPolicy = EXPORT_POLICY) -> dict[str, Stored]:
-    """Replace all dashboard tables with the snapshot of the greatest year."""
-    return publish_snapshot(latest_snapshot(snapshots), output, policy)
+def refresh_dashboard(
+    snapshots: DataFrame, output: str, policy: TierPolicy = EXPORT_POLICY, by: Sequence[str] = ()
+) -> dict[str, Stored]:
+    """Replace all dashboard tables with the snapshot of the greatest year, tiered inside the groups of ``by``."""
+    require_apart(snapshots.sparkSession, [snapshots], output, DASHBOARD_TABLES)
+    return publish_snapshot(latest_snapshot(snapshots), output, policy, by)
 
 
 def control_totals(published: dict[str, Stored]) -> DataFrame:
@@ -82,6 +89,7 @@ def publish_workload_cube(
 ) -> DataFrame:
     """Store the workload cube below ``output`` and enter it in the catalog as ``table``."""
     spark, path = prescribers.sparkSession, f"{output}/workload_cube"
+    require_apart(spark, [prescribers], output, ["workload_cube"])
     require_replaceable(spark, path)
     cube = dashboard.workload_cube(with_tiers(prescribers, policy), policy)
     cube.write.saveAsTable(table, format="parquet", mode="overwrite", path=path)

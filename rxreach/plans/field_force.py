@@ -1,27 +1,38 @@
 """Jobs that plan the work of the reps."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
+from rxreach.operators.joins import join_on
+from rxreach.operators.ordering import row_key
 from rxreach.operators.scenarios import invalid_plans, plan_scenarios
 from rxreach.operators.segmentation import with_tiers
-from rxreach.operators.staffing import assign_providers
+from rxreach.operators.staffing import assign_providers, reassign_providers
 from rxreach.operators.summaries import CALL_LIST_COLUMNS
+from rxreach.schemas import require_columns
 from rxreach.scratch import scratch_scope
-from rxreach.sources.sinks import Stored, publish, write_by_status
+from rxreach.sources.sinks import Stored, publish, require_apart, write_by_status
 
 log = logging.getLogger(__name__)
 
+CALL_PLAN_OUTPUTS = ["call_plan"]
+SCENARIO_OUTPUTS = ["scenarios", "invalid_plans"]
+
 
 @dataclass(frozen=True)
 class CallPlan:
     assigned: Stored
     unassigned: Stored
 
+    @property
+    def everyone(self) -> DataFrame:
+        return self.assigned.frame.union(self.unassigned.frame)
+
 
 @dataclass(frozen=True)
 class Scenarios:
@@ -29,20 +40,50 @@ class Scenarios:
     invalid_plans: Stored
 
 
+def store_call_plan(plan: DataFrame, output: str) -> CallPlan:
+    """Write ``call_plan``, split into the assigned providers with their reps and those for whom nobody has room."""
+    status = F.expr("if(is_assigned, 'assigned', 'unassigned')")
+    parts = dict.fromkeys(["assigned", "unassigned"], plan.columns)
+    return CallPlan(**write_by_status(plan, f"{output}/call_plan", status, parts))
+
+
+def _call_list(prescribers: DataFrame, policy: TierPolicy, by: Sequence[str]) -> DataFrame:
+    return with_tiers(prescribers, policy, by).select(*row_key(prescribers), "volume_tile", *CALL_LIST_COLUMNS)
+
+
 def write_call_plan(
-    prescribers: DataFrame, reps: DataFrame, output: str, policy: TierPolicy = WAREHOUSE_POLICY
+    prescribers: DataFrame, reps: DataFrame, output: str, policy: TierPolicy = WAREHOUSE_POLICY, by: Sequence[str] = ()
 ) -> CallPlan:
-    """Write ``call_plan``, split into the assigned providers with their reps and those for whom nobody has room."""
+    """Tier the providers, inside the groups of ``by`` if given, give them to reps, and store that as ``call_plan``."""
+    require_apart(prescribers.sparkSession, [prescribers, reps], output, CALL_PLAN_OUTPUTS)
+    with scratch_scope():
+        return store_call_plan(assign_providers(_call_list(prescribers, policy, by), reps, policy), output)
+
+
+def repair_call_plan(
+    stored_plan: DataFrame,
+    merged: DataFrame,
+    reps: DataFrame,
+    output: str,
+    policy: TierPolicy = WAREHOUSE_POLICY,
+    by: Sequence[str] = (),
+) -> CallPlan:
+    """Write the ``call_plan`` of a corrected table, in which providers keep their rep of ``stored_plan`` if they can.
+
+    Rows are matched by ``row_no``, and providers that a correction has inserted, who have none, by their id.
+    """
+    require_apart(merged.sparkSession, [stored_plan, merged, reps], output, CALL_PLAN_OUTPUTS)
+    require_columns(stored_plan, ["row_no", "hcp_id", "rep_id"], "the stored call plan")
+    inserted = F.expr("if(row_no IS NULL, hcp_id, NULL) AS _inserted")
+    earlier = stored_plan.where("rep_id IS NOT NULL").select("row_no", inserted, F.col("rep_id").alias("old_rep_id"))
     with scratch_scope():
-        tiered = with_tiers(prescribers, policy).select("row_no", "volume_tile", *CALL_LIST_COLUMNS)
-        plan = assign_providers(tiered, reps, policy)
-        status = F.expr("if(is_assigned, 'assigned', 'unassigned')")
-        parts = dict.fromkeys(["assigned", "unassigned"], plan.columns)
-        return CallPlan(**write_by_status(plan, f"{output}/call_plan", status, parts))
+        tiered = join_on(_call_list(merged, policy, by).select("*", inserted), earlier, ["row_no", "_inserted"])
+        return store_call_plan(reassign_providers(tiered.drop("_inserted"), reps, policy), output)
 
 
 def write_scenarios(prescribers: DataFrame, plans: DataFrame, output: str) -> Scenarios:
     """Write the rep need under every valid visit plan to ``scenarios``, and the others to ``invalid_plans``."""
+    require_apart(prescribers.sparkSession, [prescribers, plans], output, SCENARIO_OUTPUTS)
     tables = {"scenarios": plan_scenarios(prescribers, plans), "invalid_plans": invalid_plans(plans)}
     result = Scenarios(**publish(output, tables))
     if result.invalid_plans.rows:

@@ -1,6 +1,7 @@
 """Jobs that bring data in: loading raw files, cleaning them, and validating the working table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from rxreach.operators.quality import with_broken_rules
 from rxreach.operators.sampling import sample_fixed
 from rxreach.scratch import scratch_scope
 from rxreach.sources.csv_tables import write_prescribers
-from rxreach.sources.extract_files import ACCEPTED_COLUMNS, REJECTED_COLUMNS, ExtractFiles
+from rxreach.sources.extract_files import REJECTED_COLUMNS, ExtractFiles
 from rxreach.sources.sinks import Stored, require_apart, write_by_status, write_table
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,10 @@ log = logging.getLogger(__name__)
 # The log names this many refused files; the refused_files table has them all.
 REFUSALS_LOGGED = 100
 
+LOAD_OUTPUTS = ["extract", "refused_files"]
+CLEAN_OUTPUTS = [*LOAD_OUTPUTS, "prescribers_csv"]
+VALIDATE_OUTPUTS = ["checked"]
+
 
 @dataclass(frozen=True)
 class LoadedExtract:
@@ -43,20 +48,23 @@ class Validation:
     quarantine: Stored
 
 
-def load_extract(spark: SparkSession, source: DataFrame | str, output: str) -> LoadedExtract:
+def load_extract(
+    spark: SparkSession, source: DataFrame | str, output: str, multiline: bool = False, extras: Sequence[str] = ()
+) -> LoadedExtract:
     """Load a folder of raw CSV files, or a table of their lines, and set aside what cannot be read.
 
     Writes ``extract``, split into the accepted lines as typed rows and the rejected ones with their text and
-    reason, and ``refused_files`` with their missing columns.
+    reason, and ``refused_files`` with their missing columns. With ``multiline``, quoted fields may hold line breaks.
+    ``extras`` names further headers to load as text.
     """
-    require_apart(spark, source, output, ["extract", "refused_files"])
+    require_apart(spark, [source], output, LOAD_OUTPUTS)
     with scratch_scope():
-        files = ExtractFiles.open(spark, source)
+        files = ExtractFiles.open(spark, source, multiline, extras)
         lines = write_by_status(
             files.records(),
             f"{output}/extract",
             F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
-            {"accepted": ACCEPTED_COLUMNS, "rejected": REJECTED_COLUMNS},
+            {"accepted": files.accepted_columns, "rejected": REJECTED_COLUMNS},
         )
         refused = write_table(files.refused_files(), f"{output}/refused_files")
     loaded = LoadedExtract(lines["accepted"], lines["rejected"], refused)
@@ -75,6 +83,7 @@ def _export(prescribers: DataFrame, output: str) -> CleanedTable:
 
 def clean_extract(extract: DataFrame, output: str, rules: CleaningRules = STANDARD_RULES) -> CleanedTable:
     """Clean a whole typed extract and write the working table to ``prescribers_csv``."""
+    require_apart(extract.sparkSession, [extract], output, ["prescribers_csv"])
     source_ids = [column for column in ("row_no", "line_id") if column in extract.columns]
     return _export(clean_prescribers(extract, rules, keep=source_ids), output)
 
@@ -86,15 +95,17 @@ def clean_files(
     sample_size: int | None = SAMPLE_SIZE,
     seed: int = SAMPLE_SEED,
     rules: CleaningRules = STANDARD_RULES,
+    multiline: bool = False,
 ) -> CleanedTable:
     """Load raw files, clean them, and write a sample to ``prescribers_csv``; all rows if ``sample_size`` is None."""
-    require_apart(spark, source, output, ["prescribers_csv"])
-    cleaned = clean_prescribers(load_extract(spark, source, output).extract.frame, rules, keep=["line_id"])
+    require_apart(spark, [source], output, CLEAN_OUTPUTS)
+    cleaned = clean_prescribers(load_extract(spark, source, output, multiline).extract.frame, rules, keep=["line_id"])
     return _export(cleaned if sample_size is None else sample_fixed(cleaned, sample_size, seed, "line_id"), output)
 
 
 def validate_prescribers(prescribers: DataFrame, output: str, rules: CleaningRules = STANDARD_RULES) -> Validation:
     """Write the working table to ``checked``, split into validated rows and quarantined ones with their rules."""
+    require_apart(prescribers.sparkSession, [prescribers], output, VALIDATE_OUTPUTS)
     with scratch_scope():
         checked = with_broken_rules(prescribers, rules)
         status = F.expr("if(size(broken_rules) = 0, 'validated', 'quarantine')")

@@ -1,21 +1,30 @@
 """Jobs that produce the target list: segmentation, the SQL views, and the whole run from raw files."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxreach.config import EXPORT_POLICY, STANDARD_RULES, WAREHOUSE_POLICY, CleaningRules, TierPolicy
+from rxreach.functions.sql_text import quoted
 from rxreach.operators import summaries
 from rxreach.operators.cleaning import clean_prescribers
-from rxreach.operators.segmentation import WAREHOUSE_COLUMNS, project_targets, segment, sort_by_rank
-from rxreach.plans.intake import LoadedExtract, load_extract
+from rxreach.operators.ordering import row_key
+from rxreach.operators.segmentation import DERIVED_COLUMNS, WAREHOUSE_COLUMNS, project_targets, segment, sort_by_rank
+from rxreach.plans.intake import LOAD_OUTPUTS, LoadedExtract, load_extract
 from rxreach.scratch import scratch_scope, stage
 from rxreach.session import run_together
-from rxreach.sources.csv_tables import write_targets
+from rxreach.sources.csv_tables import write_csv, write_targets
 from rxreach.sources.sinks import Stored, publish, require_apart, write_table
 from rxreach.sources.tables import load_prescribers
 
+SEGMENT_OUTPUTS = ["targets_csv", "report"]
+FIELD_PLAN_OUTPUTS = [*LOAD_OUTPUTS, "prescribers", *SEGMENT_OUTPUTS]
+
+TOP_PROVIDERS = 5
+
 
 @dataclass(frozen=True)
 class Segmentation:
@@ -45,35 +54,51 @@ class FieldPlan:
 
 
 def _publish_report(targets: DataFrame, folder: str, policy: TierPolicy) -> dict[str, Stored]:
+    """All five tables come from one pass, which condenses the targets but leaves the best-ranked ones apart."""
+    named = F.struct(*row_key(targets), "volume_tile", *summaries.CALL_LIST_COLUMNS)
+    marked = targets.withColumn("leader", F.when(F.col("trx_rank") <= TOP_PROVIDERS, named))
     with scratch_scope():
-        totals = stage(summaries.condense(targets)).frame
+        totals = stage(summaries.condense(marked, ["region", "specialty", "leader"])).frame
         tables = {
             "kpis": summaries.executive_kpis(totals, policy),
             "tier_distribution": summaries.tier_distribution(totals, policy),
-            "top_priority": summaries.top_priority(targets, policy=policy),
+            "top_priority": summaries.top_priority(totals.select("leader.*"), TOP_PROVIDERS, policy),
             "regional_summary": summaries.regional_summary(totals, policy),
-            "specialty_summary": summaries.specialty_summary(totals, policy),
+            "specialty_summary": summaries.specialty_report(totals, policy),
         }
         return publish(folder, tables)
 
 
-def export_targets(targets: DataFrame, path: str, policy: TierPolicy = EXPORT_POLICY) -> int:
-    """Overwrite the target list as CSV in rank order, and return its number of rows."""
-    return write_targets(sort_by_rank(targets, policy), path)
+def export_targets(
+    targets: DataFrame, path: str, policy: TierPolicy = EXPORT_POLICY, by: Sequence[str] = (), keep_extras: bool = False
+) -> int:
+    """Overwrite the twelve target columns, or all with ``keep_extras``, as CSV in rank order. Returns the row count."""
+    return (write_csv if keep_extras else write_targets)(sort_by_rank(targets, policy, by), path)
 
 
 def segment_and_export(
-    spark: SparkSession, source: DataFrame | str, output: str, policy: TierPolicy = EXPORT_POLICY
+    spark: SparkSession,
+    source: DataFrame | str,
+    output: str,
+    policy: TierPolicy = EXPORT_POLICY,
+    by: Sequence[str] = (),
+    keep_extras: bool = False,
+    multiline: bool = True,
 ) -> Segmentation:
     """Rank and tier a working table (a DataFrame, or a CSV or Parquet path), report on it and export it.
 
-    The tiers are cut once. Both ``targets_csv`` and the five tables below ``report`` come from them.
+    The tiers are cut once, inside the groups of ``by`` if given. Both ``targets_csv`` and the five tables below
+    ``report`` come from them. With ``keep_extras``, the export has every input column before the six derived ones.
     """
-    require_apart(spark, source, output, ["targets_csv", "report"])
-    targets = project_targets(segment(load_prescribers(spark, source), policy))
+    require_apart(spark, [source], output, SEGMENT_OUTPUTS)
+    prescribers = load_prescribers(spark, source, multiline)
+    segmented = segment(prescribers, policy, by)
+    standard = project_targets(segmented)
+    own_columns = map(quoted, prescribers.drop(*DERIVED_COLUMNS).columns)
+    targets = segmented.select(*own_columns, *DERIVED_COLUMNS) if keep_extras else standard
     path = f"{output}/targets_csv"
-    export = partial(export_targets, targets, path, policy)
-    report = partial(_publish_report, targets, f"{output}/report", policy)
+    export = partial(export_targets, targets if keep_extras else segmented, path, policy, by, keep_extras)
+    report = partial(_publish_report, standard, f"{output}/report", policy)
     return Segmentation(targets, path, *run_together(spark, [export, report]))
 
 
@@ -83,13 +108,15 @@ def plan_from_files(
     output: str,
     rules: CleaningRules = STANDARD_RULES,
     policy: TierPolicy = EXPORT_POLICY,
+    by: Sequence[str] = (),
+    multiline: bool = False,
 ) -> FieldPlan:
     """The whole run: load raw files, store all cleaned rows as ``prescribers``, then segment that table."""
-    require_apart(spark, source, output, ["prescribers", "targets_csv", "report"])
-    loaded = load_extract(spark, source, output)
+    require_apart(spark, [source], output, FIELD_PLAN_OUTPUTS)
+    loaded = load_extract(spark, source, output, multiline)
     cleaned = clean_prescribers(loaded.extract.frame.withColumnRenamed("line_id", "row_no"), rules)
     prescribers = write_table(cleaned, f"{output}/prescribers")
-    return FieldPlan(loaded, prescribers, segment_and_export(spark, prescribers.path, output, policy))
+    return FieldPlan(loaded, prescribers, segment_and_export(spark, prescribers.frame, output, policy, by))
 
 
 def as_view(frame: DataFrame, name: str) -> DataFrame:

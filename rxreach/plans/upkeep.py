@@ -17,7 +17,10 @@ from rxreach.schemas import INT, LONG, TABLES, TARGETS
 from rxreach.scratch import scratch_scope
 from rxreach.session import run_together
 from rxreach.sources.change_store import ChangeStore
-from rxreach.sources.sinks import Stored, read_stored, write_table
+from rxreach.sources.sinks import Stored, read_stored, require_apart, write_table
+
+MERGE_OUTPUTS = ["merged", "corrections", "changes_without_id"]
+BACKFILL_OUTPUTS = ["yearly_targets"]
 
 YEARLY_TARGETS = StructType([StructField("row_no", LONG), *TARGETS, StructField("snapshot_year", INT)])
 
@@ -45,6 +48,7 @@ def merge_changes(prescribers: DataFrame, changes: DataFrame, output: str) -> Me
     are collected in ``changes_without_id``.
     """
     spark = prescribers.sparkSession
+    require_apart(spark, [prescribers, changes], output, MERGE_OUTPUTS)
 
     def merge() -> Stored:
         store = ChangeStore(spark, f"{output}/corrections")
@@ -64,6 +68,7 @@ def backfill_targets(
     year's folder says that it is complete, so after a stop exactly the unfinished years are due again.
     """
     spark, folder = snapshots.sparkSession, f"{output}/yearly_targets"
+    require_apart(spark, [snapshots], output, BACKFILL_OUTPUTS)
     markers = {year: f"{folder}/snapshot_year={year}/_COMPLETE" for year in snapshot_years(snapshots)}
     if unknown := sorted(set(redo) - set(markers)):
         raise ValueError(f"there is no snapshot for {unknown}")

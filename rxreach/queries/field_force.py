@@ -1,14 +1,16 @@
 """Planning the sales force."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.functions.providers import is_mapped_state
-from rxreach.operators import staffing, territories
+from rxreach.operators import bases, staffing, territories
 from rxreach.operators.cleaning import targeted_providers
 from rxreach.operators.segmentation import with_tiers
 from rxreach.operators.summaries import workload_by
-from rxreach.plans import field_force
+from rxreach.plans import field_force, group_plan, upkeep
 from rxreach.queries.sql_parts import (
     CAPACITY,
     CLEANED,
@@ -20,6 +22,7 @@ from rxreach.queries.sql_parts import (
     warehouse_tiers,
 )
 from rxreach.scratch import new_folder
+from rxreach.session import run_together
 from rxreach.sources.tables import read_cleaning_rules, read_table
 
 _DEMAND_AND_SUPPLY = f"""(
@@ -82,8 +85,27 @@ def assign_providers_to_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's rep, if one has room, from the stored call plan and the list of the unassigned."""
     prescribers, reps = read_table(spark, data_dir, "prescribers"), read_table(spark, data_dir, "field_reps")
     plan = field_force.write_call_plan(prescribers, reps, new_folder(spark, "call-plan"))
-    everyone = plan.assigned.frame.union(plan.unassigned.frame)
-    return everyone.select("row_no", "volume_tile", "monthly_visit_target", "is_assigned", "rep_id")
+    return plan.everyone.select("row_no", "volume_tile", "monthly_visit_target", "is_assigned", "rep_id")
+
+
+def publish_specialty_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published targets with their reps, from a whole planning run on tiers cut inside each specialty."""
+    prescribers, reps = read_table(spark, data_dir, "prescribers"), read_table(spark, data_dir, "field_reps")
+    plan = group_plan.publish_group_plan(spark, prescribers, reps, new_folder(spark, "group-plan"), ["specialty"])
+    tiers = ["trx_rank", "nrx_rank", "volume_tile", "priority_tier", "monthly_visit_target"]
+    return plan.call_plan.everyone.select("row_no", "hcp_id", "region", "specialty", "trx_count", *tiers, "rep_id")
+
+
+def repair_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every provider's rep before and after the corrections, with as few changes of rep as the priorities allow."""
+    prescribers, reps = read_table(spark, data_dir, "prescribers"), read_table(spark, data_dir, "field_reps")
+    changes, folder = read_table(spark, data_dir, "prescriber_changes"), new_folder(spark, "repair")
+    plan = partial(field_force.write_call_plan, prescribers, reps, f"{folder}/before")
+    before, merge = run_together(spark, [plan, partial(upkeep.merge_changes, prescribers, changes, folder)])
+    after = field_force.repair_call_plan(before.everyone, merge.merged.frame, reps, f"{folder}/after")
+    return after.everyone.select(
+        "row_no", "change_id", "hcp_id", "region", "volume_tile", "monthly_visit_target", "old_rep_id", "rep_id"
+    )
 
 
 def rep_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +152,16 @@ SELECT prscrbr_state_abrvtn AS state_code, region, is_default_region, {WORKLOAD}
 FROM {warehouse_tiers(CLEANED)} GROUP BY ALL"""
 
 
-def align_territories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's ZIP codes grouped into connected territories of about one rep's monthly visits."""
+def _tiers_and_centroids(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     extract, rules = read_table(spark, data_dir, "provider_extract"), read_cleaning_rules(spark, data_dir)
-    return territories.align_territories(with_tiers(targeted_providers(extract, rules)))
+    return with_tiers(targeted_providers(extract, rules)), read_table(spark, data_dir, "zip_centroids")
+
+
+def align_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's ZIP codes, busy ones in parts, grouped into compact territories of about one rep's visits."""
+    return territories.align_territories(*_tiers_and_centroids(spark, data_dir))
+
+
+def choose_rep_bases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's twenty sites that, in turn, bring the most monthly visits within 50 km."""
+    return bases.choose_bases(*_tiers_and_centroids(spark, data_dir))

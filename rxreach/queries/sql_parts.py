@@ -18,6 +18,11 @@ def sum0(value: str, where: str = "true") -> str:
     return f"coalesce(sum({value}) FILTER ({where}), 0)::BIGINT"
 
 
+def after_csv(*texts: str) -> str:
+    """Text columns as they come back from a CSV file."""
+    return ", ".join(f"CASE WHEN {text} NOT IN {NULL_TOKENS} THEN {text} END AS {text}" for text in texts)
+
+
 def half_up(dividend: str, divisor: str, places: int) -> str:
     top, bottom, scale = f"({dividend})::HUGEINT", f"nullif({divisor}, 0)::HUGEINT", 10**places
     magnitude = f"((2 * {scale} * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
@@ -35,12 +40,14 @@ def warehouse_tiers(source: str = "prescribers", within: str = "", order: str =
     FROM (SELECT *, ntile(3) OVER ({partition} ORDER BY {order}) AS volume_tile FROM {source}))"""
 
 
-def export_tiers(source: str = "prescribers") -> str:
+def export_tiers(source: str = "prescribers", within: str = "") -> str:
+    partition = f"PARTITION BY {within}" if within else ""
     return f"""(
     SELECT *, {_TIER_COLUMNS}
     FROM (SELECT *, CASE WHEN place <= (n + 2) // 3 THEN 1 WHEN place <= (n + 2) // 3 + n // 3 THEN 2
                          ELSE 3 END::BIGINT AS volume_tile
-          FROM (SELECT *, row_number() OVER (ORDER BY {EXPORT_PRIORITY}) AS place, count(*) OVER () AS n
+          FROM (SELECT *, row_number() OVER ({partition} ORDER BY {EXPORT_PRIORITY}) AS place,
+                       count(*) OVER ({partition}) AS n
                 FROM {source})))"""
 
 

@@ -15,14 +15,20 @@ from rxreach.queries.sql_parts import (
     EXPORT_TIERS,
     EXPORTED_TARGETS,
     LINKED_RECORDS,
+    NRX_RANK,
     PRIORITY,
+    TRX_RANK,
     WAREHOUSE_TARGETS,
+    after_csv,
     cleaned,
     export_tiers,
+    half_even,
     regional_summary_of,
     warehouse_tiers,
 )
+from rxreach.schemas import WORKING_COLUMNS
 from rxreach.scratch import new_folder, stage
+from rxreach.sources.csv_tables import read_export
 from rxreach.sources.tables import read_cleaning_rules, read_table
 
 
@@ -35,6 +41,22 @@ def segment_and_export_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 SEGMENT_AND_EXPORT_TARGETS_SQL = f"SELECT * FROM {EXPORTED_TARGETS}"
 
 
+def export_targets_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a target list holds that is exported with each provider's address and patient count."""
+    extract, rules = read_table(spark, data_dir, "provider_extract"), read_cleaning_rules(spark, data_dir)
+    extras = ["prscrbr_city", "prscrbr_state_abrvtn", "prscrbr_zip5", "tot_benes"]
+    working = targeted_providers(extract, rules).select("row_no", *WORKING_COLUMNS, *extras)
+    exported = targeting.segment_and_export(spark, working, new_folder(spark, "segment"), keep_extras=True)
+    return read_export(spark, exported.export_path, exported.targets.schema)
+
+
+EXPORT_TARGETS_WITH_EXTRAS_SQL = f"""
+SELECT row_no, {after_csv("hcp_id", "hcp_name", "region", "specialty")}, trx_count, nrx_count,
+       {after_csv("prscrbr_city", "prscrbr_state_abrvtn", "prscrbr_zip5")}, tot_benes, {TRX_RANK}, {NRX_RANK},
+       volume_tile, priority_tier, monthly_visit_target, {half_even("nrx_count", "trx_count", 3)} AS nrx_to_trx_ratio
+FROM {export_tiers(CLEANED)}"""
+
+
 def csv_to_field_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reps needed per region, from a whole run over the raw files."""
     lines, rules = read_table(spark, data_dir, "extract_lines"), read_cleaning_rules(spark, data_dir)

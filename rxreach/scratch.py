@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -123,6 +123,9 @@ class Staged:
         """Free the table's space now. Nothing that reads it may be computed afterwards."""
         self.folder.remove()
 
+    def read_by(self, spark: SparkSession) -> "Staged":
+        return replace(self, frame=spark.read.schema(self.frame.schema).parquet(self.folder.path))
+
     @property
     def is_small(self) -> bool:
         """Small enough to be broadcast, and so also to be sorted by one task."""

@@ -49,6 +49,16 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def forked_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with other settings. Unlike ``changed_settings``, it affects no job that runs meanwhile."""
+    fork = spark.newSession()
+    defaults = fork.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if defaults.get(key) != value:
+            fork.conf.set(key, value)
+    return fork
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 

@@ -7,9 +7,11 @@ leaves the state as it was. Taking the latest change is unaffected by repeats an
 batch changes nothing. One job writes to a store at a time.
 """
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 
-from rxreach.filesystem import count_matches, touch
+from rxreach.filesystem import exists, touch
 from rxreach.operators.changes import as_corrections, latest_corrections
 from rxreach.operators.joins import local_table
 from rxreach.schemas import TABLES
@@ -25,7 +27,15 @@ class ChangeStore:
         self._folder = folder
 
     def _additions(self) -> int:
-        return count_matches(self._spark, f"{self._folder}/commits/[0-9]*")
+        """The markers are numbered without gaps, so a few probes find the first missing one without listing them."""
+
+        def is_missing(addition: int) -> bool:
+            return not exists(self._spark, f"{self._folder}/commits/{addition}")
+
+        bound = 1
+        while not is_missing(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_missing)
 
     def _part(self, addition: int) -> str:
         cycle, step = divmod(addition, BATCHES_PER_COMPACTION)
@@ -35,19 +45,27 @@ class ChangeStore:
         last_compaction = max(additions - 1, 0) // BATCHES_PER_COMPACTION * BATCHES_PER_COMPACTION
         return [self._part(addition) for addition in range(last_compaction, additions)]
 
-    def add(self, changes: DataFrame) -> None:
-        """Take in rows of the correction feed. Those without a provider id are left out."""
-        addition = self._additions()
+    def add(self, changes: DataFrame, addition: int | None = None) -> DataFrame:
+        """Take in rows of the correction feed, and return those that count: all that name a provider.
+
+        A stream passes its batch's number as ``addition``. A replay then takes that batch's place, and the state
+        before the newest batch stays readable.
+        """
+        addition = self._additions() if addition is None else addition
         corrections = as_corrections(changes)
-        if addition and addition % BATCHES_PER_COMPACTION == 0:
-            corrections = corrections.unionByName(self._spark.read.parquet(*self._current_parts(addition)))
-        write_table(latest_corrections(corrections), self._part(addition))
+        earlier = self.entries(0 if addition % BATCHES_PER_COMPACTION else addition)
+        write_table(latest_corrections(corrections.unionByName(earlier)), self._part(addition))
         touch(self._spark, f"{self._folder}/commits/{addition}")
+        return corrections
+
+    def entries(self, additions: int | None = None) -> DataFrame:
+        """The corrections that are kept after all additions, or after so many. A provider may have one in each part."""
+        parts = self._current_parts(self._additions() if additions is None else additions)
+        nothing = as_corrections(local_table(self._spark, [], TABLES["prescriber_changes"]))
+        return self._spark.read.schema(nothing.schema).parquet(*parts) if parts else nothing
 
     def latest(self) -> DataFrame:
         """One row per provider: its deciding correction. Deletes stay, so that an older change cannot undo them."""
-        parts = self._current_parts(self._additions())
-        if not parts:
-            return as_corrections(local_table(self._spark, [], TABLES["prescriber_changes"]))
-        corrections = self._spark.read.parquet(*parts)
-        return corrections if len(parts) == 1 else latest_corrections(corrections)
+        additions = self._additions()
+        entries = self.entries(additions)
+        return latest_corrections(entries) if len(self._current_parts(additions)) > 1 else entries

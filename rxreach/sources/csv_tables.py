@@ -16,11 +16,22 @@ from pyspark.sql.types import StructField, StructType
 
 from rxreach.config import NULL_TOKENS
 from rxreach.filesystem import as_pattern, is_file, require_files
+from rxreach.functions.sql_text import quoted
 from rxreach.operators.joins import stack_tables
-from rxreach.schemas import TABLES, TARGETS, TEXT, WORKING_COLUMNS, WORKING_TABLE, require_columns
+from rxreach.schemas import (
+    TABLES,
+    TARGETS,
+    TEXT,
+    WORKING_COLUMNS,
+    WORKING_TABLE,
+    as_declared,
+    require_columns,
+    with_declared_names,
+)
 from rxreach.scratch import measured_write
-from rxreach.sources.file_order import with_file_order
+from rxreach.sources.file_order import ORIGIN, with_file_order, with_origin
 from rxreach.sources.sinks import require_replaceable
+from rxreach.sources.whole_files import first_lines
 
 log = logging.getLogger(__name__)
 
@@ -58,27 +69,23 @@ def _scan(spark: SparkSession, paths: list[str], required: Sequence[str], multil
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The working-table files at ``path`` in groups that share a header; usually that is the whole folder."""
+    """The files at ``path`` in groups that share their first line; usually that is the whole folder."""
     if is_file(spark, path):
         return [[path]]
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND contains(value, 'hcp_id')")
-    placed = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS place")
-    # One row per file, as many as in the file listing that Spark has just made.
-    headers = placed.groupBy("file").agg(F.min_by("value", "place")).collect()
+    headers = first_lines(spark, path).frame
+    if len(headers.select("line_text").distinct().take(2)) < 2:
+        return [[path]]
+    # One row per file, as many as in the file listing that Spark holds anyway.
     groups = defaultdict(list)
-    for file, header in sorted(headers):
+    for file, header in sorted(headers.collect()):
         groups[header].append(as_pattern(unquote(file)))
-    return list(groups.values()) if len(groups) > 1 else [[path]]
+    return list(groups.values())
 
 
 def _typed(field: StructField, null_tokens: Sequence[str]) -> Column:
-    text = F.col(field.name)
-    if field.dataType == TEXT:
-        return F.when(~text.isin(list(null_tokens)), text)
-    # Counts that have been through a floating-point column are written as 12.0.
-    number = F.coalesce(text.try_cast(field.dataType), text.try_cast("double").try_cast(field.dataType))
-    complaint = F.raise_error(F.concat(F.lit(f"{field.name} is not a number: "), text))
-    return F.when(~text.isin(list(NULL_TOKENS)), F.coalesce(number, complaint))
+    text = F.col(quoted(field.name))
+    tokens = null_tokens if field.dataType == TEXT else NULL_TOKENS
+    return F.when(~text.isin(list(tokens)), as_declared(text, field))
 
 
 def _with_types(scan: DataFrame, schema: StructType, null_tokens: Sequence[str]) -> DataFrame:
@@ -96,15 +103,29 @@ def read_prescribers_csv(
 ) -> DataFrame:
     """The working table from a CSV file or folder, by column name and with its declared types.
 
-    Files may differ in column order. Extra columns are kept as text, and a malformed count stops the job.
+    Files may differ in the order and case of their columns, and one that lacks any stops the job, as does a
+    malformed or fractional count. Extra columns are kept as text.
     Unless all files have a ``row_no``, it comes from their row order. Pass ``multiline=False`` for a very large
     file without line breaks in its fields, which Spark can then split.
     """
     require_files(spark, path)
-    scans = [_scan(spark, files, WORKING_COLUMNS, multiline) for files in _files_by_header(spark, path)]
+    scans = [
+        with_declared_names(with_origin(_scan(spark, files, WORKING_COLUMNS, multiline)), TABLES["prescribers"])
+        for files in _files_by_header(spark, path)
+    ]
     if all("row_no" in scan.columns for scan in scans):
-        return _with_types(stack_tables(scans), TABLES["prescribers"], null_tokens)
-    return _with_types(with_file_order([scan.drop("row_no") for scan in scans], "row_no"), WORKING_TABLE, null_tokens)
+        return _with_types(stack_tables(scans).drop(*ORIGIN), TABLES["prescribers"], null_tokens)
+    typed = _with_types(stack_tables(scans).drop("row_no"), WORKING_TABLE, null_tokens)
+    return with_file_order(spark, typed, "row_no").drop("_opens_file")
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """The columns of ``schema``, with its types, from CSV files that were written together."""
+    require_files(spark, path)
+    scan = _scan(spark, [path], schema.names, multiline=True)
+    return _with_types(scan, schema, null_tokens).select(*map(quoted, schema.names))
 
 
 def write_targets(ranked_targets: DataFrame, path: str) -> int:
@@ -114,7 +135,6 @@ def write_targets(ranked_targets: DataFrame, path: str) -> int:
 
 def load_targets(spark: SparkSession, path: str, view: str = "hcp_targets") -> DataFrame:
     """An exported target list with all twelve columns typed and unchanged, also registered as ``view``."""
-    require_files(spark, path)
-    targets = _with_types(_scan(spark, [path], TARGETS.names, multiline=True), TARGETS, ()).select(*TARGETS.names)
+    targets = read_export(spark, path, TARGETS, null_tokens=())
     targets.createOrReplaceTempView(view)
     return targets

@@ -2,9 +2,11 @@
 
 Spark's CSV reader applies one header to a whole folder and does not notice a line with too many or too few
 fields once columns are pruned. The files are therefore read as text, and each line is matched with the
-header of its own file. A file of any size is spread over the cluster, and no line is shuffled.
+header of its own file. A file of any size is spread over the cluster, and no line is shuffled. The text is
+read once, after a look at each file's first line, and only the parsed source columns are written down.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -14,44 +16,34 @@ from pyspark.sql import functions as F
 
 from rxreach.config import NULL_TOKENS
 from rxreach.filesystem import absolute_uri, is_file, require_files
-from rxreach.operators.joins import join_measured
+from rxreach.operators.joins import join_measured, rows_with_keys
 from rxreach.schemas import DOUBLE, EXTRACT_HEADERS, SOURCE_COLUMNS, TABLES, require_columns
-from rxreach.scratch import stage
-from rxreach.sources.file_order import with_file_order
+from rxreach.scratch import Staged, stage
+from rxreach.sources.file_order import ORIGIN, with_file_order, with_origin
+from rxreach.sources.whole_files import FIELD, QUOTED_TEXT, RECORD, first_lines, multiline_records
 
-# The quantifiers are possessive, so matching takes linear time and no stack however long a line is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
-ACCEPTED_COLUMNS = ["line_id", "file_name", *SOURCE_COLUMNS]
 REJECTED_COLUMNS = ["line_id", "file_name", "line_text", "reason"]
 _NUMBER_COLUMNS = [header.lower() for header, data_type in EXTRACT_HEADERS.items() if data_type == DOUBLE]
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id, file_name, line_text`` for every line of every file below ``folder``, or of a single file.
-
-    A file's name is its path inside the folder, so equally named files in different subfolders stay apart.
-    """
-    require_files(spark, folder)
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The path of ``_file`` inside the folder, so that equally named files in different subfolders stay apart."""
     root = absolute_uri(spark, folder)
     prefix = (root.rpartition("/")[0] if is_file(spark, folder) else root) + "/"
-    scan = spark.read.text(folder, recursiveFileLookup=True)
-    name = F.replace(F.col("_metadata.file_path"), F.lit(prefix))
-    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
-    return with_file_order([scan.select(decoded.alias("file_name"), F.col("value").alias("line_text"))], "line_id")
+    name = F.replace(F.col("_file"), F.lit(prefix))
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
 def _fields(line: Column) -> Column:
     """A line's fields with their quotes still on; null if a quote is left open."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{RECORD}\z"), quoted_fields)
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
+    inner = F.replace(F.regexp_replace(field, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
@@ -60,30 +52,27 @@ def _computed_once(frame: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file: its header line, its field count, and where each source column is, or that it is missing."""
-    first_lines = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header")
-    )
-    names = F.coalesce(F.transform(_fields(F.col("header")), _unquoted), F.array())
-    places = {header: F.array_position("names", header).cast("int") for header in EXTRACT_HEADERS}
-    return first_lines.withColumn("names", names).select(
-        "file_name",
-        "header_id",
+def _layouts(headers: DataFrame, extras: Sequence[str]) -> DataFrame:
+    """In place of each header's ``line_text``: its field count, and where each column is or that it is missing."""
+    names = F.coalesce(F.transform(_fields(F.col("line_text")), _unquoted), F.array())
+    places = {header: F.array_position("names", header).cast("int") for header in [*EXTRACT_HEADERS, *extras]}
+    missing = [F.when(places[header] == 0, header) for header in EXTRACT_HEADERS]
+    return headers.withColumn("names", names).select(
+        *headers.drop("line_text").columns,
         F.size("names").alias("width"),
-        F.concat_ws(",", *[F.when(place == 0, header) for header, place in places.items()]).alias("missing_columns"),
+        F.concat_ws(",", *missing).alias("missing_columns"),
         *[place.alias(f"place_of_{header.lower()}") for header, place in places.items()],
     )
 
 
-def _with_values(lines: DataFrame) -> DataFrame:
-    """Add the source columns as text, and ``reason`` for a line that cannot be read."""
+def _with_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the named columns as text, and ``reason`` for a line that cannot be read."""
     split = _computed_once(lines, {"fields": _fields(F.col("line_text"))})
-    texts = {name: _unquoted(F.expr(f"get(fields, place_of_{name} - 1)")) for name in SOURCE_COLUMNS}
+    texts = {name: _unquoted(F.expr(f"get(fields, place_of_{name} - 1)")) for name in names}
     # With IN lists instead of an array, the generated method would be too long for the JVM to compile.
     tokens = F.lit(list(NULL_TOKENS))
     values = _computed_once(split, texts).withColumns(
-        {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in SOURCE_COLUMNS}
+        {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in names}
     )
     reason = (
         F.when(F.col("fields").isNull(), "unclosed_quote")
@@ -93,36 +82,84 @@ def _with_values(lines: DataFrame) -> DataFrame:
     return values.withColumn("reason", reason)
 
 
+def _parsed(lines: DataFrame, layouts: Staged, file: str, keep: list[str], extras: Sequence[str]) -> DataFrame:
+    """Each line's ``keep`` columns, source columns and outcome. Only a rejected line keeps its text."""
+    matched = join_measured(lines, layouts.frame, [file], layouts.size_in_bytes, "inner")
+    return _with_values(matched, [*SOURCE_COLUMNS, *map(str.lower, extras)]).select(
+        *keep,
+        *map(str.lower, extras),
+        "file_name",
+        "missing_columns",
+        *[F.col(header.lower()).try_cast(data_type) for header, data_type in EXTRACT_HEADERS.items()],
+        F.expr("line_text <> '' AS is_data"),
+        F.expr("if(reason IS NOT NULL AND missing_columns = '', line_text, NULL) AS line_text"),
+        "reason",
+    )
+
+
 @dataclass(frozen=True)
 class ExtractFiles:
-    """A delivery of raw files, sorted into what can be loaded and what cannot."""
+    """A delivery of raw files, sorted into what can be loaded and what cannot.
+
+    ``extras`` are further headers to load as text, under their names in lower case. A file may lack them.
+    """
 
     headers: DataFrame
     lines: DataFrame
+    extras: Sequence[str] = ()
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "ExtractFiles":
-        """From a table like that of ``read_lines``. The lowest ``line_id`` of a file is its header."""
-        lines = require_columns(lines, TABLES["extract_lines"].names, "the line table")
-        headers = stage(_headers(lines))
-        matched = join_measured(lines, headers.frame, ["file_name"], headers.size_in_bytes, "inner")
-        marked = matched.withColumn("is_data", F.expr("line_id <> header_id AND line_text <> ''"))
-        return cls(headers.frame, _with_values(marked))
+    def from_lines(cls, lines: DataFrame, extras: Sequence[str] = ()) -> "ExtractFiles":
+        """From a table of ``line_id, file_name, line_text``. The lowest ``line_id`` of a file is its header."""
+        columns = TABLES["extract_lines"].names
+        lines = require_columns(lines, columns, "the line table").select(*columns)
+        header_ids = stage(lines.groupBy("file_name").agg(F.min("line_id").alias("line_id")).select("line_id"))
+        headers = rows_with_keys(lines, header_ids).withColumnRenamed("line_id", "header_id")
+        layouts = stage(_layouts(headers, extras))
+        parsed = _parsed(lines, layouts, "file_name", ["line_id", "header_id"], extras)
+        return cls(layouts.frame, parsed.withColumn("is_data", F.expr("is_data AND line_id <> header_id")), extras)
 
     @classmethod
-    def open(cls, spark: SparkSession, source: DataFrame | str) -> "ExtractFiles":
-        """From a folder of files, a single file, or a table of their lines."""
-        return cls.from_lines(read_lines(spark, source) if isinstance(source, str) else source)
+    def from_folder(
+        cls, spark: SparkSession, folder: str, multiline: bool = False, extras: Sequence[str] = ()
+    ) -> "ExtractFiles":
+        """From all files below ``folder``, or a single file. Records are numbered from 1, file after file by path.
+
+        With ``multiline``, a line break inside quotes belongs to the value, and each file is read by a single task.
+        """
+        require_files(spark, folder)
+        headers = first_lines(spark, folder, recursive=True).frame
+        layouts = stage(_layouts(headers.withColumn("file_name", _file_name(spark, folder)), extras))
+        if multiline:
+            origin = {"_split": F.lit(0), "_place": F.monotonically_increasing_id()}
+            lines = multiline_records(spark, folder).withColumns(origin)
+        else:
+            lines = with_origin(spark.read.text(folder, recursiveFileLookup=True))
+            lines = lines.withColumnRenamed("value", "line_text")
+        parsed = _parsed(lines, layouts.read_by(lines.sparkSession), "_file", ORIGIN, extras)
+        numbered = with_file_order(spark, parsed, "line_id")
+        return cls(layouts.frame, numbered.withColumn("is_data", F.expr("is_data AND NOT _opens_file")), extras)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, source: DataFrame | str, multiline: bool = False, extras: Sequence[str] = ()
+    ) -> "ExtractFiles":
+        """From a folder of files, a single file, or a table of their records."""
+        if isinstance(source, str):
+            return cls.from_folder(spark, source, multiline, extras)
+        return cls.from_lines(source, extras)
+
+    @property
+    def accepted_columns(self) -> list[str]:
+        return ["line_id", "file_name", *SOURCE_COLUMNS, *map(str.lower, self.extras)]
 
     def records(self) -> DataFrame:
         """The data lines of the usable files, typed. One that cannot be read has a ``reason`` and keeps its text."""
-        typed = [F.col(header.lower()).try_cast(data_type) for header, data_type in EXTRACT_HEADERS.items()]
-        return self.lines.where("is_data AND missing_columns = ''").select(
-            "line_id", "file_name", *typed, F.expr("if(reason IS NULL, NULL, line_text) AS line_text"), "reason"
-        )
+        usable = self.lines.where("is_data AND missing_columns = ''")
+        return usable.select(*self.accepted_columns, "line_text", "reason")
 
     def accepted(self) -> DataFrame:
-        return self.records().where("reason IS NULL").select(*ACCEPTED_COLUMNS)
+        return self.records().where("reason IS NULL").select(*self.accepted_columns)
 
     def rejected_lines(self) -> DataFrame:
         return self.records().where("reason IS NOT NULL").select(*REJECTED_COLUMNS)

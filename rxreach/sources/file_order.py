@@ -1,28 +1,35 @@
 """Numbering rows by their place in the files that they come from."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxreach.operators.joins import join_measured, stack_tables
+from rxreach.operators.joins import join_measured
 from rxreach.operators.running import summary_running_sums
 from rxreach.scratch import stage
 
+_SPLIT = ["_file", "_split"]
+ORIGIN = [*_SPLIT, "_place"]
+
+
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the file and the split of it that each row of a scan is read from, and a number that rises by 1 in there."""
+    split = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _split"]
+    return scan.selectExpr("*", *split, "monotonically_increasing_id() AS _place")
+
 
-def with_file_order(scans: Sequence[DataFrame], name: str) -> DataFrame:
-    """Number the rows of file scans from 1: file after file by path, and inside each from top to bottom.
+def with_file_order(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Number rows from 1: file after file by path, and inside each from top to bottom.
 
-    Large files are still read in parallel splits, and the numbers do not depend on where Spark splits them.
-    The rows are written down once, each with its place in its split; the sizes of the splits then turn those
-    places into numbers without shuffling the rows.
+    ``rows`` are all rows of ``with_origin``, and may since have been parsed and narrowed. In place of their origin they
+    get ``_opens_file``. Large files are still read in parallel splits, and the numbers do not depend on where Spark
+    splits them. The rows are written down once, each with its place in its split; the sizes of the splits then turn
+    those places into numbers without shuffling the rows.
     """
-    split = ["_file", "_split"]
-    origin = ["_metadata.file_path AS _file", "_metadata.file_block_start AS _split"]
-    located = stack_tables([scan.selectExpr("*", *origin) for scan in scans])
-    placed = stage(located.withColumn("_place", F.monotonically_increasing_id())).frame
-    splits = stage(placed.groupBy(*split).agg(F.expr("count(*) AS _rows"), F.expr("max(_place) AS _last")))
-    through = summary_running_sums(splits, split, {"_through": F.col("_rows")})
-    offsets = through.selectExpr(*split, "_through - _last AS _offset")
-    numbered = join_measured(placed, offsets, split, splits.size_in_bytes)
-    return numbered.select(F.expr("_place + _offset").alias(name), "*").drop(*split, "_place", "_offset")
+    placed = stage(rows).read_by(spark).frame
+    splits = stage(placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS _rows"), F.expr("min(_place) AS _first")))
+    through = summary_running_sums(splits, _SPLIT, {"_through": F.col("_rows")})
+    offsets = through.selectExpr(*_SPLIT, "_first", "_through - _rows AS _before")
+    numbered = join_measured(placed, offsets, _SPLIT, splits.size_in_bytes).selectExpr(
+        f"_before + _place - _first + 1 AS {name}", "*", "_split = 0 AND _place = _first AS _opens_file"
+    )
+    return numbered.drop(*_SPLIT, "_place", "_first", "_before")

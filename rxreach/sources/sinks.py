@@ -4,12 +4,14 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxreach.filesystem import as_pattern, count_matches, exists, is_file, lies_within
+from rxreach.filesystem import as_pattern, count_matches, exists, is_file, lies_within, matching_paths
 from rxreach.operators.joins import local_table
 from rxreach.scratch import measured_write
 from rxreach.session import run_together
@@ -36,15 +38,22 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds files that are not an earlier result and will not be overwritten")
 
 
-def require_apart(spark: SparkSession, source: DataFrame | str, folder: str, outputs: Iterable[str]) -> None:
-    """Stop if a job would write over its own input, or among it so that the next run reads its results."""
-    if not isinstance(source, str):
-        return
-    for path in (f"{folder}/{name}" for name in outputs):
-        if lies_within(spark, source, path):
-            raise ValueError(f"the input {source} lies inside the output {path}")
-        if lies_within(spark, path, source):
-            raise ValueError(f"the output {path} lies inside the input {source}")
+def require_apart(spark: SparkSession, sources: Iterable[DataFrame | str], folder: str, outputs: Iterable[str]) -> None:
+    """Stop if a job would write over one of its inputs, or among one so that the next run reads its results.
+
+    An input is a path, a pattern or a DataFrame, of which the files that it reads are looked at.
+    """
+    paths = [f"{folder}/{name}".rstrip("/") for name in outputs]
+    for source in sources:
+        if is_path := isinstance(source, str):
+            places = {source, *matching_paths(spark, source)}
+        else:
+            places = {unquote(file).rpartition("/")[0] for file in source.inputFiles()}
+        for place, path in product(places, paths):
+            if lies_within(spark, place, path):
+                raise ValueError(f"the input {place} lies inside the output {path}")
+            if is_path and lies_within(spark, path, place):
+                raise ValueError(f"the output {path} lies inside the input {place}")
 
 
 def write_table(frame: DataFrame, path: str) -> Stored:

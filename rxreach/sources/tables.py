@@ -47,16 +47,17 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return path.rstrip("/").endswith(".parquet") or exists(spark, f"{path}/*.parquet")
 
 
-def load_prescribers(spark: SparkSession, source: DataFrame | str) -> DataFrame:
+def load_prescribers(spark: SparkSession, source: DataFrame | str, multiline: bool = True) -> DataFrame:
     """The working table from a DataFrame, a Parquet path or a CSV path, ready to be ranked.
 
-    Ties are broken by ``row_no``. A source without one gets it from the order in which its rows are stored.
-    CSV is parsed once into a scratch table, because ranking reads the key columns several times.
+    Ties are broken by ``row_no``, and in a merged table then by ``change_id``. A source without ``row_no`` gets it from
+    the order in which its rows are stored. CSV is parsed once into a scratch table, because ranking reads the key
+    columns several times; ``multiline=False`` says that no field holds a line break, so tasks can share a file.
     """
     if isinstance(source, str):
         require_path(spark, source)
         if not _is_parquet(spark, source):
-            return stage(read_prescribers_csv(spark, source)).frame
+            return stage(read_prescribers_csv(spark, source, multiline=multiline)).frame
         source = spark.read.parquet(source)
     table = with_declared_types(require_columns(source, WORKING_COLUMNS, "the working table"), TABLES["prescribers"])
     if "row_no" in table.columns:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.config import WAREHOUSE_POLICY, TierPolicy
-from rxreach.filesystem import exists
+from rxreach.filesystem import exists, matching_paths, touch
 from rxreach.functions.tiers import tile_by_cutoffs, visit_target
-from rxreach.operators.changes import tier_after_corrections
+from rxreach.operators.changes import latest_corrections
 from rxreach.operators.segmentation import with_tiers
 from rxreach.operators.summaries import workload_by
 from rxreach.scratch import scratch_scope
+from rxreach.session import shuffle_partitions
 from rxreach.sources.change_store import ChangeStore
 from rxreach.sources.sinks import read_stored, write_table
 from rxreach.streaming.runtime import (
@@ -21,6 +22,7 @@ from rxreach.streaming.runtime import (
     start,
     state_on_disk,
 )
+from rxreach.streaming.workload import TierLedger
 
 SECONDS_PER_DAY = 86_400
 LATE_AFTER_MICROS = SECONDS_PER_DAY * 1_000_000
@@ -37,11 +39,35 @@ def _read_feed(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return read_arrivals(spark, source, "prescriber_changes", pace)
 
 
-def upsert_providers(spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP) -> RunningStream:
-    """Keep each provider's deciding change in the store ``corrections``. A batch costs about its own size."""
-    store = ChangeStore(spark, f"{output}/corrections")
-    writer = _read_feed(spark, source, pace).writeStream.foreachBatch(lambda batch, _: store.add(batch))
-    return start(writer, output, pace, lambda: store.latest().drop("changed_micros"))
+def _bucket_count(spark: SparkSession, output: str, wanted: int | None) -> int:
+    """The number of buckets is recorded at the first start, since a provider must never change its bucket."""
+    if recorded := matching_paths(spark, f"{output}/_buckets-*"):
+        return int(recorded[0].rpartition("-")[2])
+    buckets = wanted or shuffle_partitions(spark)
+    touch(spark, f"{output}/_buckets-{buckets}")
+    return buckets
+
+
+def upsert_providers(
+    spark: SparkSession, source: str, output: str, pace: Pace = CATCH_UP, buckets: int | None = None
+) -> RunningStream:
+    """Keep ``providers``, a plain Parquet table with each provider's deciding change, in hash buckets of the id.
+
+    A batch is first added to the log ``change_log``. Only the buckets that it touches are then rewritten, from that
+    log, so a replay also mends a bucket that a stop has left half written.
+    """
+    store, path = ChangeStore(spark, f"{output}/change_log"), f"{output}/providers"
+    bucket = F.pmod(F.hash("hcp_id"), F.lit(_bucket_count(spark, output, buckets)))
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        touched = [number for (number,) in store.add(batch).select(bucket).distinct().collect()]
+        current = latest_corrections(store.entries().where(bucket.isin(touched))).drop("changed_micros")
+        writer = current.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+    schema = store.entries(0).drop("changed_micros").schema
+    writer = _read_feed(spark, source, pace).writeStream.foreachBatch(upsert)
+    return start(writer, output, pace, lambda: read_stored(spark, path, schema).drop("bucket"))
 
 
 def track_regional_workload(
@@ -49,23 +75,23 @@ def track_regional_workload(
 ) -> RunningStream:
     """Replace ``regional_workload`` after every batch, tiered over ``prescribers`` and all corrections so far.
 
-    One correction can move a boundary past providers in any region, so the key columns of the whole table are
-    tiered again each time. Choose an interval that leaves time for that.
+    One correction can move a boundary past providers in any region. ``TierLedger`` follows that from counts, so a
+    batch reads only its own providers and those that tie at a boundary.
     """
     spark, path = prescribers.sparkSession, f"{output}/regional_workload"
-    store = ChangeStore(spark, f"{output}/corrections")
+    feed, ledger = _read_feed(spark, source, pace), TierLedger(prescribers, f"{output}/ledger")
 
-    def publish() -> DataFrame:
+    def publish(batches: int) -> DataFrame:
         with scratch_scope():
-            tiered = tier_after_corrections(prescribers, store.latest(), ["region"], policy)
-            return write_table(workload_by(tiered, ["region"], policy), path).frame
+            return write_table(workload_by(ledger.tier_totals(batches, policy), ["region"], policy), path).frame
 
-    def take_in(batch: DataFrame, _: int) -> None:
-        store.add(batch)
-        publish()
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            ledger.take_in(batch, batch_id)
+        publish(batch_id + 1)
 
-    writer = _read_feed(spark, source, pace).writeStream.foreachBatch(take_in)
-    return start(writer, output, pace, lambda: spark.read.parquet(path) if exists(spark, path) else publish())
+    writer = feed.writeStream.foreachBatch(take_in)
+    return start(writer, output, pace, lambda: spark.read.parquet(path) if exists(spark, path) else publish(0))
 
 
 def _fixed_cutoffs(prescribers: DataFrame, path: str, policy: TierPolicy) -> list[int | None]:

@@ -1,18 +1,20 @@
 """Call plans and territories are not unique, so they are checked against the laws that they must keep."""
 
+import math
 import random
 from collections import Counter, defaultdict
-from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from rxreach import WAREHOUSE_POLICY, TierPolicy
+from rxreach.operators.bases import choose_bases
 from rxreach.operators.joins import local_table
 from rxreach.operators.segmentation import with_tiers
-from rxreach.operators.staffing import assign_providers
+from rxreach.operators.staffing import assign_providers, reassign_providers
 from rxreach.operators.territories import align_territories
 from rxreach.queries import field_force, sql_parts
-from tests.support import assert_same_rows, read_rows, run_sql, table_of
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, run_sql, table_of
 
 
 def capacity_of(rep):
@@ -86,37 +88,143 @@ def test_rep_workloads_and_weekly_schedules_follow_the_call_plan(spark, datasets
     assert_same_rows(field_force.rep_workload(spark, data_dir), expected)
 
 
-def test_territories_close_near_a_full_load(spark):
-    visits = {"00001": 30, "00002": 12, "00003": 5, "00004": 130, "00005": 21, "00006": 45, "00007": 3, "bad": 9}
-    rows = [("West", zip5, "CA", load) for zip5, load in visits.items()] + [("West", "00008", "OR", 2)]
-    schema = "region string, prscrbr_zip5 string, prscrbr_state_abrvtn string, monthly_visit_target long"
-    zips = align_territories(local_table(spark, rows, schema)).collect()
-    assert {row.zip5: (row.territory_id, row.territory_visits, row.territory_reps) for row in zips} == {
-        **dict.fromkeys(["00001", "00002"], ("West-00001", 42, 1)),
-        **dict.fromkeys(["00003", "00004"], ("West-00003", 135, 3)),
-        "00005": ("West-00005", 21, 1),
-        **dict.fromkeys(["00006", "00007"], ("West-00006", 48, 1)),
-        "00008": ("West-00008", 2, 1),
-        None: (None, None, None),
-    }
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+def test_the_specialty_plan_is_lawful_on_tiers_of_its_own(spark, datasets, dataset):
+    data_dir = datasets[dataset]
+    plan = field_force.publish_specialty_plan(spark, data_dir)
+    ranks = [
+        f"rank() OVER (PARTITION BY specialty ORDER BY {measure}_count DESC NULLS LAST) AS {measure}_rank"
+        for measure in ("trx", "nrx")
+    ]
+    tiers = f"""SELECT row_no, hcp_id, region, specialty, trx_count, {", ".join(ranks)}, volume_tile, priority_tier,
+                       monthly_visit_target FROM {sql_parts.export_tiers(within="specialty")}"""
+    assert_matches_sql(plan.drop("rep_id"), tiers, data_dir)
+    staffed = plan.withColumn("is_assigned", F.isnotnull("rep_id")).collect()
+    assert_lawful(staffed, read_rows(data_dir, "prescribers"), read_rows(data_dir, "field_reps"))
+
+
+def assert_lawfully_repaired(plan, reps):
+    by_id, served = {rep["rep_id"]: rep for rep in reps}, defaultdict(list)
+    for row in plan:
+        served[row.rep_id].append(row)
+
+    def has_room(rep, row, counts):
+        taken = sum(other.monthly_visit_target for other in served[rep["rep_id"]] if counts(other))
+        return taken + row.monthly_visit_target <= capacity_of(rep)
+
+    for rep in reps:
+        assert sum(row.monthly_visit_target for row in served[rep["rep_id"]]) <= capacity_of(rep)
+        assert all(row.region is not None and row.region == rep["region"] for row in served[rep["rep_id"]])
+    for row in {(row.region, row.volume_tile): row for row in served[None] if row.region is not None}.values():
+        local = [rep for rep in reps if rep["region"] == row.region]
+        assert not any(has_room(rep, row, lambda other: other.volume_tile <= row.volume_tile) for rep in local)
+    for row in plan:
+        old = by_id.get(row.old_rep_id)
+        if old and row.region is not None and old["region"] == row.region and row.rep_id != row.old_rep_id:
+            turn = (row.volume_tile, False)
+            assert not has_room(old, row, lambda other: (other.volume_tile, other.rep_id != other.old_rep_id) <= turn)
+
+
+@pytest.mark.parametrize("dataset", ["delivered", "empty"])
+def test_the_repaired_plan_is_lawful(spark, datasets, dataset):
+    data_dir = datasets[dataset]
+    plan = field_force.repair_call_plan(spark, data_dir)
+    tiers = f"SELECT row_no, change_id, hcp_id, region, volume_tile, monthly_visit_target FROM {sql_parts.MERGED_TIERS}"
+    assert_matches_sql(plan.drop("old_rep_id", "rep_id"), tiers, data_dir)
+    earlier = dict(field_force.assign_providers_to_reps(spark, data_dir).select("row_no", "rep_id").collect())
+    rows = plan.collect()
+    assert all(row.old_rep_id == earlier.get(row.row_no) for row in rows)
+    assert_lawfully_repaired(rows, read_rows(data_dir, "field_reps"))
+
+
+def test_a_repair_is_lawful_when_reps_are_overbooked_gone_or_elsewhere(spark):
+    rng, policy = random.Random(13), TierPolicy("ABCD", [3, 5, 0, 2])
+    regions = [*"AAAB", None]
+    prescribers = [{"row_no": n, "region": rng.choice(regions), "trx_count": rng.randrange(9)} for n in range(600)]
+    reps = [{"rep_id": n, "region": rng.choice(regions), "monthly_capacity": rng.randrange(-2, 30)} for n in range(70)]
+    tiered = with_tiers(table_of(spark, "prescribers", prescribers), policy)
+    earlier = tiered.withColumn("old_rep_id", F.expr("if(row_no % 3 = 0, 1, nullif(row_no % 80, 2))"))
+    plan = reassign_providers(earlier, table_of(spark, "field_reps", reps), policy).collect()
+    assert sorted(row.row_no for row in plan) == list(range(600))
+    assert_lawfully_repaired(plan, reps)
+
+
+def plain_greedy_bases(data_dir):
+    _, codes = run_sql(
+        f"""SELECT region, zip5, east_m, north_m, count(*), sum(monthly_visit_target)
+            FROM {sql_parts.warehouse_tiers(sql_parts.CLEANED)} LEFT JOIN zip_centroids ON prscrbr_zip5 = zip5
+            GROUP BY ALL ORDER BY zip5""",
+        data_dir,
+    )
+    picks = []
+    for region in {code[0] for code in codes}:
+        whole, reached = sum(code[5] for code in codes if code[0] == region), 0
+        located = [code for code in codes if code[0] == region and None not in code]
+        near = [{other for other in located if math.dist(code[2:4], other[2:4]) <= 50_000} for code in located]
+        for number in range(1, 21):
+            gains = [sum(code[5] for code in reach) for reach in near]
+            if any(gains):
+                best = gains.index(gain := max(gains))
+                reached += gain
+                providers = sum(code[4] for code in near[best])
+                picks.append((region, number, located[best][1], providers, gain, gain / 40, reached / whole))
+                near = [reach - near[best] for reach in near]
+    return picks
+
+
+@pytest.mark.parametrize("dataset", ["delivered", "awkward", "empty"])
+def test_bases_equal_a_plain_greedy_choice(spark, datasets, dataset):
+    assert_same_rows(field_force.choose_rep_bases(spark, datasets[dataset]), plain_greedy_bases(datasets[dataset]))
+
+
+def providers_at(spark, places):
+    """Providers of one state from ``(ZIP code, visits)``, and a map on which the codes fill a grid of 16 by 16 km."""
+    schema = "row_no long, region string, prscrbr_state_abrvtn string, prscrbr_zip5 string, monthly_visit_target long"
+    centres = [{"zip5": f"{n:05d}", "east_m": n % 16 * 1024, "north_m": n // 16 * 1024} for n in range(256)]
+    rows = [(number, "West", "CA", *place) for number, place in enumerate(places)]
+    return local_table(spark, rows, schema), table_of(spark, "zip_centroids", centres)
+
+
+def test_the_number_of_bases_and_their_reach_are_settings(spark):
+    tiered, centroids = providers_at(spark, [("00000", 4), ("00001", 1), ("00002", 4), ("00004", 2), ("00009", 1)])
+    assert_same_rows(
+        choose_bases(tiered, centroids, sites=2, reach_m=1024),
+        [("West", 1, "00001", 3, 9, 0.225, 0.75), ("West", 2, "00004", 1, 2, 0.05, 11 / 12)],
+    )
+
+
+def test_evenly_spread_codes_form_square_territories(spark):
+    parts = align_territories(*providers_at(spark, [(f"{n:05d}", 10) for n in range(256)] + [("bad", 9)])).collect()
+    squares = defaultdict(set)
+    for part in parts:
+        squares[part.territory_id].add(part.zip5 and (int(part.zip5) % 16 // 2, int(part.zip5) // 32))
+    assert len(squares) == 65 and all(len(cells) == 1 for cells in squares.values())
+    assert {(part.zip_part, part.territory_visits) for part in parts} == {(1, 40), (None, None)}
+
+
+def test_a_code_with_a_third_of_the_providers_is_split_into_single_loads(spark, lookup_size):
+    rng = random.Random(14)
+    places = [("00077" if n % 3 == 0 else f"{rng.randrange(300):05d}", rng.choice([4, 2, 1])) for n in range(1500)]
+    parts = align_territories(*providers_at(spark, places)).collect()
+    assert sum(part.monthly_visits for part in parts) == sum(visits for _, visits in places)
+    assert all(29 <= part.territory_visits <= 51 for part in parts)
+    numbers = sorted(part.zip_part for part in parts if part.zip5 == "00077")
+    assert len(numbers) > 25 and numbers == list(range(1, len(numbers) + 1))
 
 
 @pytest.mark.parametrize("dataset", ["delivered", "awkward", "empty"])
-def test_territories_are_whole_connected_and_balanced(spark, datasets, dataset):
-    zips = field_force.align_territories(spark, datasets[dataset]).collect()
+def test_territories_are_whole_and_each_is_one_reps_load(spark, datasets, dataset):
+    parts = field_force.align_territories(spark, datasets[dataset]).collect()
     tiers = sql_parts.warehouse_tiers(sql_parts.CLEANED)
     _, [totals] = run_sql(f"SELECT count(*), coalesce(sum(monthly_visit_target), 0) FROM {tiers}", datasets[dataset])
-    assert (sum(row.hcp_count for row in zips), sum(row.monthly_visits for row in zips)) == totals
-    assert len({(row.region, row.zip5) for row in zips}) == len(zips)
-
-    placed = sorted((row for row in zips if row.zip5), key=lambda row: (row.region, repr(row.state_code), row.zip5))
-    runs = [list(members) for _, members in groupby(placed, key=lambda row: row.territory_id)]
-    assert len(runs) == len({row.territory_id for row in placed})
-    per_state = Counter((run[0].region, run[0].state_code) for run in runs)
-    for run in runs:
-        (state,) = {(row.region, row.state_code) for row in run}
-        assert run[0].territory_visits == sum(row.monthly_visits for row in run)
-        assert 20 <= run[0].territory_visits / run[0].territory_reps < 60 or per_state[state] == 1
+    assert (sum(part.hcp_count for part in parts), sum(part.monthly_visits for part in parts)) == totals
+
+    loads, states = Counter(), {}
+    for part in (part for part in parts if part.zip5):
+        loads[part.territory_id] += part.monthly_visits
+        assert states.setdefault(part.territory_id, (part.region, part.state_code)) == (part.region, part.state_code)
+    assert all(part.territory_visits == loads.get(part.territory_id) for part in parts)
+    per_state = Counter(states.values())
+    assert all(load < 60 and (load >= 20 or per_state[states[name]] == 1) for name, load in loads.items())
     if dataset == "delivered":
-        near_full = [30 <= run[0].territory_visits / run[0].territory_reps <= 50 for run in runs]
-        assert sum(near_full) >= 0.85 * len(runs)
+        assert sum(30 <= load <= 50 for load in loads.values()) >= 0.9 * len(loads)

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,15 @@ from rxreach.queries import history, reports, sql_parts, targets
 from rxreach.schemas import TARGETS, WORKING_COLUMNS
 from rxreach.sources.tables import read_cleaning_rules, read_table, table_path
 from tests import awkward_data
-from tests.support import CLEANED_LINES_SQL, assert_matches_sql, assert_same_rows, read_rows, run_sql, table_of
+from tests.support import (
+    CLEANED_LINES_SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    read_rows,
+    run_sql,
+    table_of,
+    write_rows,
+)
 
 
 class Stop(Exception):
@@ -110,6 +119,90 @@ def test_a_job_does_not_write_over_its_input(spark, tmp_path):
         targeting.plan_from_files(spark, str(tmp_path), f"{tmp_path}/out")
 
 
+@pytest.mark.parametrize(
+    ("command", "endangered"),
+    [
+        ("load {input} {out}", "extract"),
+        ("clean {input} {out}", "refused_files"),
+        ("validate {input} {out}", "checked/row_status=validated"),
+        ("segment {input} {out}", "targets_csv"),
+        ("field-plan {input} {out}", "prescribers"),
+        ("group-plan {other} {input} {out}", "hcp_targets"),
+        ("dashboard {input} {out}", "kpi_cards"),
+        ("refresh {input} {out}", "hcp_targets"),
+        ("backfill {input} {out}", "yearly_targets"),
+        ("merge {input} {other} {out}", "merged"),
+        ("merge {other} {input} {out}", "changes_without_id"),
+        ("call-plan {input} {other} {out}", "call_plan/row_status=assigned"),
+        ("repair-plan {input} {other} {other} {out}", "call_plan"),
+        ("scenarios {other} {input} {out}", "invalid_plans"),
+        ("bases {input} {other} {out}", "rep_bases"),
+        ("stream upsert {input} {out}", "providers"),
+        ("stream workload {other} {out} --prescribers {input}", "regional_workload"),
+        ("sql {input} TABLE(prescribers) --output {input}", "table"),
+        ("query top_priority {out} --output {input}", "field_reps.parquet"),
+    ],
+)
+def test_every_command_refuses_to_write_over_its_input(spark, tmp_path, capsys, command, endangered):
+    file = tmp_path / "out" / endangered / "part-0.parquet"
+    write_rows(file, "prescribers", [{"row_no": 1}])
+    assert cli.main(command.format(input=file.parent, other=tmp_path / "other", out=tmp_path / "out").split()) == 1
+    assert "lies inside the output" in capsys.readouterr().err
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [file]
+
+
+def test_a_job_sees_which_files_a_dataframe_reads(spark, tmp_path):
+    jobs = {
+        "merged": lambda table: upkeep.merge_changes(table, table_of(spark, "prescriber_changes", []), str(tmp_path)),
+        "checked": lambda table: intake.validate_prescribers(table, str(tmp_path)),
+    }
+    for name, job in jobs.items():
+        write_rows(tmp_path / name / "part-0.parquet", "prescribers", [{"row_no": 1}])
+        table = spark.read.parquet(str(tmp_path / name))
+        with pytest.raises(ValueError, match="lies inside"):
+            job(table.where("row_no > 0"))
+        assert table.count() == 1
+
+
+def test_providers_that_a_merge_inserts_are_tiered_evenly(spark, tmp_path):
+    tied = {"region": "East", "trx_count": 11}
+    inserts = [{"change_id": n, "change_kind": "upsert", "hcp_id": f"new {n}"} | tied for n in range(27)]
+    delivered = table_of(spark, "prescribers", [{"row_no": number} | tied for number in range(3)])
+    merged = upkeep.merge_changes(delivered, table_of(spark, "prescriber_changes", inserts), str(tmp_path)).merged.path
+    write_rows(tmp_path / "reps.parquet", "field_reps", [{"rep_id": 1, "region": "East"}])
+
+    assert cli.main(["segment", merged, str(tmp_path)]) == 0
+    assert cli.main(["call-plan", merged, f"{tmp_path}/reps.parquet", str(tmp_path)]) == 0
+    assert cli.main(["sql", merged, "SELECT * FROM tier_segmentation", "--output", f"{tmp_path}/listed"]) == 0
+    even = {1: 10, 2: 10, 3: 10}
+    assert Counter(int(record["volume_tile"]) for record in csv_records(tmp_path / "targets_csv")) == even
+    for table in ("call_plan", "listed"):
+        assert dict(spark.read.parquet(f"{tmp_path}/{table}").groupBy("volume_tile").count().collect()) == even
+
+
+@pytest.mark.parametrize("row_numbers", [[7] * 6, [1, 2, 2, 3, 4, 5], [1, 2, 3, None, None, None]])
+@pytest.mark.parametrize("by", [[], ["specialty"]])
+def test_rows_that_cannot_be_told_apart_at_a_boundary_stop_the_job(spark, row_numbers, by):
+    table = table_of(spark, "prescribers", [{"row_no": number, "trx_count": 11} for number in row_numbers])
+    with pytest.raises(ValueError, match="does not tell apart"):
+        segment(table, by=by)
+
+
+def test_one_large_csv_is_tiered_within_specialties_and_keeps_its_extras(spark, setting, tmp_path):
+    rows = [f"H{n},Dr. {n},East,{'Cardiology' if n >= 30 else 'Oncology'},{n},1,0{n}" for n in range(60)]
+    (tmp_path / "table.csv").write_text("\n".join([",".join([*WORKING_COLUMNS, "zip.code"]), *rows]))
+    options = ["--by", "specialty", "--keep-extras", "--no-multiline"]
+    with setting("spark.sql.files.maxPartitionBytes", "500"):
+        assert cli.main(["segment", f"{tmp_path}/table.csv", f"{tmp_path}/out", *options]) == 0
+
+    exported = csv_records(tmp_path / "out" / "targets_csv")
+    assert list(exported[0]) == ["row_no", *WORKING_COLUMNS, "zip.code", *TARGETS.names[6:]]
+    expected = [(f"0{last - rank}", str(rank), str((rank + 9) // 10)) for rank in range(1, 31) for last in (60, 30)]
+    assert [(record["zip.code"], record["trx_rank"], record["volume_tile"]) for record in exported] == expected
+    report = spark.read.parquet(f"{tmp_path}/out/report/specialty_summary")
+    assert_same_rows(report.select("specialty", "tier1_count"), [("Cardiology", 10), ("Oncology", 10)])
+
+
 def test_an_empty_delivery_publishes_nothing(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for job in (targeting.plan_from_files, targeting.segment_and_export, dashboards.build_dashboard):

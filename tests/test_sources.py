@@ -9,31 +9,62 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxreach.config import NULL_TOKENS
+from rxreach.operators import joins
 from rxreach.operators.changes import as_corrections, latest_corrections
 from rxreach.schemas import TABLES, WORKING_COLUMNS
 from rxreach.scratch import new_folder, scratch_scope, stage
 from rxreach.sources import change_store
 from rxreach.sources.change_store import ChangeStore
 from rxreach.sources.csv_tables import load_targets, read_prescribers_csv, write_prescribers
-from rxreach.sources.extract_files import ExtractFiles, read_lines
+from rxreach.sources.extract_files import ExtractFiles
 from rxreach.sources.sinks import write_by_status, write_table
 from rxreach.sources.tables import load_prescribers, read_table
+from rxreach.sources.whole_files import join_quoted_lines
 from tests import awkward_data
 from tests.support import assert_same_rows, table_of, write_rows
 
 WORKING_HEADER = ",".join(WORKING_COLUMNS)
 
 
-def test_lines_are_numbered_alike_however_files_are_split(spark, setting, tmp_path, lookup_size):
+def test_lines_are_numbered_alike_however_files_are_split(spark, setting, tmp_path, lookup_size, monkeypatch):
     files = awkward_data.raw_lines(random.Random(3), 60) | {"z 2024/a+b%20.csv": ["x", "y"], "z 2025/plain.csv": ["z"]}
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_bytes("".join(line + "\r\n" for line in lines).encode("utf-8-sig"))
     in_order = [(name, line) for name in sorted(files) for line in files[name]]
+    numbered = [(number, *line) for number, line in enumerate(in_order, 1)]
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 2)
+    expected = ExtractFiles.from_lines(joins.local_table(spark, numbered, TABLES["extract_lines"]))
     for split_size in ("128m", "700"):
         with setting("spark.sql.files.maxPartitionBytes", split_size):
-            numbered = read_lines(spark, str(tmp_path))
-        assert_same_rows(numbered, [(number, *line) for number, line in enumerate(in_order, 1)])
+            loaded = ExtractFiles.from_folder(spark, str(tmp_path))
+        assert_same_rows(loaded.lines.select("line_id", "file_name"), [line[:2] for line in numbered])
+        assert_same_rows(loaded.records(), expected.records())
+    assert_same_rows(loaded.file_report(), expected.file_report())
+
+
+def test_the_unused_columns_of_a_delivery_are_not_written_down(spark, tmp_path):
+    lines = [",".join([*awkward_data.HEADER, "Notes"]), *["1,a,b,NY,Cardiology,11,12,unused text"] * 3]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    accepted = ExtractFiles.open(spark, str(tmp_path)).accepted()
+    scratch = [pd.read_parquet(file.removeprefix("file:")).to_json() for file in accepted.inputFiles()]
+    assert accepted.count() == 3 and "Cardiology" in str(scratch) and "unused text" not in str(scratch)
+
+
+def test_records_span_lines_only_inside_quotes_that_close():
+    text = b'1,"a\r\nb",c\r\n2,5" nail,d\n3,"x""\n\n""y","z\nz"\n4,"open\n5,e'
+    expected = [b'1,"a\r\nb",c', b'2,5" nail,d', b'3,"x""\n\n""y","z\nz"', b'4,"open', b"5,e"]
+    assert list(join_quoted_lines(text.split(b"\n"))) == expected
+
+
+def test_line_breaks_in_names_are_loaded_on_request(spark, tmp_path):
+    records = [",".join(awkward_data.HEADER), '1,"a\r\nb","c\rd",NY,Cardiology,11,', '2,"e\nf",g,NY,Cardiology,*,']
+    (tmp_path / "good.csv").write_bytes("\r\n".join(records).encode("utf-8-sig"))
+    (tmp_path / "narrow.csv").write_text(",".join(awkward_data.HEADER[1:]))
+    files = ExtractFiles.open(spark, str(tmp_path), multiline=True)
+    assert files.accepted().collect() == [(2, "good.csv", "1", "a\r\nb", "c\rd", "NY", "Cardiology", 11.0, None)]
+    assert files.rejected_lines().collect() == [(3, "good.csv", records[2], "bad_number")]
+    assert files.refused_files().collect() == [("narrow.csv", "Prscrbr_NPI")]
 
 
 def test_fields_equal_those_of_the_standard_csv_reader(spark):
@@ -132,6 +163,27 @@ def test_files_with_different_column_orders_are_each_read_by_name(spark, tmp_pat
     )
 
 
+def test_no_file_of_a_mixed_folder_is_passed_over(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{WORKING_HEADER}\nH1,A,East,Oncology,9,1\n")
+    (tmp_path / "b.csv").write_text(",".join(reversed(WORKING_COLUMNS)) + "\n2,8,Neurology,West,B,H2\n")
+    (tmp_path / "c.csv").write_text(f"{WORKING_HEADER.upper()}\nH3,C,East,Oncology,7,3\n")
+    assert_same_rows(load_prescribers(spark, str(tmp_path)).select("hcp_id"), [("H1",), ("H2",), ("H3",)])
+    (tmp_path / "d.csv").write_text(f"{WORKING_HEADER.replace('hcp_id', 'id')}\nH4,D,East,Oncology,6,4\n")
+    with pytest.raises(ValueError, match=r"d\.csv lacks the required columns: hcp_id"):
+        load_prescribers(spark, str(tmp_path))
+
+
+def test_a_fractional_count_stops_the_load(spark, tmp_path):
+    def table(count):
+        return spark.sql(f"SELECT 'H', 'A', 'East', 'Oncology', {count}D, 1").toDF(*WORKING_COLUMNS)
+
+    assert load_prescribers(spark, table(12.0)).first().trx_count == 12
+    (tmp_path / "table.csv").write_text(f"{WORKING_HEADER}\nH1,A,East,Oncology,12.7,1\n")
+    for source in (table(12.7), str(tmp_path / "table.csv")):
+        with pytest.raises(Exception, match=r"trx_count is not a whole number in range: 12\.7"):
+            load_prescribers(spark, source)
+
+
 def test_a_table_without_row_numbers_gets_them_and_its_declared_types(spark):
     table = spark.range(9).selectExpr("'H'", "'A'", "'East'", "'Oncology'", "int(id)", "1").toDF(*WORKING_COLUMNS)
     loaded = load_prescribers(spark, table)

@@ -5,11 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from rxreach import scratch
 from rxreach.queries import streams
 from rxreach.sources.tables import read_cleaning_rules, read_table, table_path
 from rxreach.streaming import corrections, extracts, snapshots
 from rxreach.streaming.runtime import Pace
-from tests.support import assert_matches_sql, read_rows, write_rows
+from tests.support import assert_matches_sql, read_rows, table_of, write_rows
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -86,6 +87,36 @@ def test_a_running_stream_publishes_as_files_arrive(spark, datasets, tmp_path):
         running.query.stop()
 
 
+def test_the_upsert_table_is_plain_parquet_and_a_change_rewrites_one_bucket(spark, tmp_path):
+    def deliver(name, providers, trx):
+        rows = [{"change_id": trx + n, "change_kind": "upsert", "hcp_id": f"H{n}", "trx_count": trx} for n in providers]
+        write_rows(tmp_path / "in" / name, "prescriber_changes", rows)
+        corrections.upsert_providers(spark, f"{tmp_path}/in", f"{tmp_path}/out", buckets=trx // 25).result()
+        return set((tmp_path / "out" / "providers").glob("*/part-*"))
+
+    before, after = deliver("1.parquet", range(40), 100), deliver("2.parquet", [7], 200)
+    assert len(before) == len(after) == 4 and len(after - before) == 1
+    stored = spark.read.parquet(f"{tmp_path}/out/providers").select("hcp_id", "trx_count")
+    assert sorted(stored.collect()) == sorted((f"H{n}", 200 if n == 7 else 100) for n in range(40))
+
+
+def test_a_small_batch_stages_no_table_of_all_providers(spark, tmp_path, monkeypatch):
+    providers = [{"row_no": n, "hcp_id": f"H{n}", "region": "East", "trx_count": n % 50} for n in range(3000)]
+    change = {"change_id": 1, "change_kind": "upsert", "hcp_id": "H0", "region": "West", "trx_count": 900}
+    write_rows(tmp_path / "in" / "1.parquet", "prescriber_changes", [change])
+    staged, measured_write = [], scratch.measured_write
+
+    def recording(*arguments, **totals):
+        staged.append(measured_write(*arguments, **totals))
+        return dict(staged[-1])
+
+    monkeypatch.setattr(scratch, "measured_write", recording)
+    table = table_of(spark, "prescribers", providers)
+    workload = corrections.track_regional_workload(table, f"{tmp_path}/in", f"{tmp_path}/out").result()
+    assert sorted(row[:3] for row in workload.collect()) == [("East", 2999, 999), ("West", 1, 1)]
+    assert max(table["rows"] for table in staged) == 120
+
+
 def test_days_are_utc_days_in_any_session_time_zone(spark, datasets, setting):
     with setting("spark.sql.session.timeZone", "Pacific/Auckland"):
         days = streams.stream_daily_changes(spark, datasets["awkward"])

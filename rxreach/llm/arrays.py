@@ -4,9 +4,9 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from xxhash import xxh3_64_intdigest
 
 # 2**64 divided by the golden ratio: an odd multiplier with well-spread bits.
@@ -52,6 +52,15 @@ def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) ->
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def pack_integers(values: np.ndarray) -> bytes:
+    """Compress 32-bit integers. The high bytes of small ones hardly vary, so they are best kept side by side."""
+    return zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack_integers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<i4")
+
+
 def chain_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ordered pair of unsigned 64-bit values."""
     mixed = first * _GOLDEN
@@ -64,27 +73,3 @@ def chain_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def hash_all(items: list[bytes] | np.ndarray) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
-
-
-class WordFinder:
-    """Finds words in a fixed list. It holds no Python object per word, and so takes far less room than a dict."""
-
-    def __init__(self, known: pa.Array):
-        self._known = known
-        hashes, self._places = np.unique(self._hashes(known), return_index=True)
-        self._index = pd.Index(hashes)
-
-    @staticmethod
-    def _hashes(words: pa.Array) -> np.ndarray:
-        parts = [words.slice(start, 2**16).cast(pa.binary()) for start in range(0, len(words) + 1, 2**16)]
-        return np.concatenate([hash_all(part.to_numpy(zero_copy_only=False)) for part in parts])
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        """Each word's place in the list, or -1. Of two listed words with one hash, the later is not found."""
-        coded = words.dictionary_encode()
-        places = self._index.get_indexer(self._hashes(coded.dictionary))
-        hits = np.flatnonzero(places >= 0)
-        listed = self._places[places[hits]]
-        equal = pc.equal(coded.dictionary.take(hits), self._known.take(listed)).to_numpy(zero_copy_only=False)
-        places[hits] = np.where(equal, listed, -1)
-        return places[coded.indices.to_numpy()]

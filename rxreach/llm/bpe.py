@@ -12,16 +12,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from rxreach.llm.arrays import WordFinder, as_lists, offsets_of, owners, slices
-from rxreach.llm.texts import KEY, KEY_SCHEMA, keyed_texts, words
-from rxreach.llm.workspace import BROADCAST_BYTES, frequent_entries, save
+from rxreach.llm.arrays import as_lists, offsets_of, owners, pack_integers, slices, unpack_integers
+from rxreach.llm.common_words import broadcast_common_words, rank_words
+from rxreach.llm.texts import KEY, KEY_SCHEMA, keyed_unicode, words
+from rxreach.llm.workspace import BROADCAST_BYTES, save
 
 _SPACING_PROBE = "It's a  test,\nisn't\tit? 12 34 "
 
@@ -53,55 +53,41 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             ids = _encode_all(tokenizer, batch["word"].to_pylist())
             yield batch.append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
-    counts = keyed_texts(docs).select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
+    counts = keyed_unicode(docs).select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").count()
     return counts.mapInArrow(encode_words, "word string, count long, ids array<int>")
 
 
-def _ranked_words(
-    batches: Iterator[pa.RecordBatch], common: Broadcast
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Parts of the batches, each with its rows' word counts and its words' ranks among the common ones, or -1."""
-    finder = None
-    for batch in slices(batches, "words", 2**19):
-        finder = finder or WordFinder(common.value["word"].combine_chunks())
-        yield batch, batch["words"].value_lengths().to_numpy(), finder.find(batch["words"].flatten())
-
-
-def _rare_words(split: DataFrame, common: Broadcast) -> DataFrame:
+def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, counts, ranks in _ranked_words(batches, common):
+        for batch, spelled, counts, ranks in rank_words(batches, common):
             rare = np.flatnonzero(ranks < 0)
             rows = owners(counts)[rare]
             positions = (rare - offsets_of(counts)[rows]).astype(np.int32)
             keys = {name: batch[name].take(rows) for name in KEY}
-            yield pa.record_batch({**keys, "position": positions, "word": batch["words"].flatten().take(rare)})
+            yield pa.record_batch({**keys, "position": positions, "word": spelled.take(rare)})
 
-    return split.mapInArrow(pick, f"{KEY_SCHEMA}, position int, word string")
+    return texts.mapInArrow(pick, f"{KEY_SCHEMA}, position int, word string")
 
 
-def _packed_ranks(split: DataFrame, common: Broadcast) -> DataFrame:
+def _packed_ranks(texts: DataFrame, common: Broadcast) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        for batch, counts, ranks in _ranked_words(batches, common):
-            # The high bytes are nearly all zero, so they compress best side by side.
-            rows = np.split((ranks + 1).astype("<u4").view(np.uint8).reshape(-1, 4), offsets_of(counts)[1:-1])
-            packed = pa.array([compressor.compress(row.T.tobytes()) for row in rows])
-            yield batch.select(KEY).append_column("ranks", packed)
+        for batch, _, counts, ranks in rank_words(batches, common):
+            packed = [pack_integers(row) for row in np.split(ranks, offsets_of(counts)[1:-1])]
+            yield batch.select(KEY).append_column("ranks", pa.array(packed))
 
-    return split.mapInArrow(pack, f"{KEY_SCHEMA}, ranks binary")
+    return texts.mapInArrow(pack, f"{KEY_SCHEMA}, ranks binary")
 
 
 def _assembled(packed: DataFrame, common: Broadcast) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in slices(batches, "ranks", 2**19):
-            planes = [np.frombuffer(unpack(row), np.uint8).reshape(4, -1) for row in batch["ranks"].to_pylist()]
-            ranks = np.frombuffer(np.hstack(planes).T.tobytes(), "<u4").astype(np.int64) - 1
+        for batch in slices(batches, "ranks", 2**18):
+            rows = [unpack_integers(row) for row in batch["ranks"].to_pylist()]
+            ranks, (entries, _) = np.concatenate(rows), common.value
             rare = ranks < 0
-            known = common.value["ids"].take(ranks[~rare]).combine_chunks()
+            known = entries["ids"].take(ranks[~rare]).combine_chunks()
             pooled = pa.concat_arrays([known, batch["rare_ids"].flatten().cast(known.type)])
             in_order = pooled.take(np.where(rare, len(known) + np.cumsum(rare), np.cumsum(~rare)) - 1)
-            ends = offsets_of(in_order.value_lengths().to_numpy())[offsets_of([row.shape[1] for row in planes])]
+            ends = offsets_of(in_order.value_lengths().to_numpy())[offsets_of([len(row) for row in rows])]
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(in_order.flatten(), np.diff(ends))})
 
     return packed.mapInArrow(assemble, "doc_id long, ids array<int>")
@@ -114,15 +100,14 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAS
     empty and blank texts have no ids. ``broadcast_bytes`` bounds the common words and changes no result.
     """
     table = save(word_table(docs, tokenizer_path))
-    entries = frequent_entries(table.frame, F.octet_length("word") + 4 * F.size("ids") + 8, broadcast_bytes)
-    common = docs.sparkSession.sparkContext.broadcast(entries)
+    common = broadcast_common_words(table.frame, 4 + 4 * F.size("ids"), broadcast_bytes)
+    texts = keyed_unicode(docs)
+    rare = save(_rare_words(texts, common).join(table.frame, "word").select(*KEY, "position", "ids"))
+    table.drop()
 
-    split = keyed_texts(docs).select(*KEY, words(F.col("text")).alias("words"))
-    joined = _rare_words(split, common).join(table.frame, "word").select(*KEY, "position", "ids")
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = save(joined.repartition(*KEY).groupBy(*KEY).agg(by_position.alias("rare_ids")))
-    table.drop()
-    return _assembled(_packed_ranks(split, common).join(rare.frame, KEY, "left"), common)
+    per_text = rare.frame.repartition(*KEY).groupBy(*KEY).agg(by_position.alias("rare_ids"))
+    return _assembled(_packed_ranks(texts, common).join(per_text, KEY, "left"), common)
 
 
 def piece_table(tokenizer_path: str) -> pa.Array:

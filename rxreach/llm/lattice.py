@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from rxreach.llm.arrays import WordFinder, as_lists, offsets_of, owners, slices
-from rxreach.llm.texts import keyed_texts, words
-from rxreach.llm.workspace import BROADCAST_BYTES, frequent_entries, save
+from rxreach.llm.arrays import as_lists, offsets_of, owners, slices
+from rxreach.llm.common_words import broadcast_common_words, rank_words, split_words
+from rxreach.llm.texts import keyed_unicode
+from rxreach.llm.workspace import BROADCAST_BYTES, save
 
 _SUMS = ["known", "log_count", "log_marginal"]
 
@@ -89,35 +90,31 @@ def _word_table(texts: DataFrame, pieces: Mapping[bytes, float]) -> DataFrame:
             yield batch.append_column("log_marginal", pa.array(logs / math.log(10)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "words"):
-            coded = pc.ascii_lower(batch["words"].flatten()).dictionary_encode()
+        for batch in slices(batches, "text", 2**22):
+            words, sizes = split_words(pc.ascii_lower(batch["text"]))
+            coded = words.dictionary_encode()
             codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-            trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), batch["words"].value_lengths())
+            trains = np.repeat(batch["trains"].to_numpy(zero_copy_only=False), sizes)
             counts = np.bincount(codes, minlength=distinct), np.bincount(codes[trains], minlength=distinct)
             yield pa.record_batch([coded.dictionary, *counts], ["word", "count", "trained"])
 
-    partial = texts.select("trains", "words").mapInArrow(count, "word string, count long, trained long")
+    partial = texts.select("trains", "text").mapInArrow(count, "word string, count long, trained long")
     counts = partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
     return counts.mapInArrow(score, "word string, count long, trained long, log_marginal double")
 
 
 def _sum_over_words(texts: DataFrame, table: DataFrame, broadcast_bytes: int) -> DataFrame:
     """``doc_id, trains, n_words`` and the sums of the table's ``_SUMS`` over each row's words."""
-    entries = frequent_entries(table, F.octet_length("word") + 4 + 8 * len(_SUMS), broadcast_bytes)
-    common = texts.sparkSession.sparkContext.broadcast(entries)
+    common = broadcast_common_words(table, F.lit(8 * len(_SUMS)), broadcast_bytes)
 
     def sum_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = None
-        for batch in slices(batches, "words", 2**19):
-            finder = finder or WordFinder(common.value["word"].combine_chunks())
-            spelled, counts = pc.ascii_lower(batch["words"].flatten()), batch["words"].value_lengths()
-            ranks, rows = finder.find(spelled), owners(counts.to_numpy())
-            found = ranks >= 0
-            result = {"doc_id": batch["doc_id"], "trains": batch["trains"], "n_words": counts.cast(pa.int64())}
+        for batch, spelled, counts, ranks in rank_words(batches, common, lower=True):
+            rows, found, (entries, _) = owners(counts), ranks >= 0, common.value
+            result = {"doc_id": batch["doc_id"], "trains": batch["trains"], "n_words": counts.astype(np.int64)}
             result["rare"] = as_lists(spelled.filter(~found), np.bincount(rows[~found], minlength=len(batch)))
             ranks, rows = ranks[found], rows[found]
             for name in _SUMS:
-                result[name] = np.bincount(rows, common.value[name].to_numpy()[ranks], len(batch)).astype(float)
+                result[name] = np.bincount(rows, entries[name].to_numpy()[ranks], len(batch)).astype(float)
             yield pa.record_batch(result)
 
     schema = f"doc_id long, trains boolean, n_words long, rare array<string>, {' double, '.join(_SUMS)} double"
@@ -141,10 +138,9 @@ def score_texts(
     Null and empty texts are the end alone, repeated rows count each time, and without training rows ``base_score``
     is 0. ``broadcast_bytes`` bounds the common words that need no join, and changes no result.
     """
-    marked = keyed_texts(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
-    texts = marked.select("doc_id", "trains", words(F.col("text")).alias("words"))
+    texts = keyed_unicode(docs, F.coalesce(trains, F.lit(False)).alias("trains")).drop("variant")
     table = save(_word_table(texts, pieces), words=F.sum("trained"), distinct=F.count_if(F.col("trained") > 0))
-    ends = marked.where("trains").count()
+    ends = texts.where("trains").count()
     tokens, distinct = table.totals["words"] + ends, table.totals["distinct"] + (ends > 0)
     end_chance = (ends + 0.5) / (tokens + 1)
 

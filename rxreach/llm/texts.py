@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxreach.llm.workspace import limit_batches
+
 # A text is addressed by its id and a hash of itself, so that rows which share an id keep their own results.
 KEY = ["doc_id", "variant"]
 KEY_SCHEMA = "doc_id long, variant int"
@@ -18,9 +20,15 @@ def _key_columns() -> list[Column]:
 
 def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id, variant, text`` and ``others`` of the rows that have an id. No text is null."""
+    limit_batches(docs.sparkSession)
     return docs.where("doc_id IS NOT NULL").select(*_key_columns(), whole_text().alias("text"), *others)
 
 
+def keyed_unicode(docs: DataFrame, *others: Column | str) -> DataFrame:
+    """``keyed_texts`` with U+FFFD in place of bytes that are not UTF-8, which Spark lets a string hold."""
+    return keyed_texts(docs, *others).withColumn("text", F.make_valid_utf8("text"))
+
+
 def keyed_bytes(docs: DataFrame, *others: Column | str) -> DataFrame:
     """``keyed_texts`` with the text as UTF-8 bytes."""
     return keyed_texts(docs, *others).withColumn("text", F.col("text").cast("binary"))

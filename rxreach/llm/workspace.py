@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.operators.joins import join_measured
@@ -12,20 +12,31 @@ from rxreach.scratch import Staged, stage
 from rxreach.session import changed_settings
 
 BROADCAST_BYTES = 32 * 2**20
+BATCH_BYTES = 4 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _WRITE_SETTINGS = {
     # Once a table is written, nothing can need the shuffle files that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in small batches, unless the session has chosen a size.
+
+    The setting stays, because results are computed after an operator has returned. It changes no result.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def save(frame: DataFrame, **totals: Column) -> Staged:
     """Compute ``frame`` into a compact scratch table, splitting the hot keys of its joins on the way."""
+    limit_batches(frame.sparkSession)
     with changed_settings(frame.sparkSession, _WRITE_SETTINGS):
         return stage(frame, **totals)
 

@@ -1,9 +1,14 @@
 """The few file operations that jobs need, on any file system that the cluster can reach."""
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+FILES_OPENED_AT_ONCE = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -62,6 +67,32 @@ def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
     return f"{absolute_uri(spark, path)}/".startswith(f"{absolute_uri(spark, folder)}/")
 
 
+def files_by_first_line(spark: SparkSession, uris: Iterable[str]) -> dict[str, list[str]]:
+    """The text files, spelled as by ``absolute_uri``, under their first line. Empty files are left out.
+
+    Like listing them, this takes a request per file. A Spark scan cannot stop after each file's first line.
+    """
+    uri_of, path_of = getattr(spark._jvm, "java.net.URI"), getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    split_of = getattr(spark._jvm, "org.apache.hadoop.mapred.FileSplit")
+    reader_of = getattr(spark._jvm, "org.apache.hadoop.mapred.LineRecordReader")
+    settings = getattr(spark._jvm, "org.apache.hadoop.mapred.JobConf")(spark._jsc.hadoopConfiguration())
+
+    def first_line(uri: str) -> tuple[str | None, str]:
+        location = path_of(path_of(uri_of(uri)).toString())
+        reader = reader_of(settings, split_of(location, 0, 2**62, settings))
+        try:
+            line = reader.createValue()
+            return line.toString() if reader.next(reader.createKey(), line) else None, location.toUri().toString()
+        finally:
+            reader.close()
+
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(FILES_OPENED_AT_ONCE) as pool:
+        for line, file in pool.map(first_line, sorted(uris)):
+            groups[line].append(file)
+    return {line: files for line, files in groups.items() if line is not None}
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It appears whole or not at all, so it can record a finished step."""
     filesystem, location = _resolve(spark, path)

@@ -6,7 +6,6 @@ at line breaks inside names, and bind a declared schema by position instead of b
 
 import logging
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from rxreach.config import NULL_TOKENS
-from rxreach.filesystem import as_pattern, is_file, require_files
+from rxreach.filesystem import as_pattern, files_by_first_line, require_files
 from rxreach.functions.sql_text import quoted
 from rxreach.operators.joins import stack_tables
 from rxreach.schemas import (
@@ -31,7 +30,6 @@ from rxreach.schemas import (
 from rxreach.scratch import measured_write
 from rxreach.sources.file_order import ORIGIN, with_file_order, with_origin
 from rxreach.sources.sinks import require_replaceable
-from rxreach.sources.whole_files import first_lines
 
 log = logging.getLogger(__name__)
 
@@ -70,16 +68,8 @@ def _scan(spark: SparkSession, paths: list[str], required: Sequence[str], multil
 
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
     """The files at ``path`` in groups that share their first line; usually that is the whole folder."""
-    if is_file(spark, path):
-        return [[path]]
-    headers = first_lines(spark, path).frame
-    if len(headers.select("line_text").distinct().take(2)) < 2:
-        return [[path]]
-    # One row per file, as many as in the file listing that Spark holds anyway.
-    groups = defaultdict(list)
-    for file, header in sorted(headers.collect()):
-        groups[header].append(as_pattern(unquote(file)))
-    return list(groups.values())
+    groups = files_by_first_line(spark, spark.read.text(path).inputFiles()).values()
+    return [[as_pattern(unquote(file)) for file in files] for files in groups] if len(groups) > 1 else [[path]]
 
 
 def _typed(field: StructField, null_tokens: Sequence[str]) -> Column:

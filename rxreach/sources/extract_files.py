@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.config import NULL_TOKENS
-from rxreach.filesystem import absolute_uri, is_file, require_files
-from rxreach.operators.joins import join_measured, rows_with_keys
+from rxreach.filesystem import absolute_uri, files_by_first_line, is_file, require_files
+from rxreach.operators.joins import join_measured, local_table, rows_with_keys
 from rxreach.schemas import DOUBLE, EXTRACT_HEADERS, SOURCE_COLUMNS, TABLES, require_columns
 from rxreach.scratch import Staged, stage
 from rxreach.sources.file_order import ORIGIN, with_file_order, with_origin
-from rxreach.sources.whole_files import FIELD, QUOTED_TEXT, RECORD, first_lines, multiline_records
+from rxreach.sources.multiline import FIELD, QUOTED_TEXT, RECORD, multiline_records
 
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
@@ -36,6 +36,13 @@ def _file_name(spark: SparkSession, folder: str) -> Column:
     return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
 
 
+def _header_lines(scan: DataFrame) -> DataFrame:
+    """``_file, line_text`` with the first line of each file of a scan."""
+    by_header = files_by_first_line(scan.sparkSession, scan.inputFiles())
+    groups = local_table(scan.sparkSession, by_header.items(), "header string, files array<string>")
+    return groups.selectExpr("explode(files) AS _file", "header AS line_text")
+
+
 def _fields(line: Column) -> Column:
     """A line's fields with their quotes still on; null if a quote is left open."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
@@ -84,12 +91,13 @@ def _with_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _parsed(lines: DataFrame, layouts: Staged, file: str, keep: list[str], extras: Sequence[str]) -> DataFrame:
     """Each line's ``keep`` columns, source columns and outcome. Only a rejected line keeps its text."""
-    matched = join_measured(lines, layouts.frame, [file], layouts.size_in_bytes, "inner")
+    matched = join_measured(lines, layouts.frame, [file], layouts.size_in_bytes)
+    unknown = F.raise_error(F.concat(F.lit("this file arrived while the delivery was being read: "), file))
     return _with_values(matched, [*SOURCE_COLUMNS, *map(str.lower, extras)]).select(
         *keep,
         *map(str.lower, extras),
         "file_name",
-        "missing_columns",
+        F.coalesce("missing_columns", unknown).alias("missing_columns"),
         *[F.col(header.lower()).try_cast(data_type) for header, data_type in EXTRACT_HEADERS.items()],
         F.expr("line_text <> '' AS is_data"),
         F.expr("if(reason IS NOT NULL AND missing_columns = '', line_text, NULL) AS line_text"),
@@ -128,14 +136,13 @@ class ExtractFiles:
         With ``multiline``, a line break inside quotes belongs to the value, and each file is read by a single task.
         """
         require_files(spark, folder)
-        headers = first_lines(spark, folder, recursive=True).frame
-        layouts = stage(_layouts(headers.withColumn("file_name", _file_name(spark, folder)), extras))
+        scan = spark.read.text(folder, recursiveFileLookup=True)
+        layouts = stage(_layouts(_header_lines(scan).withColumn("file_name", _file_name(spark, folder)), extras))
         if multiline:
             origin = {"_split": F.lit(0), "_place": F.monotonically_increasing_id()}
             lines = multiline_records(spark, folder).withColumns(origin)
         else:
-            lines = with_origin(spark.read.text(folder, recursiveFileLookup=True))
-            lines = lines.withColumnRenamed("value", "line_text")
+            lines = with_origin(scan).withColumnRenamed("value", "line_text")
         parsed = _parsed(lines, layouts.read_by(lines.sparkSession), "_file", ORIGIN, extras)
         numbered = with_file_order(spark, parsed, "line_id")
         return cls(layouts.frame, numbered.withColumn("is_data", F.expr("is_data AND NOT _opens_file")), extras)

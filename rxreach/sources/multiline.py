@@ -1,16 +1,18 @@
-"""Reading text files from the top, one task per file: just the first line, or records that span lines."""
+"""CSV records whose quoted fields hold line breaks.
+
+Whether a line starts a record depends on all lines before it, so each file is streamed through a task of its own.
+"""
 
 import re
 import sys
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from rxreach.scratch import Staged, stage
 from rxreach.session import forked_session
 
 # Tasks carry this module's code with them, so the library need not be installed on the executors.
@@ -26,31 +28,8 @@ MAX_RECORD_BYTES = 16 * 2**20
 
 _TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
-Lines = Iterator[bytes]
-
-
-def _scan_files(spark: SparkSession, path: str, read: Callable[[Lines], Lines], **options: str | bool) -> DataFrame:
-    """``_file, line_text`` with what ``read`` makes of each file's lines. The session must give a file a task."""
-
-    def per_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for first in islice(batches, 1):
-            texts = read(line for batch in chain([first], batches) for line in batch["line"].to_pylist())
-            while some := list(islice(texts, 4096)):
-                yield pa.record_batch({"_file": pa.repeat(first["_file"][0], len(some)), "line_text": some})
-
-    lines = spark.read.text(path, **options).selectExpr("_metadata.file_path AS _file", "binary(value) AS line")
-    texts = lines.mapInArrow(per_file, "_file string, line_text binary")
-    return texts.selectExpr("_file", "string(line_text) AS line_text")
 
-
-def first_lines(spark: SparkSession, path: str, recursive: bool = False) -> Staged:
-    """``_file, line_text`` with the first line of every file that has one. The rest of a file is left unread."""
-    scanning = forked_session(spark, _TASK_PER_FILE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
-    firsts = _scan_files(scanning, path, lambda lines: islice(lines, 1), recursiveFileLookup=recursive)
-    return stage(firsts).read_by(spark)
-
-
-def join_quoted_lines(lines: Iterable[bytes]) -> Lines:
+def join_quoted_lines(lines: Iterable[bytes]) -> Iterator[bytes]:
     """The CSV records in lines that were cut at line feeds. A line break inside quotes stays as it was written.
 
     A line whose quote is never closed is a record of its own, and the lines after it are read afresh.
@@ -71,7 +50,16 @@ def join_quoted_lines(lines: Iterable[bytes]) -> Lines:
         yield b"\n".join(parts).removesuffix(b"\r")
 
 
+def _records_of_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in islice(batches, 1):
+        records = join_quoted_lines(line for batch in chain([first], batches) for line in batch["line"].to_pylist())
+        while some := list(islice(records, 4096)):
+            yield pa.record_batch({"_file": pa.repeat(first["_file"][0], len(some)), "record": some})
+
+
 def multiline_records(spark: SparkSession, path: str) -> DataFrame:
     """``_file, line_text`` with each file's records in order. The result belongs to a session of its own."""
-    scanning = forked_session(spark, _TASK_PER_FILE)
-    return _scan_files(scanning, path, join_quoted_lines, recursiveFileLookup=True, lineSep="\n")
+    scan = forked_session(spark, _TASK_PER_FILE).read.text(path, recursiveFileLookup=True, lineSep="\n")
+    lines = scan.selectExpr("_metadata.file_path AS _file", "binary(value) AS line")
+    records = lines.mapInArrow(_records_of_file, "_file string, record binary")
+    return records.selectExpr("_file", "string(record) AS line_text")

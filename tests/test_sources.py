@@ -1,6 +1,7 @@
 """Real files in and out. Names and corrupted lines are made up for the tests."""
 
 import csv
+import gzip
 import random
 from pathlib import Path
 
@@ -17,9 +18,9 @@ from rxreach.sources import change_store
 from rxreach.sources.change_store import ChangeStore
 from rxreach.sources.csv_tables import load_targets, read_prescribers_csv, write_prescribers
 from rxreach.sources.extract_files import ExtractFiles
+from rxreach.sources.multiline import join_quoted_lines
 from rxreach.sources.sinks import write_by_status, write_table
 from rxreach.sources.tables import load_prescribers, read_table
-from rxreach.sources.whole_files import join_quoted_lines
 from tests import awkward_data
 from tests.support import assert_same_rows, table_of, write_rows
 
@@ -45,7 +46,7 @@ def test_lines_are_numbered_alike_however_files_are_split(spark, setting, tmp_pa
 
 def test_the_unused_columns_of_a_delivery_are_not_written_down(spark, tmp_path):
     lines = [",".join([*awkward_data.HEADER, "Notes"]), *["1,a,b,NY,Cardiology,11,12,unused text"] * 3]
-    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    (tmp_path / "wide.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     accepted = ExtractFiles.open(spark, str(tmp_path)).accepted()
     scratch = [pd.read_parquet(file.removeprefix("file:")).to_json() for file in accepted.inputFiles()]
     assert accepted.count() == 3 and "Cardiology" in str(scratch) and "unused text" not in str(scratch)

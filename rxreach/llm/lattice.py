@@ -6,7 +6,9 @@ probability is the product over its words, and each distinct word's lattice is s
 """
 
 import math
+from collections import deque
 from collections.abc import Iterator, Mapping
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -21,6 +23,10 @@ from rxreach.llm.common_words import broadcast_common_words, rank_words, split_w
 from rxreach.llm.texts import keyed_unicode
 from rxreach.llm.workspace import BROADCAST_BYTES, save
 
+# Longer words are not worth keeping a batch waiting for. They are summed one at a time, a chunk of bytes at a time.
+SHORT_WORD_BYTES = 256
+CHUNK_BYTES = 2**14
+
 _SUMS = ["known", "log_count", "log_marginal"]
 
 
@@ -43,12 +49,15 @@ def read_piece_scores(model_path: str) -> dict[bytes, float]:
     return {piece: float(score - total) for piece, score in pieces.items()}
 
 
-def piece_trie(pieces: Mapping[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, ``256 * (parent + 1) + byte`` and the score of the piece that ends there. The root is node -1."""
+def piece_trie(pieces: Mapping[bytes, float]) -> tuple[pd.Index, np.ndarray, int]:
+    """Per node, ``256 * (parent + 1) + byte`` and the score of the piece that ends there; then the trie's depth.
+
+    The root is node -1.
+    """
     prefixes = sorted({piece[:end] for piece in pieces for end in range(1, len(piece) + 1)})
     nodes = {b"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
     edges = [256 * (nodes[prefix[:-1]] + 1) + prefix[-1] for prefix in prefixes]
-    return np.array(edges), np.array([pieces.get(prefix, -np.inf) for prefix in prefixes])
+    return pd.Index(edges), np.array([pieces.get(prefix, -np.inf) for prefix in prefixes]), max(map(len, pieces))
 
 
 def _edge_scores(data: np.ndarray, edges: pd.Index, scores: np.ndarray) -> np.ndarray:
@@ -63,8 +72,8 @@ def _edge_scores(data: np.ndarray, edges: pd.Index, scores: np.ndarray) -> np.nd
     return np.array(by_length)
 
 
-def log_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray) -> np.ndarray:
-    """Each word's log probability over all its segmentations. The words advance together, a byte at a time."""
+def _short_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray) -> np.ndarray:
+    """The forward recursions of many words, which advance together a byte at a time."""
     lengths = np.array([len(word) + 1 for word in spelled])
     starts = offsets_of(lengths)[:-1]
     ending = _edge_scores(np.frombuffer(b" " + b" ".join(spelled), np.uint8), edges, scores)
@@ -79,14 +88,33 @@ def log_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray) ->
     return forward[origins + lengths]
 
 
+def _long_marginal(word: bytes, edges: pd.Index, scores: np.ndarray, depth: int) -> float:
+    data, recent = np.frombuffer(b" " + word, np.uint8), deque([0.0], depth)
+    for start in range(0, len(data), CHUNK_BYTES):
+        lead = min(start, depth - 1)
+        for ending in _edge_scores(data[start - lead : start + CHUNK_BYTES], edges, scores)[:, lead:].T.tolist():
+            ways = [before + piece for before, piece in zip(recent, ending) if piece > -math.inf]
+            best = max(ways)
+            recent.appendleft(best + math.log(sum([math.exp(way - best) for way in ways])))
+    return recent[0]
+
+
+def log_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray, depth: int) -> np.ndarray:
+    """Each word's log probability over all its segmentations into the pieces of a ``piece_trie``."""
+    logs, is_short = np.empty(len(spelled)), np.array([len(word) <= SHORT_WORD_BYTES for word in spelled])
+    if is_short.any():
+        logs[is_short] = _short_marginals(list(compress(spelled, is_short)), edges, scores)
+    logs[~is_short] = [_long_marginal(word, edges, scores, depth) for word in compress(spelled, ~is_short)]
+    return logs
+
+
 def _word_table(texts: DataFrame, pieces: Mapping[bytes, float]) -> DataFrame:
     """``word, count, trained, log_marginal`` for every distinct word, in lower case."""
     trie = texts.sparkSession.sparkContext.broadcast(piece_trie(pieces))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edges, scores = pd.Index(trie.value[0]), trie.value[1]
         for batch in slices(batches, "word", 2**17):
-            logs = log_marginals(batch["word"].cast(pa.binary()).to_pylist(), edges, scores)
+            logs = log_marginals(batch["word"].cast(pa.binary()).to_pylist(), *trie.value)
             yield batch.append_column("log_marginal", pa.array(logs / math.log(10)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

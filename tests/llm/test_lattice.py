@@ -4,11 +4,10 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rxreach.llm import queries
+from rxreach.llm import lattice, queries
 from rxreach.llm.lattice import log_marginals, piece_trie, read_piece_scores, score_texts
 from tests.llm.corpus import documents, named, odd_rows
 from tests.support import assert_same_rows
@@ -48,9 +47,17 @@ def brute_force(rows, pieces, trains):
 
 def test_a_word_has_the_probability_of_all_its_segmentations():
     chances = {b" ": 0.1, b"a": 0.2, b"b": 0.3, b" a": 0.15, b"ab": 0.05, b" ab": 0.2}
-    edges, scores = piece_trie({piece: math.log(chance) for piece, chance in chances.items()})
+    trie = piece_trie({piece: math.log(chance) for piece, chance in chances.items()})
     expected = [0.1 * 0.2 * 0.3 + 0.15 * 0.3 + 0.1 * 0.05 + 0.2, 0.1 * 0.3, 0.1 * 0.2 + 0.15]
-    assert np.exp(log_marginals([b"ab", b"b", b"a"], pd.Index(edges), scores)) == pytest.approx(expected)
+    assert np.exp(log_marginals([b"ab", b"b", b"a"], *trie)) == pytest.approx(expected)
+
+
+def test_a_long_word_is_summed_in_chunks_to_the_same_result(pieces, monkeypatch):
+    words, trie = [("internationalisierungé" * 10).encode(), b"a"], piece_trie(pieces)
+    together = log_marginals(words, *trie)
+    monkeypatch.setattr(lattice, "SHORT_WORD_BYTES", 0)
+    monkeypatch.setattr(lattice, "CHUNK_BYTES", 7)
+    assert log_marginals(words, *trie) == pytest.approx(together, rel=1e-12)
 
 
 def test_the_pieces_form_a_distribution_that_follows_their_ranks(pieces):

@@ -274,18 +274,19 @@ def with_runs_by_group(
 
     The keys of many groups are broadcast. That side has one row per group, and so at most ``MAX_GROUPS``.
     """
-    cuts = max((len(selection.boundaries) for selection in selections.values()), default=0)
+    last_keys = {group: selection.boundaries for group, selection in selections.items()}
+    cuts = max(map(len, last_keys.values()), default=0)
     if len(selections) * max(cuts, 1) <= MAX_CONDITIONS:
         runs = [
-            f"WHEN {_in_group(by, group)} THEN {first_true(at_or_before(order, key) for key in selection.keys)}"
-            for group, selection in selections.items()
+            f"WHEN {_in_group(by, group)} THEN {first_true(at_or_before(order, key) for key in keys)}"
+            for group, keys in last_keys.items()
         ]
         return frame.withColumn(name, F.expr(f"CASE {' '.join(runs)} END" if runs else "bigint(NULL)"))
 
     *groups, key = frame.selectExpr(*map(quoted, by), key_struct(order)).schema
     lookup = local_table(
         frame.sparkSession,
-        [(*group, selection.keys) for group, selection in selections.items()],
+        [(*group, keys) for group, keys in last_keys.items()],
         StructType(groups).add("_last_keys", ArrayType(key.dataType)),
     )
     searched = with_keys_before(join_on(frame, F.broadcast(lookup), by), order, F.col("_last_keys"), cuts, name)

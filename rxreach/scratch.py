@@ -38,7 +38,8 @@ def _scratch_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """``new_folder``, for a caller that wants to remove the folder sooner."""
     folder = OwnFolder(spark, f"{_scratch_root(spark).rstrip('/')}/rxreach-{purpose}-{uuid.uuid4().hex}")
     scope = _open_scope.get()
     if scope is None:
@@ -50,7 +51,7 @@ def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An empty scratch folder. It lasts until the enclosing ``scratch_scope`` ends, or else the application."""
-    return _own_folder(spark, purpose).path
+    return own_folder(spark, purpose).path
 
 
 @contextmanager
@@ -135,7 +136,7 @@ class Staged:
 def stage(frame: DataFrame, **totals: Column) -> Staged:
     """Compute ``frame`` once into a scratch table, measuring it and any ``totals`` in the same pass."""
     spark, schema = frame.sparkSession, frame.schema
-    folder = _own_folder(spark, "stage")
+    folder = own_folder(spark, "stage")
     seen = measured_write(
         frame,
         lambda rows: rows.write.mode("append").parquet(folder.path),

@@ -11,7 +11,7 @@ from rxreach.llm.exact_dedup import drop_copies
 from rxreach.llm.jaccard_join import drop_near_copies
 from rxreach.llm.language_id import drop_unidentified, train_language_model
 from rxreach.llm.queries import encoded_and_decoded, read_documents, standard_mix
-from rxreach.scratch import new_folder, scratch_scope
+from rxreach.scratch import own_folder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,12 +52,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``<sf_dir>/documents.parquet``. Each result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to ``<sf_dir>/documents.parquet``.
+
+    Each result is written as Parquet and read again, and is kept only until the next one is complete.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
     for name, apply in STAGES:
-        folder = new_folder(spark, name)
+        folder = own_folder(spark, name)
         with scratch_scope():
             result = apply(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+            result.write.mode("append").parquet(folder.path)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs

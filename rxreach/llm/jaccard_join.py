@@ -30,7 +30,8 @@ def _labelled(texts: DataFrame, forest: Forest) -> DataFrame:
         for batch in slices(batches, "text"):
             labels, shingles = zip(*map(forest.labels, batch["text"].to_pylist()), strict=True)
             lists = as_lists(np.concatenate(labels), [len(own) for own in labels])
-            yield batch.drop_columns("text").append_column("labels", lists).append_column("shingles", pa.array(shingles))
+            labelled = batch.drop_columns("text").append_column("labels", lists)
+            yield labelled.append_column("shingles", pa.array(shingles))
 
     weight = F.expr(f"1 + length(text) div {BYTES_PER_WEIGHT}")
     measured = texts.withColumns({"digest": F.unhex(F.sha2("text", 256)), "weight": weight})
@@ -93,7 +94,7 @@ def _search_tile(left: pa.StructArray, right: pa.StructArray | None, forest: For
 
 
 def _search(members: DataFrame, nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """``node, links, joined_to`` per tile. Members that ``asks`` meet their whole branch, and all meet their block."""
+    """``node, links, joined_to`` per tile. Members that ask meet their whole branch, and all meet their block."""
 
     def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -145,7 +145,9 @@ def _draw_sample(labelled: DataFrame, rows_by_language: dict[str, int], limit: i
     return save(drawn.selectExpr("label", "draw", "draw < aside AS calibrates", "text"), aside=F.count_if("calibrates"))
 
 
-def _run_epoch(examples: DataFrame, shards: int, state: np.ndarray, idf: np.ndarray, settings: LanguageSettings) -> None:
+def _run_epoch(
+    examples: DataFrame, shards: int, state: np.ndarray, idf: np.ndarray, settings: LanguageSettings
+) -> None:
     """Move ``state``, the sums of gradients and of their squares, by the mean of what the shards learn from it."""
     shared = examples.sparkSession.sparkContext.broadcast((state, idf))
 

@@ -52,7 +52,10 @@ class Forest:
     @cached_property
     def _least_agreement(self) -> int:
         total, hit = self.trees * DEPTH, min(self.threshold, 1 - 1e-12)
-        logs = [math.log(math.comb(total, n)) + n * math.log(hit) + (total - n) * math.log1p(-hit) for n in range(total)]
+        logs = [
+            math.log(math.comb(total, hits)) + hits * math.log(hit) + (total - hits) * math.log1p(-hit)
+            for hits in range(total)
+        ]
         return int(np.searchsorted(np.cumsum(np.exp(logs)), SCREEN_RISK))
 
     def words(self, text: bytes) -> list[bytes]:

@@ -68,7 +68,8 @@ def _nearest(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int, reach: int |
         bound = np.partition(np.where(allowed, squares + error, np.inf), last, axis=1)[:, [last]]
         query, row = np.nonzero(allowed & ~(squares - error > bound))
         parts = [slice(start, start + 4096) for start in range(0, len(row) + 1, 4096)]
-        scores = np.concatenate([np.sqrt(((asked[query[part]] - stored[row[part]]) ** 2).sum(axis=1)) for part in parts])
+        differences = (asked[query[part]] - stored[row[part]] for part in parts)
+        scores = np.sqrt(np.concatenate([(some**2).sum(axis=1) for some in differences]))
 
     order = np.lexsort((ids[row], scores, query))
     best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
@@ -80,7 +81,7 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` best rows per query. Ranking before merging lets every task cut its own lists short."""
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     short = found.withColumn("rank", F.dense_rank().over(nearest_first)).where(F.col("rank") <= k)
-    merged = short.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"), F.expr("min_by(point, score) point"))
+    merged = short.groupBy("query_id", "vec_id").agg(F.expr("min(score) score"), F.expr("min_by(point, score) point"))
     return merged.withColumn("rank", F.row_number().over(nearest_first))
 
 

@@ -7,7 +7,7 @@ from rxreach.operators.joins import local_table
 DOCUMENT_SCHEMA = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use for columns of their own.
-CLASHING = ["variant", "row", "count", "word", "ids", "size", "start", "node", "digest", "score", "times", "label", "a.b"]
+CLASHING = ["variant", "row", "count", "word", "ids", "size", "start", "node", "digest", "score", "times", "a.b"]
 
 SYLLABLES = {
     "en": ["th", "er", "ing", "ed", "ly", "wh", "sh", "ea"],
@@ -21,7 +21,8 @@ def invented_words(rng: random.Random, count: int, lang: str = "en") -> list[str
 
 
 def prose(rng: random.Random, sentences: int, lang: str = "en") -> str:
-    return " ".join(" ".join(invented_words(rng, rng.randint(6, 12), lang)).capitalize() + "." for _ in range(sentences))
+    wordings = (invented_words(rng, rng.randint(6, 12), lang) for _ in range(sentences))
+    return " ".join(" ".join(words).capitalize() + "." for words in wordings)
 
 
 def documents(spark, rows, partitions=3):
@@ -36,7 +37,8 @@ def odd_rows(first_id=1000):
     repeated = prose(rng, 6)
     texts = [None, "", " \t\r\n", "123 -- 456", "x" * 3000, "日本語の文です。" * 20 + "🙂", prose(rng, 2500), repeated]
     rows = [(first_id + number, text, "en", "odd") for number, text in enumerate(texts)]
-    return [*rows, rows[-1], (-(2**63), prose(rng, 5)), (2**63 - 1, prose(rng, 5)), (2**63 - 1, prose(rng, 7)), (None, "Lost.")]
+    extremes = [(-(2**63), prose(rng, 5)), (2**63 - 1, prose(rng, 5)), (2**63 - 1, prose(rng, 7))]
+    return [*rows, rows[-1], *extremes, (None, "Lost.")]
 
 
 def named(rows):

@@ -32,7 +32,7 @@ def brute_force(rows):
 
 
 def planted_rows():
-    """A third of the rows are near copies of one text. There is also a chain, shared boilerplate, and borderline pairs."""
+    """A third of the rows are near copies of one text. There are also a chain, boilerplate and borderline pairs."""
     rng = random.Random(4)
 
     def edited(words, changes):
@@ -45,7 +45,8 @@ def planted_rows():
     texts = [edited(base, rng.randint(0, 4)) for _ in range(45)]
     texts += [chain := edited(chain, 3) for _ in range(15)]
     texts += [boilerplate + invented_words(rng, rng.randint(15, 80)) for _ in range(40)]
-    texts += [[f"w{size}.{n}" for n in range(words)] for size in (4, 40) for words in (size + 4, size * 5 // 4 + 4, size + 3)]
+    for size in (4, 40):
+        texts += [[f"w{size}.{n}" for n in range(count + 4)] for count in (size, size * 5 // 4, size - 1)]
     texts += [["Two", "words"], ["two", "WORDS"], ["two"], *(invented_words(rng, 40) for _ in range(20))]
     rng.shuffle(texts)
     return [(number, " ".join(words)) for number, words in enumerate(texts)]

@@ -7,7 +7,7 @@ import pytest
 
 from rxreach.llm import queries
 from rxreach.llm.mixing import mix_sources, schedule, share_out
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import documents, named, odd_rows, prose
 from tests.support import assert_same_rows
 
 
@@ -69,6 +69,12 @@ def test_whole_documents_are_repeated_or_left_out_alike_in_any_partitioning(spar
     assert all(times[row.doc_id] == int(row.taken / row.size + 0.5) for row in again)
 
 
+def test_two_full_epochs_hold_every_row_with_words_twice(spark):
+    docs = documents(spark, odd_rows())
+    mixed = mix_sources(docs, [1], budget=3, max_epochs=2).documents(docs)
+    assert_same_rows(mixed.select("doc_id", "text"), 2 * [row for row in named(odd_rows()) if row[1].strip()])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     assert mix_sources(documents(spark, []), [1]).taken().collect() == []
 

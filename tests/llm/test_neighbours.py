@@ -13,7 +13,8 @@ from tests.support import assert_same_rows
 
 def vector_table(spark, rows):
     table = local_table(spark, rows, "vec_id long, embedding array<double>")
-    return table.selectExpr("*", *[f"1 AS {name}" for name in ("id", "vector", "score", "rank", "point")]).repartition(3)
+    clashing = [f"1 AS {name}" for name in ("id", "vector", "score", "rank", "point")]
+    return table.selectExpr("*", *clashing).repartition(3)
 
 
 def brute_force(rows, query_ids, k=10):

@@ -72,33 +72,39 @@ def _rare_words(texts: DataFrame, common: Broadcast) -> DataFrame:
 def _packed_ranks(texts: DataFrame, common: Broadcast) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _, counts, ranks in rank_words(batches, common):
-            packed = [pack_integers(row) for row in np.split(ranks, offsets_of(counts)[1:-1])]
+            packed = [pack_integers(row) for row in np.split(ranks + 1, offsets_of(counts)[1:-1])]
             yield batch.select(KEY).append_column("ranks", pa.array(packed))
 
     return texts.mapInArrow(pack, f"{KEY_SCHEMA}, ranks binary")
 
 
-def _assembled(packed: DataFrame, common: Broadcast) -> DataFrame:
+def _assembled(packed: DataFrame, common: Broadcast, pieces: Broadcast | None) -> DataFrame:
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ranks", 2**18):
             rows = [unpack_integers(row) for row in batch["ranks"].to_pylist()]
-            ranks, (entries, _) = np.concatenate(rows), common.value
+            ranks, (entries, _) = np.concatenate(rows) - 1, common.value
             rare = ranks < 0
             known = entries["ids"].take(ranks[~rare]).combine_chunks()
             pooled = pa.concat_arrays([known, batch["rare_ids"].flatten().cast(known.type)])
             in_order = pooled.take(np.where(rare, len(known) + np.cumsum(rare), np.cumsum(~rare)) - 1)
             ends = offsets_of(in_order.value_lengths().to_numpy())[offsets_of([len(row) for row in rows])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_lists(in_order.flatten(), np.diff(ends))})
+            ids = as_lists(in_order.flatten(), np.diff(ends))
+            decoded = {"decoded": _join_pieces(ids, pieces.value)} if pieces else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
-    return packed.mapInArrow(assemble, "doc_id long, ids array<int>")
+    return packed.mapInArrow(assemble, "doc_id long, ids array<int>" + (", decoded string" if pieces else ""))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAST_BYTES, round_trip: bool = False
+) -> DataFrame:
     """``doc_id, ids`` for every row, as the tokenizers library encodes the whole text without special tokens added.
 
     The tokenizer must drop white space, which is checked. Its file is only read where the job is submitted. Null,
     empty and blank texts have no ids. ``broadcast_bytes`` bounds the common words and changes no result.
+    ``round_trip`` adds what ``decode`` would, in the same pass, which spares every task a second Python worker.
     """
+    pieces = docs.sparkSession.sparkContext.broadcast(piece_table(tokenizer_path)) if round_trip else None
     table = save(word_table(docs, tokenizer_path))
     common = broadcast_common_words(table.frame, 4 + 4 * F.size("ids"), broadcast_bytes)
     texts = keyed_unicode(docs)
@@ -107,7 +113,7 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = BROADCAS
 
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     per_text = rare.frame.repartition(*KEY).groupBy(*KEY).agg(by_position.alias("rare_ids"))
-    return _assembled(_packed_ranks(texts, common).join(per_text, KEY, "left"), common)
+    return _assembled(_packed_ranks(texts, common).join(per_text, KEY, "left"), common, pieces)
 
 
 def piece_table(tokenizer_path: str) -> pa.Array:

@@ -46,7 +46,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids, decoded_sha256`` under the word tokenizer."""
     path = tokenizer_file(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path), path).selectExpr(
+    return bpe.encode(docs, path, round_trip=True).selectExpr(
         "doc_id", "bigint(size(ids)) AS n_tokens", "ids", "sha2(decoded, 256) AS decoded_sha256"
     )
 

@@ -34,20 +34,21 @@ def join_quoted_lines(lines: Iterable[bytes]) -> Iterator[bytes]:
 
     A line whose quote is never closed is a record of its own, and the lines after it are read afresh.
     """
-    is_complete, lines, again = re.compile(RECORD.encode()).fullmatch, iter(lines), deque()
+    is_complete, again = re.compile(RECORD.encode()).fullmatch, deque()
+    ended = (part for line in lines for part in (line + b"\n").splitlines(keepends=True))
 
     def take() -> bytes | None:
-        return again.popleft() if again else next(lines, None)
+        return again.popleft() if again else next(ended, None)
 
     while (line := take()) is not None:
         parts, size, is_open = [line], len(line), b'"' in line and not is_complete(line)
         while is_open and size <= MAX_RECORD_BYTES and (line := take()) is not None:
             parts.append(line)
-            size, is_open = size + len(line) + 1, not is_complete(b'"' + line)
+            size, is_open = size + len(line), not is_complete(b'"' + line)
         if is_open:
             again.extendleft(reversed(parts[1:]))
             del parts[1:]
-        yield b"\n".join(parts).removesuffix(b"\r")
+        yield b"".join(parts).rstrip(b"\r\n")
 
 
 def _records_of_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,7 +53,7 @@ def test_the_unused_columns_of_a_delivery_are_not_written_down(spark, tmp_path):
 
 
 def test_records_span_lines_only_inside_quotes_that_close():
-    text = b'1,"a\r\nb",c\r\n2,5" nail,d\n3,"x""\n\n""y","z\nz"\n4,"open\n5,e'
+    text = b'1,"a\r\nb",c\r\n2,5" nail,d\r3,"x""\n\n""y","z\nz"\n4,"open\n5,e'
     expected = [b'1,"a\r\nb",c', b'2,5" nail,d', b'3,"x""\n\n""y","z\nz"', b'4,"open', b"5,e"]
     assert list(join_quoted_lines(text.split(b"\n"))) == expected
 

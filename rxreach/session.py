@@ -3,10 +3,11 @@
 import contextvars
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -55,7 +56,9 @@ def forked_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSes
     defaults = fork.conf.getAll
     for key, value in (spark.conf.getAll | dict(settings)).items():
         if defaults.get(key) != value:
-            fork.conf.set(key, value)
+            # A session may list settings of the application, which are shared anyway and cannot be set.
+            with suppress(AnalysisException):
+                fork.conf.set(key, value)
     return fork
 
 

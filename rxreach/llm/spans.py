@@ -48,5 +48,6 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     listed = spans.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     runs = save(listed.mapInArrow(_join_spans, f"{KEY_SCHEMA}, removed {_RUNS}"))
     removed = F.coalesce("removed", F.array().cast(_RUNS)).alias("removed")
-    marked = keyed_bytes(docs).join(runs.frame, KEY, "left").select("doc_id", "text", removed)
+    # The runs grow with the corpus, and their files understate their size, so they are never broadcast.
+    marked = keyed_bytes(docs).join(runs.frame.hint("merge"), KEY, "left").select("doc_id", "text", removed)
     return marked.mapInArrow(_cut, f"doc_id long, n_bytes long, removed {_RUNS}, kept binary")

@@ -73,10 +73,13 @@ def _anchors(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, f"{KEY_SCHEMA}, start int, windows int, anchor long, periodic boolean")
 
 
-def _with_bytes(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, variant, start, anchor, passage`` for the given runs, which are read before this returns."""
-    listed = F.collect_list(F.struct("start", "windows", "anchor")).alias("runs")
-    per_text = save(runs.repartition(*KEY).groupBy(*KEY).agg(F.sort_array(listed).alias("runs")))
+def _per_text(runs: DataFrame) -> Staged:
+    listed = F.collect_list(F.struct("start", "windows", "anchor"))
+    return save(runs.repartition(*KEY).groupBy(*KEY).agg(F.sort_array(listed).alias("runs")))
+
+
+def _with_bytes(texts: DataFrame, per_text: Staged, length: int) -> DataFrame:
+    """``doc_id, variant, start, anchor, passage`` for the given runs."""
     passage = f"substring(text, run.start + 1, run.windows + {length - 1}) AS passage"
     return texts.join(per_text.frame, KEY).selectExpr(
         *KEY, f"inline(transform(runs, run -> struct(run.start, run.anchor, {passage})))"
@@ -84,9 +87,12 @@ def _with_bytes(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 
 def all_passages(docs: DataFrame, length: int) -> DataFrame:
-    """Every window of ``docs`` in the form that ``SuffixIndex.add`` takes, for a feed that has no end yet."""
+    """Every window of ``docs`` in the form that ``SuffixIndex.add`` takes, for a feed that has no end yet.
+
+    Later batches are unknown, so no passage can be left out, and all those of one anchor go to one shard.
+    """
     texts = keyed_bytes(docs)
-    return _with_bytes(texts, _anchors(texts, length), length)
+    return _with_bytes(texts, _per_text(_anchors(texts, length)), length)
 
 
 def _passages_that_may_repeat(texts: DataFrame, length: int) -> Staged:
@@ -97,28 +103,31 @@ def _passages_that_may_repeat(texts: DataFrame, length: int) -> Staged:
     )
     repeated = save(usage.where("repeats").drop("repeats"))
     chosen = join_saved(runs.frame.drop("periodic"), repeated, ["anchor"])
-    passages = _with_bytes(texts, chosen.selectExpr(*PLACE, "windows", "if(crowded, null, anchor) AS anchor"), length)
+    per_text = _per_text(chosen.selectExpr(*PLACE, "windows", "if(crowded, null, anchor) AS anchor"))
     runs.drop()
     repeated.drop()
-    return save(passages, windows=F.sum(F.length("passage") - length + 1), crowded=F.count_if(F.isnull("anchor")))
+    totals = {"windows": F.sum(F.length("passage") - length + 1), "crowded": F.count_if(F.isnull("anchor"))}
+    passages = save(_with_bytes(texts, per_text, length), **totals)
+    per_text.drop()
+    return passages
 
 
-def _set_copies_aside(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first of each set of equal passages, and the spans of all the others."""
-    first = F.min(F.struct(*PLACE)).alias("first")
-    distinct = save(passages.groupBy("passage").agg(first, F.count("*").alias("copies"))).frame
-    later = passages.join(distinct.where("copies > 1"), "passage").where(F.struct(*PLACE) > F.col("first"))
-    spans = save(later.selectExpr(*PLACE, "start + length(passage) AS stop"))
-    return distinct.select("first.*", "passage"), spans.frame
+def _set_copies_aside(passages: DataFrame) -> tuple[Staged, Staged]:
+    """The ``first`` place of each distinct passage, and the spans of all its others."""
+    distinct = save(passages.groupBy("passage").agg(F.min(F.struct(*PLACE)).alias("first"), F.expr("count(*) copies")))
+    later = passages.join(distinct.frame.where("copies > 1"), "passage").where(F.struct(*PLACE) > F.col("first"))
+    return distinct, save(later.selectExpr(*PLACE, "start + length(passage) AS stop"))
 
 
-def _spread(crowded: DataFrame, length: int) -> tuple[DataFrame, list[DataFrame]]:
+def _spread(crowded: DataFrame, length: int) -> tuple[DataFrame, list[Staged]]:
     """Boilerplate cut into single windows that are their own anchors, and the spans of its copies."""
-    distinct, copied_passages = _set_copies_aside(crowded)
-    window = f"struct(start + shift AS start, substring(passage, shift + 1, {length}) AS passage)"
-    single = distinct.selectExpr(*KEY, f"inline(transform(sequence(0, length(passage) - {length}), shift -> {window}))")
-    distinct, copied_windows = _set_copies_aside(single)
-    return distinct.withColumn("anchor", F.xxhash64("passage")), [copied_passages, copied_windows]
+    passages, copied_passages = _set_copies_aside(crowded)
+    window = f"struct(first.start + shift AS start, substring(passage, shift + 1, {length}) AS passage)"
+    cut_up = f"inline(transform(sequence(0, length(passage) - {length}), shift -> {window}))"
+    windows, copied_windows = _set_copies_aside(passages.frame.selectExpr("first.doc_id", "first.variant", cut_up))
+    passages.drop()
+    single = windows.frame.select("first.*", "passage", F.xxhash64("passage").alias("anchor"))
+    return single, [copied_passages, copied_windows]
 
 
 def remove_repeated_strings(docs: DataFrame, length: int = 100, batches: int = 4) -> DataFrame:
@@ -142,8 +151,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, batches: int = 4
     quantiles = routed.select(F.percentile_approx("doc_id", [number / batches for number in range(batches)]))
     cuts = sorted(set((quantiles.first()[0] or [])[1:]))
     for low, high in pairwise([-(2**63), *cuts, 2**63]):
+        # Nothing comes after the last batch, so it need not enter the index.
+        process = index.add if high < 2**63 else index.match
         if low < high:
-            spans.append(index.add(routed.where(F.col("doc_id").between(low, high - 1))))
+            spans.append(process(routed.where(F.col("doc_id").between(low, high - 1))))
     for table in [passages, *(level.scratch for level in index.levels)]:
         table.drop()
-    return cut_spans(docs, stack_tables(spans))
+    result = cut_spans(docs, stack_tables(table.frame for table in spans))
+    for table in spans:
+        table.drop()
+    return result

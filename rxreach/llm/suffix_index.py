@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxreach.llm.arrays import offsets_of, owners, ranges, run_starts
+from rxreach.llm.arrays import offsets_of, owners, pack_integers, ranges, run_starts, unpack_integers
 from rxreach.llm.spans import SPAN_SCHEMA
 from rxreach.llm.texts import KEY
 from rxreach.llm.workspace import save
@@ -110,19 +110,22 @@ def _index_batch(passages: pa.Table, levels: list[SuffixArray], length: int) ->
     start = passages["start"].to_numpy()[rows] + np.r_[repeated[runs] - starts[passage[runs]], np.zeros_like(copies)]
     stop = start + np.r_[np.diff(np.r_[runs, len(repeated)]) + length - 1, sizes[copies]]
     keys = {name: passages[name].take(rows) for name in KEY}
-    return fresh.compacted(), pa.table({**keys, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
+    return fresh, pa.table({**keys, "start": start.astype(np.int32), "stop": stop.astype(np.int32)})
 
 
-def _update_shard(shard: int, passages: pa.Table, stored: pa.Table, merged_batches: int, length: int) -> pa.Table:
-    """One row with the shard's part of the new level, and a row for each repeated span."""
-    stored = stored.sort_by([("batches", "descending")]).to_pylist()
-    levels = [SuffixArray(row["text"], np.frombuffer(row["suffixes"], "<i4"), length) for row in stored]
+def _update_shard(shard: int, passages: pa.Table, stored: pa.Table, batches: int | None, length: int) -> pa.Table:
+    """A row for each repeated span, and one with the shard's part of the new level of ``batches``, if there is one."""
+    stored = stored.sort_by("batches").to_pylist()
+    levels = [SuffixArray(row["text"], unpack_integers(row["suffixes"]), length) for row in stored]
     newest, spans = _index_batch(passages, levels, length)
-    for row, level in zip(reversed(stored), reversed(levels), strict=True):
-        if row["batches"] < merged_batches:
-            newest = level.merged(newest)
-    level = pa.table({"shard": [shard], "text": [newest.text], "suffixes": [newest.suffixes.astype("<i4").tobytes()]})
-    return pa.concat_tables([level, spans], promote_options="default")
+    written = []
+    if batches:
+        newest = newest.compacted()
+        for row, level in zip(stored, levels, strict=True):
+            newest = level.merged(newest) if row["batches"] < batches else newest
+        written.append({"shard": shard, "text": newest.text, "suffixes": pack_integers(newest.suffixes)})
+    columns = pa.schema({"shard": pa.int64(), "text": pa.binary(), "suffixes": pa.binary()})
+    return pa.concat_tables([pa.Table.from_pylist(written, columns), spans], promote_options="default")
 
 
 @dataclass(frozen=True)
@@ -145,29 +148,35 @@ class SuffixIndex:
     def _stored(self, spark: SparkSession) -> DataFrame:
         return stack_tables([level.shards for level in self.levels] or [local_table(spark, [], _LEVEL_SCHEMA)])
 
-    def add(self, passages: DataFrame) -> DataFrame:
-        """Index a batch of ``doc_id, variant, start, anchor, passage``, and return the spans of its repeated windows.
-
-        A window is repeated if it is in an earlier batch, or earlier in this one by ``doc_id`` and ``start``.
-        """
-        staying, batches, length = list(self.levels), 1, self.length
-        while staying and staying[-1].batches == batches:
-            batches += staying.pop().batches
+    def _step(self, passages: DataFrame, batches: int | None) -> DataFrame:
+        length = self.length
 
         def update(key: tuple, new: pa.Table, stored: pa.Table) -> pa.Table:
             return _update_shard(key[0].as_py(), new, stored, batches, length)
 
         sharded = passages.select(F.pmod(F.xxhash64("anchor"), F.lit(self.shards)).alias("shard"), *PLACE, "passage")
         paired = sharded.groupBy("shard").cogroup(self._stored(passages.sparkSession).groupBy("shard"))
-        step = save(paired.applyInArrow(update, _STEP_SCHEMA))
-        spans = save(step.frame.where("shard IS NULL").select(*PLACE, "stop"))
+        return paired.applyInArrow(update, _STEP_SCHEMA)
+
+    def match(self, passages: DataFrame) -> Staged:
+        """The spans of the repeated windows in a batch of ``doc_id, variant, start, anchor, passage``.
 
+        A window is repeated if it is in the index, or earlier in this batch by ``doc_id`` and ``start``.
+        """
+        return save(self._step(passages, None).select(*PLACE, "stop"))
+
+    def add(self, passages: DataFrame) -> Staged:
+        """``match`` a batch, and take its new windows into the index in the same pass."""
+        staying, batches = list(self.levels), 1
+        while staying and staying[-1].batches == batches:
+            batches += staying.pop().batches
+        step = save(self._step(passages, batches))
         for level in self.levels[len(staying) :]:
             if level.scratch:
                 level.scratch.drop()
         shards = step.frame.where("shard IS NOT NULL").selectExpr("shard", f"{batches} AS batches", "text", "suffixes")
         self.levels = [*staying, Level(batches, shards, step)]
-        return spans.frame
+        return save(step.frame.where("shard IS NULL").select(*PLACE, "stop"))
 
     def write(self, spark: SparkSession, path: str) -> None:
         """Keep the index in a new folder, so that a later job can go on with it."""

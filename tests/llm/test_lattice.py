@@ -1,4 +1,5 @@
 import math
+import struct
 import zlib
 from collections import Counter
 from functools import cache
@@ -65,6 +66,31 @@ def test_the_pieces_form_a_distribution_that_follows_their_ranks(pieces):
     assert pieces[b" the"] > pieces[b" device"] >= pieces[b"\xff"]
 
 
+def unigram_model_file(chances):
+    """A SentencePiece model in its wire format: each piece with its score and its kind, 1 for normal, 2 for unknown."""
+    entries = [("<unk>", 0.0, 2), *((piece, math.log(chance), 1) for piece, chance in chances.items())]
+
+    def first_field(value):
+        return bytes([0x0A, len(value)]) + value
+
+    return b"".join(
+        first_field(first_field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        for piece, score, kind in entries
+    )
+
+
+def test_the_scores_of_a_unigram_model_keep_their_proportions(tmp_path):
+    chances = {"▁": 0.3, "a": 0.4, "▁a": 0.2, "▁ab": 0.0999, "b": 0.0001}
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file(chances))
+    read = {piece: math.exp(score) for piece, score in read_piece_scores(str(path)).items()}
+    # The 253 bytes without a piece each get the chance of the rarest one.
+    total = 1 + 253 * chances["b"]
+    for piece, chance in chances.items():
+        assert read[piece.replace("▁", " ").encode()] == pytest.approx(chance / total, rel=1e-5)
+    assert b"<unk>" not in read and read[b"z"] == read[b"b"]
+
+
 @pytest.mark.parametrize(("broadcast_bytes", "last_trained"), [(0, 1006), (2000, 1007), (2**20, None)])
 def test_odd_rows_equal_brute_force(spark, pieces, broadcast_bytes, last_trained):
     result = score_texts(documents(spark, odd_rows()), pieces, F.col("doc_id") <= F.lit(last_trained), broadcast_bytes)

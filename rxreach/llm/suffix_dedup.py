@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxreach.llm.arrays import chain_hash, run_starts, slices
@@ -112,6 +112,10 @@ def _passages_that_may_repeat(texts: DataFrame, length: int) -> Staged:
     return passages
 
 
+def _shard_count(spark: SparkSession, windows: int) -> int:
+    return max(math.ceil(windows / SHARD_WINDOWS), shuffle_partitions(spark))
+
+
 def _set_copies_aside(passages: DataFrame) -> tuple[Staged, Staged]:
     """The ``first`` place of each distinct passage, and the spans of all its others."""
     distinct = save(passages.groupBy("passage").agg(F.min(F.struct(*PLACE)).alias("first"), F.expr("count(*) copies")))
@@ -124,7 +128,9 @@ def _spread(crowded: DataFrame, length: int) -> tuple[DataFrame, list[Staged]]:
     passages, copied_passages = _set_copies_aside(crowded)
     window = f"struct(first.start + shift AS start, substring(passage, shift + 1, {length}) AS passage)"
     cut_up = f"inline(transform(sequence(0, length(passage) - {length}), shift -> {window}))"
-    windows, copied_windows = _set_copies_aside(passages.frame.selectExpr("first.doc_id", "first.variant", cut_up))
+    # Up to one window starts at each byte, so splitting the passages by their file size would leave too few tasks.
+    dealt = passages.frame.repartition(_shard_count(crowded.sparkSession, passages.size_in_bytes), "first")
+    windows, copied_windows = _set_copies_aside(dealt.selectExpr("first.doc_id", "first.variant", cut_up))
     passages.drop()
     single = windows.frame.select("first.*", "passage", F.xxhash64("passage").alias("anchor"))
     return single, [copied_passages, copied_windows]
@@ -146,8 +152,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, batches: int = 4
         single, spans = _spread(passages.frame.where("anchor IS NULL"), length)
         routed = routed.unionByName(single)
 
-    shards = max(math.ceil(passages.totals["windows"] / SHARD_WINDOWS), shuffle_partitions(docs.sparkSession))
-    index = SuffixIndex(length, shards)
+    index = SuffixIndex(length, _shard_count(docs.sparkSession, passages.totals["windows"]))
     quantiles = routed.select(F.percentile_approx("doc_id", [number / batches for number in range(batches)]))
     cuts = sorted(set((quantiles.first()[0] or [])[1:]))
     for low, high in pairwise([-(2**63), *cuts, 2**63]):

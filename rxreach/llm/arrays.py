@@ -48,6 +48,15 @@ def owners(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def as_lists(values: pa.Array | np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 

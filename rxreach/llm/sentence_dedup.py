@@ -2,6 +2,9 @@
 
 Every span of consecutive sentences is hashed to 128 bits. An aggregate finds the first document of each repeated
 hash, a join marks all later occurrences, and the sentences under a marked span are cut out.
+
+A transcript or a list may run on without a stop, and would then be one sentence that never repeats as a whole. Such a
+sentence therefore also has spans inside it, chosen by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 """
 
 import re
@@ -12,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from rxreach.llm.arrays import offsets_of, owners, run_starts, slices
+from rxreach.llm.arrays import offsets_of, owners, run_starts, slices, sliding_minimum
 from rxreach.llm.spans import SPAN_SCHEMA, cut_spans
 from rxreach.llm.texts import KEY, keyed_bytes
 from rxreach.llm.workspace import join_saved, save
@@ -23,6 +26,7 @@ from rxreach.llm.workspace import join_saved, save
 # quotes and brackets and the white space that follows. E3 and EF are the first bytes of the full-width stops.
 _END = r"""\n|[.!?]["')\]]*(?=\s)|。|！|？"""
 _SENTENCE = re.compile(rf"\s*+(?=\S)(?:[^\n.!?\xe3\xef]++|(?!{_END}).)*+(?:{_END})?\s*".encode())
+_WORD = re.compile(rb"\S+")
 
 
 @dataclass(frozen=True)
@@ -30,12 +34,18 @@ class SpanRule:
     """A span is long enough with ``sentences`` sentences and ``least_words`` words, or with ``ample_words`` words.
 
     The first limit keeps runs of tiny sentences, which repeat by chance, from counting. The second lets a passage of
-    one or two long sentences count.
+    one or two long sentences count. A sentence with more than ``ample_words`` words *runs on*: it has spans of that
+    many words at both its ends, and one in every stretch of ``passage_words`` words.
     """
 
     sentences: int = 3
     least_words: int = 15
     ample_words: int = 30
+    passage_words: int = 50
+
+    def __post_init__(self) -> None:
+        if not (self.sentences > 0 and 0 < self.ample_words <= self.passage_words):
+            raise ValueError("sentences and ample_words must be above 0, and passage_words at least ample_words")
 
 
 def split_sentences(text: bytes) -> list[bytes]:
@@ -67,13 +77,39 @@ def _spans(sizes: np.ndarray, document: np.ndarray, rule: SpanRule) -> tuple[np.
     return first[whole], last[whole]
 
 
+def _winnowed(words: list[bytes], rule: SpanRule) -> list[int]:
+    """Where the span with the least hash of each stretch starts. Equal stretches choose equal spans in any text."""
+    count, choices = len(words) - rule.ample_words + 1, rule.passage_words - rule.ample_words + 1
+    if count < choices:
+        return []
+    spans = (b" ".join(words[first : first + rule.ample_words]) for first in range(count))
+    hashes = np.fromiter(map(xxh3_64_intdigest, spans), np.uint64, count)
+    highest_minimum = ~sliding_minimum(~np.pad(sliding_minimum(hashes, choices), choices - 1), choices)
+    chosen = np.flatnonzero(hashes == highest_minimum)
+    # Where a word is said over and over, all spans tie, and one per stretch is enough.
+    return chosen[run_starts(hashes[chosen], chosen // choices)].tolist()
+
+
+def _inner_spans(sentence: bytes, words: list[bytes], rule: SpanRule) -> Iterator[tuple[int, int, bytes]]:
+    """The byte range and the hash of each span inside a sentence that runs on."""
+    bounds = [*(word.start() for word in _WORD.finditer(sentence)), len(sentence)]
+    for first in sorted({0, *_winnowed(words, rule), len(words) - rule.ample_words}):
+        end = first + rule.ample_words
+        yield bounds[first], bounds[end], xxh3_128_digest(b" ".join(words[first:end]))
+
+
 def _hash_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     counts, lengths, sizes, digests = [], [], [], bytearray()
+    inner_places, inner_hashes = [], []
     for text in batch["text"].to_pylist():
         sentences = split_sentences(text)
         counts.append(len(sentences))
         for sentence in sentences:
             words = sentence.split()
+            if len(words) > rule.ample_words:
+                for start, stop, digest in _inner_spans(sentence, words, rule):
+                    inner_places.append((len(lengths), start, stop))
+                    inner_hashes.append(digest)
             spaced = b" ".join(words)
             lengths.append(len(sentence))
             # Scripts that are written without spaces are credited with a word for every twelve bytes.
@@ -83,14 +119,18 @@ def _hash_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
     document, bounds = owners(counts), offsets_of(lengths)
     first, last = _spans(np.array(sizes, np.int64), document, rule)
     pairs = zip((16 * first).tolist(), (16 * last + 16).tolist(), strict=True)
-    hashes = np.frombuffer(b"".join(xxh3_128_digest(digests[start:stop]) for start, stop in pairs), np.int64)
-    high, low, row = hashes[::2], hashes[1::2], document[first]
+    whole_hashes = [xxh3_128_digest(digests[start:stop]) for start, stop in pairs]
+    hashes = np.frombuffer(b"".join(whole_hashes + inner_hashes), np.int64)
+    holder, inner_start, inner_stop = np.array(inner_places, np.int64).reshape(-1, 3).T
+    start = np.r_[bounds[first], bounds[holder] + inner_start]
+    stop = np.r_[bounds[last + 1], bounds[holder] + inner_stop]
+    high, low, row = hashes[::2], hashes[1::2], document[np.r_[first, holder]]
 
     order = np.lexsort((low, high))
     again = np.ones(len(row), bool)
     again[order[run_starts(high[order], low[order], row[order])]] = False
     origin = bounds[offsets_of(counts)[row]]
-    places = {"start": (bounds[first] - origin).astype(np.int32), "stop": (bounds[last + 1] - origin).astype(np.int32)}
+    places = {"start": (start - origin).astype(np.int32), "stop": (stop - origin).astype(np.int32)}
     keys = {name: batch[name].take(row) for name in KEY}
     return pa.record_batch({**keys, **places, "high": high, "low": low, "again": again})
 
@@ -101,7 +141,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     A sentence goes if a span over it also occurs earlier: in a document with a smaller id, or earlier in its own.
     Spans never cross documents, are judged on the input, and are equal if they differ only in white space. A null
     text becomes empty; a text too short for a span stays as it is; rows with the same id do not count against each
-    other.
+    other. Only a sentence that runs on can lose a part of itself: the words under its own repeated spans.
     """
 
     def hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxreach.llm.arrays import chain_hash, run_starts, slices
+from rxreach.llm.arrays import chain_hash, run_starts, slices, sliding_minimum
 from rxreach.llm.spans import cut_spans
 from rxreach.llm.suffix_index import PLACE, SuffixIndex
 from rxreach.llm.texts import KEY, KEY_SCHEMA, keyed_bytes
@@ -29,14 +29,6 @@ SHARD_WINDOWS = 2**19
 CROWDED_WINDOWS = 2**17
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _anchor_runs(text: bytes, first: int, length: int) -> tuple[np.ndarray, ...]:
     """``start, windows, anchor, periodic`` of the runs of windows with one anchor, in the chunk from ``first`` on.
 
@@ -46,7 +38,7 @@ def _anchor_runs(text: bytes, first: int, length: int) -> tuple[np.ndarray, ...]
     eights = np.ndarray(len(chunk) - 7, "<u8", chunk, strides=1).copy()
     sixteens = chain_hash(eights[:-8], eights[8:])
     hashes = chain_hash(sixteens[:-16], sixteens[16:])
-    anchors = _sliding_minimum(hashes, length - ANCHOR_BYTES + 1)
+    anchors = sliding_minimum(hashes, length - ANCHOR_BYTES + 1)
     starts = run_starts(anchors)
     outlives_itself = np.append(hashes[: len(anchors) - 1] == anchors[1:], False)
     windows = np.append(starts[1:], len(anchors)) - starts

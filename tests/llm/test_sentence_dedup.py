@@ -1,7 +1,11 @@
 import random
+import re
+from itertools import groupby
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
 from rxreach.llm import queries
 from rxreach.llm.sentence_dedup import SpanRule, remove_repeated_sentences, split_sentences
@@ -9,6 +13,28 @@ from tests.llm.corpus import documents, invented_words, named, odd_rows, prose
 from tests.support import assert_same_rows
 
 
+def inner_starts(words, rule):
+    """The first words of the spans inside a sentence, by looking at one stretch after the other."""
+    count, choices = len(words) - rule.ample_words + 1, rule.passage_words - rule.ample_words + 1
+    hashes = [xxh3_64_intdigest(b" ".join(words[first : first + rule.ample_words])) for first in range(count)]
+    chosen = set()
+    for start in range(count - choices + 1):
+        least = min(hashes[start : start + choices])
+        chosen.update(first for first in range(start, start + choices) if hashes[first] == least)
+    thinned = [next(tied) for _, tied in groupby(sorted(chosen), lambda first: (hashes[first], first // choices))]
+    return sorted({0, *thinned, count - 1}) if count > 1 else []
+
+
+def without_inner_repeats(sentence, seen, rule):
+    words, gone = sentence.split(), set()
+    for first in inner_starts(words, rule):
+        span = b" ".join(words[first : first + rule.ample_words])
+        gone.update(range(first, first + rule.ample_words) if span in seen else ())
+        seen.add(span)
+    kept = (word for number, word in enumerate(re.findall(rb"\S+\s*", sentence)) if number not in gone)
+    return re.match(rb"\s*", sentence)[0] + b"".join(kept)
+
+
 def brute_force(rows, rule=SpanRule()):
     """``doc_id, text``, by trying every run of up to 20 sentences instead of only the shortest ones."""
     seen, results = set(), {}
@@ -23,8 +49,9 @@ def brute_force(rows, rule=SpanRule()):
                     run = tuple(spaced[first : last + 1])
                     gone.update(range(first, last + 1) if run in seen else ())
                     seen.add(run)
-        kept = b"".join(sentence for number, sentence in enumerate(sentences) if number not in gone)
-        results[doc_id, text] = (doc_id, kept.decode() if gone else text)
+        shortened = [without_inner_repeats(sentence, seen, rule) for sentence in sentences]
+        kept = b"".join(sentence for number, sentence in enumerate(shortened) if number not in gone)
+        results[doc_id, text] = (doc_id, kept.decode() if sentences else text)
     return [results[row] for row in named(rows)]
 
 
@@ -56,6 +83,28 @@ def test_a_passage_stays_only_where_it_comes_first(spark, lookup_size):
     assert_same_rows(result.select("doc_id", "text"), expected)
 
 
+def test_a_passage_without_stops_is_cut_wherever_it_lies_and_no_other_word_goes(spark):
+    rng, rows = random.Random(4), []
+    for number in range(200):
+        passage = [f"shared{number // 2}x{place}" for place in range(50)]
+        own = [f"own{number}x{place}" for place in range(rng.randint(0, 150))]
+        at = rng.randint(0, len(own))
+        rows.append((number, " ".join(own[:at] + passage + own[at:])))
+    rows.append((200, "la " * 5000))
+    left = dict(remove_repeated_sentences(documents(spark, rows)).select("doc_id", "text").collect())
+
+    assert left.pop(200).count("la") <= 30
+    for number, text in left.items():
+        lost = set(rows[number][1].split()) - set(text.split())
+        assert all(word.startswith("shared") for word in lost)
+        assert len(lost) >= 30 if number % 2 else text == rows[number][1]
+
+
+def test_a_stretch_must_have_room_for_a_span():
+    with pytest.raises(ValueError, match="passage_words"):
+        SpanRule(ample_words=60)
+
+
 def test_odd_rows_equal_brute_force(spark):
     result = remove_repeated_sentences(documents(spark, odd_rows()))
     assert_same_rows(result.select("doc_id", "text"), brute_force(odd_rows()))

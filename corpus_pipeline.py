@@ -5,13 +5,21 @@ rows of ``docs`` with their own columns, whatever those are called. A row withou
 gives an empty result.
 """
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from rxreach.filesystem import as_pattern, exists, touch
 from rxreach.llm.exact_dedup import drop_copies
 from rxreach.llm.jaccard_join import drop_near_copies
 from rxreach.llm.language_id import drop_unidentified, train_language_model
 from rxreach.llm.queries import encoded_and_decoded, read_documents, standard_mix
 from rxreach.scratch import own_folder, scratch_scope
+from rxreach.session import build_session
+from rxreach.sources.sinks import Stored, require_apart
+from rxreach.sources.tables import table_path
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +74,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
+
+
+def publish(spark: SparkSession, data_dir: str, output: str) -> dict[str, Stored]:
+    """Like ``run``, but keep each stage's table as ``<output>/<stage>``, so that a job which broke off can go on.
+
+    A stage that was finished for input files of the same names is not computed again. Nothing is overwritten: a
+    stage's folder that holds anything else stops the job. Take a new ``output`` after changing a file in place.
+    """
+    require_apart(spark, [table_path(data_dir, "documents")], output, dict(STAGES))
+    docs, tables = read_documents(spark, data_dir), {}
+    for name, apply in STAGES:
+        path = f"{output}/{name}"
+        origin = hashlib.sha256("\n".join(sorted(docs.inputFiles())).encode()).hexdigest()
+        marker = f"{path}/_finished-{origin}"
+        if not exists(spark, as_pattern(marker)):
+            if exists(spark, f"{as_pattern(path)}/*"):
+                raise FileExistsError(f"{path} is unfinished or stems from other input; remove it or write elsewhere")
+            with scratch_scope():
+                apply(spark, docs, data_dir).write.mode("append").parquet(path)
+            touch(spark, marker)
+        docs = spark.read.parquet(as_pattern(path))
+        tables[name] = Stored(path, docs.count(), docs)
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages' tables go; give it again to go on after a failure")
+    parser.add_argument("--master", help="the Spark master, if not run by spark-submit")
+    args = parser.parse_args(argv)
+    for table in publish(build_session(args.master), args.data_dir, args.output).values():
+        print(f"{table.rows:>15,} rows in {table.path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -108,9 +108,10 @@ def _shard_count(spark: SparkSession, windows: int) -> int:
     return max(math.ceil(windows / SHARD_WINDOWS), shuffle_partitions(spark))
 
 
-def _set_copies_aside(passages: DataFrame) -> tuple[Staged, Staged]:
-    """The ``first`` place of each distinct passage, and the spans of all its others."""
-    distinct = save(passages.groupBy("passage").agg(F.min(F.struct(*PLACE)).alias("first"), F.expr("count(*) copies")))
+def _set_copies_aside(passages: DataFrame, *carry: str) -> tuple[Staged, Staged]:
+    """The ``first`` place of each distinct passage with the columns ``carry``, and the spans of all its others."""
+    first = F.min(F.struct(*PLACE)).alias("first")
+    distinct = save(passages.groupBy("passage", *carry).agg(first, F.expr("count(*) copies")))
     later = passages.join(distinct.frame.where("copies > 1"), "passage").where(F.struct(*PLACE) > F.col("first"))
     return distinct, save(later.selectExpr(*PLACE, "start + length(passage) AS stop"))
 
@@ -128,6 +129,27 @@ def _spread(crowded: DataFrame, length: int) -> tuple[DataFrame, list[Staged]]:
     return single, [copied_passages, copied_windows]
 
 
+def _cut_and_free(docs: DataFrame, spans: list[Staged]) -> DataFrame:
+    result = cut_spans(docs, stack_tables(table.frame for table in spans))
+    for table in spans:
+        table.drop()
+    return result
+
+
+def remove_indexed_strings(docs: DataFrame, index: SuffixIndex) -> DataFrame:
+    """``remove_repeated_strings`` for the next batch of a feed, which is then part of ``index``.
+
+    All that is in the index counts as earlier. Of equal passages only the first goes to its shard, so no number of
+    copies can crowd one.
+    """
+    passages = save(all_passages(docs, index.length))
+    distinct, copies = _set_copies_aside(passages.frame, "anchor")
+    passages.drop()
+    repeats = index.add(distinct.frame.select("first.*", "anchor", "passage"))
+    distinct.drop()
+    return _cut_and_free(docs, [copies, repeats])
+
+
 def remove_repeated_strings(docs: DataFrame, length: int = 100, batches: int = 4) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for every row: the maximal byte runs cut out, and the bytes that are left.
 
@@ -154,7 +176,4 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, batches: int = 4
             spans.append(process(routed.where(F.col("doc_id").between(low, high - 1))))
     for table in [passages, *(level.scratch for level in index.levels)]:
         table.drop()
-    result = cut_spans(docs, stack_tables(table.frame for table in spans))
-    for table in spans:
-        table.drop()
-    return result
+    return _cut_and_free(docs, spans)

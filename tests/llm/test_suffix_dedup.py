@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from rxreach.llm import queries, suffix_dedup
 from rxreach.llm.spans import cut_spans
-from rxreach.llm.suffix_dedup import all_passages, remove_repeated_strings
+from rxreach.llm.suffix_dedup import all_passages, remove_indexed_strings, remove_repeated_strings
 from rxreach.llm.suffix_index import SuffixArray, SuffixIndex
 from rxreach.operators.joins import stack_tables
 from tests.llm.corpus import documents, named, odd_rows, prose
@@ -67,6 +67,19 @@ def test_a_feed_is_indexed_batch_by_batch_and_across_jobs(spark, tmp_path):
     assert_same_rows(outcome(cut_spans(documents(spark, rows), stack_tables(spans))), brute_force(rows, 100))
 
 
+def test_a_feed_sends_each_passage_to_the_index_once(spark, monkeypatch):
+    rows, index, add = planted_rows(), SuffixIndex(100, shards=3), SuffixIndex.add
+    days = [rows[:30], rows[30:] + [(100 + copy, rows[40][1]) for copy in range(50)] + odd_rows()]
+
+    def add_distinct(self, passages):
+        assert passages.groupBy("passage").count().where("count > 1").isEmpty()
+        return add(self, passages)
+
+    monkeypatch.setattr(SuffixIndex, "add", add_distinct)
+    results = [outcome(remove_indexed_strings(documents(spark, day), index)) for day in days]
+    assert_same_rows(stack_tables(results), brute_force(days[0] + days[1], 100))
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.integers(10, 9000), st.integers(10, 9000), st.integers(0, 99))
 def test_merged_suffix_arrays_hold_every_window_once_and_in_order(first_size, second_size, seed):

@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from rxreach.scratch import stage
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose
@@ -28,6 +30,33 @@ def test_every_stage_removes_what_it_is_there_for_and_nothing_else(spark):
     assert tokenized == mixed
 
 
+def test_a_job_that_broke_off_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    calls, output = [], str(tmp_path / "out")
+
+    def keep_even(spark, docs, sf_dir):
+        calls.append("even")
+        return docs.where("doc_id % 2 = 0")
+
+    def fail_once(spark, docs, sf_dir):
+        calls.append("small")
+        return docs.where("doc_id < 5" if calls.count("small") > 1 else "assert_true(doc_id < 0, 'broke off') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("small", fail_once)])
+    for name in ("corpus", "other"):
+        spark.range(10).toDF("doc_id").write.parquet(str(tmp_path / name / "documents.parquet"))
+    with pytest.raises(Exception, match="broke off"):
+        corpus_pipeline.publish(spark, str(tmp_path / "corpus"), output)
+    with pytest.raises(FileExistsError, match="other input"):
+        corpus_pipeline.publish(spark, str(tmp_path / "other"), output)
+    with pytest.raises(ValueError, match="inside the input"):
+        corpus_pipeline.publish(spark, str(tmp_path / "corpus"), str(tmp_path / "corpus" / "documents.parquet"))
+
+    for _ in range(2):
+        tables = corpus_pipeline.publish(spark, str(tmp_path / "corpus"), output)
+        assert {name: table.rows for name, table in tables.items()} == {"even": 5, "small": 3}
+    assert calls == ["even", "small", "small"]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -17,8 +17,8 @@ from rxreach.llm.arrays import chain_hash, run_starts, slices, sliding_minimum
 from rxreach.llm.spans import cut_spans
 from rxreach.llm.suffix_index import PLACE, SuffixIndex
 from rxreach.llm.texts import KEY, KEY_SCHEMA, keyed_bytes
-from rxreach.llm.workspace import join_saved, save
-from rxreach.operators.joins import stack_tables
+from rxreach.llm.workspace import save
+from rxreach.operators.joins import join_shuffled, stack_tables
 from rxreach.scratch import Staged
 from rxreach.session import shuffle_partitions
 
@@ -73,7 +73,8 @@ def _per_text(runs: DataFrame) -> Staged:
 def _with_bytes(texts: DataFrame, per_text: Staged, length: int) -> DataFrame:
     """``doc_id, variant, start, anchor, passage`` for the given runs."""
     passage = f"substring(text, run.start + 1, run.windows + {length - 1}) AS passage"
-    return texts.join(per_text.frame, KEY).selectExpr(
+    # Copies compress so well that their files say little about their size, so neither side is ever broadcast.
+    return texts.join(per_text.frame.hint("merge"), KEY).selectExpr(
         *KEY, f"inline(transform(runs, run -> struct(run.start, run.anchor, {passage})))"
     )
 
@@ -94,7 +95,7 @@ def _passages_that_may_repeat(texts: DataFrame, length: int) -> Staged:
         F.expr("count(*) > 1 OR bool_or(periodic) AS repeats"), (F.sum("windows") > CROWDED_WINDOWS).alias("crowded")
     )
     repeated = save(usage.where("repeats").drop("repeats"))
-    chosen = join_saved(runs.frame.drop("periodic"), repeated, ["anchor"])
+    chosen = join_shuffled(runs.frame.drop("periodic"), repeated.frame, ["anchor"], repeated.size_in_bytes, "inner")
     per_text = _per_text(chosen.selectExpr(*PLACE, "windows", "if(crowded, null, anchor) AS anchor"))
     runs.drop()
     repeated.drop()
@@ -112,7 +113,10 @@ def _set_copies_aside(passages: DataFrame, *carry: str) -> tuple[Staged, Staged]
     """The ``first`` place of each distinct passage with the columns ``carry``, and the spans of all its others."""
     first = F.min(F.struct(*PLACE)).alias("first")
     distinct = save(passages.groupBy("passage", *carry).agg(first, F.expr("count(*) copies")))
-    later = passages.join(distinct.frame.where("copies > 1"), "passage").where(F.struct(*PLACE) > F.col("first"))
+    copied = distinct.frame.where("copies > 1").select("passage", "first")
+    # Spark takes windows to be as small as the file that they were cut from, and would broadcast them all.
+    paired = join_shuffled(passages, copied, ["passage"], distinct.size_in_bytes, "inner")
+    later = paired.where(F.struct(*PLACE) > F.col("first"))
     return distinct, save(later.selectExpr(*PLACE, "start + length(passage) AS stop"))
 
 

@@ -65,18 +65,25 @@ def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return join_on(spread, copies.hint(strategy), [*keys, "_salt"], how).drop("_salt")
 
 
-def join_measured(
+def join_shuffled(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "left"
 ) -> DataFrame:
-    """Join a lookup of about ``lookup_bytes`` at most: by broadcast if that is small, else by a salted shuffle."""
+    """Join a lookup of about ``lookup_bytes`` at most by a salted shuffle. Neither side is ever broadcast."""
     spark = rows.sparkSession
-    if fits_broadcast(spark, lookup_bytes):
-        return join_on(rows, F.broadcast(lookup), keys, how)
     # If a task can hold its share of the lookup in a hash table, the large side need not be sorted.
     can_hash = fits_broadcast(spark, lookup_bytes // shuffle_partitions(spark))
     return _join_salted(rows, lookup, keys, how, "shuffle_hash" if can_hash else "merge")
 
 
+def join_measured(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], lookup_bytes: int, how: str = "left"
+) -> DataFrame:
+    """Join a lookup of about ``lookup_bytes`` at most: by broadcast if that is small, else by a salted shuffle."""
+    if fits_broadcast(rows.sparkSession, lookup_bytes):
+        return join_on(rows, F.broadcast(lookup), keys, how)
+    return join_shuffled(rows, lookup, keys, lookup_bytes, how)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Compute and measure ``lookup``, then join it.
 

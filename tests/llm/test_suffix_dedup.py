@@ -1,6 +1,6 @@
 import hashlib
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +11,7 @@ from rxreach.llm import queries, suffix_dedup
 from rxreach.llm.spans import cut_spans
 from rxreach.llm.suffix_dedup import all_passages, remove_indexed_strings, remove_repeated_strings
 from rxreach.llm.suffix_index import SuffixArray, SuffixIndex
-from rxreach.operators.joins import stack_tables
+from rxreach.operators.joins import HOT_KEYS, stack_tables
 from tests.llm.corpus import documents, named, odd_rows, prose
 from tests.support import assert_same_rows
 
@@ -54,6 +54,22 @@ def test_the_bytes_removed_are_those_of_brute_force(spark, monkeypatch, length,
     assert_same_rows(outcome(result), brute_force(rows, length))
 
 
+def test_only_bounded_lists_of_hot_keys_are_broadcast(spark, monkeypatch, capsys):
+    save = suffix_dedup.save
+
+    def save_explained(frame, **totals):
+        frame.explain()
+        return save(frame, **totals)
+
+    monkeypatch.setattr(suffix_dedup, "save", save_explained)
+    monkeypatch.setattr(suffix_dedup, "CROWDED_WINDOWS", 150)
+    result = remove_repeated_strings(documents(spark, planted_rows()), batches=1)
+    steps = capsys.readouterr().out.splitlines()
+    broadcast = [source for step, source in pairwise(steps) if "BroadcastExchange" in step]
+    assert broadcast and all(f"TakeOrderedAndProject(limit={HOT_KEYS}," in source for source in broadcast)
+    assert_same_rows(outcome(result), brute_force(planted_rows(), 100))
+
+
 def test_a_feed_is_indexed_batch_by_batch_and_across_jobs(spark, tmp_path):
     rows = planted_rows()
     index, spans, shapes = SuffixIndex(100, shards=3), [], []

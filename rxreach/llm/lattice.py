@@ -3,6 +3,10 @@
 A word's lattice has an edge for every piece of the vocabulary that occurs in it. The forward recursion adds up, in log
 space, the probabilities of all ways to cut the word. No piece reaches across white space, so a text's marginal
 probability is the product over its words, and each distinct word's lattice is summed only once.
+
+The edges' probabilities are learnt. Every word of the training texts has an edge that spans it whole, with its count
+less a discount. What the discounts free goes to the paths through pieces, and so to new words. The pieces are fitted to
+the distinct training words by expectation maximization, with the forward-backward recursions.
 """
 
 import math
@@ -22,11 +26,16 @@ from rxreach.llm.arrays import as_lists, offsets_of, owners, slices
 from rxreach.llm.common_words import broadcast_common_words, rank_words, split_words
 from rxreach.llm.texts import keyed_unicode
 from rxreach.llm.workspace import BROADCAST_BYTES, save
+from rxreach.scratch import Staged
 
 # Longer words are not worth keeping a batch waiting for. They are summed one at a time, a chunk of bytes at a time.
 SHORT_WORD_BYTES = 256
 CHUNK_BYTES = 2**14
 
+DISCOUNT = 0.75
+# The given probabilities count as this many uses of pieces, so that a piece which training never uses stays possible.
+PRIOR_USES = 100
+
 _SUMS = ["known", "log_count", "log_marginal"]
 
 
@@ -60,39 +69,68 @@ def piece_trie(pieces: Mapping[bytes, float]) -> tuple[pd.Index, np.ndarray, int
     return pd.Index(edges), np.array([pieces.get(prefix, -np.inf) for prefix in prefixes]), max(map(len, pieces))
 
 
-def _edge_scores(data: np.ndarray, edges: pd.Index, scores: np.ndarray) -> np.ndarray:
-    """``[length - 1, last]`` is the score of the piece of that length that ends at byte ``last``."""
+def _edge_nodes(data: np.ndarray, edges: pd.Index) -> np.ndarray:
+    """``[length - 1, last]`` is the node of the string of that length that ends at byte ``last``, or -1."""
     by_length, last, node = [], np.arange(len(data)), np.full(len(data), -1)
     while len(last):
         node = edges.get_indexer(256 * (node + 1) + data[last])
         last, node = last[node >= 0], node[node >= 0]
-        by_length.append(np.full(len(data), -np.inf))
-        by_length[-1][last] = scores[node]
+        by_length.append(np.full(len(data), -1))
+        by_length[-1][last] = node
         last, node = last[last + 1 < len(data)] + 1, node[last + 1 < len(data)]
     return np.array(by_length)
 
 
-def _short_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray) -> np.ndarray:
-    """The forward recursions of many words, which advance together a byte at a time."""
-    lengths = np.array([len(word) + 1 for word in spelled])
-    starts = offsets_of(lengths)[:-1]
-    ending = _edge_scores(np.frombuffer(b" " + b" ".join(spelled), np.uint8), edges, scores)
-    # Every word has one more forward value than bytes: that of its empty beginning, which stays at log 1.
-    forward, origins = np.zeros(lengths.sum() + len(spelled)), starts + np.arange(len(spelled))
-    active = np.arange(len(spelled))
+def _edge_scores(nodes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    return np.append(scores, -np.inf)[nodes]
+
+
+def _forward(lengths: np.ndarray, ending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The forward values of many strings, which advance together a byte at a time, and where each one's begin."""
+    starts, active = offsets_of(lengths)[:-1], np.arange(len(lengths))
+    # Every string has one more forward value than bytes: that of its empty beginning, which stays at log 1.
+    forward, origins = np.zeros(lengths.sum() + len(lengths)), starts + active
     for done in range(1, lengths.max() + 1):
         active = active[lengths[active] >= done]
         back = np.arange(1, min(done, len(ending)) + 1)[:, None]
         here = origins[active] + done
         forward[here] = np.logaddexp.reduce(forward[here - back] + ending[: len(back), starts[active] + done - 1])
+    return forward, origins
+
+
+def _short_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray) -> np.ndarray:
+    lengths = np.array([len(word) + 1 for word in spelled])
+    nodes = _edge_nodes(np.frombuffer(b" " + b" ".join(spelled), np.uint8), edges)
+    forward, origins = _forward(lengths, _edge_scores(nodes, scores))
     return forward[origins + lengths]
 
 
+def _expected_uses(strings: list[bytes], edges: pd.Index, scores: np.ndarray) -> np.ndarray:
+    """How often each node's piece occurs in the strings, with every segmentation weighed by its chance."""
+    lengths = np.array([len(string) for string in strings])
+    starts, nodes = offsets_of(lengths)[:-1], _edge_nodes(np.frombuffer(b"".join(strings), np.uint8), edges)
+    ending = _edge_scores(nodes, scores)
+    forward, origins = _forward(lengths, ending)
+    # Going backward, the chance of a cut at a place is shared among the pieces that end there.
+    cuts, uses = np.zeros(len(forward)), np.zeros(len(scores))
+    cuts[origins + lengths] = np.isfinite(forward[origins + lengths])
+    for done in range(lengths.max(), 0, -1):
+        active = np.flatnonzero(lengths >= done)
+        here, last = origins[active] + done, starts[active] + done - 1
+        back, at = np.nonzero((ending[:done, last] > -np.inf) & (cuts[here] > 0))
+        here, used = here[at], nodes[back, last[at]]
+        shares = cuts[here] * np.exp(forward[here - back - 1] + scores[used] - forward[here])
+        np.add.at(cuts, here - back - 1, shares)
+        np.add.at(uses, used, shares)
+    return uses
+
+
 def _long_marginal(word: bytes, edges: pd.Index, scores: np.ndarray, depth: int) -> float:
     data, recent = np.frombuffer(b" " + word, np.uint8), deque([0.0], depth)
     for start in range(0, len(data), CHUNK_BYTES):
         lead = min(start, depth - 1)
-        for ending in _edge_scores(data[start - lead : start + CHUNK_BYTES], edges, scores)[:, lead:].T.tolist():
+        nodes = _edge_nodes(data[start - lead : start + CHUNK_BYTES], edges)
+        for ending in _edge_scores(nodes[:, lead:], scores).T.tolist():
             ways = [before + piece for before, piece in zip(recent, ending) if piece > -math.inf]
             best = max(ways)
             recent.appendleft(best + math.log(sum([math.exp(way - best) for way in ways])))
@@ -108,14 +146,47 @@ def log_marginals(spelled: list[bytes], edges: pd.Index, scores: np.ndarray, dep
     return logs
 
 
-def _word_table(texts: DataFrame, pieces: Mapping[bytes, float]) -> DataFrame:
-    """``word, count, trained, log_marginal`` for every distinct word, in lower case."""
-    trie = texts.sparkSession.sparkContext.broadcast(piece_trie(pieces))
+def _refit_pieces(words: DataFrame, edges: pd.Index, scores: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """The scores after one step of expectation maximization. Long words take part a stretch at a time."""
+    trie, width = words.sparkSession.sparkContext.broadcast((edges, scores)), SHORT_WORD_BYTES
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(len(trie.value[1]))
+        for batch in slices(batches, "word", 2**16):
+            spaced = (b" " + word for word in batch["word"].cast(pa.binary()).to_pylist())
+            stretches = [word[start : start + width] for word in spaced for start in range(0, len(word), width)]
+            for part in slices([pa.record_batch({"stretch": stretches})], "stretch", 2**17):
+                uses += _expected_uses(part["stretch"].to_pylist(), *trie.value)
+        yield pa.record_batch({"node": np.flatnonzero(uses), "uses": uses[uses != 0]})
+
+    totals = words.mapInArrow(expect, "node long, uses double").groupBy("node").agg(F.sum("uses")).toArrow()
+    uses = PRIOR_USES * np.exp(prior)
+    uses[totals[0].to_numpy()] += totals[1].to_numpy()
+    return np.log(uses / uses.sum(), out=np.full(len(uses), -np.inf), where=uses > 0)
+
+
+def _with_marginals(counts: Staged, pieces: Mapping[bytes, float], iterations: int) -> DataFrame:
+    """``counts`` with each word's ``log_marginal``, to base 10, over its own edge and all paths through pieces."""
+    edges, prior, depth = piece_trie(pieces)
+    scores = prior
+    for _ in range(iterations):
+        scores = _refit_pieces(counts.frame.where("trained > 0").select("word"), edges, scores, prior)
+    trie = counts.frame.sparkSession.sparkContext.broadcast((edges, scores, depth))
+    # The pieces get one count more, so that they have all the probability when there is nothing to learn from.
+    freed, total = DISCOUNT * counts.totals["distinct"] + 1, counts.totals["words"] + 1
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "word", 2**17):
-            logs = log_marginals(batch["word"].cast(pa.binary()).to_pylist(), *trie.value)
-            yield batch.append_column("log_marginal", pa.array(logs / math.log(10)))
+            logs = log_marginals(batch["word"].cast(pa.binary()).to_pylist(), *trie.value) + math.log(freed)
+            own = batch["trained"].to_numpy() - DISCOUNT
+            logs[own > 0] = np.logaddexp(logs[own > 0], np.log(own[own > 0]))
+            yield batch.append_column("log_marginal", pa.array((logs - math.log(total)) / math.log(10)))
+
+    return counts.frame.mapInArrow(score, "word string, count long, trained long, log_marginal double")
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``word, count, trained`` for every distinct word, in lower case."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2**22):
@@ -127,8 +198,7 @@ def _word_table(texts: DataFrame, pieces: Mapping[bytes, float]) -> DataFrame:
             yield pa.record_batch([coded.dictionary, *counts], ["word", "count", "trained"])
 
     partial = texts.select("trains", "text").mapInArrow(count, "word string, count long, trained long")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
-    return counts.mapInArrow(score, "word string, count long, trained long, log_marginal double")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"), F.sum("trained").alias("trained"))
 
 
 def _sum_over_words(texts: DataFrame, table: DataFrame, broadcast_bytes: int) -> DataFrame:
@@ -154,22 +224,29 @@ def _sum_over_words(texts: DataFrame, table: DataFrame, broadcast_bytes: int) ->
 
 
 def score_texts(
-    docs: DataFrame, pieces: Mapping[bytes, float], trains: Column, broadcast_bytes: int = BROADCAST_BYTES
+    docs: DataFrame,
+    pieces: Mapping[bytes, float],
+    trains: Column,
+    broadcast_bytes: int = BROADCAST_BYTES,
+    iterations: int = 3,
 ) -> DataFrame:
     """``doc_id, trains, n_tokens, n_known, train_tokens, base_score, score`` for every row.
 
     The tokens of a text are its words, with A to Z in lower case, and one end. ``score`` is the text's log10
-    probability: its words' marginals under ``pieces``, times the chance of ending just there, which is learnt from
-    the rows where ``trains`` is true. ``base_score`` is the yardstick: a word unigram model of those rows, with half a
-    count added. ``n_known`` counts the tokens which that model has seen.
+    probability: its words' marginals, times the chance of ending just there. Both are learnt from the rows where
+    ``trains`` is true, starting from ``pieces`` and refitting them ``iterations`` times. ``base_score`` is the
+    yardstick: a word unigram model of those rows, with half a count added. ``n_known`` counts the tokens which that
+    model has seen. It takes all other words for one, whereas ``score`` also pays for their spelling.
 
     Null and empty texts are the end alone, repeated rows count each time, and without training rows ``base_score``
     is 0. ``broadcast_bytes`` bounds the common words that need no join, and changes no result.
     """
     texts = keyed_unicode(docs, F.coalesce(trains, F.lit(False)).alias("trains")).drop("variant")
-    table = save(_word_table(texts, pieces), words=F.sum("trained"), distinct=F.count_if(F.col("trained") > 0))
+    counts = save(_word_counts(texts), words=F.sum("trained"), distinct=F.count_if(F.col("trained") > 0))
+    table = save(_with_marginals(counts, pieces, iterations))
+    counts.drop()
     ends = texts.where("trains").count()
-    tokens, distinct = table.totals["words"] + ends, table.totals["distinct"] + (ends > 0)
+    tokens, distinct = counts.totals["words"] + ends, counts.totals["distinct"] + (ends > 0)
     end_chance = (ends + 0.5) / (tokens + 1)
 
     values = table.frame.selectExpr(

@@ -1,4 +1,5 @@
 import math
+import random
 import struct
 import zlib
 from collections import Counter
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rxreach.llm import lattice, queries
 from rxreach.llm.lattice import log_marginals, piece_trie, read_piece_scores, score_texts
-from tests.llm.corpus import documents, named, odd_rows
+from tests.llm.corpus import documents, named, odd_rows, prose
 from tests.support import assert_same_rows
 
 
@@ -19,19 +20,45 @@ def pieces():
     return read_piece_scores(queries.tokenizer_file(queries.PIECE_MODEL))
 
 
-def brute_force(rows, pieces, trains):
-    @cache
-    def marginal(word):
-        forward = [0.0]
-        for end in range(1, len(word) + 1):
-            ways = [forward[start] + pieces.get(word[start:end], -np.inf) for start in range(max(end - 50, 0), end)]
-            forward.append(np.logaddexp.reduce(ways))
-        return forward[-1] / math.log(10)
+def lattice_sums(word, pieces):
+    """The edges of a word's lattice, and the log probabilities of all its beginnings and endings."""
+    spans = [(start, end) for end in range(1, len(word) + 1) for start in range(max(end - 50, 0), end)]
+    edges = [(start, end, pieces[word[start:end]]) for start, end in spans if word[start:end] in pieces]
+    forward, backward = [0.0] + [-np.inf] * len(word), [-np.inf] * len(word) + [0.0]
+    for start, end, score in edges:
+        forward[end] = np.logaddexp(forward[end], forward[start] + score)
+    for start, end, score in reversed(edges):
+        backward[start] = np.logaddexp(backward[start], score + backward[end])
+    return edges, forward, backward
+
 
+def fitted(words, given):
+    pieces = given
+    for _ in range(3):
+        uses = {piece: 100 * math.exp(score) for piece, score in given.items()}
+        for part in (word[start : start + 256] for word in words for start in range(0, len(word), 256)):
+            edges, forward, backward = lattice_sums(part, pieces)
+            for start, end, score in edges:
+                uses[part[start:end]] += math.exp(forward[start] + score + backward[end] - forward[-1])
+        total = sum(uses.values())
+        pieces = {piece: math.log(used / total) for piece, used in uses.items()}
+    return pieces
+
+
+def brute_force(rows, pieces, trains):
     tokens = [(doc_id, [*text.encode().lower().split(), None]) for doc_id, text in named(rows)]
     counts = Counter(token for doc_id, own in tokens if trains(doc_id) for token in own)
     total = counts.total()
     ending = (counts[None] + 0.5) / (total + 1)
+    whole = {b" " + word: count - 0.75 for word, count in counts.items() if word}
+    learnt = fitted(whole, pieces)
+
+    @cache
+    def marginal(word):
+        in_pieces = lattice_sums(word, learnt)[1][-1] + math.log(0.75 * len(whole) + 1)
+        summed = np.logaddexp(in_pieces, math.log(whole[word]) if word in whole else -np.inf)
+        return summed / math.log(10) - math.log10(total - counts[None] + 1)
+
     return [
         (
             doc_id,
@@ -98,6 +125,19 @@ def test_odd_rows_equal_brute_force(spark, pieces, broadcast_bytes, last_trained
     assert sorted(result.collect()) == [pytest.approx(row, rel=1e-9, abs=1e-6) for row in sorted(expected)]
 
 
+def test_held_out_texts_score_close_to_the_word_model_and_teach_nothing(spark, pieces):
+    rng = random.Random(3)
+    rows = [(number, prose(rng, 20, ["en", "de", "fr"][number % 3])) for number in range(100)]
+
+    def held_out_scores(rows):
+        scores = score_texts(documents(spark, rows), pieces, F.col("doc_id") < 80)
+        return scores.where("doc_id BETWEEN 80 AND 99").agg(F.sum("score"), F.sum("base_score")).first()
+
+    score, base = held_out_scores(rows)
+    assert 1.15 * base < score < 0
+    assert held_out_scores([*rows, (100, rows[90][1] + " unheard")]) == pytest.approx((score, base), rel=1e-12)
+
+
 def test_an_empty_table_has_no_scores(spark, pieces):
     assert score_texts(documents(spark, []), pieces, F.lit(True)).collect() == []
 

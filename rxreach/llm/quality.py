@@ -10,15 +10,18 @@ from rxreach.operators.joins import join_lookup
 STEPS_PER_DECADE = 10_000
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int = 4000) -> DataFrame:
-    """A repeatable sample of at most ``max_documents`` ids among those labelled good and not toxic, with their rows.
+def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int | None = None) -> DataFrame:
+    """The rows of all ids that are labelled good and not toxic.
 
     A null ``quality`` is not good, and a null ``toxic`` is not toxic. An id with several labels needs all to agree.
+    For a trial run, ``max_documents`` asks for a repeatable sample of that many ids instead.
     """
     good = F.expr("bool_and(quality <=> 1 AND NOT toxic <=> 1) AS good")
-    trusted = labels.groupBy("doc_id").agg(good).where("good").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents).select("doc_id")
-    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+    trusted = labels.groupBy("doc_id").agg(good).where("good").select("doc_id")
+    if max_documents is not None:
+        present = trusted.join(docs.select("doc_id"), "doc_id", "left_semi")
+        trusted = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    return docs.join(trusted, "doc_id", "left_semi")
 
 
 def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) -> DataFrame:

@@ -75,6 +75,14 @@ def test_only_ids_that_every_label_trusts_are_learnt_from(spark):
     assert trusted_documents(docs, labels, max_documents=1).count() == 1
 
 
+def test_every_trusted_document_is_learnt_from(spark):
+    labels = local_table(spark, [(number, 1, 0) for number in range(4500)], "doc_id long, quality int, toxic int")
+    docs = documents(spark, [(number, f"word{number}") for number in range(4500)])
+    model = train_ngram_model(trusted_documents(docs, labels), order=1)
+    expected = TextbookModel([f"word{number}" for number in range(4500)], 1).perplexity("word0")
+    assert [row.perplexity for row in perplexities(docs, model, shards=1).collect()] == pytest.approx([expected] * 4500)
+
+
 def test_each_language_loses_its_own_worst_tenth_and_that_is_junk(spark, data_root):
     docs = read_documents(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")

@@ -11,6 +11,7 @@ from xxhash import xxh3_64_intdigest
 
 # 2**64 divided by the golden ratio: an odd multiplier with well-spread bits.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = 2**20) -> Iterator[pa.RecordBatch]:
@@ -82,3 +83,25 @@ def chain_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def hash_all(items: list[bytes] | np.ndarray) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, items), np.uint64, len(items))
+
+
+def hash_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each run of bytes between ASCII white space, and the number of such words per text.
+
+    The words are read in place, eight bytes at a time, which is several times faster than cutting them out.
+    """
+    data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def hash_eight(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return chain_hash(eights[at] & _FIRST_BYTES.take(left, mode="clip"), left.view(np.uint64))
+
+    hashes, long = hash_eight(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word, skipped = np.repeat(long, further), 8 * ranges(np.ones_like(further), further)
+    rest = chain_hash(hash_eight(starts[word] + skipped, lengths[word] - skipped), skipped.view(np.uint64))
+    np.add.at(hashes, word, rest)
+    return hashes, np.diff(np.searchsorted(starts, offsets_of([len(text) + 1 for text in texts])))

@@ -1,57 +1,109 @@
 """An interpolated, modified Kneser-Ney word n-gram model (Chen and Goodman, 1998) whose counts stay in Spark.
 
 The log probability of a word is that of an unknown word, plus the log backoff weight of each of its contexts that was
-seen, plus a gain for each of its n-grams that was seen. Training folds these into one weight per n-gram, so that
-scoring a text is a join of its n-grams with the weights and a sum. N-grams are known by a 64-bit hash.
+seen, plus a gain for each of its n-grams that was seen. Charging each backoff to the token that ends its context makes
+a token's weight depend only on the n-grams that end in it, so that scoring a text is one join and a sum.
+
+Common words are known by their rank and all others by a hash. An n-gram then takes a few bytes in a packed block.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxreach.llm.arrays import as_lists, chain_hash, hash_all, offsets_of, owners, ranges, slices
+from rxreach.llm.arrays import as_lists, hash_words, offsets_of, owners, ranges, run_starts, slices
+from rxreach.llm.packed import (
+    BLOCKS,
+    MIN_CELL_ROWS,
+    Rows,
+    add_up,
+    cell_count,
+    concatenated,
+    deal,
+    gathered,
+    hash_keys,
+    pack,
+    per_cell,
+    spread,
+    summed,
+    unpacked,
+)
 from rxreach.llm.texts import keyed_bytes
 from rxreach.llm.workspace import BROADCAST_BYTES, frequent_entries, save
-from rxreach.operators.joins import stack_tables
+from rxreach.operators.joins import local_table, stack_tables
 from rxreach.scratch import Staged
 
-# No word holds a space, so no word equals these marks.
-BEGIN, END = b" begin", b" end"
+# The hashes of words are negative, so none equals these marks or a rank.
+BEGIN, END = 0, 1
 
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-MAX_FILTER_WORDS = 2**22
+
+# Scoring takes a shard for so many tokens and n-grams. Every shard reads the texts again, so there are only a few.
+SHARD_ROWS, LANES = 2**24, 2**3
+TOKENS_PER_COPY = 2**22
+SLICE_BYTES = 2**19
+
+_TEXT_KEY = ["number", "variant"]
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """The ``discounts`` per length, the unigrams' ``total`` adjusted count and the chance of an ``unknown`` word."""
+
+    discounts: list[list[float]]
+    total: float
+    unknown: float
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """``weights`` holds ``gram, count, weight``. Weights, ``unknown`` and ``opening`` are base-10 logarithms."""
+    """``levels`` holds the adjusted counts of each length, ``ngrams`` in all, as blocks sorted by context.
+
+    ``vocabulary`` is an index of the two marks and the common words' hashes, by rank. ``opening`` is the base-10
+    logarithm of the backoff of the padding before a text.
+    """
 
     order: int
-    weights: Staged
-    unknown: float
+    vocabulary: Broadcast
+    levels: list[Staged]
+    ngrams: int
+    smoothing: Smoothing
     opening: float
 
 
-def _ngram_hashes(tokens: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length up to ``order``, the hash of the n-gram that ends at each token."""
-    grams = [tokens]
-    for _ in range(1, order):
-        grams.append(chain_hash(np.roll(grams[-1], 1), tokens))
-    return grams
+def _tokenize(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the padded texts end to end, and where each text starts and the last one ends."""
+    hashes, counts = hash_words([text.lower() for text in texts.to_pylist()])
+    offsets = offsets_of(counts + order)
+    tokens = np.full(offsets[-1], BEGIN, np.int64)
+    tokens[ranges(offsets[:-1] + order - 1, counts)] = hashes.view(np.int64) | -(2**63)
+    tokens[offsets[1:] - 1] = END
+    return tokens, offsets
+
+
+def _codes(tokens: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    """The rank of each token that has one, and else its hash."""
+    ranks = vocabulary.get_indexer(tokens.ravel()).reshape(tokens.shape)
+    return np.where(ranks < 0, tokens, ranks)
+
+
+def _ngrams(tokens: np.ndarray, ends: np.ndarray, order: int) -> np.ndarray:
+    return np.stack([tokens.take(ends - back) for back in reversed(range(order))])
 
 
-def _tokenize(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """The n-gram hashes of the padded texts, the positions of the tokens to predict, and their number per text."""
-    padded = [hash_all([*[BEGIN] * (order - 1), *text.lower().split(), END]) for text in texts.to_pylist()]
-    lengths = np.array([len(tokens) for tokens in padded])
-    predicted = ranges(offsets_of(lengths)[:-1] + order - 1, lengths - order + 1)
-    return _ngram_hashes(np.concatenate(padded), order), predicted, lengths - order + 1
+def _coded_ngrams(tokens: np.ndarray, vocabulary: pd.Index, order: int) -> np.ndarray:
+    """The codes of the n-gram that ends at each token to predict, a column for each word."""
+    return _ngrams(_codes(tokens, vocabulary), np.flatnonzero(tokens != BEGIN), order)
 
 
 def discounts(having: Sequence[int]) -> list[float]:
@@ -63,152 +115,297 @@ def discounts(having: Sequence[int]) -> list[float]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _count_levels(texts: DataFrame, order: int) -> list[Staged]:
-    """Per length ``n``, a row for each n-gram: ``gram_1..n`` (its endings), ``context_2..n`` and two counts.
+def _rank_words(texts: Staged, budget: int) -> tuple[Broadcast, int]:
+    """An index of the marks and the hashes of the commonest words, and the number of tokens in the texts."""
 
-    ``count`` is its occurrences. ``adjusted`` is the same at the full order, and below it the number of different
-    words that come before the n-gram.
-    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 2**22):
+            places, hashes = pd.factorize(_tokenize(batch["text"], 1)[0])
+            yield pa.record_batch({"word": hashes, "count": np.bincount(places)})
 
-    def columns(length: int) -> list[str]:
-        return [f"gram_{n}" for n in range(1, length + 1)] + [f"context_{n}" for n in range(2, length + 1)]
+    seen = texts.frame.mapInArrow(count, "word long, count long")
+    words = save(seen.groupBy("word").agg(F.sum("count").alias("count")), count=F.sum("count"))
+    common = frequent_entries(words.frame.where("word < 0"), F.lit(16), budget)["word"].to_numpy()
+    words.drop()
+    return seen.sparkSession.sparkContext.broadcast(pd.Index(np.append([BEGIN, END], common))), words.totals["count"]
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            grams, at, _ = _tokenize(batch["text"], order)
-            values = [gram[at] for gram in grams] + [gram[at - 1] for gram in grams[:-1]]
-            yield pa.record_batch([value.view(np.int64) for value in values], columns(order))
 
-    having = {f"having_{count}": F.count_if(F.col("adjusted") == count) for count in (1, 2, 3, 4)}
-    schema = ", ".join(f"{name} long" for name in columns(order))
-    levels, longer = [], texts.mapInArrow(occurrences, schema).withColumn("count", F.lit(1))
-    for length in range(order, 0, -1):
-        counted = longer.groupBy(*columns(length)).agg(F.sum("count").alias("count"), F.count("*").alias("adjusted"))
-        levels.insert(0, save(counted, adjusted=F.sum("adjusted"), **having))
-        longer = levels[0].frame
-    return levels
+def _count(source: Staged, grams_in: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]], cells: int) -> Staged:
+    """Blocks with the count of each n-gram that ``grams_in`` finds in ``source``, and totals of those counts."""
+    totals = ["ngrams", "adjusted", *[f"having_{count}" for count in (1, 2, 3, 4)]]
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (Rows(grams, np.ones((1, grams.shape[1]))) for grams in grams_in(batches))
+        return deal(map(add_up, gathered(found)), partial(spread, cells=cells))
+
+    def count(parts: Iterator[Rows]) -> Iterator[pa.RecordBatch]:
+        counts = summed(parts)
+        sums = [len(counts), counts.values.sum(), *[(counts.values == count).sum() for count in (1, 2, 3, 4)]]
+        yield pa.record_batch([[pack(counts)], *[[int(value)] for value in sums]], ["block", *totals])
+
+    schema = ", ".join(["block binary", *[f"{name} long" for name in totals]])
+    counted = per_cell(source.frame.mapInArrow(scatter, BLOCKS), count, schema)
+    return save(counted, **{name: F.sum(name) for name in totals})
 
 
 def _level_discounts(level: Staged) -> list[float]:
     return discounts([level.totals[f"having_{count}"] for count in (1, 2, 3, 4)])
 
 
-def _discount(level: Staged) -> Column:
-    return F.element_at(F.lit(_level_discounts(level)), F.least("adjusted", F.lit(3)).cast("int"))
+def _freed(counts: Rows, taken: list[float]) -> np.ndarray:
+    return np.take(taken, np.minimum(counts.values[0], 3).astype(np.int64) - 1)
+
+
+def _contexts(counts: Rows, taken: list[float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each context starts among sorted counts, its total count and its backoff weight."""
+    starts = run_starts(*counts.keys[:-1])
+    totals = np.add.reduceat(counts.values[0], starts)
+    return starts, totals, np.add.reduceat(_freed(counts, taken), starts) / totals
+
+
+def _sort_by_context(counted: Staged, cells: int) -> Staged:
+    """The same counts with each context's in one block, and the log backoff of the padding as the total ``opening``."""
+    taken = _level_discounts(counted)
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return deal(unpacked(batches), lambda grams: spread(grams[:-1], cells))
+
+    def sort(parts: Iterator[Rows]) -> Iterator[pa.RecordBatch]:
+        counts = concatenated(list(parts))
+        counts = counts.take(np.lexsort(counts.keys[:-1]))
+        _, _, opening = _contexts(counts.where(counts.keys[-2] == BEGIN), taken)
+        yield pa.record_batch({"block": [pack(counts)], "opening": [np.log10(opening).sum()]})
+
+    blocks = counted.frame.mapInArrow(scatter, BLOCKS)
+    return save(per_cell(blocks, sort, "block binary, opening double"), opening=F.sum("opening"))
 
 
 def _unknown_probability(unigrams: Staged) -> float:
     """What the discounts free, shared equally among the words that were seen and one unknown word."""
-    if not unigrams.rows:
+    words, once, twice = (unigrams.totals[name] for name in ("ngrams", "having_1", "having_2"))
+    if not words:
         return 1.0
-    once, twice = unigrams.totals["having_1"], unigrams.totals["having_2"]
-    freed = np.dot(_level_discounts(unigrams), [once, twice, unigrams.rows - once - twice])
-    return float(freed) / unigrams.totals["adjusted"] / (unigrams.rows + 1)
-
-
-def train_ngram_model(docs: DataFrame, order: int = 3) -> NgramModel:
-    """Learn from every distinct text of ``docs``, with A to Z in lower case. Without texts, everything is certain."""
-    levels = _count_levels(keyed_bytes(docs).select("text").distinct(), order)
-    unknown = _unknown_probability(levels[0])
-    own_share = (F.col("adjusted") - _discount(levels[0])) / max(levels[0].totals["adjusted"], 1)
-    shorter = levels[0].frame.select(F.col("gram_1").alias("gram"), "count", (own_share + unknown).alias("chance"))
-    parts, used = [shorter.select("gram", "count", F.log10(F.col("chance") / unknown).alias("weight"))], [*levels]
-
-    for length, level in enumerate(levels[1:], 2):
-        context, ending = f"context_{length}", f"gram_{length - 1}"
-        backoff = (F.sum(_discount(level)) / F.sum("adjusted")).alias("backoff")
-        contexts = save(level.frame.groupBy(context).agg(F.sum("adjusted").alias("total"), backoff))
-        inherited = F.col("backoff") * F.col("chance")
-        chance = (F.col("adjusted") - _discount(level)) / F.col("total") + inherited
-        estimates = save(
-            level.frame.join(contexts.frame, context)
-            .join(shorter.select(F.col("gram").alias(ending), "chance"), ending)
-            .select(f"gram_{length}", "count", chance, F.log10(chance / inherited))
-            .toDF("gram", "count", "chance", "weight")
-        )
-        shorter = estimates.frame
-        parts += [shorter.drop("chance"), contexts.frame.selectExpr(f"{context} AS gram", "log10(backoff) AS weight")]
-        used += [contexts, estimates]
-
-    summed = stack_tables(parts).groupBy("gram").agg(F.sum("count").alias("count"), F.sum("weight").alias("weight"))
-    # Only the padding before a text is a context without being an n-gram, and every text has it once.
-    weights = save(summed, opening=F.sum(F.when(F.col("count").isNull(), F.col("weight"))))
-    for table in used:
-        table.drop()
-    return NgramModel(order, weights, math.log10(unknown), weights.totals["opening"])
+    freed = np.dot(_level_discounts(unigrams), [once, twice, words - once - twice])
+    return float(freed) / unigrams.totals["adjusted"] / (words + 1)
 
 
-def _filter_probes(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each hash, its word among the ``size``, a power of two, of a blocked Bloom filter, and its three bits."""
-    bits = [np.left_shift(1, (grams >> shift) & 63) for shift in (40, 48, 56)]
-    return grams & (size - 1), bits[0] | bits[1] | bits[2]
+def train_ngram_model(docs: DataFrame, order: int = 3, broadcast_bytes: int = BROADCAST_BYTES) -> NgramModel:
+    """Learn from every distinct text of ``docs``, with A to Z in lower case. Without texts, everything is certain.
 
+    An n-gram's adjusted count is its occurrences at the full order, and below it the number of different words that
+    come before it. ``broadcast_bytes`` bounds the words that get a short code, and does not change the result.
+    """
+    source = save(keyed_bytes(docs).select("text").distinct())
+    vocabulary, tokens = _rank_words(source, broadcast_bytes)
+    cells = cell_count(docs.sparkSession, tokens)
 
-def _bloom_filter(weights: Staged) -> np.ndarray:
-    """A filter that passes every n-gram of the model. Beyond its size limit it only passes more of the others."""
-    size = min(2 ** (weights.rows // 4).bit_length(), MAX_FILTER_WORDS)
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in slices(batches, "text", SLICE_BYTES):
+            yield _coded_ngrams(_tokenize(batch["text"], order)[0], vocabulary.value, order)
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch(list(_filter_probes(batch["gram"].to_numpy(), size)), ["word", "bits"])
+    def endings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (counts.keys[1:] for counts in unpacked(batches))
+
+    # Counting comes before grouping by context, so that a hot context brings each following word to its cell only once.
+    counted, levels = [_count(source, occurrences, cells)], []
+    source.drop()
+    for _ in range(1, order):
+        levels.insert(0, _sort_by_context(counted[0], cells))
+        counted[0].drop()
+        counted.insert(0, _count(levels[0], endings, cells))
 
-    marks = weights.frame.select("gram").mapInArrow(probes, "word long, bits long")
-    filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bloom = np.zeros(size, np.int64)
-    bloom[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return bloom
+    unigrams, taken = counted[0], [_level_discounts(level) for level in counted]
+    smoothing = Smoothing(taken, unigrams.totals["adjusted"], _unknown_probability(unigrams))
+    ngrams, opening = sum(level.totals["ngrams"] for level in counted), sum(level.totals["opening"] for level in levels)
+    return NgramModel(order, vocabulary, [unigrams, *levels], ngrams, smoothing, float(opening))
+
+
+def _estimates(
+    batches: Iterator[pa.RecordBatch], smoothing: Smoothing, wanted: Callable[[np.ndarray], np.ndarray]
+) -> Iterator[Rows]:
+    """Rows that add up to three values for each ``wanted`` n-gram.
+
+    These are its own share, its context's backoff and its backoff as a context. A backoff that does not exist is 0.
+    """
+    for counts in unpacked(batches):
+        taken, chosen = smoothing.discounts[counts.width - 1], np.flatnonzero(wanted(counts.keys))
+        grams, values = counts.take(chosen), np.zeros((3, len(chosen)))
+        kept = grams.values[0] - _freed(grams, taken)
+        if counts.width == 1:
+            values[0] = kept / smoothing.total
+        else:
+            starts, totals, backoffs = _contexts(counts, taken)
+            context = np.searchsorted(starts, chosen, side="right") - 1
+            values[0], values[1] = kept / totals[context], backoffs[context]
+            contexts = Rows(counts.keys[:-1].take(starts, axis=1), backoffs[None])
+            contexts = contexts.where(wanted(contexts.keys))
+            yield Rows(contexts.keys, np.pad(contexts.values, [(2, 0), (0, 0)]))
+        yield Rows(grams.keys, values)
+
+
+def _is_common(words: np.ndarray, common: int) -> np.ndarray:
+    return (words >= 0) & (words < common)
+
+
+def _common_estimates(model: NgramModel, common: int) -> np.ndarray:
+    """The estimates of the single words whose codes are below ``common``, by code."""
+    smoothing = model.smoothing
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _estimates(batches, smoothing, lambda grams: _is_common(grams[0], common) & (len(grams) == 1)):
+            yield pa.record_batch({"block": [pack(rows)]})
+
+    counts = stack_tables(level.frame.select("block") for level in model.levels[:2])
+    estimates = np.zeros((3, common))
+    for rows in unpacked(counts.mapInArrow(pick, "block binary").toArrow().to_batches()):
+        estimates[:, rows.keys[0]] += rows.values
+    return estimates
+
+
+def _lane(codes: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    """A shard is a set of lanes. A word's lane follows from its hash, so that a shard looks up only its own tokens."""
+    return np.where(codes < 0, codes, vocabulary.to_numpy().take(codes, mode="clip")) & (LANES - 1)
+
+
+def _home(grams: np.ndarray, vocabulary: Broadcast, common: int, cells: int) -> np.ndarray:
+    """The cell in which each n-gram meets its endings: that of its last word, or last two if that one is common."""
+    before = np.where(_is_common(grams[-1], common), grams[-2:][0], BEGIN)
+    return _lane(grams[-1], vocabulary.value) + LANES * spread([before, grams[-1]], cells // LANES)
+
+
+def _weigh_cell(parts: Iterator[Rows], order: int, unknown: float, common: np.ndarray) -> Iterator[Rows]:
+    """From a cell's estimates and then its tokens, each a text's key and an n-gram, sums of weights by text."""
+    tables = dict.fromkeys(range(1, order + 1), (pd.Index([], np.uint64), np.zeros((3, 1))))
+
+    def weigh(grams: np.ndarray) -> np.ndarray:
+        chance = factor = unknown
+        for length, (index, values) in tables.items():
+            found = values.take(index.get_indexer(hash_keys(grams[-length:])), axis=1)
+            if length == 1:
+                known = np.flatnonzero(_is_common(grams[-1], common.shape[1]))
+                found[:, known] = common.take(grams[-1][known], axis=1)
+            backoff, onward = np.where(found[1:] > 0, found[1:], 1)
+            inherited = backoff * chance
+            chance = found[0] + inherited
+            factor = factor * chance / inherited * onward
+        return np.log10(factor)
+
+    for width, group in groupby(parts, attrgetter("width")):
+        if width <= order:
+            estimates = summed(group)
+            # An n-gram that is not in the index gets the place -1, and so the row of zeros at the end.
+            tables[width] = pd.Index(hash_keys(estimates.keys)), np.pad(estimates.values, [(0, 0), (0, 1)])
+        else:
+            for tokens in gathered(group, MIN_CELL_ROWS):
+                yield add_up(Rows(tokens.keys[:-order], weigh(tokens.keys[-order:])[None]))
+
+
+def _measure(texts: DataFrame, model: NgramModel, home: Callable[[np.ndarray], np.ndarray]) -> Staged:
+    """For each batch of texts, its ``rows`` without the text, their ``n_tokens``, and the ``loads`` of the cells."""
+    vocabulary, order = model.vocabulary, model.order
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            tokens, offsets = _tokenize(batch["text"], order)
+            loads = np.bincount(home(_coded_ngrams(tokens, vocabulary.value, order)))
+            columns = {"rows": batch["rows"], "n_tokens": np.diff(offsets) - order + 1, "loads": loads}
+            yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in columns.items()})
+
+    nested = texts.select(F.struct(*_TEXT_KEY, "row").alias("rows"), "text")
+    schema = f"rows array<{nested.schema['rows'].dataType.simpleString()}>, n_tokens array<long>, loads array<long>"
+    return save(nested.mapInArrow(measure, schema))
+
+
+def _weigh_shard(
+    texts: DataFrame, model: NgramModel, common: Broadcast, home: Callable[[np.ndarray], np.ndarray], copies: np.ndarray
+) -> Staged:
+    """For each text's key, the ``weight`` of its tokens in the cells that have ``copies``.
+
+    Each copy of a cell gets all of its estimates and the tokens of a part of the texts.
+    """
+    spark, vocabulary, order, smoothing = texts.sparkSession, model.vocabulary, model.order, model.smoothing
+    cells, lanes = len(copies), copies.reshape(-1, LANES).any(axis=0)
+
+    def ask(batch: pa.RecordBatch) -> Rows:
+        tokens, offsets = _tokenize(batch["text"], order)
+        ends = np.flatnonzero(lanes.take(tokens & (LANES - 1)) & (tokens != BEGIN))
+        keys = np.repeat([batch[name].to_numpy() for name in _TEXT_KEY], np.diff(ends.searchsorted(offsets)), axis=1)
+        grams = _codes(_ngrams(tokens, ends, order), vocabulary.value)
+        return Rows(np.vstack([keys, grams]), np.empty((0, len(ends))))
+
+    def copy_for(tokens: np.ndarray) -> np.ndarray:
+        cell = home(tokens[-order:])
+        return cell + cells * spread(tokens[:-order], copies[cell])
+
+    def scatter_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return deal(map(ask, slices(batches, "text", SLICE_BYTES)), copy_for)
+
+    def scatter_estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return deal(_estimates(batches, smoothing, lambda grams: lanes.take(_lane(grams[-1], vocabulary.value))), home)
+
+    def weigh(parts: Iterator[Rows]) -> Iterator[pa.RecordBatch]:
+        sums = _weigh_cell(parts, order, smoothing.unknown, common.value)
+        return deal(sums, partial(spread, cells=copies.sum()))
+
+    def total(parts: Iterator[Rows]) -> Iterator[pa.RecordBatch]:
+        sums = summed(parts)
+        yield pa.record_batch([*sums.keys, *sums.values], [*_TEXT_KEY, "weight"])
+
+    targets = [(cell, cell + cells * copy) for cell, count in enumerate(copies) for copy in range(count)]
+    estimates = (
+        stack_tables(level.frame.select("block") for level in model.levels)
+        .mapInArrow(scatter_estimates, BLOCKS)
+        .join(F.broadcast(local_table(spark, targets, "cell long, copy long")), "cell")
+        .selectExpr("copy AS cell", "width", "block")
+    )
+    tokens = texts.select(*_TEXT_KEY, "text").mapInArrow(scatter_tokens, BLOCKS)
+    sums = per_cell(estimates.unionByName(tokens), weigh, BLOCKS)
+    return save(per_cell(sums, total, "number long, variant long, weight double"))
 
 
 def perplexities(
     docs: DataFrame,
     model: NgramModel,
     carry: Sequence[str] = (),
-    shards: int = 4,
+    shards: int | None = None,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """``doc_id``, the columns ``carry``, ``n_tokens`` (the words and an end) and ``perplexity`` for every row.
 
-    The commonest n-grams are weighed where the text lies, and a Bloom filter spares those that the model lacks. All
-    others are joined with the weights, one of ``shards`` hash ranges at a time, so that only that range's shuffle is
-    on disk. Neither ``shards`` nor ``broadcast_bytes`` changes the result.
+    The estimates of the commonest words are broadcast. All others meet the tokens in a shuffle, one of ``shards`` sets
+    of cells at a time, so that only that set's shuffle is on disk; by default there are more shards for more text.
+    Neither ``shards`` nor ``broadcast_bytes`` changes the result. ``docs`` is read once, and again for each shard.
     """
-    entries = frequent_entries(model.weights.frame, F.lit(16), broadcast_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast((entries, _bloom_filter(model.weights)))
-    order, unknown, opening = model.order, model.unknown, model.opening
-
-    def weigh_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, bloom = shared.value
-        index, weights = pd.Index(common["gram"].to_numpy()), np.append(common["weight"].to_numpy(), 0.0)
-        for batch in slices(batches, "text", 2**18):
-            by_length, at, counts = _tokenize(batch["text"], order)
-            grams = np.column_stack([hashes[at] for hashes in by_length]).ravel().view(np.int64)
-            word, bits = _filter_probes(grams, len(bloom))
-            passed = np.flatnonzero((bloom[word] & bits) == bits)
-            grams, rows = grams[passed], owners(counts)[passed // order]
-            places = index.get_indexer(grams)
-            yield pa.record_batch(
-                {
-                    "row": batch["row"],
-                    "n_tokens": counts,
-                    "weight": opening + unknown * counts + np.bincount(rows, weights[places], len(batch)),
-                    "rare": as_lists(grams[places < 0], np.bincount(rows[places < 0], minlength=len(batch))),
-                }
-            )
-
-    texts = keyed_bytes(docs, F.struct("doc_id", *carry).alias("row")).select("row", "text")
-    schema = f"row {texts.schema['row'].dataType.simpleString()}, n_tokens long, weight double, rare array<long>"
-    partial = save(texts.mapInArrow(weigh_common, schema).withColumn("row_id", F.monotonically_increasing_id()))
-
-    def weigh_shard(shard: int) -> Staged:
-        inside = F.pmod("gram", F.lit(shards)) == shard
-        asked = partial.frame.select("row_id", F.explode("rare").alias("gram")).where(inside)
-        joined = asked.join(model.weights.frame.where(inside).select("gram", "weight"), "gram")
-        return save(joined.groupBy("row_id").agg(F.sum("weight").alias("rest")))
-
-    sums = [weigh_shard(shard) for shard in range(shards)]
-    rest = stack_tables(table.frame for table in sums).groupBy("row_id").agg(F.sum("rest").alias("rest"))
-    perplexity = "pow(10, -(weight + coalesce(rest, 0)) / n_tokens) AS perplexity"
-    scores = save(partial.frame.join(rest, "row_id", "left").selectExpr("row.*", "n_tokens", perplexity))
-    for table in [partial, *sums]:
+    spark = docs.sparkSession
+    common = min(len(model.vocabulary.value), broadcast_bytes // 24)
+    shared = spark.sparkContext.broadcast(_common_estimates(model, common))
+    cells = LANES * math.ceil(cell_count(spark, model.ngrams) / LANES)
+    home = partial(_home, vocabulary=model.vocabulary, common=common, cells=cells)
+
+    texts = keyed_bytes(docs, F.struct("doc_id", *carry).alias("row")).selectExpr(
+        "coalesce(try_cast(string(row.doc_id) AS long), xxhash64(row.doc_id)) AS number",
+        "xxhash64(text) AS variant",
+        "row",
+        "text",
+    )
+    measured = _measure(texts, model, home)
+    rows = measured.frame.selectExpr("inline(arrays_zip(rows, n_tokens))").select("rows.*", "n_tokens")
+    # A text's key travels with its tokens, where a hash takes much room. It is needed only if texts share an id.
+    if rows.groupBy("number").agg(F.expr("min(variant) < max(variant) AS shared")).where("shared").isEmpty():
+        texts, rows = (frame.withColumn("variant", F.lit(0).cast("long")) for frame in (texts, rows))
+
+    loads = np.zeros(cells, np.int64)
+    for cell, load in measured.frame.select(F.posexplode("loads")).groupBy("pos").sum("col").collect():
+        loads[cell] = load
+    copies = np.ceil(loads / TOKENS_PER_COPY).astype(np.int64)
+    shards = shards or min(1 + int(loads.sum() + model.ngrams) // SHARD_ROWS, LANES)
+    shard_of = np.arange(cells) % LANES % shards
+    sums = [_weigh_shard(texts, model, shared, home, copies * (shard_of == shard)) for shard in range(shards)]
+
+    parts = stack_tables([rows.select(*_TEXT_KEY, F.lit(1).alias("repeats")), *[table.frame for table in sums]])
+    weights = parts.groupBy(*_TEXT_KEY).agg((F.sum("weight") / F.sum("repeats") + model.opening).alias("weight"))
+    perplexity = "pow(10, -weight / n_tokens) AS perplexity"
+    scores = save(rows.join(weights, _TEXT_KEY).selectExpr("row.*", "n_tokens", perplexity))
+    for table in [measured, *sums]:
         table.drop()
     return scores.frame

@@ -4,24 +4,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxreach.llm.kneser_ney import NgramModel, perplexities
+from rxreach.llm.workspace import BROADCAST_BYTES, save
 from rxreach.operators.joins import join_lookup
 
 # Quantiles are counted in steps of this many to a factor of ten, so a language's histogram has a bounded size.
 STEPS_PER_DECADE = 10_000
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, max_documents: int | None = None) -> DataFrame:
+def _possibly_among(docs: DataFrame, ids: DataFrame, budget: int) -> DataFrame:
+    """The rows whose id is in ``ids`` and some others, by a broadcast bitmap of hashes that takes ``budget`` bytes."""
+    # Ids that are equal must have one hash, whatever their types are.
+    hashed = "xxhash64(coalesce(string(try_cast(string(doc_id) AS double)), string(doc_id)))"
+    slot, bit = F.expr(f"pmod({hashed} >> 6, {max(budget // 16, 1)})"), F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    bitmap = ids.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    return docs.join(F.broadcast(bitmap), (slot == bitmap.slot) & (bit.bitwiseAND(bitmap.bits) != 0), "left_semi")
+
+
+def trusted_documents(
+    docs: DataFrame, labels: DataFrame, max_documents: int | None = None, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """The rows of all ids that are labelled good and not toxic.
 
     A null ``quality`` is not good, and a null ``toxic`` is not toxic. An id with several labels needs all to agree.
     For a trial run, ``max_documents`` asks for a repeatable sample of that many ids instead.
+
+    The ids are broadcast if they fit ``broadcast_bytes``. If not, a bitmap keeps most other texts out of the shuffle.
     """
     good = F.expr("bool_and(quality <=> 1 AND NOT toxic <=> 1) AS good")
     trusted = labels.groupBy("doc_id").agg(good).where("good").select("doc_id")
     if max_documents is not None:
         present = trusted.join(docs.select("doc_id"), "doc_id", "left_semi")
         trusted = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    return docs.join(trusted, "doc_id", "left_semi")
+    ids = save(trusted)
+    if ids.size_in_bytes <= broadcast_bytes:
+        return docs.join(F.broadcast(ids.frame), "doc_id", "left_semi")
+    return _possibly_among(docs, ids.frame, broadcast_bytes).join(ids.frame.hint("merge"), "doc_id", "left_semi")
 
 
 def classify_quality(docs: DataFrame, model: NgramModel, quantile: float = 0.9) -> DataFrame:

@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from rxreach import scratch
+from rxreach.llm import kneser_ney
+from rxreach.llm.arrays import hash_words
 from rxreach.llm.kneser_ney import discounts, perplexities, train_ngram_model
 from rxreach.llm.quality import classify_quality, trusted_documents
 from rxreach.llm.queries import read_documents
@@ -47,6 +50,14 @@ class TextbookModel:
         return 10 ** -np.mean([math.log10(self.chance(gram)) for gram in self.ngrams(text)])
 
 
+def shuffled_texts(plan):
+    """How many rows with a column ``text`` an executed plan has shuffled."""
+    below = sum(shuffled_texts(plan.children().apply(number)) for number in range(plan.children().size()))
+    if plan.nodeName() == "Exchange" and "text" in plan.schema().fieldNames():
+        return below + plan.metrics().apply("shuffleRecordsWritten").value()
+    return below
+
+
 def test_discounts_follow_the_counts_of_counts():
     assert discounts([100, 50, 20, 10]) == pytest.approx([0.5, 1.4, 2.0])
     assert discounts([100, 0, 0, 0]) == [0.5, 1.0, 1.5]
@@ -67,6 +78,46 @@ def test_perplexities_equal_the_textbook_recursion(spark, order, broadcast_bytes
     assert sorted(result.collect()) == [pytest.approx(row, rel=1e-9) for row in sorted(expected)]
 
 
+def test_hashed_words_many_cells_and_copies_of_busy_ones_change_no_perplexity(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "cell_count", lambda spark, rows: 19)
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_COPY", 200)
+    rng = random.Random(3)
+    rows = [(f"text {number}", prose(rng, 6) + " hot pair" * 20) for number in range(50)]
+    table, trusted = (local_table(spark, part, "doc_id string, text string").coalesce(3) for part in (rows, rows[:30]))
+    model, textbook = train_ngram_model(trusted, 4, broadcast_bytes=480), TextbookModel(dict(rows[:30]).values(), 4)
+    expected = [(doc_id, len(textbook.ngrams(text)), textbook.perplexity(text)) for doc_id, text in rows]
+    assert_same_rows(perplexities(table, model, shards=3, broadcast_bytes=240), expected)
+
+
+def test_words_get_equal_hashes_just_if_their_bytes_are_equal():
+    # Made up for the test: bytes that are not UTF-8, and words that differ in one byte or only in length.
+    near = [b"a" * before + b"b" + b"a" * after for before in range(26) for after in range(26)]
+    texts = [b"", bytes(range(256)), b" \t", b"\0 \0\0 a a\0", b" ".join(near), b"\r\n".join(reversed(near)), b""]
+    words = [word for text in texts for word in text.split()]
+    hashes, counts = hash_words(texts)
+    assert counts.tolist() == [len(text.split()) for text in texts]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_the_model_takes_a_few_bytes_of_scratch_space_per_ngram(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(scratch, "_scratch_root", lambda spark: str(tmp_path))
+    rng = random.Random(5)
+    texts = [prose(rng, 40) for _ in range(200)]
+    train_ngram_model(documents(spark, enumerate(texts)))
+    ngrams = sum(len(seen) for seen in TextbookModel(texts, 3).following.values())
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5 * ngrams
+
+
+@pytest.mark.parametrize(("limit", "most_rows"), [({}, 0), ({"broadcast_bytes": 800}, 200)])
+def test_untrusted_texts_stay_out_of_the_shuffle(spark, setting, limit, most_rows):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "string(id) AS text", "0 AS slot", "0 AS bits")
+    labels = spark.range(0, 2000, 20).selectExpr("int(id) AS doc_id", "1 AS quality", "0 AS toxic")
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"), setting("spark.sql.adaptive.enabled", "false"):
+        trusted = trusted_documents(docs, labels, **limit)
+        assert_same_rows(trusted, [(number, str(number), 0, 0) for number in range(0, 2000, 20)])
+        assert shuffled_texts(trusted._jdf.queryExecution().executedPlan()) <= most_rows
+
+
 def test_only_ids_that_every_label_trusts_are_learnt_from(spark):
     marks = [(1, 1, 0), (2, 1, None), (3, 1, 1), (4, 0, 0), (5, None, 0), (6, 1, 0), (6, 0, 0), (None, 1, 0), (9, 1, 0)]
     labels = local_table(spark, marks, "doc_id long, quality int, toxic int")

@@ -23,11 +23,14 @@ MAX_SLABS = 32_768
 SAMPLED_KEYS_PER_SLAB = 16
 
 
+def _slab_count(frame: DataFrame, rows: int) -> int:
+    # Every cut point weighs on the plan, so a moderate table gets few of them even on a large cluster.
+    return min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, 2 + isqrt(rows) // 4)
+
+
 def _with_slabs(frame: DataFrame, order: Order, rows: int) -> DataFrame:
     """Add ``_slab``, the number of sampled cut points that come before the row."""
-    # Every cut point weighs on the plan, so a moderate table gets few of them even on a large cluster.
-    slabs = min(SLABS_PER_PARTITION * shuffle_partitions(frame.sparkSession), MAX_SLABS, 2 + isqrt(rows) // 4)
-    fraction = min(SAMPLED_KEYS_PER_SLAB * slabs / max(rows, 1), 1.0)
+    fraction = min(SAMPLED_KEYS_PER_SLAB * _slab_count(frame, rows) / max(rows, 1), 1.0)
     cuts = sorted(frame.select(*sort_columns(order)).sample(fraction, seed=0).collect())[::SAMPLED_KEYS_PER_SLAB]
     return with_keys_before(frame, order, key_array(frame, order, cuts), len(cuts), "_slab")
 
@@ -94,6 +97,20 @@ def summary_running_sums(
     return summary.frame.withColumns(running | totals)
 
 
-def with_positions(frame: DataFrame, order: Order, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add the row's place in its group, from 1 and without gaps, and the group's size as ``<name>_total``."""
-    return with_running_sums(frame, order, {name: F.lit(1)}, by)
+def with_positions(
+    frame: DataFrame,
+    order: Order,
+    name: str,
+    by: Sequence[str] = (),
+    rows: int | None = None,
+    largest_group: int | None = None,
+) -> DataFrame:
+    """Add the row's place in its group, from 1 and without gaps, and the group's size as ``<name>_total``.
+
+    Pass ``rows`` if the row count is known, and with it the rows of the ``largest_group`` if that is known too.
+    Groups no larger than a slab need not be cut, so the table is then read only once.
+    """
+    if rows and largest_group and largest_group <= rows / _slab_count(frame, rows):
+        so_far, whole = _through_current_row(by, order), Window.partitionBy(*by)
+        return frame.withColumns({name: F.count("*").over(so_far), f"{name}_total": F.count("*").over(whole)})
+    return with_running_sums(frame, order, {name: F.lit(1)}, by, rows)

@@ -12,22 +12,30 @@ from rxreach.operators.ranking import with_leading_flag
 from rxreach.operators.running import summary_running_sums, with_positions
 from rxreach.operators.summaries import workload_by
 from rxreach.operators.tiling import tile_order
-from rxreach.scratch import stage
+from rxreach.scratch import Staged, stage
 
 # Providers meet reps in blocks of this many list places, which bounds the work for any one join key.
 PLACES_PER_BLOCK = 32
 
+# Providers who agree in these columns queue for the same places with their old rep.
+_QUEUE = ["old_rep_id", "region", "volume_tile"]
 
-def _demand_and_supply(tiered: DataFrame, reps: DataFrame, policy: TierPolicy, per_tier: bool = False) -> DataFrame:
-    """One row per region of either table. Stacking them saves an outer join and keeps null regions together."""
-    demand = tiered.select("region", "volume_tile", "monthly_visit_target")
+
+def _demand_and_supply(
+    tiered: DataFrame, reps: DataFrame, policy: TierPolicy, per_tier: bool = False, providers: str = "1"
+) -> DataFrame:
+    """One row per region of either table. Stacking them saves an outer join and keeps null regions together.
+
+    ``providers`` is SQL for how many providers a row of ``tiered`` stands for.
+    """
+    demand = tiered.selectExpr("region", "volume_tile", "monthly_visit_target", f"{providers} AS hcps")
     supply = reps.select("region", rep_capacity(F.col("monthly_capacity"), policy).alias("capacity"))
     regions = stack_tables([demand, supply]).groupBy("region")
     return regions.agg(
         total("monthly_visit_target").alias("visits_required"),
         F.count("capacity").alias("rep_count"),
         total("capacity").alias("visit_capacity"),
-        *[F.expr(f"count_if(volume_tile = {tile}) AS tier{tile}_count") for tile in policy.tiles if per_tier],
+        *[F.expr(f"sum(if(volume_tile = {tile}, hcps, 0)) AS tier{tile}_count") for tile in policy.tiles if per_tier],
     )
 
 
@@ -94,7 +102,7 @@ def capacity_coverage(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = W
 
 
 def _places_per_rep(
-    tiered: DataFrame, reps: DataFrame, policy: TierPolicy, claims: DataFrame | None = None
+    regions: DataFrame, reps: DataFrame, policy: TierPolicy, claims: DataFrame | None = None
 ) -> DataFrame:
     """The run of places, from ``first`` to ``last``, that each rep takes on its region's list of each tier.
 
@@ -102,15 +110,15 @@ def _places_per_rep(
     lays these offers end to end along the list, and what the list does not use is left for the next tier.
     A tier that gets no visits is shared out evenly.
 
-    ``claims`` counts the providers of each tier who wish to stay with a rep. As many as fit are ``kept`` before the
-    rep offers anything, and are not on the list.
+    ``regions`` is ``_demand_and_supply`` per tier. ``claims`` counts the providers of each region and tier who wish to
+    stay with a rep. As many of its own region as fit are ``kept`` before it offers anything, and are not on the list.
     """
     roster = reps.where("region IS NOT NULL").select(
         "rep_id", "region", rep_capacity(F.col("monthly_capacity"), policy).alias("room")
     )
-    roster = join_lookup(roster, _demand_and_supply(tiered, reps, policy, per_tier=True), ["region"])
+    roster = join_lookup(roster, regions.drop("visits_required", "visit_capacity"), ["region"])
     if claims is not None:
-        roster = roster.join(claims, "rep_id", "left")
+        roster = roster.join(claims, ["rep_id", "region"], "left")
     for tile, quota in zip(policy.tiles, policy.visit_quotas, strict=True):
         claimed = "0L" if claims is None else f"coalesce(tier{tile}_claims, 0L)"
         kept = f"least({claimed}, room div {quota})" if quota else claimed
@@ -126,10 +134,10 @@ def _places_per_rep(
     return roster.select("rep_id", "region", F.inline(F.array(*[f"run{tile}" for tile in policy.tiles])))
 
 
-def _take_places(listed: DataFrame, places: DataFrame, policy: TierPolicy) -> DataFrame:
+def _take_places(listed: DataFrame, rows: int, places: DataFrame, policy: TierPolicy) -> DataFrame:
     """Add each provider's ``list_position`` in its region and tier, and the rep whose run holds that place."""
     order = tile_order(policy.method, tie_break=row_key(listed))
-    placed = with_positions(listed, order, "_place", ["region", "volume_tile"])
+    placed = with_positions(listed, order, "_place", ["region", "volume_tile"], rows)
     runs = places.where("first <= last").selectExpr(
         "rep_id",
         "region AS _region",
@@ -153,7 +161,31 @@ def assign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WA
     Better tiers are served first, and within a region's tier the providers go by ``list_position``, which is
     added too. A provider is left without a rep only if none of its region has room after the same and better tiers.
     """
-    return _take_places(tiered, _places_per_rep(tiered, reps, policy), policy)
+    providers = " + ".join(f"tier{tile}_count" for tile in policy.tiles)
+    regions = stage(_demand_and_supply(tiered, reps, policy, per_tier=True), providers=F.expr(f"sum({providers})"))
+    return _take_places(tiered, regions.totals["providers"], _places_per_rep(regions.frame, reps, policy), policy)
+
+
+def _count_queues(listed: DataFrame) -> Staged:
+    """Each queue's ``length`` and visits. The totals, ``waiting`` and ``longest``, leave out those who had no rep."""
+    visits = total("monthly_visit_target").alias("monthly_visit_target")
+    queues = listed.groupBy(*_QUEUE).agg(F.expr("count(*) AS length"), visits)
+    waiting = F.expr("if(old_rep_id IS NULL, 0, length)")
+    return stage(queues, waiting=F.sum(waiting), longest=F.max(waiting))
+
+
+def _queue_up(returning: DataFrame, queues: Staged, places: Staged, policy: TierPolicy) -> DataFrame:
+    """Add each provider's ``_place`` in the queue for its old rep, and whether it ``_stays`` with that rep.
+
+    Only the queues that do not fit whole are looked up. A rep who is gone or works elsewhere keeps nobody.
+    """
+    limits = places.frame.where("kept > 0").selectExpr("rep_id AS old_rep_id", "region", "volume_tile", "kept")
+    limited = join_measured(queues.frame, limits, _QUEUE, places.size_in_bytes).fillna(0, "kept")
+    too_long = limited.where("length > kept").selectExpr(*_QUEUE, "kept AS _kept")
+    order = tile_order(policy.method, tie_break=row_key(returning))
+    in_turn = with_positions(returning, order, "_place", _QUEUE, queues.totals["waiting"], queues.totals["longest"])
+    stays = F.expr("_kept IS NULL OR _place <= _kept AS _stays")
+    return join_lookup(in_turn, too_long, _QUEUE).select(*returning.columns, "_place", stays)
 
 
 def reassign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:
@@ -162,23 +194,19 @@ def reassign_providers(tiered: DataFrame, reps: DataFrame, policy: TierPolicy =
     A provider leaves a rep of its region only if that rep is full with better tiers and with providers of the same
     tier who stay. The ``list_position`` of one who stays is its place among these.
     """
-    roster = reps.selectExpr("rep_id AS old_rep_id", "region AS _old_region")
-    known = stage(join_lookup(tiered, roster, ["old_rep_id"])).frame
-    may_stay = F.expr("coalesce(region = _old_region, false)")
-    loyal, others = (known.where(condition).drop("_old_region") for condition in (may_stay, ~may_stay))
-
-    per_tier = [F.expr(f"count_if(volume_tile = {tile}) AS tier{tile}_claims") for tile in policy.tiles]
-    claims = loyal.groupBy(F.col("old_rep_id").alias("rep_id")).agg(*per_tier)
-    places = stage(_places_per_rep(known, reps, policy, claims))
-    queue, order = ["old_rep_id", "volume_tile"], tile_order(policy.method, tie_break=row_key(tiered))
-    limits = places.frame.selectExpr("rep_id AS old_rep_id", "volume_tile", "kept AS _kept")
-    in_turn = with_positions(loyal, order, "_place", queue)
-    queued = stage(join_measured(in_turn, limits, queue, places.size_in_bytes)).frame
+    listed = stage(tiered).frame
+    queues = _count_queues(listed)
+    per_tier = [F.expr(f"sum(if(volume_tile = {tile}, length, 0)) AS tier{tile}_claims") for tile in policy.tiles]
+    claims = queues.frame.groupBy(F.col("old_rep_id").alias("rep_id"), "region").agg(*per_tier)
+    regions = _demand_and_supply(queues.frame, reps, policy, per_tier=True, providers="length")
+    places = stage(_places_per_rep(regions, reps, policy, claims))
+    queued = stage(_queue_up(listed.where("old_rep_id IS NOT NULL"), queues, places, policy)).frame
 
     outcome = ["_place AS list_position", "true AS is_assigned", "old_rep_id AS rep_id"]
-    staying = queued.where("_place <= _kept").select(*tiered.columns, *map(F.expr, outcome))
-    moving = others.union(queued.where("_place > _kept").select(*tiered.columns))
-    return staying.union(_take_places(moving, places.frame, policy))
+    staying = queued.where("_stays").select(*tiered.columns, *map(F.expr, outcome))
+    # Numbering takes several passes, so those who need a rep are set apart from the many who keep theirs.
+    moving = stage(listed.where("old_rep_id IS NULL").union(queued.where("NOT _stays").select(*tiered.columns)))
+    return staying.union(_take_places(moving.frame, moving.rows, places.frame, policy))
 
 
 def rep_workload(assigned: DataFrame, reps: DataFrame, policy: TierPolicy = WAREHOUSE_POLICY) -> DataFrame:

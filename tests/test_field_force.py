@@ -149,6 +149,74 @@ def test_a_repair_is_lawful_when_reps_are_overbooked_gone_or_elsewhere(spark):
     assert_lawfully_repaired(plan, reps)
 
 
+def plain_repair(providers, reps):
+    """``row_no, change_id, list_position, rep_id``, from serving the providers one by one."""
+    region = {rep["rep_id"]: rep["region"] for rep in reps if rep["region"] is not None}
+    room, places, plan = {rep["rep_id"]: capacity_of(rep) for rep in reps}, Counter(), []
+
+    def fits(row, rep):
+        return rep in region and region[rep] == row.region and room[rep] >= row.monthly_visit_target
+
+    def serve(row, rep, queue):
+        places[queue] += 1
+        plan.append((row.row_no, row.change_id, places[queue], rep))
+        if rep is not None:
+            room[rep] -= row.monthly_visit_target
+
+    def priority(row):
+        return row.trx_count is None, -(row.trx_count or 0), row.row_no is None, row.row_no, row.change_id
+
+    for tile in WAREHOUSE_POLICY.tiles:
+        moving = []
+        for row in sorted((row for row in providers if row.volume_tile == tile), key=priority):
+            if fits(row, row.old_rep_id):
+                serve(row, row.old_rep_id, (row.old_rep_id, tile))
+            else:
+                moving.append(row)
+        for row in moving:
+            serve(row, min((rep for rep in region if fits(row, rep)), default=None), (row.region, tile))
+    return plan
+
+
+@pytest.mark.parametrize(
+    "old_rep",
+    ["nullif(row_no % 80, 2)", "if(row_no % 2 = 0, 1, row_no % 80)", "bigint(NULL)"],
+    ids=["short queues", "one long queue", "no old reps"],
+)
+def test_a_repair_gives_odd_rows_their_exact_reps_and_places(spark, lookup_size, old_rep):
+    rng, regions = random.Random(21), [*"AAAB", "", None]
+    prescribers = [
+        {"row_no": n, "hcp_id": rng.choice(["H1", "", None]), "region": rng.choice(regions), "trx_count": trx}
+        for n, trx in enumerate(rng.choices([None, *range(-1, 6)], k=600))
+    ]
+    capacities = rng.choices([None, *range(-2, 20)], k=68)
+    reps = [{"rep_id": n, "region": rng.choice(regions), "monthly_capacity": c} for n, c in enumerate(capacities, 2)]
+    reps.append({"rep_id": 1, "region": "A", "monthly_capacity": 250})
+    earlier = table_of(spark, "prescribers", prescribers).withColumn("old_rep_id", F.expr(old_rep))
+    corrected = earlier.withColumn("change_id", F.expr("if(row_no < 90, row_no, NULL)"))
+    tiered = with_tiers(corrected.withColumn("row_no", F.expr("if(row_no < 50, NULL, row_no)")))
+    plan = reassign_providers(tiered, table_of(spark, "field_reps", reps))
+    expected = plain_repair(tiered.collect(), reps)
+    assert_same_rows(plan.select("row_no", "change_id", "list_position", "rep_id"), expected)
+
+
+@pytest.mark.parametrize(("assign", "passes"), [(assign_providers, 4), (reassign_providers, 1)])
+def test_assigning_makes_few_passes_over_the_providers(spark, setting, assign, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    providers = spark.range(300).selectExpr("id AS row_no", "'A' AS region", "id AS trx_count", "id % 25 AS old_rep_id")
+    tiered = with_tiers(providers)
+    reps = table_of(spark, "field_reps", [{"rep_id": n, "region": "A"} for n in range(20)])
+    with setting("spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = assign(tiered.mapInArrow(counted, tiered.schema), reps).collect()
+    assert len(plan) == 300 and rows_read.value <= passes * 300
+
+
 def plain_greedy_bases(data_dir):
     _, codes = run_sql(
         f"""SELECT region, zip5, east_m, north_m, count(*), sum(monthly_visit_target)

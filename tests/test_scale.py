@@ -67,6 +67,15 @@ def test_running_sums_within_groups_shuffle_the_rows_once(spark, setting, capsys
     assert sum("Exchange" in line for line in on_the_large_side) == 1 and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(("team", "largest", "scans"), [("id % 100", 50, 1), ("if(id < 1000, 0, id)", 1000, 2)])
+def test_only_groups_larger_than_a_slab_are_cut(spark, capsys, team, largest, scans):
+    rows = spark.range(5000).selectExpr("id AS row_no", "nullif(id % 7, 0) AS trx_count", f"nullif({team}, 0) AS team")
+    placed = with_positions(rows, priority_order(), "place", ["team"], rows=5000, largest_group=largest)
+    placed.explain()
+    assert capsys.readouterr().out.count("Range (") == scans
+    assert_same_rows(placed, with_positions(rows, priority_order(), "place", ["team"]))
+
+
 @pytest.mark.parametrize(
     "name",
     [

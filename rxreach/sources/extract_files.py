load_multiline_extract: number records without a counting pass

Symptom: Loading 1.65 million records with quoted line breaks read 9.9 million rows in 11 scans.
Evidence: To work out line_id, all 1,651,507 parsed records were read back only to be counted per file, and the eight resulting counts were then scanned three times.
Fix: The reader puts each file's record count on its last record, so numbering fetches the sizes with a pushed-down filter and sums a short list of them in one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 786 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5462 -> 3350 s, shuffle 10.24 -> 10.24 GB, spill 7.10 -> 7.10 GB, read 20.39 -> 20.04 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1076 -> 759 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -140,11 +140,11 @@ class ExtractFiles:
         layouts = stage(_layouts(_header_lines(scan).withColumn("file_name", _file_name(spark, folder)), extras))
         if multiline:
             origin = {"_split": F.lit(0), "_place": F.monotonically_increasing_id()}
-            lines = multiline_records(spark, folder).withColumns(origin)
+            lines, keep = multiline_records(spark, folder).withColumns(origin), [*ORIGIN, "_records"]
         else:
-            lines = with_origin(scan).withColumnRenamed("value", "line_text")
-        parsed = _parsed(lines, layouts.read_by(lines.sparkSession), "_file", ORIGIN, extras)
-        numbered = with_file_order(spark, parsed, "line_id")
+            lines, keep = with_origin(scan).withColumnRenamed("value", "line_text"), ORIGIN
+        parsed = _parsed(lines, layouts.read_by(lines.sparkSession), "_file", keep, extras)
+        numbered = with_file_order(spark, parsed, "line_id", size="_records" if multiline else None)
         return cls(layouts.frame, numbered.withColumn("is_data", F.expr("is_data AND NOT _opens_file")), extras)
 
     @classmethod

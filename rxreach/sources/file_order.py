@@ -17,17 +17,26 @@ def with_origin(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("*", *split, "monotonically_increasing_id() AS _place")
 
 
-def with_file_order(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+def with_file_order(spark: SparkSession, rows: DataFrame, name: str, size: str | None = None) -> DataFrame:
     """Number rows from 1: file after file by path, and inside each from top to bottom.
 
     ``rows`` are all rows of ``with_origin``, and may since have been parsed and narrowed. In place of their origin they
     get ``_opens_file``. Large files are still read in parallel splits, and the numbers do not depend on where Spark
     splits them. The rows are written down once, each with its place in its split; the sizes of the splits then turn
     those places into numbers without shuffling the rows.
+
+    ``size`` names a column in which the reader has put the size of each split on its last row, and null on all others.
+    Parquet then skips to those rows, so the rest are not read again to be counted.
     """
     placed = stage(rows).read_by(spark).frame
-    splits = stage(placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS _rows"), F.expr("min(_place) AS _first")))
-    through = summary_running_sums(splits, _SPLIT, {"_through": F.col("_rows")})
+    if size:
+        last_rows, placed = placed.where(F.isnotnull(size)), placed.drop(size)
+        sizes = last_rows.selectExpr(*_SPLIT, f"{size} AS _rows", f"_place - {size} + 1 AS _first")
+    else:
+        sizes = placed.groupBy(*_SPLIT).agg(F.expr("count(*) AS _rows"), F.expr("min(_place) AS _first"))
+    # As one group, a list of splits that is small enough to broadcast is summed in a single pass.
+    splits = stage(sizes.withColumn("_all", F.lit(True)))
+    through = summary_running_sums(splits, _SPLIT, {"_through": F.col("_rows")}, ["_all"])
     offsets = through.selectExpr(*_SPLIT, "_first", "_through - _rows AS _before")
     numbered = join_measured(placed, offsets, _SPLIT, splits.size_in_bytes).selectExpr(
         f"_before + _place - _first + 1 AS {name}", "*", "_split = 0 AND _place = _first AS _opens_file"

@@ -26,6 +26,7 @@ RECORD = rf"{FIELD}(?:,{FIELD})*+"
 # A quote that is still open after this many bytes is taken for a stray one.
 MAX_RECORD_BYTES = 16 * 2**20
 
+_RECORDS_PER_BATCH = 4096
 _TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 
 
@@ -54,13 +55,20 @@ def join_quoted_lines(lines: Iterable[bytes]) -> Iterator[bytes]:
 def _records_of_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for first in islice(batches, 1):
         records = join_quoted_lines(line for batch in chain([first], batches) for line in batch["line"].to_pylist())
-        while some := list(islice(records, 4096)):
-            yield pa.record_batch({"_file": pa.repeat(first["_file"][0], len(some)), "record": some})
+        count, following = 0, next(records, None)
+        while following is not None:
+            some = [following, *islice(records, _RECORDS_PER_BATCH - 1)]
+            count, following = count + len(some), next(records, None)
+            counts = pa.array([None] * (len(some) - 1) + [count if following is None else None], pa.int64())
+            yield pa.record_batch({"_file": pa.repeat(first["_file"][0], len(some)), "record": some, "count": counts})
 
 
 def multiline_records(spark: SparkSession, path: str) -> DataFrame:
-    """``_file, line_text`` with each file's records in order. The result belongs to a session of its own."""
+    """``_file, line_text`` with each file's records in order. The result belongs to a session of its own.
+
+    The last record of a file has the number of its ``_records``, which is null on all others.
+    """
     scan = forked_session(spark, _TASK_PER_FILE).read.text(path, recursiveFileLookup=True, lineSep="\n")
     lines = scan.selectExpr("_metadata.file_path AS _file", "binary(value) AS line")
-    records = lines.mapInArrow(_records_of_file, "_file string, record binary")
-    return records.selectExpr("_file", "string(record) AS line_text")
+    records = lines.mapInArrow(_records_of_file, "_file string, record binary, count long")
+    return records.selectExpr("_file", "string(record) AS line_text", "count AS _records")

@@ -14,7 +14,7 @@ from rxreach.operators import joins
 from rxreach.operators.changes import as_corrections, latest_corrections
 from rxreach.schemas import TABLES, WORKING_COLUMNS
 from rxreach.scratch import new_folder, scratch_scope, stage
-from rxreach.sources import change_store
+from rxreach.sources import change_store, file_order
 from rxreach.sources.change_store import ChangeStore
 from rxreach.sources.csv_tables import load_targets, read_prescribers_csv, write_prescribers
 from rxreach.sources.extract_files import ExtractFiles
@@ -68,6 +68,37 @@ def test_line_breaks_in_names_are_loaded_on_request(spark, tmp_path):
     assert files.refused_files().collect() == [("narrow.csv", "Prscrbr_NPI")]
 
 
+def test_records_with_line_breaks_are_numbered_through_odd_files(spark, tmp_path, lookup_size):
+    # Made-up records: repeated, blank, all null, too short, and with a quote that never closes.
+    header, record = ",".join(awkward_data.HEADER), '1,"a\nb",c,NY,Cardiology,11,12'
+    files = {
+        "blank.csv": ["", ""],
+        "empty.csv": [],
+        "header.csv": [header],
+        **{f"long{count}.csv": [header, *[record] * (count - 1)] for count in (4095, 4096, 4097)},
+        "narrow.csv": ["Prscrbr_NPI", "1"],
+        "odd.csv": [header, record, "", ",,,,,,", record, "2,NA", '3,"open', "4,d,e,NY,Neurology,NA,", ""],
+    }
+    for name, records in files.items():
+        (tmp_path / name).write_text("".join(text + "\n" for text in records))
+    in_order = [(name, text) for name in sorted(files) for text in files[name]]
+    numbered = [(number, *line) for number, line in enumerate(in_order, 1)]
+    expected = ExtractFiles.from_lines(joins.local_table(spark, numbered, TABLES["extract_lines"]))
+    loaded = ExtractFiles.from_folder(spark, str(tmp_path), multiline=True)
+    assert_same_rows(loaded.lines.select("line_id", "file_name"), [line[:2] for line in numbered])
+    assert_same_rows(loaded.records(), expected.records())
+    assert_same_rows(loaded.file_report(), expected.file_report())
+
+
+def test_records_with_line_breaks_are_not_read_again_to_be_counted(spark, tmp_path, monkeypatch, capsys):
+    (tmp_path / "one.csv").write_text(",".join(awkward_data.HEADER) + '\n1,"a\nb",c,NY,Cardiology,11,12')
+    monkeypatch.setattr(file_order, "stage", lambda frame: frame.explain("formatted") or stage(frame))
+    ExtractFiles.from_folder(spark, str(tmp_path), multiline=True).records().explain()
+    plans = capsys.readouterr().out
+    assert "HashAggregate" not in plans and "_slab" not in plans
+    assert "PushedFilters: [IsNotNull(_records)]" in plans
+
+
 def test_fields_equal_those_of_the_standard_csv_reader(spark):
     rng = random.Random(5)
 

load_multiline_extract: look each CSV field up once

Symptom: Parsing the records took 31 of the load's 57 CPU seconds.
Evidence: The plan repeated each field's lookup in all three parts of the unquoting, which made the generated method longer than the 8,000 bytes that the JVM will compile.
Fix: Pick each wanted field once and unquote that column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 786 s, shuffle 1.70 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5462 -> 3350 s, shuffle 10.24 -> 10.24 GB, spill 7.10 -> 7.10 GB, read 20.39 -> 20.04 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1076 -> 759 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 3.28 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -75,10 +75,12 @@ def _layouts(headers: DataFrame, extras: Sequence[str]) -> DataFrame:
 def _with_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the named columns as text, and ``reason`` for a line that cannot be read."""
     split = _computed_once(lines, {"fields": _fields(F.col("line_text"))})
-    texts = {name: _unquoted(F.expr(f"get(fields, place_of_{name} - 1)")) for name in names}
-    # With IN lists instead of an array, the generated method would be too long for the JVM to compile.
+    # With a lookup in every branch of the unquoting, or with IN lists instead of an array of tokens, the generated
+    # method would be too long for the JVM to compile.
+    picked = split.withColumns({f"field_of_{name}": F.expr(f"get(fields, place_of_{name} - 1)") for name in names})
+    texts = {name: _unquoted(F.col(f"field_of_{name}")) for name in names}
     tokens = F.lit(list(NULL_TOKENS))
-    values = _computed_once(split, texts).withColumns(
+    values = _computed_once(picked, texts).withColumns(
         {name: F.when(~F.array_contains(tokens, F.col(name)), F.col(name)) for name in names}
     )
     reason = (

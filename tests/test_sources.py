@@ -3,6 +3,7 @@
 import csv
 import gzip
 import random
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -99,6 +100,24 @@ def test_records_with_line_breaks_are_not_read_again_to_be_counted(spark, tmp_pa
     assert "PushedFilters: [IsNotNull(_records)]" in plans
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_parsing_is_short_enough_for_the_jvm_to_compile(spark, setting, tmp_path, monkeypatch, capsys, multiline):
+    (tmp_path / "one.csv").write_text(",".join(awkward_data.HEADER))
+    monkeypatch.setattr(file_order, "stage", lambda frame: frame.explain("codegen") or stage(frame))
+    with setting("spark.sql.adaptive.enabled", "false"):
+        ExtractFiles.from_folder(spark, str(tmp_path), multiline, extras=["row_no"])
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
+def test_an_extra_column_may_be_quoted_null_or_absent(spark, tmp_path):
+    header, line = ",".join(awkward_data.HEADER), "1,a,b,NY,Cardiology,11,12"
+    notes = ['"x,\n""y"""', '"NA"', "", " z "]
+    (tmp_path / "a.csv").write_text("\n".join([f"Note,{header}", *[f"{note},{line}" for note in notes]]))
+    (tmp_path / "b.csv").write_text(f"{header}\n{line}")
+    accepted = ExtractFiles.from_folder(spark, str(tmp_path), multiline=True, extras=["Note"]).accepted()
+    assert_same_rows(accepted.select("line_id", "note"), [(2, 'x,\n"y"'), (3, None), (4, None), (5, " z "), (7, None)])
+
+
 def test_fields_equal_those_of_the_standard_csv_reader(spark):
     rng = random.Random(5)
 
